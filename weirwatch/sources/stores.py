@@ -1,0 +1,134 @@
+"""Stored tables that jobs load or merge new rows into.
+
+Each change becomes visible by one rename, so a job that stops halfway leaves the table as it was,
+and making the same change again adds nothing.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weirwatch.operators.batches import BATCH_COLUMNS, PRECEDENCE
+from weirwatch.operators.datasets import ACCEPTED, read_headers, validate
+from weirwatch.record import BATCH_KEY, FIELDS, LINE_KEY, MESSAGE_KEY
+from weirwatch.sources.files import Files
+from weirwatch.sources.metric_log import parse_lines
+from weirwatch.sources.versions import current_table, publish_table
+
+
+@dataclass(frozen=True)
+class TrainingStore:
+    """A typed training table and its quarantine, as two partitions of every load."""
+
+    spark: SparkSession
+    location: str
+
+    def load(self, lines: DataFrame) -> None:
+        """Validate the records of CSV files, and add each that isn't there yet to one table."""
+        judged = validate(lines, read_headers(lines))
+        files = Files(self.spark)
+        loads = [name for name in files.names(self.location) if name.startswith("load=")]
+        if loads:
+            judged = judged.join(self.verdicts(), list(LINE_KEY), "left_anti")
+        is_accepted = f"verdict = '{ACCEPTED}'"
+        rows = judged.selectExpr(
+            *LINE_KEY,
+            *(f"if({is_accepted}, {name}, NULL) AS {name}" for name in FIELDS),
+            f"if({is_accepted}, NULL, line) AS line",
+            "verdict",
+            "bad_field",
+            f"if({is_accepted}, 'training', 'quarantine') AS destination",
+        )
+        number = max((int(name.removeprefix("load=")) for name in loads), default=0) + 1
+        target = f"{self.location}/load={number}"
+        if not files.write_once(target, rows.write.partitionBy("destination").parquet):
+            raise FileExistsError(f"Another job has written {target} in the meantime.")
+
+    def training_table(self) -> DataFrame:
+        """The accepted records."""
+        return self._read().where("destination = 'training'").select(*LINE_KEY, *FIELDS)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected records, with their text and what is wrong with them."""
+        rejected = self._read().where("destination = 'quarantine'")
+        return rejected.select(*LINE_KEY, "line", "verdict", "bad_field")
+
+    def verdicts(self) -> DataFrame:
+        """The verdict on every record in either table."""
+        return self._read().select(*LINE_KEY, "verdict", "bad_field")
+
+    def _read(self) -> DataFrame:
+        fields = ", ".join(f"{name} double" for name in FIELDS)
+        schema = (
+            f"file_id bigint, line_no bigint, {fields}, "
+            "line string, verdict string, bad_field string, destination string"
+        )
+        return self.spark.read.schema(schema).parquet(self.location)
+
+
+@dataclass(frozen=True)
+class BatchStore:
+    """The table of micro-batches, with one row for each however often it was tried."""
+
+    spark: SparkSession
+    location: str
+
+    def start_with(self, batches: DataFrame) -> None:
+        """Replace the table by the given standing rows."""
+        publish_table(batches.select(*BATCH_COLUMNS), f"{self.location}/batches")
+
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Merge metric-log lines in, and return the table with the `action` taken on each batch.
+
+        The latest attempt at a batch wins; a line that only equals the stored row changes nothing.
+        """
+        parsed = parse_lines(lines)
+        publish_table(parsed.where("NOT valid").select(lines.columns), f"{self.location}/invalid")
+        stored = self.read().withColumn("stored", F.lit(True))
+        arrived = parsed.where("valid").select(*BATCH_COLUMNS, F.lit(False).alias("stored"))
+        contests = stored.unionByName(arrived).groupBy(*BATCH_KEY).agg(
+            F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"), F.max("stored").alias("known")
+        )
+        action = F.expr("CASE WHEN winner.stored THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END")
+        merged = contests.select(*BATCH_KEY, "winner.*", action.alias("action"))
+        return publish_table(merged.select(*BATCH_COLUMNS, "action"), f"{self.location}/batches")
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return current_table(self.spark, f"{self.location}/batches").select(*BATCH_COLUMNS)
+
+    def invalid_lines(self) -> DataFrame:
+        """The lines that the last merge set aside."""
+        return current_table(self.spark, f"{self.location}/invalid")
+
+
+@dataclass(frozen=True)
+class VerdictStore:
+    """The table of verdicts, with one `model_name` and `prediction` per message."""
+
+    spark: SparkSession
+    location: str
+
+    def start_with(self, verdicts: DataFrame) -> None:
+        """Replace the table by the given verdicts."""
+        publish_table(verdicts.select(*MESSAGE_KEY, "model_name", "prediction"), self.location)
+
+    def merge(self, verdicts: DataFrame) -> DataFrame:
+        """Merge new verdicts in, and return the table with each `action` and `old_prediction`."""
+        verdict = F.struct("model_name", "prediction")
+        stored = self.read().select(*MESSAGE_KEY, verdict.alias("old"))
+        arrived = verdicts.select(*MESSAGE_KEY, verdict.alias("new"))
+        merged = stored.join(arrived, list(MESSAGE_KEY), "full").selectExpr(
+            *MESSAGE_KEY,
+            "coalesce(new, old).model_name AS model_name",
+            "coalesce(new, old).prediction AS prediction",
+            "if(new IS NULL, NULL, old.prediction) AS old_prediction",
+            "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' "
+            "ELSE 'updated' END AS action",
+        )
+        return publish_table(merged, self.location)
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return current_table(self.spark, self.location).select(*MESSAGE_KEY, "model_name", "prediction")

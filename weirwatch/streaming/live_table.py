@@ -1,0 +1,53 @@
+"""A stored table that a stream keeps current, one upsert per micro-batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from weirwatch.sources.files import Files
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """Rows by key, in one `batch=<id>` folder per upsert; the newest row of a key counts.
+
+    An upsert writes only the rows that changed, so its cost doesn't grow with the table. Every
+    `snapshot_every`-th one writes all rows, and readers need no folder before the last of these.
+    """
+
+    location: str
+    keys: tuple[str, ...]
+    snapshot_every: int = 100
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the new rows of some keys. A batch that is stored already changes nothing."""
+        spark = changed.sparkSession
+        if batch_id and batch_id % self.snapshot_every == 0:
+            stored = self.read(spark, changed.schema).withColumn("batch", F.lit(-1))
+            changed = self._newest(stored.unionByName(changed.withColumn("batch", F.lit(batch_id))))
+        files = Files(spark)
+        # A retried batch is computed all the same: Spark commits its state only as it is read.
+        with files.staging(self.location) as staged:
+            changed.write.parquet(staged)
+            files.move_unless_present(staged, f"{self.location}/batch={batch_id}")
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The batches that are stored."""
+        names = Files(spark).names(self.location)
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The current row of every key."""
+        stored = self.batch_ids(spark)
+        if not stored:
+            return spark.createDataFrame([], schema)
+        snapshot = stored[-1] - stored[-1] % self.snapshot_every
+        folders = [f"{self.location}/batch={number}" for number in stored if number >= snapshot]
+        rows = spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).select(schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        figures = [name for name in rows.columns if name not in (*self.keys, "batch")]
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in figures))

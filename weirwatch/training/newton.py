@@ -1,0 +1,145 @@
+"""Logistic units fitted to convergence in a handful of passes over the data.
+
+With at most a few dozen weights, a pass can sum the whole Hessian along with the gradient. Proximal
+Newton steps (Friedman, Hastie and Tibshirani, 2010) then need about ten passes where a quasi-Newton
+solver needs a hundred, and the penalty can pull towards given weights instead of zero.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from weirwatch.models.base import log_loss, sigmoid, slices
+from weirwatch.models.logistic import LogisticModel
+from weirwatch.models.network import Layer, Network
+from weirwatch.operators.features import moments
+from weirwatch.operators.tallies import matrix, tally
+from weirwatch.record import FEATURES, FIELDS
+from weirwatch.session import cached
+from weirwatch.sources.small import fetch
+from weirwatch.training.classifiers import L1_SHARE, PENALTY
+
+MAX_PASSES = 200
+MAX_SWEEPS = 10_000
+# Stop once a further step promises to lower the objective by less than this share.
+TOLERANCE = 1e-8
+
+
+class Penalty(NamedTuple):
+    """The sum of l1 * |d| + l2 / 2 * d^2 over the differences d between weights and `anchor`."""
+
+    l1: np.ndarray
+    l2: np.ndarray
+    anchor: np.ndarray
+
+    def at(self, weights: np.ndarray) -> float:
+        """The penalty on the given weights."""
+        moved = weights - self.anchor
+        return self.l1 @ np.abs(moved) + self.l2 @ moved**2 / 2
+
+
+def fit_logistic(
+    records: DataFrame, penalty: float = PENALTY, l1_share: float = L1_SHARE
+) -> tuple[LogisticModel, float]:
+    """The elastic-net logistic model of usable records with both labels, and its objective.
+
+    The penalty is on weights times their feature's sample deviation, and not on the intercept.
+    """
+    with cached(records.select(*FIELDS)) as examples:
+        figures = fetch(moments(examples), len(FEATURES)).sort_by("index")
+        count, means, stds = (figures[name].to_numpy() for name in ("n", "mean", "std"))
+        stds = stds * np.sqrt(count / (count - 1))
+        gains = np.divide(1, stds, out=np.zeros_like(stds), where=stds > 0)
+        strength = penalty * np.r_[0, np.ones(len(FEATURES))]
+        elastic_net = Penalty(strength * l1_share, strength * (1 - l1_share), np.zeros_like(strength))
+        solution, objective = _minimise(examples, lambda rows: (rows - means) * gains, elastic_net)
+    weights = solution[1:] * gains
+    return LogisticModel(float(solution[0] - weights @ means), tuple(weights.tolist())), objective
+
+
+def refit_output(
+    records: DataFrame, network: Network, stiffness: float = 0.005
+) -> tuple[Network, float]:
+    """The network with only its output unit refitted on usable records, and the objective.
+
+    `stiffness` times the squared change of the unit's bias and weights is added to the mean loss.
+    """
+    if network.layers[-2].norm:
+        raise ValueError("The output unit must follow a layer without batch normalisation.")
+    saved = output_weights(network)
+    pull = Penalty(np.zeros_like(saved), np.full_like(saved, 2 * stiffness), saved)
+    with cached(records.select(*FIELDS)) as examples:
+        solution, objective = _minimise(
+            examples, lambda rows: network.last_hidden(network.scaler.inputs(rows)), pull
+        )
+    output = Layer(solution[1:, None], solution[:1])
+    return Network([*network.layers[:-1], output], network.scaler), objective
+
+
+def output_weights(network: Network) -> np.ndarray:
+    """The bias and then the weights of a network's output unit."""
+    return np.r_[network.layers[-1].bias, network.layers[-1].weights[:, 0]]
+
+
+def _minimise(
+    examples: DataFrame, inputs_of: Callable[[np.ndarray], np.ndarray], penalty: Penalty
+) -> tuple[np.ndarray, float]:
+    """The bias and weights of least mean loss plus penalty, and that objective."""
+    weights, step, objective = penalty.anchor, np.zeros_like(penalty.anchor), np.inf
+    for _ in range(MAX_PASSES):
+        loss, gradient, hessian = _derivatives(examples, inputs_of, weights + step)
+        reached = loss + penalty.at(weights + step)
+        if reached > objective:
+            step /= 2
+            continue
+        weights, objective = weights + step, reached
+        step = _newton_step(weights, gradient, hessian, penalty)
+        promised = penalty.at(weights) - penalty.at(weights + step) - gradient @ step
+        if promised <= TOLERANCE * objective:
+            return weights, float(objective)
+    raise ArithmeticError(f"The fit has not converged after {MAX_PASSES} passes.")
+
+
+def _derivatives(
+    examples: DataFrame, inputs_of: Callable[[np.ndarray], np.ndarray], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss at the given weights, its gradient and its Hessian, in one pass."""
+    size = len(weights)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for rows in slices(matrix(batch.columns)):
+                inputs = np.column_stack([np.ones(len(rows)), inputs_of(rows[:, :-1])])
+                # A value beyond the range of 32-bit floats leaves the network without a verdict.
+                scorable = np.isfinite(inputs).all(axis=1)
+                inputs, label = inputs[scorable], rows[scorable, -1]
+                margin = inputs @ weights
+                chance = sigmoid(margin)
+                curvature = (inputs.T * (chance * (1 - chance))) @ inputs
+                loss = log_loss(margin, label).sum()
+                yield np.r_[len(label), loss, (chance - label) @ inputs, curvature.ravel()]
+
+    totals = tally(examples, sums, (2 + size + size**2,))
+    means = totals[1:] / max(totals[0], 1)
+    return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+
+
+def _newton_step(
+    weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: Penalty
+) -> np.ndarray:
+    """The step that minimises the quadratic model of the loss plus the penalty."""
+    moved = weights - penalty.anchor
+    curvature, slope = hessian + np.diag(penalty.l2), gradient + penalty.l2 * moved
+    step = -np.linalg.lstsq(curvature, slope)[0]
+    # The L1 part has no closed form; one coordinate at a time, it is a soft threshold.
+    for _ in range(MAX_SWEEPS if penalty.l1.any() else 0):
+        before = step.copy()
+        for k in np.flatnonzero(curvature.diagonal() > 0):
+            free = moved[k] + step[k] - (slope[k] + curvature[k] @ step) / curvature[k, k]
+            step[k] = np.sign(free) * max(abs(free) - penalty.l1[k] / curvature[k, k], 0) - moved[k]
+        if np.abs(step - before).max() < 1e-10:
+            break
+    return step
