@@ -29,7 +29,7 @@ def batch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch with its input and processing rate. Also writes each run's CSV log."""
     records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
     metric_log.export_logs(records, new_workspace(spark, "metric-logs"))
-    return records.select("run_id", *(F.col(name).cast(kind) for name, kind in metric_log.COLUMNS.items()))
+    return records.withColumns({name: F.col(name).cast(kind) for name, kind in metric_log.COLUMNS.items()})
 
 
 def batch_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

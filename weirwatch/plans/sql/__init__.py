@@ -2,6 +2,7 @@
 
 `<query>.sql` states the result of the query of that name, over views named like the tables. A first
 line `-- uses: a, b` puts `parts/a.sql` and `parts/b.sql` ahead of it as common table expressions.
+The parts that score read whichever part was named `… AS inputs` before them.
 """
 
 import re
@@ -28,9 +29,10 @@ def expand(statement: str) -> str:
 
 def _gather(statement: str, parts: dict[str, str]) -> str:
     uses = _USES.match(statement)
-    for name in uses[1].split(", ") if uses else []:
+    for use in uses[1].split(", ") if uses else []:
+        part, name = use.split()[0], use.split()[-1]
         if name not in parts:
-            parts[name] = _gather(_text(f"parts/{name}.sql"), parts)
+            parts[name] = _gather(_text(f"parts/{part}.sql"), parts)
     return _USES.sub("", statement)
 
 
