@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests import plant
 from weirwatch.models.store import KINDS, load_models
 from weirwatch.session import build_session
 
@@ -34,3 +35,28 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def models(spark, small_dir):
     return load_models(spark, small_dir, list(KINDS))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, small_dir, tmp_path_factory):
+    return plant.write_tables(spark, tmp_path_factory.mktemp("awkward"), small_dir, plant.awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, small_dir, tmp_path_factory):
+    return plant.write_tables(spark, tmp_path_factory.mktemp("empty"), small_dir, {})
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

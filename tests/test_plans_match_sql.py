@@ -11,3 +11,8 @@ STATEMENTS = sql.statements()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_plant_tables(spark, small_dir, name):
     assert_rows(catalog.queries()[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_rows(catalog.queries()[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

@@ -1,6 +1,7 @@
 """What every model can do."""
 
 import math
+import warnings
 from abc import ABC, abstractmethod
 from typing import NamedTuple
 
@@ -16,6 +17,16 @@ from weirwatch.record import FEATURES
 SLICE_ROWS = 1024
 
 
+class DamagedModelWarning(UserWarning):
+    """A model lacks some of its parameters, so its verdicts are not those that were evaluated."""
+
+
+def warn_of_damage(model: str, missing: int) -> None:
+    """Warn if any parameters are missing. A warnings filter can make that an error."""
+    if missing:
+        warnings.warn(f"The model '{model}' lacks {missing} parameters.", DamagedModelWarning)
+
+
 class Model(ABC):
     """A classifier of sensor records."""
 

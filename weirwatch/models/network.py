@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from weirwatch.defaults import DECISION_THRESHOLD
-from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices
+from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices, warn_of_damage
 from weirwatch.models.graph_export import dense_graph
 from weirwatch.models.scaler import MEAN_FILE, STD_FILE, Scaler, read_exported
 from weirwatch.record import FEATURES
@@ -22,6 +22,8 @@ GRAPH_FILE = "network.onnx"
 NORM_EPSILON = 0.001
 MAX_UNITS = 8_192
 
+_NEUTRAL_NORM = {"gamma": 1, "beta": 0, "moving_mean": 0, "moving_var": 1 - NORM_EPSILON}
+
 
 class Norm(NamedTuple):
     """Batch normalisation of a layer's outputs, one value per unit in each array."""
@@ -77,14 +79,19 @@ class Network(ScaledNetwork):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Network":
-        """Load the unit table and the scaler; fail unless their sizes fit the features."""
+        """Load the unit table and the scaler; fail unless their sizes fit the features.
+
+        Gaps in a layer's normalisation are filled with values that change nothing, with a warning.
+        """
         units = fetch(NETWORK_UNITS.read(spark, folder), MAX_UNITS).to_pandas()
         layers = []
         for _, layer in units.sort_values("unit_no").groupby("layer_no"):
             weights = np.stack(layer["weights"].to_list(), axis=1).astype(float)
-            norm = Norm(*(layer[name].to_numpy(float) for name in Norm._fields))
-            has_norm = layer["gamma"].notna().all()
-            layers.append(Layer(weights, layer["bias"].to_numpy(float), norm if has_norm else None))
+            figures, norm = layer[list(Norm._fields)].astype(float), None
+            if figures.notna().any(axis=None):
+                warn_of_damage("network", figures.isna().to_numpy().sum())
+                norm = Norm(*figures.fillna(_NEUTRAL_NORM).to_numpy().T)
+            layers.append(Layer(weights, layer["bias"].to_numpy(float), norm))
         return cls(layers, Scaler.read(spark, folder))
 
     def write(self, spark: SparkSession, folder: str) -> None:

@@ -15,44 +15,45 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import DECISION_THRESHOLD
-from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices
+from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices, warn_of_damage
 from weirwatch.record import FEATURES
 from weirwatch.sources.small import fetch
 from weirwatch.sources.tables import TREE_NODES
 
 MAX_NODES = 2_000_000
 
+_SPLIT_COLUMNS = ["feature_pos", "threshold", "left_no", "right_no"]
+
 
 class TreeEnsemble(MatrixModel):
-    """Trees in which a record goes left if its feature <= threshold. Null and NaN go right."""
+    """Trees in which a record goes left if its feature <= threshold. Null and NaN go right.
+
+    A damaged table is loaded with a warning. A split that lacks its feature or threshold then sends
+    every record right, and a tree abstains where the way ends without a leaf value.
+    """
 
     name: str
 
     def __init__(self, nodes: pa.Table):
-        """Lay the nodes out level by level, roots first and every left child before its sibling.
-
-        A leaf is its own right child and has a NaN threshold, so records that reach it stay.
-        """
-        table = nodes.to_pandas().set_index(["tree_no", "node_no"], drop=False).sort_index()
-        is_inner = table["left_no"].notna().to_numpy()
-        children = np.column_stack([_rows_of(table, side) for side in ("left_no", "right_no")])
-        levels = [np.flatnonzero(table["node_no"] == 0)]
-        while (parents := levels[-1][is_inner[levels[-1]]]).size:
-            levels.append(children[parents].ravel())
-            if levels[-1].min() < 0 or sum(map(len, levels)) > len(table):
-                raise ValueError(f"The nodes of '{self.name}' don't form trees.")
-        order = np.concatenate(levels)
-        laid, is_inner = table.iloc[order], is_inner[order]
-        if laid.empty or not laid["feature_pos"][is_inner].between(1, len(FEATURES)).all():
+        """A leaf is made its own right child, with a NaN threshold, so records that reach it stay."""
+        levels = _levels(nodes.to_pandas())
+        laid = pd.concat(levels, ignore_index=True)
+        if laid.empty or not laid["feature_pos"].dropna().between(1, len(FEATURES)).all():
             raise ValueError(f"There are no trees over the declared features in '{self.name}'.")
+        is_inner = _is_inner(laid).to_numpy()
 
+        self.nodes = nodes
         self.size, self.depth = len(levels[0]), len(levels) - 1
-        self.tree_weight = laid["tree_weight"].to_numpy()[: self.size]
+        self.tree_weight = levels[0]["tree_weight"].to_numpy()
         self.feature = laid["feature_pos"].fillna(1).to_numpy(np.intp) - 1
-        self.threshold = np.where(is_inner, laid["threshold"], np.nan)
-        self.right = np.where(is_inner, self.size - 1 + 2 * is_inner.cumsum(), np.arange(len(laid)))
+        self.threshold = laid["threshold"].where(laid["feature_pos"].notna()).to_numpy()
+        self.right = np.where(is_inner, self.size - 1 + 2 * is_inner.cumsum(), laid.index)
         self.leaf_value = laid["leaf_value"].to_numpy()
-        self.tree_no = laid["tree_no"].to_numpy()
+        warn_of_damage(self.name, np.isnan(np.where(is_inner, self.threshold, self.leaf_value)).sum())
+
+    def __getstate__(self) -> dict:
+        """Tasks need only the arrays."""
+        return {name: value for name, value in vars(self).items() if name != "nodes"}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
@@ -61,33 +62,17 @@ class TreeEnsemble(MatrixModel):
         return cls(fetch(nodes, MAX_NODES))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        is_leaf = np.isnan(self.threshold)
-        node_no = pd.Series(self.tree_no).groupby(self.tree_no).cumcount().to_numpy()
-        tree_index = np.searchsorted(self.tree_no[: self.size], self.tree_no)
-        nodes = pa.table(
-            {
-                "model_name": [self.name] * len(node_no),
-                "tree_no": self.tree_no,
-                "node_no": node_no,
-                "tree_weight": self.tree_weight[tree_index],
-                "feature_pos": pa.array(self.feature + 1, mask=is_leaf),
-                "threshold": pa.array(self.threshold, mask=is_leaf),
-                "left_no": pa.array(node_no[self.right - 1], mask=is_leaf),
-                "right_no": pa.array(node_no[self.right], mask=is_leaf),
-                "leaf_value": pa.array(self.leaf_value, mask=~is_leaf),
-            }
-        )
-        table = spark.createDataFrame(nodes, TREE_NODES.schema)
+        table = spark.createDataFrame(self.nodes, TREE_NODES.schema)
         table.coalesce(1).write.parquet(TREE_NODES.path(folder))
 
     def judge(self, features: np.ndarray) -> Verdicts:
-        totals = [self._votes(rows).cumsum(axis=0)[-1] for rows in slices(features)]
-        return self._verdicts(np.concatenate(totals), self.size)
+        total, voters = np.hstack([self._add_up(self._votes(rows)) for rows in slices(features)])
+        return self._verdicts(total, voters)
 
     def alarms_by_size(self, features: np.ndarray) -> np.ndarray:
         """Row k - 1 tells for each record whether the first k trees alone would raise an alarm."""
-        totals = np.hstack([self._votes(rows).cumsum(axis=0) for rows in slices(features)])
-        return self._verdicts(totals, np.arange(1, self.size + 1)[:, None]).alarm
+        votes = np.hstack([self._votes(rows) for rows in slices(features)])
+        return self._verdicts(np.nancumsum(votes, axis=0), (~np.isnan(votes)).cumsum(axis=0)).alarm
 
     def _votes(self, features: np.ndarray) -> np.ndarray:
         """The value of the leaf that each record (column) reaches in each tree (row)."""
@@ -100,8 +85,14 @@ class TreeEnsemble(MatrixModel):
             node = self.right.take(node, mode="wrap") - goes_left
         return self.leaf_value.take(node, mode="wrap")
 
+    @staticmethod
+    def _add_up(votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum and number of the votes cast. Added tree by tree, so equal records get equal sums."""
+        is_cast = ~np.isnan(votes)
+        return sum(np.where(is_cast, votes, 0)), is_cast.sum(axis=0)
+
     @abstractmethod
-    def _verdicts(self, total: np.ndarray, trees: int | np.ndarray) -> Verdicts:
+    def _verdicts(self, total: np.ndarray, voters: np.ndarray) -> Verdicts:
         """Verdicts from the summed votes of a number of trees."""
 
 
@@ -110,8 +101,9 @@ class Forest(TreeEnsemble):
 
     name = "forest"
 
-    def _verdicts(self, total: np.ndarray, trees: int | np.ndarray) -> Verdicts:
-        probability = total / trees
+    def _verdicts(self, total: np.ndarray, voters: np.ndarray) -> Verdicts:
+        with np.errstate(invalid="ignore"):
+            probability = total / voters
         return Verdicts(probability, probability > DECISION_THRESHOLD)
 
 
@@ -123,11 +115,24 @@ class BoostedTrees(TreeEnsemble):
     def _votes(self, features: np.ndarray) -> np.ndarray:
         return super()._votes(features) * self.tree_weight[:, None]
 
-    def _verdicts(self, total: np.ndarray, trees: int | np.ndarray) -> Verdicts:
+    def _verdicts(self, total: np.ndarray, voters: np.ndarray) -> Verdicts:
         return Verdicts(sigmoid(2 * total), total > 0)
 
 
-def _rows_of(table: pd.DataFrame, side: str) -> np.ndarray:
-    """For each node the row of its child on one side; -1 if there is none."""
-    child = table[side].fillna(-1).astype("int64")
-    return table.index.get_indexer(pd.MultiIndex.from_arrays([table["tree_no"], child]))
+def _is_inner(nodes: pd.DataFrame) -> pd.Series:
+    return nodes[_SPLIT_COLUMNS].notna().any(axis=1)
+
+
+def _levels(nodes: pd.DataFrame) -> list[pd.DataFrame]:
+    """The roots in tree order, then level by level the left and right child of each inner node.
+
+    A child that the table lacks is a row of nulls.
+    """
+    by_number = nodes.drop(columns="model_name").set_index(["tree_no", "node_no"], drop=False)
+    levels = [by_number[by_number["node_no"] == 0].sort_index()]
+    while len(parents := levels[-1][_is_inner(levels[-1])]):
+        children = parents[["left_no", "right_no"]].fillna(-1).to_numpy("int64").ravel()
+        levels.append(by_number.reindex([parents["tree_no"].to_numpy("int64").repeat(2), children]))
+        if sum(map(len, levels)) > 3 * len(nodes):
+            raise ValueError("The nodes don't form trees.")
+    return levels

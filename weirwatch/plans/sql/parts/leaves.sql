@@ -4,9 +4,9 @@ WITH RECURSIVE walk AS (
     UNION ALL
     SELECT id, model_name, tree_no, CASE WHEN x[feature_pos] <= threshold THEN left_no ELSE right_no END
     FROM walk JOIN tree_nodes USING (model_name, tree_no, node_no) JOIN inputs USING (id)
-    WHERE left_no IS NOT NULL
+    WHERE leaf_value IS NULL
 )
 SELECT id, model_name, tree_no,
        CASE model_name WHEN 'forest' THEN leaf_value ELSE tree_weight * leaf_value END AS vote
-FROM walk JOIN tree_nodes USING (model_name, tree_no, node_no)
-WHERE left_no IS NULL
+FROM walk LEFT JOIN tree_nodes USING (model_name, tree_no, node_no)
+WHERE leaf_value IS NOT NULL OR walk.node_no IS NULL

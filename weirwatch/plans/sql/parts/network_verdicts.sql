@@ -6,8 +6,8 @@ WITH RECURSIVE scaled AS (
     SELECT id, 0::BIGINT AS done, z AS a FROM scaled WHERE list_bool_and([isfinite(v) FOR v IN z])
     UNION ALL
     SELECT id, layer_no, list(CASE
-        WHEN layer_no <= 2 THEN gamma * (greatest(s, 0) - moving_mean) / sqrt(moving_var::DOUBLE + 0.001) + beta
-        WHEN layer_no = 3 THEN greatest(s, 0)
+        WHEN layer_no < 4 THEN coalesce(beta, 0) + coalesce(gamma, 1)
+            * (greatest(s, 0) - coalesce(moving_mean, 0)) / coalesce(sqrt(moving_var::DOUBLE + 0.001), 1)
         ELSE 1 / (1 + exp(-s)) END ORDER BY unit_no)
     FROM (
         SELECT *, bias + list_dot_product(weights::DOUBLE[], a) AS s

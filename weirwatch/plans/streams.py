@@ -79,6 +79,8 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest on the readings, save it where the detector loads it, and score the stream."""
     location = new_workspace(spark, "served-forest")
     with cached(READINGS.read_spread(spark, data_dir).where(is_usable())) as usable:
+        if not usable.count():
+            raise ValueError("There are no usable readings, so there is no forest to serve.")
         save_model(spark, fit_classifier(usable, random_forest()), location)
     step = routing.by_verdict(load_model(spark, location, "forest"))
     records = _drain(spark, data_dir, "serve", step).sink.read(spark)
@@ -108,7 +110,7 @@ def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shadow_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network in the shadow of the deployed forest, compared over sliding hours."""
-    figures = monitors.shadow_quality(load_models(spark, data_dir, ["forest", "network"]))
+    figures = monitors.shadow_quality(**load_models(spark, data_dir, ["forest", "network"]))
     return _monitor(spark, data_dir, "shadow", figures)
 
 

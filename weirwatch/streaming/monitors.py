@@ -94,10 +94,8 @@ def live_confusion(model: Model) -> Figures:
     return Figures(("run_id",), aggregate)
 
 
-def shadow_quality(
-    models: dict[str, Model], length: str = "1 hour", slide: str = "15 minutes"
-) -> Figures:
-    """Per sliding window over all runs: how often two models disagree, and the accuracy of each."""
+def shadow_quality(length: str = "1 hour", slide: str = "15 minutes", **models: Model) -> Figures:
+    """Per sliding window over all runs: how often two named models disagree, and their accuracy."""
     deployed, shadow = (F.col(f"{name}_prediction") for name in models)
 
     def aggregate(messages: DataFrame) -> DataFrame:

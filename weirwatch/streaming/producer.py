@@ -5,14 +5,13 @@ import time
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import ACKS, BATCH_KB, LINGER_MS
-from weirwatch.functions.times import time_literal
+from weirwatch.functions.times import from_epoch_micros
 from weirwatch.operators import datasets
 from weirwatch.operators.messages import encode_portable
 from weirwatch.operators.replay import MESSAGES_PER_SECOND, PRODUCERS, first_lines, replay
@@ -106,9 +105,8 @@ def run_load_test(
 def _send_by_the_second(parts: Iterable[DataFrame], target: Target, producers: int) -> Counter:
     """Send one part of a feed per second, and count what each producer really sent."""
     began, sent = time.monotonic(), Counter()
-    start = time_literal(datetime.now(UTC).replace(tzinfo=None))
     stamps = {
-        "sent_at": start + F.lit(timedelta(microseconds=1)) * F.col("due_us"),
+        "sent_at": from_epoch_micros(time.time_ns() // 1000 + F.col("due_us")),
         "payload": F.encode("payload", "UTF-8"),
     }
     counts = [F.count_if(F.col("producer_no") == n).alias(str(n)) for n in range(1, producers + 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import MAX_BATCH_MESSAGES
+from weirwatch.functions.times import from_epoch_micros
 from weirwatch.operators.lookup import attach
 from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
 from weirwatch.session import cut_lineage
@@ -59,12 +60,11 @@ class KafkaSource:
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """Kafka's records under this library's column names."""
-        sent_at = F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
         return records.select(
             F.lit(self.run_id).cast("bigint").alias("run_id"),
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("msg_offset"),
-            sent_at.alias("sent_at"),
+            from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
             F.col("value").alias("payload"),
         )
 
@@ -106,7 +106,7 @@ class FolderSource:
             return self
         if largest > self.max_messages:
             size = min(self.file_messages, self.max_messages)
-            append_messages(held, spare_folder, size)
+            Files(spark).write_once(spare_folder, lambda staged: append_messages(held, staged, size))
             return replace(self, path=spare_folder, file_messages=size)
         cores = spark.sparkContext.defaultParallelism
         return replace(
