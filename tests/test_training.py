@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import plant
@@ -92,6 +93,12 @@ def test_a_forest_of_one_class_still_gives_probabilities(spark):
     assert_rows(scored.select("probability", "prediction").distinct(), [(0.0, 0.0)])
 
 
+def test_a_fitted_model_scores_in_a_session_that_has_observed_metrics(spark):
+    records = plant.readings(spark, [plant.CALM, plant.ATTACK] * 5).repartition(2)
+    records.observe(Observation(), F.count("*")).collect()
+    assert len(fit_classifier(records, random_forest(3, 2)).score(records).collect()) == 10
+
+
 def test_all_kinds_are_compared_on_one_split(spark, medium_dir, tmp_path):
     readings, report = READINGS.read(spark, medium_dir), str(tmp_path / "report")
     scored = selection.compare_kinds(readings, str(tmp_path), report)

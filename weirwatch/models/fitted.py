@@ -43,7 +43,10 @@ class FittedClassifier(Model):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FittedClassifier":
         """Load a saved model; fail unless its features are the declared ones, in order."""
-        return cls(PipelineModel.read().session(spark).load(folder))
+        fitted = PipelineModel.read().session(spark).load(folder)
+        # However the model was saved, a null must neither fail a stream nor drop its record.
+        fitted.stages[0].setHandleInvalid("keep")
+        return cls(fitted)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         self.fitted.write().session(spark).save(folder)

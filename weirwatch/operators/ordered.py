@@ -56,7 +56,7 @@ def block_cuts(rows: DataFrame, order: Column | str) -> list[float]:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: str, cuts: Sequence[float], **totals: Running
+    rows: DataFrame, keys: Sequence[str], order: str, cuts: Sequence[float], /, **totals: Running
 ) -> DataFrame:
     """Add one column per total, taken over the rows of the same keys that come earlier in `order`.
 

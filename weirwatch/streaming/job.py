@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.defaults import TRIGGER_SECONDS
-from weirwatch.sources.files import Files
-from weirwatch.streaming.sources import Source
+from weirwatch.streaming.sources import Source, is_first_start
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,8 +31,7 @@ class StreamJob(ABC):
 
     def start(self, spark: SparkSession, drain: bool = False) -> StreamingQuery:
         """Start or resume. With `drain`, work off what the source holds now and then stop."""
-        is_first_start = not Files(spark).names(f"{self.checkpoint}/offsets")
-        if is_first_start and self._has_output(spark):
+        if is_first_start(spark, self.checkpoint) and self._has_output(spark):
             raise ValueError(
                 f"The output holds batches that the checkpoint {self.checkpoint} doesn't know. "
                 "New batches would be taken for their retries, so choose a new output."

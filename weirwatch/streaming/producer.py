@@ -1,13 +1,12 @@
 """The load test: replay CSV files as paced JSON messages from parallel producers."""
 
 import logging
+import math
 import time
-from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import ACKS, BATCH_KB, LINGER_MS
@@ -18,6 +17,7 @@ from weirwatch.operators.replay import MESSAGES_PER_SECOND, PRODUCERS, first_lin
 from weirwatch.record import FIELDS, LINE_KEY
 from weirwatch.session import cut_lineage, new_workspace
 from weirwatch.sources.lines import read_lines
+from weirwatch.sources.small import fetch
 from weirwatch.sources.versions import publish_table
 from weirwatch.streaming.sources import append_messages
 
@@ -92,27 +92,22 @@ def run_load_test(
 
     if wait:
         # Sorted, so that each second's read skips the files and row groups of all others.
-        stored = publish_table(feed.orderBy("seq"), new_workspace(spark, "feed"))
-        seconds = range(-(-total // rate))
-        parts = (stored.where(F.col("seq").between(s * rate, (s + 1) * rate - 1)) for s in seconds)
+        feed = publish_table(feed.orderBy("seq"), new_workspace(spark, "feed"))
+        _send_by_the_second(feed, target, math.ceil(total / rate), rate)
     else:
-        parts = [feed]
-    for producer_no, count in _send_by_the_second(parts, target, producers).items():
-        log.info("Producer %s has sent %d messages.", producer_no, count)
+        target.send(_starting_now(feed))
+    for sent in fetch(feed.groupBy("producer_no").count(), producers).sort_by("producer_no").to_pylist():
+        log.info("Producer %(producer_no)d has sent %(count)d messages.", sent)
     return feed
 
 
-def _send_by_the_second(parts: Iterable[DataFrame], target: Target, producers: int) -> Counter:
-    """Send one part of a feed per second, and count what each producer really sent."""
-    began, sent = time.monotonic(), Counter()
-    stamps = {
-        "sent_at": from_epoch_micros(time.time_ns() // 1000 + F.col("due_us")),
-        "payload": F.encode("payload", "UTF-8"),
-    }
-    counts = [F.count_if(F.col("producer_no") == n).alias(str(n)) for n in range(1, producers + 1)]
-    for second, part in enumerate(parts):
+def _send_by_the_second(feed: DataFrame, target: Target, seconds: int, rate: int) -> None:
+    messages, began = _starting_now(feed), time.monotonic()
+    for second in range(seconds):
         time.sleep(max(0.0, began + second - time.monotonic()))
-        seen = Observation()
-        target.send(part.observe(seen, *counts).withColumns(stamps))
-        sent.update(seen.get)
-    return sent
+        target.send(messages.where(F.col("seq").between(second * rate, (second + 1) * rate - 1)))
+
+
+def _starting_now(feed: DataFrame) -> DataFrame:
+    sent_at = from_epoch_micros(time.time_ns() // 1000 + F.col("due_us"))
+    return feed.withColumns({"sent_at": sent_at, "payload": F.col("payload").cast("binary")})

@@ -161,12 +161,17 @@ class FolderSource:
         """The messages of listed runs from their partition's `next_offset` on."""
         if self.runs is not None:
             messages = attach(messages, self.runs.select("run_id"), ["run_id"], "left_semi")
-        if self.start == "earliest":
+        if not self._began_at_latest(messages.sparkSession, checkpoint):
             return messages.withColumn("next_offset", F.lit(0))
         starts = self.start_offsets(messages.sparkSession, checkpoint)
         placed = attach(messages, starts.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY, "left")
         return placed.fillna(0, ["next_offset"]).where(F.col("msg_offset") >= F.col("next_offset"))
 
+    def _began_at_latest(self, spark: SparkSession, checkpoint: str) -> bool:
+        if Files(spark).exists(f"{checkpoint}/start_offsets"):
+            return True
+        return self.start == "latest" and is_first_start(spark, checkpoint)
+
     def _check_offsets(self, spark: SparkSession, checkpoint: str) -> None:
         wanted = self._wanted(self.held(spark).select(*MESSAGE_KEY), checkpoint)
         missing = F.max("msg_offset") + 1 - F.min("next_offset") - F.count("*")
@@ -177,6 +182,11 @@ class FolderSource:
             )
 
 
+def is_first_start(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no batch has been begun under a checkpoint."""
+    return not Files(spark).names(f"{checkpoint}/offsets")
+
+
 def append_messages(messages: DataFrame, folder: str, file_messages: int = SEGMENT_MESSAGES) -> None:
     """Add messages to a folder that detectors stream from."""
     rows = messages.select(*MESSAGE_KEY, "sent_at", "payload")

@@ -6,6 +6,7 @@ solver needs a hundred, and the penalty can pull towards given weights instead o
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,11 @@ from weirwatch.session import cached
 from weirwatch.sources.small import fetch
 from weirwatch.training.classifiers import L1_SHARE, PENALTY
 
-MAX_PASSES = 200
+MAX_STEPS = 300
 MAX_SWEEPS = 10_000
-# Stop once a further step promises to lower the objective by less than this share.
-TOLERANCE = 1e-8
+# Stop once a further step promises to lower the objective by less than this share. It is this
+# small because the steep curvature next to a sensor spike makes a step promise too little.
+TOLERANCE = 1e-12
 
 
 class Penalty(NamedTuple):
@@ -41,6 +43,49 @@ class Penalty(NamedTuple):
         return self.l1 @ np.abs(moved) + self.l2 @ moved**2 / 2
 
 
+@dataclass(frozen=True)
+class MeanLoss:
+    """The mean log loss of one unit over examples. `inputs_of` turns features into its inputs."""
+
+    examples: DataFrame
+    inputs_of: Callable[[np.ndarray], np.ndarray]
+
+    def at(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss at a bias and weights, its gradient and its Hessian, in one pass."""
+
+        def sums(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
+            margin = inputs @ weights
+            gradient = (sigmoid(margin) - label) @ inputs
+            hessian = (inputs.T * sigmoid(margin) * sigmoid(-margin)) @ inputs
+            return np.r_[log_loss(margin, label).sum(), gradient, hessian.ravel()]
+
+        size = len(weights)
+        means = self._mean(sums, 1 + size + size**2)
+        return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+
+    def at_each(self, candidates: np.ndarray) -> np.ndarray:
+        """The loss at each row of biases and weights, in one pass."""
+
+        def sums(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
+            return log_loss(candidates @ inputs.T, label).sum(axis=1)
+
+        return self._mean(sums, len(candidates))
+
+    def _mean(self, sums: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        inputs_of = self.inputs_of
+
+        def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                for rows in slices(matrix(batch.columns)):
+                    inputs = np.column_stack([np.ones(len(rows)), inputs_of(rows[:, :-1])])
+                    # A value beyond 32-bit floats leaves the network without a verdict.
+                    scorable = np.isfinite(inputs).all(axis=1)
+                    yield np.r_[scorable.sum(), sums(inputs[scorable], rows[scorable, -1])]
+
+        totals = tally(self.examples, partials, (1 + size,))
+        return totals[1:] / max(totals[0], 1)
+
+
 def fit_logistic(
     records: DataFrame, penalty: float = PENALTY, l1_share: float = L1_SHARE
 ) -> tuple[LogisticModel, float]:
@@ -55,7 +100,8 @@ def fit_logistic(
         gains = np.divide(1, stds, out=np.zeros_like(stds), where=stds > 0)
         strength = penalty * np.r_[0, np.ones(len(FEATURES))]
         elastic_net = Penalty(strength * l1_share, strength * (1 - l1_share), np.zeros_like(strength))
-        solution, objective = _minimise(examples, lambda rows: (rows - means) * gains, elastic_net)
+        mean_loss = MeanLoss(examples, lambda rows: (rows - means) * gains)
+        solution, objective = _minimise(mean_loss, elastic_net)
     weights = solution[1:] * gains
     return LogisticModel(float(solution[0] - weights @ means), tuple(weights.tolist())), objective
 
@@ -72,9 +118,8 @@ def refit_output(
     saved = output_weights(network)
     pull = Penalty(np.zeros_like(saved), np.full_like(saved, 2 * stiffness), saved)
     with cached(records.select(*FIELDS)) as examples:
-        solution, objective = _minimise(
-            examples, lambda rows: network.last_hidden(network.scaler.inputs(rows)), pull
-        )
+        mean_loss = MeanLoss(examples, lambda rows: network.last_hidden(network.scaler.inputs(rows)))
+        solution, objective = _minimise(mean_loss, pull)
     output = Layer(solution[1:, None], solution[:1])
     return Network([*network.layers[:-1], output], network.scaler), objective
 
@@ -84,47 +129,42 @@ def output_weights(network: Network) -> np.ndarray:
     return np.r_[network.layers[-1].bias, network.layers[-1].weights[:, 0]]
 
 
-def _minimise(
-    examples: DataFrame, inputs_of: Callable[[np.ndarray], np.ndarray], penalty: Penalty
-) -> tuple[np.ndarray, float]:
+def _minimise(mean_loss: MeanLoss, penalty: Penalty) -> tuple[np.ndarray, float]:
     """The bias and weights of least mean loss plus penalty, and that objective."""
     weights, step, objective = penalty.anchor, np.zeros_like(penalty.anchor), np.inf
-    for _ in range(MAX_PASSES):
-        loss, gradient, hessian = _derivatives(examples, inputs_of, weights + step)
-        reached = loss + penalty.at(weights + step)
-        if reached > objective:
-            step /= 2
-            continue
-        weights, objective = weights + step, reached
-        step = _newton_step(weights, gradient, hessian, penalty)
-        promised = penalty.at(weights) - penalty.at(weights + step) - gradient @ step
-        if promised <= TOLERANCE * objective:
-            return weights, float(objective)
-    raise ArithmeticError(f"The fit has not converged after {MAX_PASSES} passes.")
-
-
-def _derivatives(
-    examples: DataFrame, inputs_of: Callable[[np.ndarray], np.ndarray], weights: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean loss at the given weights, its gradient and its Hessian, in one pass."""
-    size = len(weights)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for rows in slices(matrix(batch.columns)):
-                inputs = np.column_stack([np.ones(len(rows)), inputs_of(rows[:, :-1])])
-                # A value beyond the range of 32-bit floats leaves the network without a verdict.
-                scorable = np.isfinite(inputs).all(axis=1)
-                inputs, label = inputs[scorable], rows[scorable, -1]
-                margin = inputs @ weights
-                chance = sigmoid(margin)
-                curvature = (inputs.T * (chance * (1 - chance))) @ inputs
-                loss = log_loss(margin, label).sum()
-                yield np.r_[len(label), loss, (chance - label) @ inputs, curvature.ravel()]
-
-    totals = tally(examples, sums, (2 + size + size**2,))
-    means = totals[1:] / max(totals[0], 1)
-    return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+    was_shortened = False
+    for _ in range(MAX_STEPS):
+        loss, gradient, hessian = mean_loss.at(weights + step)
+        reached = float(loss + penalty.at(weights + step))
+        if reached < objective:
+            weights, objective, was_shortened = weights + step, reached, False
+            step = _newton_step(weights, gradient, hessian, penalty)
+            promised = penalty.at(weights) - penalty.at(weights + step) - gradient @ step
+            if promised <= TOLERANCE * objective:
+                return weights, objective
+        elif was_shortened:
+            # No part of the step helps, so the arithmetic has reached its limit.
+            return weights, objective
+        else:
+            step, was_shortened = _shortened(mean_loss, penalty, weights, step), True
+    raise ArithmeticError(f"The fit has not converged after {MAX_STEPS} steps.")
+
+
+def _shortened(
+    mean_loss: MeanLoss, penalty: Penalty, weights: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The best part of a step that went too far, from three ever finer grids of lengths.
+
+    A sensor spike puts a sharp bend into the loss. Halving the step would only creep up on it;
+    landing in the bend lets the next Hessian see it.
+    """
+    shortest, longest = 1e-24, 1.0
+    for _ in range(3):
+        lengths = np.geomspace(shortest, longest, 128)
+        candidates = weights + np.outer(lengths, step)
+        best = np.argmin(mean_loss.at_each(candidates) + list(map(penalty.at, candidates)))
+        shortest, longest = lengths.take([best - 1, best + 1], mode="clip")
+    return lengths[best] * step
 
 
 def _newton_step(
@@ -133,11 +173,13 @@ def _newton_step(
     """The step that minimises the quadratic model of the loss plus the penalty."""
     moved = weights - penalty.anchor
     curvature, slope = hessian + np.diag(penalty.l2), gradient + penalty.l2 * moved
-    step = -np.linalg.lstsq(curvature, slope)[0]
+    # A trace of damping keeps the matrix invertible when a few huge values dominate it.
+    curvature += np.diag(1e-14 * curvature.diagonal() + 1e-14)
+    step = -np.linalg.solve(curvature, slope)
     # The L1 part has no closed form; one coordinate at a time, it is a soft threshold.
     for _ in range(MAX_SWEEPS if penalty.l1.any() else 0):
         before = step.copy()
-        for k in np.flatnonzero(curvature.diagonal() > 0):
+        for k in range(len(step)):
             free = moved[k] + step[k] - (slope[k] + curvature[k] @ step) / curvature[k, k]
             step[k] = np.sign(free) * max(abs(free) - penalty.l1[k] / curvature[k, k], 0) - moved[k]
         if np.abs(step - before).max() < 1e-10:
