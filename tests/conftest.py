@@ -6,12 +6,17 @@ from tests import plant
 from weirwatch.models.store import KINDS, load_models
 from weirwatch.session import build_session
 
+# Thousands of tiny jobs end sooner than the optimising compiler would pay off.
+QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -39,7 +44,9 @@ def models(spark, small_dir):
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, small_dir, tmp_path_factory):
-    return plant.write_tables(spark, tmp_path_factory.mktemp("awkward"), small_dir, plant.awkward_rows())
+    return plant.write_tables(
+        spark, tmp_path_factory.mktemp("awkward"), small_dir, plant.awkward_rows()
+    )
 
 
 @pytest.fixture(scope="session")

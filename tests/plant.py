@@ -17,7 +17,12 @@ EPOCH = datetime(1970, 1, 1)
 # A time that doesn't exist on the clocks of the test session's zone.
 START = datetime(2025, 3, 9, 2, 30)
 HEADER = ",".join(DECLARED_FIELDS)
-MODEL_TABLES = (tables.LINEAR_WEIGHTS, tables.TREE_NODES, tables.NETWORK_UNITS, tables.NETWORK_FILES)
+MODEL_TABLES = (
+    tables.LINEAR_WEIGHTS,
+    tables.TREE_NODES,
+    tables.NETWORK_UNITS,
+    tables.NETWORK_FILES,
+)
 
 # A record that all saved models find normal, and one with chlorine far too high.
 CALM = dict(zip(FIELDS, [26, 3.6, 4.1, 803, 31, 12640, 70, 0, 1, 1, 0, 0, 0, 1, 0, 0.9, 0]))
@@ -85,11 +90,26 @@ def awkward_rows(seed: int = 7) -> dict:
     # Deliberately broken payloads and lines, made up for the tests.
     junk = [None, b"", b"{}", b"[]", b"\xff\xfe", b'{"label": 1} x', b'{"label": 1, "label": "0"}']
     junk += [b'{"Dam_Level": "NaN", "a\\u0062": [{"label": 0}], "": null}', payload(CALM)[:50]]
-    junk_lines = ["", "  ", "1,2", '"1,5",2', " 7 ,1e3,Inf,-Inf,NaN,1d,0x1p3,Infinity,.5,5.", HEADER]
-    headers = [HEADER, HEADER, HEADER.lower(), ",".join(reversed(DECLARED_FIELDS)), f"{HEADER},label"]
+    junk_lines = [
+        "",
+        "  ",
+        "1,2",
+        '"1,5",2',
+        " 7 ,1e3,Inf,-Inf,NaN,1d,0x1p3,Infinity,.5,5.",
+        HEADER,
+    ]
+    headers = [
+        HEADER,
+        HEADER,
+        HEADER.lower(),
+        ",".join(reversed(DECLARED_FIELDS)),
+        f"{HEADER},label",
+    ]
 
     offsets = [*range(60), 10**9, 10**9 + 1, 2**55]
-    places = sorted({(rng.choice(runs), rng.choice([0, 0, 9]), rng.choice(offsets)) for _ in range(500)})
+    places = sorted(
+        {(rng.choice(runs), rng.choice([0, 0, 9]), rng.choice(offsets)) for _ in range(500)}
+    )
     logs = [
         (
             rng.choice(runs),
@@ -117,13 +137,27 @@ def awkward_rows(seed: int = 7) -> dict:
               f"{','.join(map(str, numbers))},0.00,1.5")
         for run, batch, time, *numbers in logs
     ]
-    times = ["2025-03-09T02:31", "2025-02-30T00:00", "2025-03-09T24:00", "2025-03-09T02:31:00.123456789"]
+    times = [
+        "2025-03-09T02:31",
+        "2025-02-30T00:00",
+        "2025-03-09T24:00",
+        "2025-03-09T02:31:00.123456789",
+    ]
     log_lines += [(99, f"{time},1,2,1,1,4,0.40,500.00") for time in times]
-    log_lines += [(99, line) for line in ["", " ", metric_log.HEADER, "disk full", f"{times[0]},1,2,1,1,4,0,4,5,0"]]
+    log_lines += [
+        (99, line)
+        for line in ["", " ", metric_log.HEADER, "disk full", f"{times[0]},1,2,1,1,4,0,4,5,0"]
+    ]
     return {
-        tables.READINGS: [(number, *record().values()) for number in rng.sample(range(-(2**61), 2**61), 300)],
+        tables.READINGS: [
+            (number, *record().values()) for number in rng.sample(range(-(2**61), 2**61), 300)
+        ],
         tables.MESSAGES: [
-            (*place, at(rng.randrange(-10, 200) / 2), rng.choice(junk) if rng.random() < 0.2 else payload(record()))
+            (
+                *place,
+                at(rng.randrange(-10, 200) / 2),
+                rng.choice(junk) if rng.random() < 0.2 else payload(record()),
+            )
             for place in places
         ],
         tables.DATASET_LINES: [
@@ -141,6 +175,8 @@ def awkward_rows(seed: int = 7) -> dict:
             (44, at(0), "BOOSTED", 1, 20, 64, "all", 7, 8),
         ],
         tables.BATCH_LOGS: logs + logs[:20] + [(77, 0, at(0), None, None, None, None)],
-        tables.BATCH_LOG_LINES: [(run, number, line) for number, (run, line) in enumerate(log_lines)],
+        tables.BATCH_LOG_LINES: [
+            (run, number, line) for number, (run, line) in enumerate(log_lines)
+        ],
         tables.RESOURCE_SAMPLES: samples + samples[:30] + [(77, at(0), None, 5, None)],
     }

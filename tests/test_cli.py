@@ -47,9 +47,10 @@ def test_training_without_usable_records_fails_and_saves_nothing(run, tmp_path):
 
 def test_a_damaged_model_is_not_put_into_service(spark, run, small_dir, tmp_path):
     nodes = TREE_NODES.read(spark, small_dir)
-    nodes.withColumn("threshold", F.nullif("threshold", F.lit(0.5))).write.parquet(TREE_NODES.path(tmp_path))
+    damaged = nodes.withColumn("threshold", F.nullif("threshold", F.lit(0.5)))
+    damaged.write.parquet(TREE_NODES.path(tmp_path))
     with pytest.raises(DamagedModelWarning):
-        run("detect --model forest @ --source @topic --sink @records --log @log --checkpoint @progress")
+        run("detect --model forest @ --source @topic --sink @out --log @log --checkpoint @progress")
 
 
 def test_a_query_writes_its_result(spark, run, small_dir, tmp_path):

@@ -11,7 +11,7 @@ from tests.plant import CALM, HEADER, INF, NAN, csv_line
 from weirwatch.operators import datasets
 from weirwatch.record import DECLARED_FIELDS, FIELDS
 from weirwatch.sources.lines import read_lines
-from weirwatch.sources.stores import TrainingStore
+from weirwatch.stores.training_table import TrainingStore
 
 # Cells as they might come out of a spreadsheet or a broken export, made up for this test.
 CELLS = {
@@ -58,7 +58,11 @@ def test_files_that_lack_a_declared_name_are_reported(spark):
 
 
 def test_every_record_lands_in_one_table_once(spark, tmp_path):
-    faults = [csv_line(CALM) + ",9", csv_line(CALM, label=2), csv_line(CALM, dam_level="Inf", dam_pump1=None)]
+    faults = [
+        csv_line(CALM) + ",9",
+        csv_line(CALM, label=2),
+        csv_line(CALM, dam_level="Inf", dam_pump1=None),
+    ]
     files = [[HEADER, csv_line(CALM), csv_line(CALM), *faults], [HEADER.lower(), csv_line(CALM)]]
     store = TrainingStore(spark, str(tmp_path))
     store.load(plant.lines(spark, files[0]))

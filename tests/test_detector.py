@@ -56,7 +56,8 @@ def offsets(spark, detector) -> list[int]:
 
 
 def logged(spark, detector) -> list[tuple]:
-    return rows_of(detector.metric_log.read(spark).select("batch_id", "total_rows", "normal_rows", "anomaly_rows"))
+    batches = detector.metric_log.read(spark)
+    return rows_of(batches.select("batch_id", "total_rows", "normal_rows", "anomaly_rows"))
 
 
 def test_records_are_json_lines_in_their_routes_folder(spark, detector, tmp_path):
@@ -66,7 +67,10 @@ def test_records_are_json_lines_in_their_routes_folder(spark, detector, tmp_path
     record = json.loads(file.read_text())
     assert list(record) == [*MESSAGE_KEY, *DECLARED_FIELDS, "probability", "prediction"]
     assert (record["msg_offset"], record["Dam_Chlor_Raw"], record["prediction"]) == (1, 2.5, 1.0)
-    assert sorted(path.name for path in tmp_path.glob("records/*")) == ["route=anomaly", "route=normal"]
+    assert sorted(path.name for path in tmp_path.glob("records/*")) == [
+        "route=anomaly",
+        "route=normal",
+    ]
 
 
 def test_a_restart_continues_where_the_last_run_stopped(spark, detector, tmp_path):
@@ -82,7 +86,9 @@ def test_a_restart_continues_where_the_last_run_stopped(spark, detector, tmp_pat
 
 
 @pytest.mark.parametrize("part", ["sink", "metric_log"])
-def test_a_failed_batch_is_not_committed_and_its_retry_repeats_nothing(spark, detector, tmp_path, part):
+def test_a_failed_batch_is_not_committed_and_its_retry_repeats_nothing(
+    spark, detector, tmp_path, part
+):
     faulty = {
         "sink": SinkThatFailsHalfway(detector.sink.path),
         "metric_log": LogThatFailsAfterWriting(detector.metric_log.file),
@@ -131,7 +137,9 @@ def test_an_archive_is_cut_so_that_no_batch_exceeds_the_cap(spark, detector, tmp
 
 
 def test_latest_skips_the_backlog_of_the_first_start_only(spark, detector):
-    latest = replace(detector, source=replace(detector.source, start="latest", fail_on_data_loss=True))
+    latest = replace(
+        detector, source=replace(detector.source, start="latest", fail_on_data_loss=True)
+    )
     send(spark, detector, THREE, first_offset=10)
     latest.run(spark, drain=True)
     assert offsets(spark, detector) == []
@@ -151,8 +159,9 @@ def test_the_checkpoint_overrides_a_changed_start_position(spark, detector):
 def test_missing_offsets_fail_the_job_only_if_asked_to(spark, detector):
     send(spark, detector, THREE)
     send(spark, detector, THREE, first_offset=5)
+    strict = replace(detector, source=replace(detector.source, fail_on_data_loss=True))
     with pytest.raises(DataLossError, match="lacks 2 offsets"):
-        replace(detector, source=replace(detector.source, fail_on_data_loss=True)).run(spark, drain=True)
+        strict.run(spark, drain=True)
     detector.run(spark, drain=True)
     assert offsets(spark, detector) == [0, 1, 2, 5, 6, 7]
 
@@ -179,9 +188,16 @@ def test_copies_are_dropped_across_a_restart(spark, detector, models):
 
 
 def test_one_copy_of_each_runs_payloads_is_kept(spark, awkward_dir, models):
-    scored = models["forest"].score(decode(MESSAGES.read(spark, awkward_dir))).where("NOT malformed")
+    well_formed = decode(MESSAGES.read(spark, awkward_dir)).where("NOT malformed")
+    scored = models["forest"].score(well_formed)
     copies = {
-        (row.run_id, hashlib.sha256(row.payload).hexdigest(), row.prediction, row.partition_no, row.msg_offset)
+        (
+            row.run_id,
+            hashlib.sha256(row.payload).hexdigest(),
+            row.prediction,
+            row.partition_no,
+            row.msg_offset,
+        )
         for row in scored.collect()
     }
     kept = rows_of(streams.stream_drop_repeats(spark, awkward_dir))
@@ -189,7 +205,9 @@ def test_one_copy_of_each_runs_payloads_is_kept(spark, awkward_dir, models):
     assert sorted(row[:2] for row in kept) == sorted({row[:2] for row in copies})
 
 
-def test_models_per_run_give_the_same_in_a_restarted_stream_as_on_a_table(spark, detector, models, awkward_dir):
+def test_models_per_run_give_the_same_in_a_restarted_stream_as_on_a_table(
+    spark, detector, models, awkward_dir
+):
     step = routing.by_run_model(RUNS.read(spark, awkward_dir), models)
     messages = MESSAGES.read(spark, awkward_dir)
     for part in ("msg_offset < 30", "msg_offset >= 30"):
@@ -207,14 +225,20 @@ def test_the_metric_log_counts_the_whole_archive(spark, small_dir, models):
     assert_rows(log.sum("total_rows", "normal_rows", "anomaly_rows"), [expected])
 
 
-def test_the_ramp_starts_with_the_whole_archive_and_nears_the_trigger(spark, small_dir, models, tmp_path):
+def test_the_ramp_starts_with_the_whole_archive_and_nears_the_trigger(
+    spark, small_dir, models, tmp_path
+):
     chosen = {"logistic": models["logistic"]}
-    steps = saturation.ramp_up(spark, MESSAGES.path(small_dir), chosen, str(tmp_path), trigger_seconds=2)
+    steps = saturation.ramp_up(
+        spark, MESSAGES.path(small_dir), chosen, str(tmp_path), trigger_seconds=2
+    )
     tried = steps.collect()
     assert tried[0].messages == MESSAGES.read(spark, small_dir).count()
     (best,) = saturation.highest_sustained(steps, trigger_seconds=2).collect()
     assert best.saturated
-    assert best.sustained_rows_per_s == max(step.messages / 2 for step in tried if step.latency_ms <= 2000)
+    assert best.sustained_rows_per_s == max(
+        step.messages / 2 for step in tried if step.latency_ms <= 2000
+    )
 
 
 def test_kafka_records_become_messages(spark):
@@ -226,7 +250,10 @@ def test_kafka_records_become_messages(spark):
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "500000",
     }
-    records = spark.sql("SELECT 2 AS partition, 5L AS offset, timestamp'2025-03-09 02:30:00Z' AS timestamp, X'7B7D' AS value")
+    records = spark.sql(
+        "SELECT 2 AS partition, 5L AS offset, timestamp'2025-03-09 02:30:00Z' AS timestamp, "
+        "X'7B7D' AS value"
+    )
     assert source.as_messages(records).dtypes == plant.messages(spark, []).dtypes
     assert_rows(source.as_messages(records), [(7, 2, 5, plant.START, b"{}")])
 

@@ -32,11 +32,15 @@ def test_bin_edges(spark, data_dir):
 
 
 def test_latency_percentiles(spark, data_dir):
-    statement = "-- uses: run_batches\nSELECT model_name, list(latency_ms) FROM run_batches GROUP BY 1"
+    statement = (
+        "-- uses: run_batches\nSELECT model_name, list(latency_ms) FROM run_batches GROUP BY 1"
+    )
     latencies = dict(rows_of(run_sql(sql.expand(statement), data_dir)))
     latencies.pop(None)
     found = logs.latency_percentiles(spark, data_dir).collect()
-    assert {row.model_name: row.batches for row in found} == {k: len(v) for k, v in latencies.items()}
+    assert {row.model_name: row.batches for row in found} == {
+        k: len(v) for k, v in latencies.items()
+    }
     for name, _, *estimates in found:
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
             assert_near_quantile(np.array(latencies[name]), share, estimate)

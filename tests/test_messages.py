@@ -40,8 +40,10 @@ TRICKY = [
     b'{"label": NaN, "Dam_Level": -Infinity, "Dam_Pump1": Infinity}',
     b'{"label": "NaN", "Dam_Level": "-Infinity", "Dam_Pump1": "Infinity"}',
     b'{"label": "INF", "Dam_Level": "-INF", "Dam_Pump1": "+Infinity", "Dam_Pump2": "nan"}',
-    b'{"label": "\\"NaN\\"", "Dam_Level": "N\\u0061N", "Dam_Pump1": "\'NaN", "Dam_Pump2": "NaN\\n"}',
-    b'{"label": "1.5", "Dam_Level": true, "Dam_Pump1": [1], "Dam_Pump2": {"label": 1}, "Dam_Pump3": 2}',
+    b'{"label": "\\"NaN\\"", "Dam_Level": "N\\u0061N", '
+    b'"Dam_Pump1": "\'NaN", "Dam_Pump2": "NaN\\n"}',
+    b'{"label": "1.5", "Dam_Level": true, "Dam_Pump1": [1], '
+    b'"Dam_Pump2": {"label": 1}, "Dam_Pump3": 2}',
     b'{"label": 1, "label": 0}',
     b'{"label": 1, "label": null}',
     b'{"label": 1, "label": "x"}',
@@ -89,7 +91,11 @@ def as_number(value) -> float | None:
 def test_decoding_agrees_with_a_strict_parser(spark):
     payloads = TRICKY + mutated(4000)
     expected = [
-        (offset, *(as_number((members or {}).get(name)) for name in DECLARED_FIELDS), members is None)
+        (
+            offset,
+            *(as_number((members or {}).get(name)) for name in DECLARED_FIELDS),
+            members is None,
+        )
         for offset, members in enumerate(map(members_of, payloads))
     ]
     decoded = decode(plant.messages(spark, payloads).repartition(4))
@@ -98,7 +104,14 @@ def test_decoding_agrees_with_a_strict_parser(spark):
 
 def test_key_audit_agrees_with_a_strict_parser(spark):
     payloads = TRICKY + mutated(4000)
-    kinds = {int: "number", float: "number", str: "string", bool: "boolean", list: "array", dict: "object"}
+    kinds = {
+        int: "number",
+        float: "number",
+        str: "string",
+        bool: "boolean",
+        list: "array",
+        dict: "object",
+    }
     uses = Counter(
         (key, kinds.get(type(value), "null"))
         for members in map(members_of, payloads)
@@ -120,7 +133,9 @@ def test_encoded_readings_decode_to_the_same_fields(spark, awkward_dir):
 
 def test_encoding_leaves_out_nulls_and_quotes_what_json_lacks(spark):
     nothing = dict.fromkeys(FIELDS)
-    records = plant.readings(spark, [nothing, nothing | {"dam_level": plant.NAN, "label": -plant.INF}])
+    records = plant.readings(
+        spark, [nothing, nothing | {"dam_level": plant.NAN, "label": -plant.INF}]
+    )
     expected = [("{}", 0), ('{"Dam_Level":"NaN","label":"-Infinity"}', 2)]
     assert_rows(encode(records).select("payload", "key_count"), expected)
 

@@ -9,14 +9,15 @@ from tests.compare import assert_rows
 from tests.plant import ATTACK, CALM, at, payload
 from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import MESSAGES
+from weirwatch.stores.live_table import LiveTable
 from weirwatch.streaming import monitors
-from weirwatch.streaming.live_table import LiveTable
+from weirwatch.streaming.job import STREAM_SETTINGS
 from weirwatch.streaming.sources import FolderSource, append_messages
 
 FIGURES = {
     "rate series": lambda models: monitors.rate_series(models["forest"]),
     "confusion": lambda models: monitors.live_confusion(models["forest"]),
-    "shadow": lambda models: monitors.shadow_quality(old=models["forest"], new=models["network"]),
+    "shadow": lambda models: monitors.shadow_quality(models["forest"], models["network"]),
     "scaler": lambda models: monitors.running_scaler(),
     "status": lambda models: monitors.scenario_status(models["forest"]),
     "episodes": lambda models: monitors.alert_episodes(models["forest"]),
@@ -39,15 +40,18 @@ def monitor_in(folder, figures, kind=monitors.Monitor):
 
 
 @pytest.mark.parametrize("name", FIGURES)
-def test_three_shuffled_batches_and_a_retry_equal_one_table(spark, models, awkward_dir, tmp_path, name):
+def test_three_shuffled_batches_and_a_retry_equal_one_table(
+    spark, models, awkward_dir, tmp_path, name
+):
     figures, messages = FIGURES[name](models), MESSAGES.read(spark, awkward_dir)
     monitor = monitor_in(tmp_path, figures)
+    dying = monitor_in(tmp_path, figures, MonitorThatDiesBeforeCommitting)
     delivery = F.pmod(F.hash("msg_offset"), F.lit(3))
     for number in range(3):
         append_messages(messages.where(delivery == number).coalesce(2), monitor.source.path)
         if number == 1:
             with pytest.raises(StreamingQueryException, match="made-up outage"):
-                monitor_in(tmp_path, figures, MonitorThatDiesBeforeCommitting).run(spark, drain=True)
+                dying.run(spark, drain=True)
             so_far = messages.where(delivery <= number)
             assert_rows(monitor.read(spark), figures.present(figures.aggregate(so_far)))
         else:
@@ -60,7 +64,9 @@ def test_a_late_alert_joins_two_episodes(spark, models, tmp_path):
     monitor = monitor_in(tmp_path, monitors.alert_episodes(models["forest"]))
 
     def episodes_after(records, times):
-        sent = plant.messages(spark, list(map(payload, records)), first_offset=len(times), times=times)
+        sent = plant.messages(
+            spark, list(map(payload, records)), first_offset=len(times), times=times
+        )
         append_messages(sent, monitor.source.path)
         monitor.run(spark, drain=True)
         return monitor.read(spark).select("first_alert_at", "last_alert_at", "alerts")
@@ -70,6 +76,30 @@ def test_a_late_alert_joins_two_episodes(spark, models, tmp_path):
     assert_rows(episodes_after([ATTACK], [7]), [(at(1), at(11.000001), 4)])
 
 
+def test_episodes_reach_across_midnights(spark, models):
+    # Alerts an hour apart for two days, then two on either side of a later midnight.
+    hours = [*range(50), 69.4, 69.6, 72]
+    alerts = plant.messages(spark, [payload(ATTACK)] * len(hours), times=[h * 3600 for h in hours])
+    figures = monitors.alert_episodes(models["forest"], gap_seconds=3700)
+    found = figures.present(figures.aggregate(alerts)).select("first_alert_at", "alerts")
+    assert_rows(found, [(at(0), 50), (at(69.4 * 3600), 2), (at(72 * 3600), 1)])
+
+
+def test_a_limit_on_lateness_closes_old_windows_and_keeps_their_figures(spark, models, tmp_path):
+    monitor = monitor_in(tmp_path, monitors.rate_series(models["forest"], max_lateness="1 minute"))
+    for number, times in enumerate([[1, 1000], [1001], [2, 990]]):
+        sent = plant.messages(spark, [payload(CALM)] * len(times), 10 * number, times)
+        append_messages(sent.coalesce(1), monitor.source.path)
+        query = monitor.start(spark, drain=True)
+        query.awaitTermination()
+    found = monitor.read(spark).select("window_start", "total_rows")
+    assert_rows(found, [(at(0), 1), (at(990), 1), (at(1000), 2)])
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
+
+
 def test_a_live_table_is_read_from_its_last_snapshot_on(spark, tmp_path):
     table, expected = LiveTable(str(tmp_path), ("key",), snapshot_every=3), {}
     for batch_id, changes in enumerate([{1: 1, 2: 1}, {1: None}, {3: 1}, {2: 2}, {3: None, 4: 1}]):

@@ -24,7 +24,14 @@ def dataset(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("size", "total", "producers"), [(4, 10, 1), (4, 4, 2), (4, 3, 1), (4, 0, 1), (0, 5, 1), (3, 7001, 2)]
+    ("size", "total", "producers"), [
+        (4, 10, 1),
+        (4, 4, 2),
+        (4, 3, 1),
+        (4, 0, 1),
+        (0, 5, 1),
+        (3, 7001, 2),
+    ]
 )
 def test_message_k_carries_row_k_modulo_the_size(spark, size, total, producers):
     ids = [-7, 0, 5, 2**62][:size]
@@ -45,20 +52,27 @@ def test_the_first_lines_may_end_inside_a_file(spark):
 def test_the_load_test_sends_every_record_in_file_order(spark, awkward_dir):
     records = sorted(datasets.csv_read_by_name(spark, awkward_dir).collect())
     feed = datasets.replay_load_test(spark, awkward_dir).toArrow().to_pylist()
-    assert len({(message["producer_no"], message["seq"]) for message in feed}) == len(feed) == 200_000
+    places = {(message["producer_no"], message["seq"]) for message in feed}
+    assert len(places) == len(feed) == 200_000
     for message in feed:
         file_id, line_no, *values = records[message["seq"] % len(records)]
         assert (message["file_id"], message["line_no"]) == (file_id, line_no)
         assert message["due_us"] == message["seq"] * 200
-        finite = [value if value is not None and abs(value) < plant.INF else None for value in values]
+        finite = [
+            value if value is not None and abs(value) < plant.INF else None for value in values
+        ]
         assert json.loads(message["payload"]) == dict(zip(DECLARED_FIELDS, finite))
 
 
 def test_a_folder_target_holds_messages_that_a_detector_can_read(spark, dataset, tmp_path, caplog):
     with caplog.at_level("INFO", "weirwatch"):
-        run_load_test(spark, dataset, FolderTarget(str(tmp_path / "topic"), run_id=9), total=5, wait=False)
+        run_load_test(
+            spark, dataset, FolderTarget(str(tmp_path / "topic"), run_id=9), total=5, wait=False
+        )
     held = decode(FolderSource(str(tmp_path / "topic")).held(spark))
-    expected = [(9, partition, offset, float(offset % 3)) for partition in (0, 1) for offset in range(5)]
+    expected = [
+        (9, partition, offset, float(offset % 3)) for partition in (0, 1) for offset in range(5)
+    ]
     assert_rows(held.select("run_id", "partition_no", "msg_offset", "dam_level"), expected)
     assert caplog.messages == ["Producer 1 has sent 5 messages.", "Producer 2 has sent 5 messages."]
 
@@ -79,7 +93,8 @@ def test_a_paced_load_test_sends_each_second_when_it_is_due(spark, dataset):
 
 def test_producer_settings_reach_the_connector():
     names = ("kafka.linger.ms", "kafka.batch.size", "kafka.acks")
-    usual = KafkaTarget("broker.example:9092", "sensors").options()
-    tuned = KafkaTarget("broker.example:9092", "sensors", linger_ms=50, batch_kb=16, acks="-1").options()
+    address = ("broker.example:9092", "sensors")
+    usual = KafkaTarget(*address).options()
+    tuned = KafkaTarget(*address, linger_ms=50, batch_kb=16, acks="-1").options()
     assert [usual[name] for name in names] == ["20", "65536", "1"]
     assert [tuned[name] for name in names] == ["50", "16384", "all"]

@@ -36,7 +36,9 @@ def test_a_random_side_survives_reordering_and_new_rows(table):
 
 
 def test_another_seed_gives_another_split(table):
-    sides = [rows_of(splits.random_split(table, ["id"], seed=seed).drop("label")) for seed in (1, 2)]
+    sides = [
+        rows_of(splits.random_split(table, ["id"], seed=seed).drop("label")) for seed in (1, 2)
+    ]
     assert sides[0] != sides[1]
 
 

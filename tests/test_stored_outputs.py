@@ -1,4 +1,4 @@
-"""Logs, reports and merged tables: what is on disk, and what happens if writing stops or repeats."""
+"""Logs, reports and merged tables: what is on disk, also if writing stops or repeats."""
 
 from pathlib import Path
 
@@ -12,9 +12,10 @@ from weirwatch.sources import metric_log
 from weirwatch.sources.metric_log import BatchCounts, MetricLog
 from weirwatch.sources.resource_log import read_samples
 from weirwatch.sources.small import fetch, read_report, small_table, write_report
-from weirwatch.sources.stores import BatchStore, VerdictStore
 from weirwatch.sources.tables import BATCH_LOG_LINES, BATCH_LOGS
 from weirwatch.sources.versions import current_table, publish_table
+from weirwatch.stores.batch_table import BatchStore
+from weirwatch.stores.verdict_table import VerdictStore
 
 # Rows and latency of a batch, and the two rates that its log line must show.
 RATES = [
@@ -39,7 +40,9 @@ def test_live_and_exported_logs_state_the_same_rates(spark, tmp_path):
     assert "".join(file.read_text() for file in sorted(files)).splitlines() == lines
 
 
-def test_a_long_runs_log_is_written_in_ordered_parts_with_one_header(spark, awkward_dir, tmp_path, settings):
+def test_a_long_runs_log_is_written_in_ordered_parts_with_one_header(
+    spark, awkward_dir, tmp_path, settings
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, awkward_dir)))
     folder = Path(metric_log.export_logs(records, str(tmp_path)))
@@ -63,7 +66,9 @@ def test_a_line_torn_by_a_crash_is_logged_again_and_counts_once(spark, tmp_path,
 
 def test_a_resource_log_is_read_into_the_sample_table(spark, tmp_path):
     header = "timestamp,process_cpu_percent,system_relative_cpu,ram_rss_mb,ram_vms_mb"
-    (tmp_path / "log.csv").write_text(f"{header}\n1741487400.346115,153.0,38.25,2.5,4.0\n1741487401.5,,\n")
+    (tmp_path / "log.csv").write_text(
+        f"{header}\n1741487400.346115,153.0,38.25,2.5,4.0\n1741487401.5,,\n"
+    )
     expected = [(6, at(0.346115), 153.0, 2_621_440, 4_194_304), (6, at(1.5), None, None, None)]
     assert_rows(read_samples(spark, str(tmp_path / "log.csv"), run_id=6), expected)
 
@@ -78,20 +83,43 @@ def test_merging_the_same_log_lines_again_changes_nothing(spark, awkward_dir, tm
     assert "disk full" in {row.line for row in store.invalid_lines().collect()}
 
 
+def verdicts_sent(spark, *rows_per_day):
+    """Verdicts on messages of consecutive days."""
+    schema = (
+        "run_id bigint, partition_no bigint, msg_offset bigint, model_name string, "
+        "prediction double, sent_at timestamp_ntz"
+    )
+    dated = [(*row, at(day * 86_400)) for day, rows in enumerate(rows_per_day) for row in rows]
+    return small_table(spark, dated, schema)
+
+
 def test_merging_the_same_verdicts_again_changes_nothing(spark, tmp_path):
-    schema = "run_id bigint, partition_no bigint, msg_offset bigint, model_name string, prediction double"
     old = [(1, 0, 0, "forest", 1.0), (1, 0, 1, "forest", 1.0)]
     new = [(1, 0, 1, "boosted", 0.0), (1, 1, 1, "boosted", 1.0)]
     store = VerdictStore(spark, str(tmp_path))
-    store.start_with(small_table(spark, old, schema))
+    store.merge(verdicts_sent(spark, old))
     for _ in range(2):
-        store.merge(small_table(spark, new, schema))
+        store.merge(verdicts_sent(spark, new))
         assert_rows(store.read(), [old[0], *new])
 
 
+def test_a_merge_rewrites_only_the_days_that_it_has_verdicts_for(spark, tmp_path):
+    old = [(1, 0, offset, "forest", 1.0) for offset in range(3)]
+    new = [(1, 0, offset, "boosted", 0.0) for offset in (2, 3)]
+    store = VerdictStore(spark, str(tmp_path))
+    store.merge(verdicts_sent(spark, old[:1], old[1:]))
+    merged = store.merge(verdicts_sent(spark, [], new[:1], new[1:]))
+    actions = [(None, "kept"), (None, "kept"), (1.0, "updated"), (None, "inserted")]
+    assert_rows(merged, [row + action for row, action in zip(old[:2] + new, actions)])
+    rewritten = sorted(path.name for path in tmp_path.glob("v000002/day=*"))
+    assert rewritten == ["day=2025-03-10", "day=2025-03-11"]
+
+
 def test_a_write_that_stops_halfway_leaves_the_old_table(spark, tmp_path):
     publish_table(spark.range(3), str(tmp_path))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('made-up'), id) AS id")
+    failing = spark.range(100, numPartitions=4).selectExpr(
+        "if(id = 99, raise_error('made-up'), id) AS id"
+    )
     with pytest.raises(Exception, match="made-up"):
         publish_table(failing, str(tmp_path))
     assert_rows(current_table(spark, str(tmp_path)), spark.range(3))

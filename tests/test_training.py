@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests import plant
 from tests.compare import assert_rows, rows_of
 from weirwatch.functions.values import is_usable
-from weirwatch.models.base import log_loss, sigmoid
+from weirwatch.models.numerics import log_loss, sigmoid
+from weirwatch.models.scaler import Scaler
 from weirwatch.models.store import MODEL_NAMES, load_model
-from weirwatch.operators import datasets, quality, splits
+from weirwatch.operators import datasets, features, quality, splits
 from weirwatch.operators.messages import decode
 from weirwatch.plans import streams, training
 from weirwatch.record import FEATURES, FIELDS, LINE_KEY, MESSAGE_KEY
@@ -20,6 +21,7 @@ from weirwatch.sources.tables import DATASET_LINES, MESSAGES, READINGS
 from weirwatch.training import insight, jobs, newton, selection
 from weirwatch.training.classifiers import CLASSIFIERS, fit_classifier, random_forest
 from weirwatch.training.descent import Descent, NetworkRecipe
+from weirwatch.training.network import fit_network
 
 
 def accuracies(scored, *by, prediction="prediction") -> dict:
@@ -39,15 +41,21 @@ def assert_report_agrees(spark, location, scored) -> None:
     assert_rows(read_report(spark, location, "rows"), splits.split_counts(scored))
 
 
-@pytest.mark.parametrize(("kind", "floor"), [("logistic", 0.85), ("forest", 0.90), ("boosted", 0.92)])
+@pytest.mark.parametrize(
+    ("kind", "floor"), [("logistic", 0.85), ("forest", 0.90), ("boosted", 0.92)]
+)
 def test_classifier_job(spark, medium_dir, tmp_path, kind, floor):
     model, report = str(tmp_path / "model"), str(tmp_path / "report")
-    scored = jobs.train_classifier(spark, CLASSIFIERS[kind](), DATASET_LINES.path(medium_dir), model, report)
+    scored = jobs.train_classifier(
+        spark, CLASSIFIERS[kind](), DATASET_LINES.path(medium_dir), model, report
+    )
     assert accuracies(scored, "split")["test",] >= floor
     assert_report_agrees(spark, report, scored)
     usable = datasets.read_by_position(DATASET_LINES.read(spark, medium_dir)).where(is_usable())
     served = load_model(spark, model, kind).score(usable)
-    assert_rows(scored.drop("split"), served.select(*LINE_KEY, "label", "probability", "prediction"))
+    assert_rows(
+        scored.drop("split"), served.select(*LINE_KEY, "label", "probability", "prediction")
+    )
 
 
 def test_network_job(spark, medium_dir, tmp_path):
@@ -71,6 +79,17 @@ def test_network_job(spark, medium_dir, tmp_path):
         assert_rows(served.select(*LINE_KEY, "prediction"), scored.select(*LINE_KEY, "prediction"))
 
 
+def test_a_dataset_taken_in_portions_is_learnt_and_measured_whole(spark, medium_dir):
+    records = splits.random_split(READINGS.read(spark, medium_dir).where(is_usable()), READINGS.key)
+    scaler = Scaler.from_statistics(features.scaler_statistics(records))
+    recipe = NetworkRecipe(epochs=3, batch_rows=16, shard_batches=(16, 24))
+    network, epochs = fit_network(records, READINGS.key, scaler, recipe)
+    accuracy, last = accuracies(network.score(records), "split"), epochs.collect()[-1]
+    assert accuracy["test",] >= 0.90
+    assert last.train_accuracy == pytest.approx(accuracy["train",])
+    assert last.test_accuracy == pytest.approx(accuracy["test",])
+
+
 def test_backpropagation_equals_numerical_differentiation():
     recipe = NetworkRecipe(hidden=(6, 5, 4), batch_rows=32)
     rng = np.random.default_rng(3)
@@ -83,7 +102,9 @@ def test_backpropagation_equals_numerical_differentiation():
         return descent.backpropagate(inputs, labels), descent.gradient
 
     steps = 1e-4 * np.eye(state.shape[1])
-    slopes = [(loss_and_gradient(state + s)[0] - loss_and_gradient(state - s)[0]) / 2e-4 for s in steps]
+    slopes = [
+        (loss_and_gradient(state + s)[0] - loss_and_gradient(state - s)[0]) / 2e-4 for s in steps
+    ]
     np.testing.assert_allclose(loss_and_gradient(state)[1], slopes, rtol=0.01, atol=1e-5)
 
 
@@ -111,11 +132,14 @@ def test_all_kinds_are_compared_on_one_split(spark, medium_dir, tmp_path):
         assert reported[name] >= floor
         served = load_model(spark, str(tmp_path / name), name).score(usable)
         own = scored.where(F.col("model_name") == name)
-        assert_rows(served.select("reading_id", "prediction"), own.select("reading_id", "prediction"))
+        assert_rows(
+            served.select("reading_id", "prediction"), own.select("reading_id", "prediction")
+        )
 
 
 def test_cross_validation_saves_its_best_setting(spark, medium_dir, tmp_path):
-    readings, model, report = READINGS.read(spark, medium_dir), str(tmp_path / "m"), str(tmp_path / "r")
+    readings = READINGS.read(spark, medium_dir)
+    model, report = str(tmp_path / "model"), str(tmp_path / "report")
     scored = selection.tune_forest(readings, model, report)
     assert scored.count() == 4 * readings.where(is_usable()).count()
     assert scored.select("reading_id", "fold").distinct().count() == scored.count() / 4
@@ -144,7 +168,8 @@ def test_a_trained_forest_serves_every_message(spark, medium_dir):
     assert_rows(served.select(*MESSAGE_KEY, "label"), decoded.select(*MESSAGE_KEY, "label"))
     kinds = served.select(F.col("probability") > 0.5, "prediction", "route").distinct()
     assert_rows(kinds, [(False, 0.0, "normal"), (True, 1.0, "anomaly")])
-    assert accuracies(served.join(decoded.where(is_usable()), list(MESSAGE_KEY), "semi"))[()] >= 0.90
+    usable = served.join(decoded.where(is_usable()), list(MESSAGE_KEY), "semi")
+    assert accuracies(usable)[()] >= 0.90
 
 
 def test_logistic_weights_are_as_good_as_spark_mls_at_convergence(spark, small_dir):
@@ -157,11 +182,15 @@ def test_logistic_weights_are_as_good_as_spark_mls_at_convergence(spark, small_d
         return log_loss(intercept + values @ weights, labels).mean() + penalty
 
     rows = {row.term: row for row in training.logistic_coefficients(spark, small_dir).collect()}
-    reached = objective(rows["intercept"].weight, np.array([rows[name].weight for name in FEATURES]))
+    reached = objective(
+        rows["intercept"].weight, np.array([rows[name].weight for name in FEATURES])
+    )
     assert rows["intercept"].objective == pytest.approx(reached, rel=1e-9)
     thorough = LogisticRegression(maxIter=500, tol=1e-10, regParam=0.01, elasticNetParam=0.1)
     other = fit_classifier(usable, thorough).classifier
-    assert reached == pytest.approx(objective(other.intercept, other.coefficients.toArray()), rel=1e-6)
+    assert reached == pytest.approx(
+        objective(other.intercept, other.coefficients.toArray()), rel=1e-6
+    )
 
 
 def test_a_constant_feature_gets_no_weight_even_if_the_classes_separate(spark):
@@ -178,11 +207,14 @@ def test_the_refitted_output_unit_is_at_its_minimum(spark, models, request, data
     np.testing.assert_array_equal(saved, newton.output_weights(network))
 
     values, labels = as_arrays(decode(MESSAGES.read(spark, data_dir)))
-    inputs = np.column_stack([np.ones(len(values)), network.last_hidden(network.scaler.inputs(values))])
+    inputs = np.column_stack(
+        [np.ones(len(values)), network.last_hidden(network.scaler.inputs(values))]
+    )
     objective = log_loss(inputs @ weights, labels).mean() + 0.005 * ((weights - saved) ** 2).sum()
     assert result["objective"].to_pylist() == pytest.approx([objective] * 33, rel=1e-9)
-    # The penalty makes the objective strongly convex, so the gradient bounds the gap to the minimum.
-    gradient = (sigmoid(inputs @ weights) - labels) @ inputs / len(labels) + 0.01 * (weights - saved)
+    # The objective is strongly convex, so the gradient bounds the gap to its minimum.
+    errors = sigmoid(inputs @ weights) - labels
+    gradient = errors @ inputs / len(labels) + 0.01 * (weights - saved)
     assert gradient @ gradient / 0.02 <= 1e-4 * objective
 
 
@@ -198,13 +230,16 @@ def test_tree_rules_account_for_every_reading(spark, medium_dir):
         if node.feature is None:
             return (labels[reaching] == node.prediction).sum()
         left = values[:, FEATURES.index(node.feature)] <= node.threshold
-        return right_verdicts(2 * number, reaching & left) + right_verdicts(2 * number + 1, reaching & ~left)
+        return right_verdicts(2 * number, reaching & left) + right_verdicts(
+            2 * number + 1, reaching & ~left
+        )
 
     assert right_verdicts(1, np.ones(len(labels), bool)) >= 0.88 * len(labels)
     assert not nodes
 
 
 def test_the_only_telling_sensor_gets_all_the_importance(spark):
-    ranked = insight.feature_importance(plant.readings(spark, [plant.CALM, plant.ATTACK] * 20)).collect()
+    records = plant.readings(spark, [plant.CALM, plant.ATTACK] * 20)
+    ranked = insight.feature_importance(records).collect()
     assert tuple(ranked[0]) == (1, "dam_chlor_raw", 1.0)
     assert sorted(row.feature for row in ranked) == sorted(FEATURES)

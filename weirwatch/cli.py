@@ -8,6 +8,7 @@ import logging
 import warnings
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,17 @@ ROUTINGS = {
     "first-copies": routing.first_copies,
 }
 # Each monitor, and how many models it takes.
-MONITORS = {
+PLAIN_MONITORS = {
     "running-scaler": (monitors.running_scaler, 0),
-    "rate-series": (monitors.rate_series, 1),
     "confusion": (monitors.live_confusion, 1),
-    "episodes": (monitors.alert_episodes, 1),
     "scenario-status": (monitors.scenario_status, 1),
-    "shadow": (lambda first, second: monitors.shadow_quality(deployed=first, shadow=second), 2),
 }
+WINDOWED_MONITORS = {
+    "rate-series": (monitors.rate_series, 1),
+    "episodes": (monitors.alert_episodes, 1),
+    "shadow": (monitors.shadow_quality, 2),
+}
+MONITORS = PLAIN_MONITORS | WINDOWED_MONITORS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,6 +86,10 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     make_figures, model_count = MONITORS[options.figures]
     if len(options.model) != model_count:
         raise SystemExit(f"{options.figures} takes --model {model_count} time(s).")
+    if options.max_lateness:
+        if options.figures not in WINDOWED_MONITORS:
+            raise SystemExit(f"{options.figures} has no windows that --max-lateness could close.")
+        make_figures = partial(make_figures, max_lateness=options.max_lateness)
     job = monitors.Monitor(
         source=_source(options),
         figures=make_figures(*(_sound_model(spark, *model) for model in options.model)),
@@ -167,6 +175,7 @@ def _monitor_arguments(command: ArgumentParser) -> None:
     add("figures", choices=MONITORS)
     add("--model", action="append", default=[], nargs=2, metavar=("KIND", "LOCATION"))
     add("--table", required=True, help="folder of the stored figures")
+    add("--max-lateness", help="close windows after this long, such as '6 hours'; else never")
     _stream_arguments(command)
 
 

@@ -26,6 +26,13 @@ def payload_text(payload: str = "payload") -> Column:
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
+def ends_at_first_brace(text: Column) -> Column:
+    """Whether a text's only closing brace is its last byte, so that nothing follows its object."""
+    content = text.cast("binary")
+    before_last = F.substring(content, 1, F.length(content) - 1).cast("string")
+    return text.endswith("}") & ~before_last.contains("}")
+
+
 def parse_marked(text: Column) -> Column:
     """Mark, enclose and parse a text; `whole_object` takes the members from the result."""
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')

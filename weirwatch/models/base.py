@@ -10,12 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.operators.tallies import matrix
+from weirwatch.models.numerics import matrix
 from weirwatch.record import FEATURES
 
-# Matrices are worked on in slices of this many rows, which stay in the processor's cache.
-SLICE_ROWS = 1024
-
 
 class DamagedModelWarning(UserWarning):
     """A model lacks some of its parameters, so its verdicts are not those that were evaluated."""
@@ -60,6 +57,10 @@ class MatrixModel(Model):
     def judge(self, features: np.ndarray) -> Verdicts:
         """Verdicts for rows of 16 features, in which `null_value` stands for null."""
 
+    def reads_as_null(self, values: np.ndarray, feature: int) -> np.ndarray:
+        """Which values of the feature at a zero-based place the model can't tell from null."""
+        return values == self.null_value
+
     def score(self, records: DataFrame) -> DataFrame:
         @F.arrow_udf("probability double, prediction double")
         def verdict(*features: pa.Array) -> pa.Array:
@@ -71,19 +72,3 @@ class MatrixModel(Model):
 
         judged = records.withColumn("_verdict", verdict(*FEATURES))
         return judged.select("*", "_verdict.*").drop("_verdict")
-
-
-def sigmoid(margin: np.ndarray) -> np.ndarray:
-    """1 / (1 + e^-margin); exactly 0 or 1 for margins too large to tell."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margin))
-
-
-def log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """The natural-log loss of sigmoid(margin) per record, exact even where that is 0 or 1."""
-    return np.logaddexp(0, np.where(label == 1, -margin, margin))
-
-
-def slices(rows: np.ndarray) -> list[np.ndarray]:
-    """A matrix in cache-sized runs of rows; at least one, even if it is empty."""
-    return np.split(rows, range(SLICE_ROWS, len(rows), SLICE_ROWS))

@@ -19,7 +19,9 @@ def dense_graph(layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
     for number, (weights, bias) in enumerate(layers, start=1):
         is_last = number == len(layers)
         tensors += [_tensor(f"weights_{number}", weights), _tensor(f"bias_{number}", bias)]
-        nodes.append(_node("Gemm", [flowing, f"weights_{number}", f"bias_{number}"], f"sum_{number}"))
+        nodes.append(
+            _node("Gemm", [flowing, f"weights_{number}", f"bias_{number}"], f"sum_{number}")
+        )
         flowing = OUTPUT_NAME if is_last else f"layer_{number}"
         nodes.append(_node("Sigmoid" if is_last else "Relu", [f"sum_{number}"], flowing))
     source, result = _rows_of(INPUT_NAME, len(layers[0][0])), _rows_of(OUTPUT_NAME, 1)

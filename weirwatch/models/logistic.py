@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.values import decide
-from weirwatch.models.base import MatrixModel, Verdicts, sigmoid
+from weirwatch.models.base import MatrixModel, Verdicts
+from weirwatch.models.numerics import sigmoid
 from weirwatch.record import DECLARED_FEATURES, FEATURES
 from weirwatch.sources.small import fetch, small_table
 from weirwatch.sources.tables import LINEAR_WEIGHTS
@@ -17,7 +18,7 @@ _TERMS = ("intercept", *DECLARED_FEATURES)
 
 @dataclass(frozen=True)
 class LogisticModel(MatrixModel):
-    """Weights for unscaled features. A null feature or NaN margin gives no probability, no alarm."""
+    """Weights for unscaled features. A null feature or NaN margin gives no probability."""
 
     intercept: float
     weights: tuple[float, ...]

@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from weirwatch.defaults import DECISION_THRESHOLD
-from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices, warn_of_damage
+from weirwatch.models.base import MatrixModel, Verdicts, warn_of_damage
 from weirwatch.models.graph_export import dense_graph
+from weirwatch.models.numerics import sigmoid, slices
 from weirwatch.models.scaler import MEAN_FILE, STD_FILE, Scaler, read_exported
 from weirwatch.record import FEATURES
 from weirwatch.sources.files import Files
@@ -95,7 +96,7 @@ class Network(ScaledNetwork):
         return cls(layers, Scaler.read(spark, folder))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        """Write the unit table, the graph and the scaler, so that both network detectors load it."""
+        """Write unit table, graph and scaler, so that both network detectors load it."""
         units = small_table(spark, self._units(), NETWORK_UNITS.schema)
         units.coalesce(1).write.parquet(NETWORK_UNITS.path(folder))
         NetworkGraph(dense_graph(self._dense), self.scaler).write(spark, folder)
@@ -118,7 +119,7 @@ class Network(ScaledNetwork):
 
     @cached_property
     def _dense(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Weights and biases alone. Normalisation follows the ReLU, so it folds into the next layer."""
+        """Weights and biases alone, with each normalisation folded into the layer after it."""
         dense, norm = [], None
         for weights, bias, next_norm in self.layers:
             if norm:

@@ -16,7 +16,7 @@ EPSILON = 1e-7
 
 
 def read_exported(spark: SparkSession, folder: str, *names: str) -> list[bytes]:
-    """The named files of an exported network: plain files in a folder, or rows of its file table."""
+    """The named files of an exported network: plain files, or rows of its file table."""
     files = Files(spark)
     if not files.exists(NETWORK_FILES.path(folder)):
         paths = {name: f"{folder}/{name}" for name in names}

@@ -44,4 +44,6 @@ def load_models(
     spark: SparkSession, folder: str, kinds: Sequence[str] = MODEL_NAMES
 ) -> dict[str, Model]:
     """Several kinds of model from a folder that holds the parameters of all of them."""
-    return dict(zip(kinds, side_by_side(spark, lambda kind: load_model(spark, folder, kind), kinds)))
+    return dict(
+        zip(kinds, side_by_side(spark, lambda kind: load_model(spark, folder, kind), kinds))
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import DECISION_THRESHOLD
-from weirwatch.models.base import MatrixModel, Verdicts, sigmoid, slices, warn_of_damage
+from weirwatch.models.base import MatrixModel, Verdicts, warn_of_damage
+from weirwatch.models.numerics import sigmoid, slices
 from weirwatch.record import FEATURES
 from weirwatch.sources.small import fetch
 from weirwatch.sources.tables import TREE_NODES
@@ -35,7 +36,7 @@ class TreeEnsemble(MatrixModel):
     name: str
 
     def __init__(self, nodes: pa.Table):
-        """A leaf is made its own right child, with a NaN threshold, so records that reach it stay."""
+        """A leaf becomes its own right child, with a NaN threshold, so that records stay in it."""
         levels = _levels(nodes.to_pandas())
         laid = pd.concat(levels, ignore_index=True)
         if laid.empty or not laid["feature_pos"].dropna().between(1, len(FEATURES)).all():
@@ -49,7 +50,9 @@ class TreeEnsemble(MatrixModel):
         self.threshold = laid["threshold"].where(laid["feature_pos"].notna()).to_numpy()
         self.right = np.where(is_inner, self.size - 1 + 2 * is_inner.cumsum(), laid.index)
         self.leaf_value = laid["leaf_value"].to_numpy()
-        warn_of_damage(self.name, np.isnan(np.where(is_inner, self.threshold, self.leaf_value)).sum())
+        warn_of_damage(
+            self.name, np.isnan(np.where(is_inner, self.threshold, self.leaf_value)).sum()
+        )
 
     def __getstate__(self) -> dict:
         """Tasks need only the arrays."""
@@ -69,6 +72,10 @@ class TreeEnsemble(MatrixModel):
         total, voters = np.hstack([self._add_up(self._votes(rows)) for rows in slices(features)])
         return self._verdicts(total, voters)
 
+    def reads_as_null(self, values: np.ndarray, feature: int) -> np.ndarray:
+        thresholds = self.threshold[(self.feature == feature) & ~np.isnan(self.threshold)]
+        return ~(values <= thresholds.max(initial=-np.inf))
+
     def alarms_by_size(self, features: np.ndarray) -> np.ndarray:
         """Row k - 1 tells for each record whether the first k trees alone would raise an alarm."""
         votes = np.hstack([self._votes(rows) for rows in slices(features)])
@@ -101,6 +108,32 @@ class Forest(TreeEnsemble):
 
     name = "forest"
 
+    @classmethod
+    def from_saved_classifier(cls, spark: SparkSession, folder: str) -> Self:
+        """The forest that Spark ML has saved in a folder, with the attack share in every node."""
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            f"'{cls.name}' AS model_name",
+            "bigint(treeID) AS tree_no",
+            "bigint(id) AS node_no",
+            "1D AS tree_weight",
+            "nullif(split.featureIndex + 1, 0) AS feature_pos",
+            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+            "bigint(nullif(leftChild, -1)) AS left_no",
+            "bigint(nullif(rightChild, -1)) AS right_no",
+            "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) "
+            "AS leaf_value",
+        )
+        return cls(fetch(nodes, MAX_NODES))
+
+    def pruned(self, trees: int, depth: int) -> Self:
+        """The first `trees` trees, ending at `depth`. The nodes there need a `leaf_value`."""
+        nodes = self.nodes.to_pandas()
+        *upper, lowest = _levels(nodes[nodes["tree_no"] < trees])[: depth + 1]
+        kept = pd.concat([*upper, lowest.drop(columns=_SPLIT_COLUMNS)])
+        kept = kept.assign(model_name=self.name).reindex(columns=nodes.columns)
+        return type(self)(pa.Table.from_pandas(kept, self.nodes.schema, preserve_index=False))
+
     def _verdicts(self, total: np.ndarray, voters: np.ndarray) -> Verdicts:
         with np.errstate(invalid="ignore"):
             probability = total / voters

@@ -1,14 +1,12 @@
 """The detector's metric logs: one row per attempt at a micro-batch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import TRIGGER_SECONDS
 from weirwatch.functions.rates import logged_rate, processing_rate
-from weirwatch.operators.lookup import attach
-from weirwatch.operators.ordered import block_cuts, count_before, scan, sum_before
+from weirwatch.operators.ordered import block_cuts, count_before, scan
 from weirwatch.record import BATCH_KEY
-from weirwatch.session import cut_lineage
 
 TRIGGER_MS = TRIGGER_SECONDS * 1000
 NUMBERS = ("total_rows", "normal_rows", "anomaly_rows", "latency_ms")
@@ -48,8 +46,8 @@ def with_logged_rates(batches: DataFrame) -> DataFrame:
 def summarize_runs(batches: DataFrame) -> DataFrame:
     """Per run: volume, latency and throughput of its batches.
 
-    Batches are first counted by latency. The exact median is then read from the running count,
-    so no task has to hold all latencies of a long run.
+    Batches are first counted by latency, and the exact median is read from the running count. A
+    run has few different latencies: 100,000 of them would take two months to pass.
     """
     sums = [F.sum(name).alias(name) for name in ("total_rows", "normal_rows", "anomaly_rows")]
     by_latency = batches.groupBy("run_id", "latency_ms").agg(
@@ -58,19 +56,16 @@ def summarize_runs(batches: DataFrame) -> DataFrame:
         F.sum(processing_rate()).alias("rate_sum"),
         F.max(processing_rate()).alias("peak_rate"),
     )
-    by_latency = cut_lineage(by_latency)
     count, latency = F.col("batches"), F.col("latency_ms").cast("double")
-    cuts = block_cuts(by_latency, "latency_ms")
-    ranked = scan(by_latency, ["run_id"], "latency_ms", cuts, faster=sum_before(count))
-    sizes = by_latency.groupBy("run_id").agg((F.sum(count) / 2).alias("half"))
-    is_middle = F.col("half").between(F.col("faster"), F.col("faster") + count)
-
     rows, busy_ms, n = F.sum("total_rows"), F.sum(latency * count), F.sum(count)
-    return attach(ranked, sizes, ["run_id"]).groupBy("run_id").agg(
+    run = Window.partitionBy("run_id")
+    reached = n.over(run.orderBy("latency_ms"))
+    ranked = by_latency.withColumn("is_middle", (n.over(run) / 2).between(reached - count, reached))
+    return ranked.groupBy("run_id").agg(
         n.alias("batches"),
         *sums,
         (busy_ms / n).alias("mean_latency_ms"),
-        F.avg(F.when(is_middle, latency)).alias("median_latency_ms"),
+        F.avg(F.when(F.col("is_middle"), latency)).alias("median_latency_ms"),
         F.min("latency_ms").alias("min_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
         (F.sum("rate_sum") / n).alias("mean_rows_per_s"),
@@ -88,7 +83,9 @@ def overrun_streaks(logs: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
     excess = F.col("latency_ms") - trigger_ms
     overruns = F.col("latency_ms") > trigger_ms
     cuts = block_cuts(logs, "batch_id")
-    numbered = scan(standing_rows(logs), ["run_id"], "batch_id", cuts, streak=count_before(~overruns))
+    numbered = scan(
+        standing_rows(logs), ["run_id"], "batch_id", cuts, streak=count_before(~overruns)
+    )
     return (
         numbered.where(overruns)
         .groupBy("run_id", "streak")

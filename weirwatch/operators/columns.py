@@ -1,4 +1,4 @@
-"""Helpers for turning one parsed value into the columns of a record."""
+"""Helpers for columns that are costly to compute, such as a parsed record or a verdict."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def where_once(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on a model's verdict. A plain `where` would run the model a second time to do so."""
+    return computed_once(rows, "_kept", condition).where("_kept").drop("_kept")
+
+
 def fields_from(values: str, places: str | None = None) -> list[str]:
     """SQL for the 17 fields of an array: in declared order, or at the places of a second array."""
     return [

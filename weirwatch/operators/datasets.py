@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.cells import NUMBER, WHOLE_NUMBER, cells, is_blank, numbers
-from weirwatch.functions.values import is_labelled, name_array
+from weirwatch.functions.values import is_labelled, is_usable, name_array, packed
 from weirwatch.operators.columns import computed_once, fields_from
 from weirwatch.operators.lookup import attach
 from weirwatch.record import DECLARED_FIELDS, FEATURES, FIELDS, LINE_KEY
@@ -24,7 +24,9 @@ def read_headers(lines: DataFrame) -> DataFrame:
     """
     first = lines.groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("first"))
     headers = first.select(
-        "file_id", F.col("first.line_no").alias("header_no"), cells(F.col("first.line")).alias("names")
+        "file_id",
+        F.col("first.line_no").alias("header_no"),
+        cells(F.col("first.line")).alias("names"),
     )
     places = F.transform(
         name_array(DECLARED_FIELDS), lambda name: (F.array_position("names", name) - 1).cast("int")
@@ -58,11 +60,28 @@ def read_by_name(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def read_by_position(lines: DataFrame) -> DataFrame:
     """Records whose k-th cell fills the k-th field, whatever the header says."""
-    headers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+    headers = cut_lineage(lines.groupBy("file_id").agg(F.min("line_no").alias("header_no")))
     parsed = computed_once(record_lines(lines, headers), "_numbers", numbers(F.col("line")))
     return parsed.selectExpr(*LINE_KEY, *fields_from("_numbers"))
 
 
+def binding_mismatches(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file with records: how many read otherwise by position than by their header's names.
+
+    The `misread_usable` ones look sound by position, so a trainer would fit on them unawares.
+    """
+    both_ways = computed_once(record_lines(lines, headers), "_numbers", numbers(F.col("line")))
+    both_ways = both_ways.selectExpr(
+        "file_id", *fields_from("_numbers"), "transform(places, k -> get(_numbers, k)) AS by_name"
+    )
+    is_misread = packed(FIELDS) != F.col("by_name")
+    return both_ways.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(is_misread).alias("misread"),
+        F.count_if(is_misread & is_usable()).alias("misread_usable"),
+    )
+
+
 def validate(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Records read by name, with their `line`, a `verdict`, and the first `bad_field` if any.
 
@@ -88,7 +107,7 @@ def validate(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def infer_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file and header cell: the narrowest type that holds the column, and if it is a feature."""
+    """Per file and header cell: the narrowest type of the column, and if it is a feature."""
     width, cell = F.col("width"), F.col("cell")
     padded = F.slice(F.concat(cells(F.col("line")), F.array_repeat(F.lit(""), width)), 1, width)
     cell_type = (

@@ -27,8 +27,8 @@ def decode(messages: DataFrame) -> DataFrame:
     through the slower, strict reading.
     """
     text, parsed, members = F.col("_text"), F.col("_parsed"), F.col("_members")
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    is_plain = parsed.isNotNull() & parsed["_rejected"].isNull() & ends_at_first_brace
+    is_accepted = parsed.isNotNull() & parsed["_rejected"].isNull()
+    is_plain = is_accepted & payloads.ends_at_first_brace(text)
     plain_values = packed([f"_parsed.{name}" for name in DECLARED_FIELDS])
     strict_values = F.transform(
         name_array(DECLARED_FIELDS),

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
+# Orders are whole numbers, so a block this narrow holds few rows of any one key. Narrower ones
+# would cut every short run into pieces and make the table of blocks as long as the input.
+MIN_BLOCK_WIDTH = 1_024
 
 
 class Running(NamedTuple):
@@ -52,7 +55,12 @@ def block_cuts(rows: DataFrame, order: Column | str) -> list[float]:
     blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
     shares = [k / blocks for k in range(1, blocks)]
     values = rows.select(order).toDF("value")
-    return sorted(set(values.approxQuantile("value", shares, 0.25 / blocks))) or [0.0]
+    first, *others = values.approxQuantile("value", shares, 0.25 / blocks) or [0.0]
+    cuts = [first + MIN_BLOCK_WIDTH]
+    for value in others:
+        if value - cuts[-1] >= MIN_BLOCK_WIDTH:
+            cuts.append(value)
+    return cuts
 
 
 def scan(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.values import is_labelled, scenario
 from weirwatch.models.base import Model
+from weirwatch.operators.columns import where_once
 from weirwatch.operators.ordered import block_cuts, count_before, scan
 from weirwatch.sources.small import small_table
 
 # The four outcomes of a verdict, as (label, prediction).
 OUTCOMES = {"true_alarms": (1, 1), "missed": (1, 0), "false_alarms": (0, 1), "true_normals": (0, 0)}
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
+RANKING_BANDS = 1_000
 
 
 def outcome_counts(weight: str = "1") -> list[Column]:
@@ -49,7 +51,10 @@ def classification_report(confusion: DataFrame, *by: str) -> DataFrame:
     """
     readings = F.expr(" + ".join(OUTCOMES))
     precision, f1 = F.lit(0.0), F.lit(0.0)
-    for names in (("true_alarms", "missed", "false_alarms"), ("true_normals", "false_alarms", "missed")):
+    for names in (
+        ("true_alarms", "missed", "false_alarms"),
+        ("true_normals", "false_alarms", "missed"),
+    ):
         right, overlooked, wrongly_claimed = map(F.col, names)
         weight = F.try_divide(right + overlooked, readings)
         precision += weight * F.zeroifnull(F.try_divide(right, right + wrongly_claimed))
@@ -86,8 +91,7 @@ def confident_errors(scored: DataFrame, places: int = 10) -> DataFrame:
     worst_first = Window.partitionBy("scenario").orderBy(distance.desc(), "reading_id")
     place = F.row_number().over(worst_first).alias("place")
     return (
-        _in_scenarios(scored)
-        .where(F.col("prediction") != F.col("label"))
+        where_once(_in_scenarios(scored), F.col("prediction") != F.col("label"))
         .select("scenario", place, "reading_id", "label", "probability")
         .where(F.col("place") <= places)
     )
@@ -120,23 +124,22 @@ def threshold_sweep(
 def roc_auc(scored: DataFrame, model_names: Sequence[str], decimals: int = 6) -> DataFrame:
     """Per model, the chance that an attack outranks a normal record; a tie counts one half.
 
-    Probabilities are taken to `decimals` places and counted. That leaves at most 10^decimals + 2
-    rows per model to put in order, however many records there are.
+    Probabilities are taken to `decimals` places and counted. The counts are ranked within narrow
+    bands of probability and then band against band, so no task orders more than a band's levels.
     """
     counts = _count_classes(scored, model_names, F.round("probability", decimals).alias("level"))
-    is_scored = F.isnotnull("level")
-    upwards = Window.partitionBy("model_name").orderBy("level")
-    outranked = _sum_where(is_scored, "normals").over(upwards) - F.col("normals") / 2
-    totals = (
-        counts.withColumn("wins", F.col("attacks") * outranked)
-        .groupBy("model_name")
-        .agg(
-            *(_sum_where(is_scored, name).alias(name) for name in ("attacks", "normals", "wins")),
-            _sum_where(~is_scored, "attacks + normals").alias("unscored"),
-        )
+    levels = counts.fillna(0, ["attacks", "normals"]).selectExpr(
+        "model_name",
+        "level",
+        f"floor(level * {RANKING_BANDS}) AS band",
+        "if(level IS NULL, attacks + normals, 0) AS unscored",
+        "if(level IS NULL, 0, attacks) AS attacks",
+        "if(level IS NULL, 0, normals) AS normals",
     )
-    auc = F.try_divide("wins", F.col("attacks").cast("double") * F.col("normals"))
-    return totals.withColumn("auc", auc).drop("wins")
+    pairs = F.col("attacks").cast("double") * F.col("normals")
+    bands = _add_up_wins(levels.withColumn("wins", pairs / 2), ["model_name", "band"], "level")
+    totals = _add_up_wins(bands, ["model_name"], "band")
+    return totals.withColumn("auc", F.try_divide("wins", pairs)).drop("wins")
 
 
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -183,6 +186,18 @@ def agreement(side_by_side: DataFrame, model_names: Sequence[str]) -> DataFrame:
     )
 
 
+def parity(side_by_side: DataFrame, original: str, copy: str) -> DataFrame:
+    """One row on how far two forms of a model differ, by their `<name>_` columns."""
+    first, second = F.col(f"{original}_probability"), F.col(f"{copy}_probability")
+    is_flipped = F.col(f"{original}_prediction") != F.col(f"{copy}_prediction")
+    return side_by_side.agg(
+        F.count("*").alias("readings"),
+        F.count_if(first.isNull() != second.isNull()).alias("scored_by_one_only"),
+        F.count_if(is_flipped).alias("flipped_verdicts"),
+        F.max(F.abs(first - second)).alias("max_difference"),
+    )
+
+
 def detection_delays(readings: DataFrame, model: Model) -> DataFrame:
     """Per attack, a stretch of readings labelled 1: its extent, and how soon the model flagged it.
 
@@ -215,6 +230,17 @@ def detection_delays(readings: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _add_up_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge the parts of each key, whose attacks also win against all normals of lower parts."""
+    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    outranked = F.zeroifnull(F.sum("normals").over(lower)).cast("double")
+    return (
+        parts.withColumn("wins", F.col("wins") + F.col("attacks") * outranked)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in ("attacks", "normals", "unscored", "wins")))
+    )
+
+
 def _in_scenarios(scored: DataFrame) -> DataFrame:
     return scored.withColumn("scenario", scenario()).where(F.isnotnull("scenario"))
 
@@ -224,7 +250,7 @@ def _sum_where(condition: Column, value: str) -> Column:
 
 
 def _count_classes(scored: DataFrame, model_names: Sequence[str], level: Column) -> DataFrame:
-    """`attacks` and `normals` per model and level, and an empty row that keeps each model listed."""
+    """`attacks` and `normals` per model and level, and an empty row to keep each model listed."""
     counts = scored.groupBy("model_name", level).agg(
         F.count_if(F.col("label") == 1).alias("attacks"),
         F.count_if(F.col("label") == 0).alias("normals"),

@@ -24,10 +24,14 @@ def first_lines(lines: DataFrame, count: int) -> DataFrame:
     Files that begin beyond that are only counted, so their text is never shuffled.
     """
     sizes = cut_lineage(lines.groupBy("file_id").count())
-    starts = scan(sizes, [], "file_id", block_cuts(sizes, "file_id"), start=sum_before(F.col("count")))
+    starts = scan(
+        sizes, [], "file_id", block_cuts(sizes, "file_id"), start=sum_before(F.col("count"))
+    )
     needed = cut_lineage(starts.where(F.col("start") < count).drop("count"))
     inside = attach(lines, needed, ["file_id"])
-    numbered = scan(inside, ["file_id"], "line_no", block_cuts(inside, "line_no"), before=count_before())
+    numbered = scan(
+        inside, ["file_id"], "line_no", block_cuts(inside, "line_no"), before=count_before()
+    )
     position = F.col("start") + F.col("before")
     return numbered.where(position < count).select(*lines.columns, position.alias("position"))
 

@@ -1,37 +1,38 @@
 """Summing NumPy results over a table: gradients, weights and counts of a fixed shape."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def matrix(columns: Sequence[pa.Array], null_value: float = math.nan) -> np.ndarray:
-    """Arrow columns of doubles as one matrix with a row per record."""
-    return np.column_stack([column.fill_null(null_value).to_numpy() for column in columns])
+Sums = Mapping[str, np.ndarray | float]
 
 
 def tally(
     rows: DataFrame,
-    partials: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    shape: tuple[int, ...],
-) -> np.ndarray:
-    """The sum of all arrays that `partials` yields for the partitions of a table.
+    partials: Callable[[Iterator[pa.RecordBatch]], Iterable[Sums]],
+    /,
+    **shapes: tuple[int, ...],
+) -> Sums:
+    """By name, the sums of all arrays that `partials` yields for the partitions of a table.
 
-    Each task adds up its own arrays, and Spark adds those element by element. One array of the
+    Each task adds up its own arrays, and Spark adds those element by element. One array of each
     given shape comes back, however many tasks there are.
     """
-    size = math.prod(shape)
+    layout = np.dtype([(name, float, shape) for name, shape in shapes.items()])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(partials(batches), np.zeros(shape))
-        yield pa.record_batch({"element": np.arange(size), "value": total.ravel()})
+        own = np.zeros(1, layout)
+        for partial in partials(batches):
+            for name, value in partial.items():
+                own[name] += value
+        values = own.view(float)
+        yield pa.record_batch({"element": np.arange(len(values)), "value": values})
 
     parts = rows.mapInArrow(per_task, "element bigint, value double")
-    sums = parts.groupBy("element").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(size)
-    result[sums["element"].to_numpy()] = sums["value"].to_numpy()
-    return result.reshape(shape)
+    summed = parts.groupBy("element").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(1, layout)
+    total.view(float)[summed["element"].to_numpy()] = summed["value"].to_numpy()
+    return {name: total[name][0] for name in shapes}

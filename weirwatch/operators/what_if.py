@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from weirwatch.functions.values import is_labelled
 from weirwatch.models.base import MatrixModel
+from weirwatch.models.numerics import matrix
 from weirwatch.models.trees import TreeEnsemble
-from weirwatch.operators.tallies import matrix, tally
+from weirwatch.operators.tallies import Sums, tally
 from weirwatch.record import FEATURES, FIELDS
 from weirwatch.sources.small import small_table
 
@@ -22,56 +23,61 @@ def size_curve(records: DataFrame, ensembles: Mapping[str, TreeEnsemble]) -> Dat
     """Per ensemble and number of its first trees: errors and accuracy on the labelled records."""
     sizes = [(name, k + 1) for name, model in ensembles.items() for k in range(model.size)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
         for batch in batches:
             *features, label = batch.columns
             values, is_attack = matrix(features), label.to_numpy() == 1
             alarms = np.vstack([model.alarms_by_size(values) for model in ensembles.values()])
-            errors = (alarms != is_attack).sum(axis=1)
-            yield np.column_stack([errors, batch.num_rows - errors])
-
-    counts = tally(_labelled(records), count, (len(sizes), 2)).astype(int).tolist()
-    table = small_table(
-        records.sparkSession,
-        ((*size, *figures) for size, figures in zip(sizes, counts)),
-        "model_name string, trees int, errors bigint, hits bigint",
-    )
-    return table.selectExpr("* EXCEPT (hits)", "try_divide(hits, hits + errors) AS accuracy")
+            yield {"errors": (alarms != is_attack).sum(axis=1), "readings": batch.num_rows}
+
+    sums = tally(_labelled(records), count, errors=(len(sizes),), readings=())
+    rows = [
+        (*size, int(errors), _share(sums["readings"] - errors, sums["readings"]))
+        for size, errors in zip(sizes, sums["errors"])
+    ]
+    schema = "model_name string, trees int, errors bigint, accuracy double"
+    return small_table(records.sparkSession, rows, schema)
 
 
 def outage_impact(records: DataFrame, models: Mapping[str, MatrixModel]) -> DataFrame:
     """Per model and feature: how verdicts on the labelled records change if it reads null."""
     outages = [(name, feature) for name in models for feature in FEATURES]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
         for batch in batches:
-            yield np.array([row for model in models.values() for row in _outages(model, batch)])
-
-    counts = tally(_labelled(records), count, (len(outages), 5)).astype(int).tolist()
-    table = small_table(
-        records.sparkSession,
-        ((*outage, *figures) for outage, figures in zip(outages, counts)),
+            changes = [row for model in models.values() for row in _outages(model, batch)]
+            yield {"changes": np.array(changes), "readings": batch.num_rows}
+
+    sums = tally(_labelled(records), count, changes=(len(outages), 4), readings=())
+    rows = [
+        (*outage, int(new), int(lost), *(_share(count, sums["readings"]) for count in hits))
+        for outage, (new, lost, *hits) in zip(outages, sums["changes"])
+    ]
+    schema = (
         "model_name string, feature string, new_alarms bigint, lost_alarms bigint, "
-        "hits_before bigint, hits_after bigint, readings bigint",
-    )
-    return table.selectExpr(
-        "* EXCEPT (hits_before, hits_after, readings)",
-        "try_divide(hits_before, readings) AS accuracy_before",
-        "try_divide(hits_after, readings) AS accuracy_after",
+        "accuracy_before double, accuracy_after double"
     )
+    return small_table(records.sparkSession, rows, schema)
 
 
 def _labelled(records: DataFrame) -> DataFrame:
     return records.where(is_labelled()).select(*FIELDS)
 
 
+def _share(part: float, whole: float) -> float | None:
+    return part / whole if whole else None
+
+
 def _outages(model: MatrixModel, batch: pa.RecordBatch) -> Iterator[list[int]]:
+    """Per feature: the alarms gained and lost without it, and the hits with and without it."""
     *features, label = batch.columns
     values, is_attack = matrix(features, model.null_value), label.to_numpy() == 1
     before = model.judge(values).alarm
     for index in range(len(FEATURES)):
-        blinded = values.copy()
+        # Pumps and switches often read just as a null does, and those verdicts stay.
+        changes = ~model.reads_as_null(values[:, index], index)
+        blinded, after = values[changes], before.copy()
         blinded[:, index] = model.null_value
-        after = model.judge(blinded).alarm
+        after[changes] = model.judge(blinded).alarm
         cases = (after & ~before, before & ~after, before == is_attack, after == is_attack)
-        yield [*map(np.count_nonzero, cases), batch.num_rows]
+        yield list(map(np.count_nonzero, cases))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.operators import datasets
 from weirwatch.session import new_workspace
-from weirwatch.sources.stores import TrainingStore
 from weirwatch.sources.tables import DATASET_LINES
 from weirwatch.sources.versions import publish_table
+from weirwatch.stores.training_table import TrainingStore
 from weirwatch.streaming.producer import FolderTarget, run_load_test
 
 
@@ -23,6 +23,12 @@ def csv_read_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read_by_name(lines, headers)
 
 
+def csv_binding_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the records that a trainer would misread by binding cells to fields by position."""
+    lines = DATASET_LINES.read_spread(spark, data_dir)
+    return datasets.binding_mismatches(lines, datasets.read_headers(lines))
+
+
 def csv_infer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types and feature list, as a reader without a schema would find them."""
     lines = DATASET_LINES.read_spread(spark, data_dir)
@@ -37,6 +43,6 @@ def csv_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the files as JSON messages from two producers into a folder that a detector can read."""
+    """Replay the files as JSON messages from two producers into a folder for a detector."""
     target = FolderTarget(new_workspace(spark, "load-test"))
     return run_load_test(spark, DATASET_LINES.path(data_dir), target, wait=False)

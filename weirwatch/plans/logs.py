@@ -9,8 +9,8 @@ from weirwatch.plans.scoring import confusion_matrix
 from weirwatch.session import new_workspace
 from weirwatch.sources import metric_log
 from weirwatch.sources.small import settled, small_table, write_report
-from weirwatch.sources.stores import BatchStore
 from weirwatch.sources.tables import BATCH_LOG_LINES, BATCH_LOGS, RESOURCE_SAMPLES, RUNS
+from weirwatch.stores.batch_table import BatchStore
 
 
 def batch_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,9 @@ def batch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch with its input and processing rate. Also writes each run's CSV log."""
     records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
     metric_log.export_logs(records, new_workspace(spark, "metric-logs"))
-    return records.withColumns({name: F.col(name).cast(kind) for name, kind in metric_log.COLUMNS.items()})
+    return records.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in metric_log.COLUMNS.items()}
+    )
 
 
 def batch_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +67,16 @@ def latency_cost_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail batch latency per model over all runs."""
-    return load_tests.latency_percentiles(_busy_batches(spark, data_dir), RUNS.read(spark, data_dir))
+    return load_tests.latency_percentiles(
+        _busy_batches(spark, data_dir), RUNS.read(spark, data_dir)
+    )
 
 
 def resource_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The process samples with CPU relative to the machine and memory in MB."""
-    return resources.resource_log(RESOURCE_SAMPLES.read(spark, data_dir), RUNS.read(spark, data_dir))
+    return resources.resource_log(
+        RESOURCE_SAMPLES.read(spark, data_dir), RUNS.read(spark, data_dir)
+    )
 
 
 def run_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:

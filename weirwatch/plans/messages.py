@@ -12,8 +12,8 @@ from weirwatch.operators import features, topics
 from weirwatch.operators.batches import busy_batches, standing_rows
 from weirwatch.operators.messages import audit_keys, decode
 from weirwatch.session import new_workspace
-from weirwatch.sources.stores import VerdictStore
 from weirwatch.sources.tables import BATCH_LOGS, MESSAGES, READINGS, RUNS
+from weirwatch.stores.verdict_table import VerdictStore
 
 WEEK = timedelta(days=7)
 
@@ -44,6 +44,16 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.late_messages(MESSAGES.read(spark, data_dir))
 
 
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages are later than a second, a minute or an hour, to choose `max_lateness`."""
+    return topics.lateness_sweep(MESSAGES.read(spark, data_dir))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's topic fed all cores of its detector, and fed them evenly."""
+    return topics.partition_balance(MESSAGES.read(spark, data_dir), RUNS.read(spark, data_dir))
+
+
 def message_delay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's time from sending to verdict, which batch latency alone doesn't show."""
     batches = busy_batches(BATCH_LOGS.read(spark, data_dir))
@@ -75,5 +85,5 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return models[name].score(decode(chosen)).withColumn("model_name", F.lit(name))
 
     store = VerdictStore(spark, new_workspace(spark, "verdicts"))
-    store.start_with(verdicts("forest", messages.where(sent_at <= last - WEEK)))
+    store.merge(verdicts("forest", messages.where(sent_at <= last - WEEK)))
     return store.merge(verdicts("boosted", messages.where(sent_at > last - 2 * WEEK)))

@@ -64,7 +64,7 @@ def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's missing values, range, mean and spread, in normal operation and under attack."""
+    """Each sensor's missing values, range, mean and spread, with and without an attack."""
     return features.profile_by_class(READINGS.read(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_tree_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's probability and prediction by the saved forest and the saved boosted trees."""
+    """Every reading's probability and prediction by the saved forest and boosted trees."""
     models = load_models(spark, data_dir, ENSEMBLES)
     scored = score_with_each(READINGS.read_spread(spark, data_dir), models)
     return scored.select("reading_id", "model_name", "probability", "prediction")
@@ -33,6 +33,12 @@ def score_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("reading_id", "label", "probability", "prediction")
 
 
+def network_export_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the exported graph gives the verdicts of the layer weights that it was made from."""
+    forms = load_models(spark, data_dir, ["network", "network_graph"])
+    return quality.parity(score_side_by_side(READINGS.read_spread(spark, data_dir), forms), *forms)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for each saved model."""
     return quality.confusion_matrix(_scored_by_all(spark, data_dir), "model_name")
@@ -79,14 +85,16 @@ def confident_errors_per_scenario(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every attack in the recording, whether and after how many readings the forest caught it."""
+    """For every recorded attack, whether and after how many readings the forest caught it."""
     forest = load_model(spark, data_dir, "forest")
     return quality.detection_delays(READINGS.read(spark, data_dir), forest)
 
 
 def sensor_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the loss of each single sensor would do to each model's verdicts."""
-    return what_if.outage_impact(READINGS.read_spread(spark, data_dir), load_models(spark, data_dir))
+    return what_if.outage_impact(
+        READINGS.read_spread(spark, data_dir), load_models(spark, data_dir)
+    )
 
 
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

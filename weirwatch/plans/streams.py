@@ -64,7 +64,9 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the backlog that each run's detector skips by starting at its topic's end."""
     step = routing.by_verdict(load_model(spark, data_dir, "forest"))
-    detector = _drain(spark, data_dir, "latest", step, start="latest", runs=RUNS.read(spark, data_dir))
+    detector = _drain(
+        spark, data_dir, "latest", step, start="latest", runs=RUNS.read(spark, data_dir)
+    )
     starts = detector.source.start_offsets(spark, detector.checkpoint)
     return delivery.backlog_report(starts, detector.sink.read(spark))
 
@@ -88,7 +90,7 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saturation_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest feed rate that each detector sustains on this cluster. Reports every step tried."""
+    """The highest feed rate that each detector sustains on this cluster. Reports every step."""
     folder = new_workspace(spark, "saturation")
     models = load_models(spark, data_dir, list(KINDS))
     steps = saturation.ramp_up(spark, MESSAGES.path(data_dir), models, folder)
@@ -110,7 +112,8 @@ def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shadow_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network in the shadow of the deployed forest, compared over sliding hours."""
-    figures = monitors.shadow_quality(**load_models(spark, data_dir, ["forest", "network"]))
+    models = load_models(spark, data_dir, ["forest", "network"])
+    figures = monitors.shadow_quality(*models.values(), names=tuple(models))
     return _monitor(spark, data_dir, "shadow", figures)
 
 
@@ -162,4 +165,5 @@ def _archive(
 ) -> FolderSource:
     """The archive as a source. The default cap suits one machine, so it grows with the cluster."""
     cap = max(MAX_BATCH_MESSAGES, messages_per_core * spark.sparkContext.defaultParallelism)
-    return FolderSource(MESSAGES.path(data_dir), cap, **settings).fitted(spark, f"{folder}/segments")
+    source = FolderSource(MESSAGES.path(data_dir), cap, **settings)
+    return source.fitted(spark, f"{folder}/segments")

@@ -47,7 +47,12 @@ class MetricLog:
     file: str
 
     def append(
-        self, spark: SparkSession, batch_id: int, counts: BatchCounts, latency_ms: int, trigger_ms: int
+        self,
+        spark: SparkSession,
+        batch_id: int,
+        counts: BatchCounts,
+        latency_ms: int,
+        trigger_ms: int,
     ) -> str:
         """Log a batch, unless an earlier attempt at it got that far, and return its line."""
         now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
@@ -97,12 +102,21 @@ def export_logs(batches: DataFrame, location: str) -> str:
     A long run is written by several tasks. Its files, in order of name, make up one log: the
     batches are in order, and only the first file has the header.
     """
+    spark = batches.sparkSession
     time = F.replace(F.col("logged_at").cast("string"), F.lit(" "), F.lit("T"))
-    entries = batches.select("run_id", "batch_id", F.concat_ws(",", time, *list(COLUMNS)[1:]).alias("line"))
-    headers = batches.select("run_id", F.lit(HEADER).alias("line")).distinct()
+    line = F.concat_ws(",", time, *list(COLUMNS)[1:])
+    entries = batches.select("run_id", "batch_id", line.alias("line"))
+    headers = batches.select("run_id").distinct().withColumn("line", F.lit(HEADER))
     order = ["run_id", F.col("batch_id").asc_nulls_first()]
-    lines = entries.unionByName(headers, allowMissingColumns=True).orderBy(order).drop("batch_id")
-    return publish(batches.sparkSession, location, lines.write.partitionBy("run_id").text)
+    # The cost lies in the number of files, so Spark must not merge tasks for having few bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = (
+        entries.unionByName(headers, allowMissingColumns=True)
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(order)
+        .drop("batch_id")
+    )
+    return publish(spark, location, lines.write.partitionBy("run_id").text)
 
 
 def _rate_text(rows: int, milliseconds: int) -> str:

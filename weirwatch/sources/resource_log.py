@@ -1,6 +1,6 @@
 """The CSV resource log that a process monitor writes beside a detector."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.rates import BYTES_PER_MB
@@ -14,9 +14,9 @@ SCHEMA = (
 
 
 def read_samples(spark: SparkSession, location: str, run_id: int = 0) -> DataFrame:
-    """One run's log as rows of the sample table. Lines without a time, such as headers, are skipped."""
+    """One run's log as rows of the sample table, less headers and other lines without a time."""
 
-    def whole(column: str, factor: int):
+    def whole(column: str, factor: int) -> Column:
         return F.round(F.col(column) * factor).try_cast("bigint")
 
     samples = spark.read.schema(SCHEMA).csv(location).select(

@@ -15,21 +15,27 @@ from weirwatch.sources.files import Files
 _VERSION = re.compile(r"v(\d{6,})")
 
 
-def _newest(files: Files, location: str) -> int:
-    matches = map(_VERSION.fullmatch, files.names(location))
-    return max((int(match[1]) for match in matches if match), default=0)
-
-
 def current(spark: SparkSession, location: str) -> str:
     """The folder of the current version; the location itself if it has no versions."""
-    number = _newest(Files(spark), location)
-    return f"{location}/v{number:06d}" if number else location
+    numbers = _numbers(Files(spark), location)
+    return _folder(location, numbers[-1]) if numbers else location
+
+
+def current_partitions(spark: SparkSession, location: str) -> dict[str, str]:
+    """By name, the newest folder of each partition, where versions hold only those they changed."""
+    files = Files(spark)
+    return {
+        name: f"{_folder(location, number)}/{name}"
+        for number in _numbers(files, location)
+        for name in files.names(_folder(location, number))
+        if "=" in name
+    }
 
 
 def publish(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
     """Replace the current version by the folder that `write` fills, and return its path."""
     files = Files(spark)
-    target = f"{location}/v{_newest(files, location) + 1:06d}"
+    target = _folder(location, max(_numbers(files, location), default=0) + 1)
     if not files.write_once(target, write):
         raise FileExistsError(f"Another job has published {target} in the meantime.")
     return target
@@ -44,3 +50,12 @@ def publish_table(rows: DataFrame, location: str) -> DataFrame:
 def current_table(spark: SparkSession, location: str) -> DataFrame:
     """The current version of a stored table."""
     return spark.read.parquet(current(spark, location))
+
+
+def _numbers(files: Files, location: str) -> list[int]:
+    matches = map(_VERSION.fullmatch, files.names(location))
+    return sorted(int(match[1]) for match in matches if match)
+
+
+def _folder(location: str, number: int) -> str:
+    return f"{location}/v{number:06d}"

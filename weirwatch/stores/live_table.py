@@ -36,7 +36,9 @@ class LiveTable:
     def batch_ids(self, spark: SparkSession) -> list[int]:
         """The batches that are stored."""
         names = Files(spark).names(self.location)
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return sorted(
+            int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")
+        )
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current row of every key."""
@@ -50,4 +52,6 @@ class LiveTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         figures = [name for name in rows.columns if name not in (*self.keys, "batch")]
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in figures))
+        return rows.groupBy(*self.keys).agg(
+            *(F.max_by(name, "batch").alias(name) for name in figures)
+        )

@@ -8,7 +8,7 @@ from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
 
 
 def offsets_delivered(records: DataFrame) -> DataFrame:
-    """Per partition and route: the sink's records, their distinct offsets, and the range of those."""
+    """Per partition and route: the sink's records, their distinct offsets, and their range."""
     return records.groupBy(*PARTITION_KEY, "route").agg(
         F.count("*").alias("messages"),
         F.count_distinct("msg_offset").alias("distinct_offsets"),
@@ -18,7 +18,7 @@ def offsets_delivered(records: DataFrame) -> DataFrame:
 
 
 def route_totals(records: DataFrame, logged_batches: DataFrame) -> DataFrame:
-    """For the normal and the anomaly route: records, distinct messages, and the metric log's count."""
+    """For the normal and the anomaly route: records, distinct messages, and the logged count."""
     delivered = records.groupBy("route").agg(
         F.count("*").alias("messages"), F.count_distinct(*MESSAGE_KEY).alias("distinct_messages")
     )

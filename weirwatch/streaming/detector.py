@@ -32,7 +32,7 @@ class Detector(StreamJob):
 
     @classmethod
     def in_folder(cls, folder: str, source: Source, routing: Routing) -> "Detector":
-        """A detector that keeps its compressed sinks, its log and its checkpoint under one folder."""
+        """A detector with its compressed sinks, its log and its checkpoint under one folder."""
         return cls(
             source=source,
             routing=routing,
@@ -55,7 +55,8 @@ class Detector(StreamJob):
         self.sink.write(counted, batch_id)
         counts = BatchCounts(**seen.get)
         latency_ms = int((time.monotonic() - began) * 1000)
-        log.info(self.metric_log.append(batch.sparkSession, batch_id, counts, latency_ms, self.trigger_ms))
+        spark = batch.sparkSession
+        log.info(self.metric_log.append(spark, batch_id, counts, latency_ms, self.trigger_ms))
 
     def _has_output(self, spark: SparkSession) -> bool:
         return self.sink.is_used(spark)

@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.defaults import TRIGGER_SECONDS
+from weirwatch.session import fallback_settings
 from weirwatch.streaming.sources import Source, is_first_start
 
+# What a stream runs with unless the session says otherwise.
+STREAM_SETTINGS = {
+    # State may never expire, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task keeps a file open for each route instead of sorting its records by route.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -36,14 +48,16 @@ class StreamJob(ABC):
                 f"The output holds batches that the checkpoint {self.checkpoint} doesn't know. "
                 "New batches would be taken for their retries, so choose a new output."
             )
-        trigger = {"availableNow": True} if drain else {"processingTime": f"{self.trigger_ms} milliseconds"}
-        return (
-            self._transform(self.source.open(spark, self.checkpoint))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store)
-            .trigger(**trigger)
-            .start(checkpointLocation=self.checkpoint)
-        )
+        stream = self._transform(self.source.open(spark, self.checkpoint))
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
+        if drain:
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=f"{self.trigger_ms} milliseconds")
+        # Partitions of state are never merged, and each costs a commit in every batch.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with fallback_settings(spark, STREAM_SETTINGS | partitions):
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def run(self, spark: SparkSession, drain: bool = False) -> None:
         """Run until stopped or drained. The failure of a batch is raised here."""

@@ -1,28 +1,32 @@
 """Running figures over the message stream, each kept current in a stored table.
 
-Messages come up to hours late and must count all the same, so there is no watermark. State is kept
-per run, scenario or time slot, never per message, and every task pre-aggregates its share of a
-batch before the shuffle.
+State is kept per run, scenario or window of time, never per message, and every task pre-aggregates
+its share of a batch before the shuffle.
+
+Messages come up to hours late, and by default they count all the same, so no window ever closes.
+Given a `max_lateness` such as "6 hours", older windows leave the state and stay as they are stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import TRIGGER_SECONDS
+from weirwatch.functions.times import as_instant, on_utc_clock
 from weirwatch.functions.values import is_labelled, scenario
 from weirwatch.models.base import Model
-from weirwatch.operators import features, quality
+from weirwatch.operators import episodes, features, quality
+from weirwatch.operators.columns import where_once
 from weirwatch.operators.messages import decode
 from weirwatch.operators.scoring import score_side_by_side
 from weirwatch.record import MESSAGE_KEY
 from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import MESSAGES
+from weirwatch.stores.live_table import LiveTable
 from weirwatch.streaming.job import StreamJob
-from weirwatch.streaming.live_table import LiveTable
 
 EPISODE_GAP_SECONDS = 5
 
@@ -65,19 +69,43 @@ class Monitor(StreamJob):
         return bool(self.table.batch_ids(spark))
 
 
-def rate_series(model: Model, seconds: int = TRIGGER_SECONDS) -> Figures:
+@dataclass(frozen=True)
+class Windows:
+    """Windows of sending time on the UTC clock. They slide only if given a `slide`."""
+
+    length: str
+    slide: str | None = None
+    max_lateness: str | None = None
+
+    def aggregate(self, records: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+        """The figures per key and `window_start`."""
+        timed = records.withColumn("instant", as_instant("sent_at"))
+        if self.max_lateness:
+            timed = timed.withWatermark("instant", self.max_lateness)
+        return (
+            timed.groupBy(*keys, F.window("instant", self.length, self.slide))
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+            .select(*keys, on_utc_clock("window.start").alias("window_start"), *figures)
+        )
+
+
+def rate_series(
+    model: Model, seconds: int = TRIGGER_SECONDS, max_lateness: str | None = None
+) -> Figures:
     """Per run and window of sending time: counts by verdict, message rate and anomaly share."""
+    windows = Windows(f"{seconds} seconds", max_lateness=max_lateness)
 
     def aggregate(messages: DataFrame) -> DataFrame:
         total, anomalies = F.count("*"), F.count_if(F.col("prediction") == 1)
-        windows = model.score(decode(messages)).groupBy("run_id", F.window("sent_at", f"{seconds} seconds"))
-        return windows.agg(
-            total.alias("total_rows"),
-            (total - anomalies).alias("normal_rows"),
-            anomalies.alias("anomaly_rows"),
-            (total / seconds).alias("input_rows_per_s"),
-            (anomalies / total).alias("anomaly_share"),
-        ).transform(_window_as_start)
+        return windows.aggregate(
+            model.score(decode(messages)),
+            ["run_id"],
+            total_rows=total,
+            normal_rows=total - anomalies,
+            anomaly_rows=anomalies,
+            input_rows_per_s=total / seconds,
+            anomaly_share=anomalies / total,
+        )
 
     return Figures(("run_id", "window_start"), aggregate)
 
@@ -86,28 +114,43 @@ def live_confusion(model: Model) -> Figures:
     """Per run: the confusion matrix and accuracy by the labels that travel with the messages."""
 
     def aggregate(messages: DataFrame) -> DataFrame:
-        counts = model.score(decode(messages)).groupBy("run_id").agg(
-            *quality.outcome_counts(), F.count_if(~is_labelled()).alias("unlabelled")
+        return (
+            model.score(decode(messages))
+            .groupBy("run_id")
+            .agg(*quality.outcome_counts(), F.count_if(~is_labelled()).alias("unlabelled"))
+            .withColumn("accuracy", quality.accuracy())
         )
-        return counts.withColumn("accuracy", quality.accuracy())
 
     return Figures(("run_id",), aggregate)
 
 
-def shadow_quality(length: str = "1 hour", slide: str = "15 minutes", **models: Model) -> Figures:
-    """Per sliding window over all runs: how often two named models disagree, and their accuracy."""
-    deployed, shadow = (F.col(f"{name}_prediction") for name in models)
+def shadow_quality(
+    deployed: Model,
+    shadow: Model,
+    names: tuple[str, str] = ("deployed", "shadow"),
+    length: str = "1 hour",
+    slide: str = "15 minutes",
+    max_lateness: str | None = None,
+) -> Figures:
+    """Per sliding window over all runs: how often two models disagree, and `<name>_accuracy`."""
+    windows = Windows(length, slide, max_lateness)
+    models = dict(zip(names, (deployed, shadow)))
 
     def aggregate(messages: DataFrame) -> DataFrame:
+        first, second = verdicts = [F.col(f"{name}_prediction") for name in names]
         labelled = F.count_if(is_labelled())
-        hits = {name: F.count_if(F.col(f"{name}_prediction") == F.col("label")) for name in models}
-        scored = score_side_by_side(decode(messages), models)
-        return scored.groupBy(F.window("sent_at", length, slide)).agg(
-            F.count("*").alias("messages"),
-            F.count_if(deployed != shadow).alias("disagreements"),
-            labelled.alias("labelled"),
-            *(F.try_divide(hits[name], labelled).alias(f"{name}_accuracy") for name in models),
-        ).transform(_window_as_start)
+        accuracies = {
+            f"{name}_accuracy": F.try_divide(F.count_if(verdict == F.col("label")), labelled)
+            for name, verdict in zip(names, verdicts)
+        }
+        return windows.aggregate(
+            score_side_by_side(decode(messages), models),
+            [],
+            messages=F.count("*"),
+            disagreements=F.count_if(first != second),
+            labelled=labelled,
+            **accuracies,
+        )
 
     return Figures(("window_start",), aggregate)
 
@@ -126,54 +169,44 @@ def scenario_status(model: Model) -> Figures:
 
     def aggregate(messages: DataFrame) -> DataFrame:
         records = decode(messages).withColumn("scenario", scenario()).where(F.isnotnull("scenario"))
-        status = model.score(records).groupBy("scenario").agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("prediction") == 1).alias("anomalies"),
-            F.max(F.struct("sent_at", *MESSAGE_KEY, "probability", "prediction")).alias("latest"),
+        status = F.struct("sent_at", *MESSAGE_KEY, "probability", "prediction")
+        return (
+            model.score(records)
+            .groupBy("scenario")
+            .agg(
+                F.count("*").alias("messages"),
+                F.count_if(F.col("prediction") == 1).alias("anomalies"),
+                F.max(status).alias("latest"),
+            )
+            .select("scenario", "messages", "anomalies", "latest.*")
         )
-        return status.select("scenario", "messages", "anomalies", "latest.*")
 
     return Figures(("scenario",), aggregate)
 
 
-def alert_episodes(model: Model, gap_seconds: int = EPISODE_GAP_SECONDS) -> Figures:
+def alert_episodes(
+    model: Model, gap_seconds: int = EPISODE_GAP_SECONDS, max_lateness: str | None = None
+) -> Figures:
     """Per run, the episodes of alerts that follow each other within `gap_seconds`.
 
     Alerts are summed per time slot as long as the gap, so those of a slot always share an episode.
     Slots are chained into episodes on reading, where a late alert joins two episodes simply by
-    filling the slot between them. A session window would put all of a run's alerts into one task;
-    this orders one row per slot, however heavy the flood.
+    filling the slot between them. A session window would put all of a run's alerts into one task.
     """
+    slots = Windows(f"{gap_seconds} seconds", max_lateness=max_lateness)
 
     def aggregate(messages: DataFrame) -> DataFrame:
-        alerts = model.score(decode(messages)).where(F.col("prediction") == 1)
-        return alerts.groupBy("run_id", F.window("sent_at", f"{gap_seconds} seconds")).agg(
-            F.min("sent_at").alias("first_alert_at"),
-            F.max("sent_at").alias("last_alert_at"),
-            F.count("*").alias("alerts"),
-            F.count_if(F.col("label") == 1).alias("confirmed"),
-            F.max("probability").alias("peak_probability"),
-        ).transform(_window_as_start)
-
-    def present(slots: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("run_id").orderBy("window_start")
-        pause = F.col("first_alert_at") - F.lag("last_alert_at").over(in_time)
-        return (
-            slots.withColumn("is_new", pause > F.lit(timedelta(seconds=gap_seconds)))
-            .withColumn("episode", F.count_if("is_new").over(in_time))
-            .groupBy("run_id", "episode")
-            .agg(
-                F.min("first_alert_at").alias("first_alert_at"),
-                F.max("last_alert_at").alias("last_alert_at"),
-                F.sum("alerts").alias("alerts"),
-                F.sum("confirmed").alias("confirmed"),
-                F.max("peak_probability").alias("peak_probability"),
-            )
-            .drop("episode")
+        return slots.aggregate(
+            where_once(model.score(decode(messages)), F.col("prediction") == 1),
+            ["run_id"],
+            first_alert_at=F.min("sent_at"),
+            last_alert_at=F.max("sent_at"),
+            alerts=F.count("*"),
+            confirmed=F.count_if(F.col("label") == 1),
+            peak_probability=F.max("probability"),
         )
 
-    return Figures(("run_id", "window_start"), aggregate, present)
-
+    def present(stored: DataFrame) -> DataFrame:
+        return episodes.chain(stored, timedelta(seconds=gap_seconds))
 
-def _window_as_start(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return Figures(("run_id", "window_start"), aggregate, present)

@@ -41,8 +41,14 @@ class FolderTarget:
     run_id: int = 0
 
     def send(self, messages: DataFrame) -> None:
-        places = {"run_id": F.lit(self.run_id), "partition_no": F.col("producer_no") - 1, "msg_offset": F.col("seq")}
-        append_messages(messages.withColumns({k: v.cast("bigint") for k, v in places.items()}), self.path)
+        places = {
+            "run_id": F.lit(self.run_id),
+            "partition_no": F.col("producer_no") - 1,
+            "msg_offset": F.col("seq"),
+        }
+        append_messages(
+            messages.withColumns({k: v.cast("bigint") for k, v in places.items()}), self.path
+        )
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,8 @@ class KafkaTarget:
         }
 
     def send(self, messages: DataFrame) -> None:
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.options()).save()
+        values = messages.select(F.col("payload").alias("value"))
+        values.write.format("kafka").options(**self.options()).save()
 
 
 def run_load_test(
@@ -96,7 +103,8 @@ def run_load_test(
         _send_by_the_second(feed, target, math.ceil(total / rate), rate)
     else:
         target.send(_starting_now(feed))
-    for sent in fetch(feed.groupBy("producer_no").count(), producers).sort_by("producer_no").to_pylist():
+    counts = fetch(feed.groupBy("producer_no").count(), producers)
+    for sent in counts.sort_by("producer_no").to_pylist():
         log.info("Producer %(producer_no)d has sent %(count)d messages.", sent)
     return feed
 

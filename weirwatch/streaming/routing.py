@@ -61,7 +61,10 @@ def by_run_model(
         named = runs.select("run_id", run_model().alias("model_name"))
         known = named.where(F.col("model_name").isin(*models))
         assigned = attach(decode(messages), known, ["run_id"], "left").withColumns(
-            {"defaulted": F.isnull("model_name"), "model_name": F.coalesce("model_name", F.lit(default))}
+            {
+                "defaulted": F.isnull("model_name"),
+                "model_name": F.coalesce("model_name", F.lit(default)),
+            }
         )
         return _routed(predict_with_named(assigned, models), "model_name", "defaulted")
 

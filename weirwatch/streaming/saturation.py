@@ -5,7 +5,8 @@ limit, the real detector is given one trigger's worth of an ever faster replay a
 batch takes about as long as the trigger interval.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ from weirwatch.sources.files import Files
 from weirwatch.sources.small import small_table
 from weirwatch.streaming.detector import Detector
 from weirwatch.streaming.routing import by_verdict
-from weirwatch.streaming.sources import FolderSource
+from weirwatch.streaming.sources import FolderSource, append_messages
 
 MAX_STEPS = 8
 MAX_GROWTH = 16
 # Steps aim at this share of the trigger interval, and the search ends at CLOSE_ENOUGH or above.
-AIM, CLOSE_ENOUGH = 0.95, 0.8
+AIM, CLOSE_ENOUGH = 0.9, 0.8
+NO_CAP = 2**62
 
 
 class Step(NamedTuple):
@@ -41,12 +43,12 @@ def ramp_up(
     folder: str,
     trigger_seconds: float = TRIGGER_SECONDS,
 ) -> DataFrame:
-    """Per model and step: the feed rate tried, the batch's latency, and whether it was `sustained`.
+    """Per model and step: the feed rate tried, the batch's latency, and if it was `sustained`.
 
     The first step is the whole archive once. Models take turns, so that they don't compete for
     cores. What they write under `folder` is discarded step by step.
     """
-    source = FolderSource(archive, max_messages=2**62).fitted(spark, f"{folder}/segments")
+    source = FolderSource(archive, NO_CAP).fitted(spark, f"{folder}/segments")
     trigger_ms = trigger_seconds * 1000
     rows = [
         (name, number, *step, step.messages / trigger_seconds, step.latency_ms <= trigger_ms)
@@ -76,37 +78,51 @@ def highest_sustained(steps: DataFrame, trigger_seconds: float = TRIGGER_SECONDS
 
 def _ramp(
     spark: SparkSession, source: FolderSource, model: Model, folder: str, trigger_ms: float
-) -> Iterator[Step]:
-    previous, step = Step(0, 0), _run_batch(spark, source, model, folder, copies=1.0)
-    archived = step.messages
-    for number in range(1, MAX_STEPS + 1):
-        yield step
-        if not archived or number == MAX_STEPS or CLOSE_ENOUGH <= step.latency_ms / trigger_ms <= 1:
-            return
-        copies = _next_size(previous, step, AIM * trigger_ms) / archived
-        previous, step = step, _run_batch(spark, source, model, folder, copies)
-
-
-def _next_size(previous: Step, step: Step, aim_ms: float) -> float:
+) -> list[Step]:
+    steps = [_run_batch(spark, source, model, folder, copies=1.0)]
+    archived = steps[0].messages
+    while archived and len(steps) < MAX_STEPS and not _is_at_limit(steps, trigger_ms):
+        copies = _next_size(steps, AIM * trigger_ms) / archived
+        steps.append(_run_batch(spark, source, model, folder, copies))
+    return steps
+
+
+def _is_at_limit(steps: Sequence[Step], trigger_ms: float) -> bool:
+    """Whether a timely step came close to the trigger interval, or to the size of a late one."""
+    timely = [step for step in steps if step.latency_ms <= trigger_ms]
+    too_many = min((step.messages for step in steps if step not in timely), default=math.inf)
+    return any(
+        step.latency_ms >= CLOSE_ENOUGH * trigger_ms or step.messages >= CLOSE_ENOUGH * too_many
+        for step in timely
+    )
+
+
+def _next_size(steps: Sequence[Step], aim_ms: float) -> float:
     """Where the line through the last two steps reaches the aim, within bounds against noise."""
-    more_messages, more_ms = step.messages - previous.messages, step.latency_ms - previous.latency_ms
+    *_, before, last = [Step(0, 0), *steps]
+    in_proportion = last.messages * aim_ms / max(last.latency_ms, 1)
+    more_messages, more_ms = last.messages - before.messages, last.latency_ms - before.latency_ms
     if more_messages * more_ms <= 0:
-        more_messages, more_ms = step.messages, max(step.latency_ms, 1)
-    size = step.messages + (aim_ms - step.latency_ms) * more_messages / more_ms
-    return min(max(size, step.messages / MAX_GROWTH), step.messages * MAX_GROWTH)
+        return in_proportion
+    on_line = last.messages + (aim_ms - last.latency_ms) * more_messages / more_ms
+    return min(max(on_line, in_proportion / 2), last.messages * MAX_GROWTH)
 
 
 def _run_batch(
     spark: SparkSession, source: FolderSource, model: Model, folder: str, copies: float
 ) -> Step:
     """Have a fresh detector take each message `copies` times on average, and read its log."""
+    turns = F.floor(uniform(MESSAGE_KEY) + copies).cast("int")
 
     def replayed(messages: DataFrame) -> DataFrame:
-        turns = F.floor(uniform(MESSAGE_KEY) + copies).cast("int")
         feed = messages.withColumn("turn", F.explode(F.array_repeat(F.lit(0), turns)))
         return by_verdict(model)(feed)
 
     with Files(spark).staging(folder) as scratch:
+        if copies < 1:
+            # Set apart beforehand, or the batch would be timed on reading the whole archive.
+            append_messages(source.held(spark).where(turns > 0), f"{scratch}/feed")
+            source = FolderSource(f"{scratch}/feed", NO_CAP).fitted(spark, f"{scratch}/segments")
         detector = Detector.in_folder(scratch, source, replayed)
         detector.run(spark, drain=True)
         logged = detector.metric_log.read(spark).select("total_rows", "latency_ms").first()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import MAX_BATCH_MESSAGES
-from weirwatch.functions.times import from_epoch_micros
+from weirwatch.functions.times import on_utc_clock
 from weirwatch.operators.lookup import attach
 from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
 from weirwatch.session import cut_lineage
@@ -56,7 +56,9 @@ class KafkaSource:
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "maxOffsetsPerTrigger": str(self.max_messages),
         }
-        return options | ({"minPartitions": str(self.min_partitions)} if self.min_partitions else {})
+        return options | (
+            {"minPartitions": str(self.min_partitions)} if self.min_partitions else {}
+        )
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """Kafka's records under this library's column names."""
@@ -64,7 +66,7 @@ class KafkaSource:
             F.lit(self.run_id).cast("bigint").alias("run_id"),
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("msg_offset"),
-            from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
+            on_utc_clock("timestamp").alias("sent_at"),
             F.col("value").alias("payload"),
         )
 
@@ -106,14 +108,17 @@ class FolderSource:
             return self
         if largest > self.max_messages:
             size = min(self.file_messages, self.max_messages)
-            Files(spark).write_once(spare_folder, lambda staged: append_messages(held, staged, size))
+            Files(spark).write_once(
+                spare_folder, lambda staged: append_messages(held, staged, size)
+            )
             return replace(self, path=spare_folder, file_messages=size)
         cores = spark.sparkContext.defaultParallelism
-        return replace(
-            self,
-            file_messages=largest if total > self.max_messages else 1,
-            min_partitions=cores if has_few_splits(held) else self.min_partitions,
-        )
+        if total > self.max_messages:
+            size, leaves_cores_idle = largest, 2 * (self.max_messages // largest) <= cores
+        else:
+            size, leaves_cores_idle = 1, has_few_splits(held)
+        tasks = cores if leaves_cores_idle else self.min_partitions
+        return replace(self, file_messages=size, min_partitions=tasks)
 
     def held(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now."""
@@ -129,9 +134,13 @@ class FolderSource:
         # Spark streams a single file only if it is named by a pattern.
         folder, _, name = self.path.rstrip("/").rpartition("/")
         is_file = Files(spark).is_file(self.path)
-        stream = self._wanted(reader.parquet(f"{folder}/{{{name}}}" if is_file else self.path), checkpoint)
+        stream = self._wanted(
+            reader.parquet(f"{folder}/{{{name}}}" if is_file else self.path), checkpoint
+        )
         stream = stream.drop("next_offset")
-        return stream.repartition(self.min_partitions, *MESSAGE_KEY) if self.min_partitions else stream
+        if self.min_partitions:
+            return stream.repartition(self.min_partitions, *MESSAGE_KEY)
+        return stream
 
     def start_offsets(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Per partition held at the first start at 'latest': where it is read from.
@@ -155,7 +164,9 @@ class FolderSource:
             F.coalesce(first_fresh, F.max(offset) + 1).alias("next_offset"),
         )
         placed = attach(self.held(spark).select(*MESSAGE_KEY), cut_lineage(starts), PARTITION_KEY)
-        return placed.groupBy(starts.columns).agg(F.count_if(offset < F.col("next_offset")).alias("skipped"))
+        return placed.groupBy(starts.columns).agg(
+            F.count_if(offset < F.col("next_offset")).alias("skipped")
+        )
 
     def _wanted(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         """The messages of listed runs from their partition's `next_offset` on."""
@@ -164,7 +175,9 @@ class FolderSource:
         if not self._began_at_latest(messages.sparkSession, checkpoint):
             return messages.withColumn("next_offset", F.lit(0))
         starts = self.start_offsets(messages.sparkSession, checkpoint)
-        placed = attach(messages, starts.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY, "left")
+        placed = attach(
+            messages, starts.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY, "left"
+        )
         return placed.fillna(0, ["next_offset"]).where(F.col("msg_offset") >= F.col("next_offset"))
 
     def _began_at_latest(self, spark: SparkSession, checkpoint: str) -> bool:
@@ -175,8 +188,8 @@ class FolderSource:
     def _check_offsets(self, spark: SparkSession, checkpoint: str) -> None:
         wanted = self._wanted(self.held(spark).select(*MESSAGE_KEY), checkpoint)
         missing = F.max("msg_offset") + 1 - F.min("next_offset") - F.count("*")
-        lost = wanted.groupBy(*PARTITION_KEY).agg(missing.alias("missing")).where("missing > 0").first()
-        if lost:
+        partitions = wanted.groupBy(*PARTITION_KEY).agg(missing.alias("missing"))
+        if lost := partitions.where("missing > 0").first():
             raise DataLossError(
                 f"Partition {lost.partition_no} of run {lost.run_id} lacks {lost.missing} offsets."
             )
@@ -187,7 +200,9 @@ def is_first_start(spark: SparkSession, checkpoint: str) -> bool:
     return not Files(spark).names(f"{checkpoint}/offsets")
 
 
-def append_messages(messages: DataFrame, folder: str, file_messages: int = SEGMENT_MESSAGES) -> None:
+def append_messages(
+    messages: DataFrame, folder: str, file_messages: int = SEGMENT_MESSAGES
+) -> None:
     """Add messages to a folder that detectors stream from."""
     rows = messages.select(*MESSAGE_KEY, "sent_at", "payload")
     rows.write.option("maxRecordsPerFile", file_messages).parquet(folder, mode="append")

@@ -18,11 +18,12 @@ type Rules = dict[int, tuple[str, float]]
 
 
 def feature_importance(records: DataFrame) -> DataFrame:
-    """The features ranked by their share of the impurity reduction in a forest of usable records."""
+    """The features by their share of the impurity reduction in a forest of usable records."""
     with cached(records.select(*FIELDS)) as examples:
         shares = [0.0] * len(FEATURES)
         if examples.count():
-            shares = fit_classifier(examples, random_forest()).classifier.featureImportances.toArray()
+            forest = fit_classifier(examples, random_forest()).classifier
+            shares = forest.featureImportances.toArray()
     ranked = sorted(zip(FEATURES, map(float, shares)), key=lambda entry: -entry[1])
     rows = [(rank, *entry) for rank, entry in enumerate(ranked, start=1)]
     return small_table(records.sparkSession, rows, "rank int, feature string, importance double")
@@ -39,7 +40,9 @@ def alarm_rules(records: DataFrame, model_location: str, max_depth: int = 5) ->
         path = F.array(*(F.shiftright("leaf", level) for level in range(max_depth + 1)))
         nodes = leaves.withColumn("node_no", F.explode(F.array_remove(path, 0))).groupBy("node_no")
         attacks = F.col("count") * F.col("label").cast("bigint")
-        counts = settled(nodes.agg(F.sum("count").alias("readings"), F.sum(attacks).alias("attacks")))
+        counts = settled(
+            nodes.agg(F.sum("count").alias("readings"), F.sum(attacks).alias("attacks"))
+        )
     splits = small_table(
         records.sparkSession,
         ((number, *rule) for number, rule in rules.items()),
@@ -52,7 +55,9 @@ def alarm_rules(records: DataFrame, model_location: str, max_depth: int = 5) ->
 def _fit_rules(examples: DataFrame, model_location: str, max_depth: int) -> Rules:
     """Python has no access to a fitted tree's nodes, but the saved model lists them in a table."""
     spark = examples.sparkSession
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=FEATURE_BINS, seed=SEED)
+    tree = DecisionTreeClassifier(
+        impurity="gini", maxDepth=max_depth, maxBins=FEATURE_BINS, seed=SEED
+    )
     folder = publish(spark, model_location, fit_classifier(examples, tree).classifier.save)
     listed = fetch(spark.read.parquet(f"{folder}/data"), 2 ** (max_depth + 1)).to_pylist()
     nodes = {node["id"]: node for node in listed}

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weirwatch.models.base import log_loss, sigmoid, slices
 from weirwatch.models.logistic import LogisticModel
 from weirwatch.models.network import Layer, Network
+from weirwatch.models.numerics import log_loss, matrix, sigmoid, slices
 from weirwatch.operators.features import moments
-from weirwatch.operators.tallies import matrix, tally
+from weirwatch.operators.tallies import Sums, tally
 from weirwatch.record import FEATURES, FIELDS
 from weirwatch.session import cached
 from weirwatch.sources.small import fetch
@@ -53,37 +53,41 @@ class MeanLoss:
     def at(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss at a bias and weights, its gradient and its Hessian, in one pass."""
 
-        def sums(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
+        def sums(inputs: np.ndarray, label: np.ndarray) -> Sums:
             margin = inputs @ weights
-            gradient = (sigmoid(margin) - label) @ inputs
-            hessian = (inputs.T * sigmoid(margin) * sigmoid(-margin)) @ inputs
-            return np.r_[log_loss(margin, label).sum(), gradient, hessian.ravel()]
+            return {
+                "loss": log_loss(margin, label).sum(),
+                "gradient": (sigmoid(margin) - label) @ inputs,
+                "hessian": (inputs.T * sigmoid(margin) * sigmoid(-margin)) @ inputs,
+            }
 
         size = len(weights)
-        means = self._mean(sums, 1 + size + size**2)
-        return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+        means = self._means(sums, loss=(), gradient=(size,), hessian=(size, size))
+        return means["loss"], means["gradient"], means["hessian"]
 
     def at_each(self, candidates: np.ndarray) -> np.ndarray:
         """The loss at each row of biases and weights, in one pass."""
 
-        def sums(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
-            return log_loss(candidates @ inputs.T, label).sum(axis=1)
+        def sums(inputs: np.ndarray, label: np.ndarray) -> Sums:
+            return {"loss": log_loss(candidates @ inputs.T, label).sum(axis=1)}
 
-        return self._mean(sums, len(candidates))
+        return self._means(sums, loss=(len(candidates),))["loss"]
 
-    def _mean(self, sums: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def _means(
+        self, sums: Callable[[np.ndarray, np.ndarray], Sums], **shapes: tuple[int, ...]
+    ) -> Sums:
         inputs_of = self.inputs_of
 
-        def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
             for batch in batches:
                 for rows in slices(matrix(batch.columns)):
                     inputs = np.column_stack([np.ones(len(rows)), inputs_of(rows[:, :-1])])
                     # A value beyond 32-bit floats leaves the network without a verdict.
                     scorable = np.isfinite(inputs).all(axis=1)
-                    yield np.r_[scorable.sum(), sums(inputs[scorable], rows[scorable, -1])]
+                    yield {"rows": scorable.sum(), **sums(inputs[scorable], rows[scorable, -1])}
 
-        totals = tally(self.examples, partials, (1 + size,))
-        return totals[1:] / max(totals[0], 1)
+        totals = tally(self.examples, partials, rows=(), **shapes)
+        return {name: totals[name] / max(totals["rows"], 1) for name in shapes}
 
 
 def fit_logistic(
@@ -99,7 +103,9 @@ def fit_logistic(
         stds = stds * np.sqrt(count / (count - 1))
         gains = np.divide(1, stds, out=np.zeros_like(stds), where=stds > 0)
         strength = penalty * np.r_[0, np.ones(len(FEATURES))]
-        elastic_net = Penalty(strength * l1_share, strength * (1 - l1_share), np.zeros_like(strength))
+        elastic_net = Penalty(
+            strength * l1_share, strength * (1 - l1_share), np.zeros_like(strength)
+        )
         mean_loss = MeanLoss(examples, lambda rows: (rows - means) * gains)
         solution, objective = _minimise(mean_loss, elastic_net)
     weights = solution[1:] * gains
@@ -118,7 +124,9 @@ def refit_output(
     saved = output_weights(network)
     pull = Penalty(np.zeros_like(saved), np.full_like(saved, 2 * stiffness), saved)
     with cached(records.select(*FIELDS)) as examples:
-        mean_loss = MeanLoss(examples, lambda rows: network.last_hidden(network.scaler.inputs(rows)))
+        mean_loss = MeanLoss(
+            examples, lambda rows: network.last_hidden(network.scaler.inputs(rows))
+        )
         solution, objective = _minimise(mean_loss, pull)
     output = Layer(solution[1:, None], solution[:1])
     return Network([*network.layers[:-1], output], network.scaler), objective
