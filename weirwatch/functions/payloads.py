@@ -6,11 +6,12 @@ mark as its first character, and the payload is put in an array ahead of an end
 object's key is the only unmarked one: it comes second exactly if the payload was one whole value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirwatch.functions.values import name_array
 from weirwatch.record import DECLARED_FIELDS, FIELDS
 
 _MARK = "'"
@@ -33,18 +34,29 @@ def ends_at_first_brace(text: Column) -> Column:
     return text.endswith("}") & ~before_last.contains("}")
 
 
-def parse_marked(text: Column) -> Column:
-    """Mark, enclose and parse a text; `whole_object` takes the members from the result."""
+def members_of(text: Column) -> Column:
+    """The marked (key, value) members, last one first; null unless the text is one object."""
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     enclosed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
     parsed = F.from_json(enclosed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(~F.regexp_replace(text, _STRING, "").rlike(_FOREIGN_INFINITY), parsed)
 
+    def of_whole_object(objects: Column) -> Column:
+        is_whole = F.map_contains_key(F.get(objects, 1), "end")
+        return F.when(is_whole, F.reverse(F.map_entries(F.get(objects, 0))))
 
-def whole_object(parsed: Column) -> Column:
-    """The marked (key, value) members, last one first; null unless the text was one object."""
-    is_whole = F.map_contains_key(F.get(parsed, 1), "end")
-    return F.when(is_whole, F.reverse(F.map_entries(F.get(parsed, 0))))
+    is_foreign = F.regexp_replace(text, _STRING, "").rlike(_FOREIGN_INFINITY)
+    return F.when(~is_foreign, _using(parsed, of_whole_object))
+
+
+def strict_fields(text: Column) -> Column:
+    """The 17 fields as an array of doubles; null unless the text is one object."""
+
+    def fields(members: Column) -> Column:
+        names = name_array(DECLARED_FIELDS)
+        values = F.transform(names, lambda name: number_of(member_value(members, name)))
+        return F.when(members.isNotNull(), values)
+
+    return _using(members_of(text), fields)
 
 
 def member_value(members: Column, key: Column) -> Column:
@@ -87,3 +99,8 @@ def json_value(columns: Sequence[str], keep_nulls: bool = False) -> Column:
     members = ", ".join(f"'{spelling.get(name, name)}', `{name}`" for name in columns)
     options = {"ignoreNullFields": str(not keep_nulls).lower()}
     return F.to_json(F.expr(f"named_struct({members})"), options)
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that refers to a costly value several times, yet computes it once."""
+    return F.transform(F.array(value), expression)[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions import payloads
-from weirwatch.functions.values import name_array, packed
+from weirwatch.functions.values import packed
 from weirwatch.operators.columns import computed_once, fields_from
 from weirwatch.record import DECLARED_FIELDS, FIELDS
 
@@ -26,22 +26,13 @@ def decode(messages: DataFrame) -> DataFrame:
     A flat object of plain numbers is parsed once, by schema. Only the few other payloads go
     through the slower, strict reading.
     """
-    text, parsed, members = F.col("_text"), F.col("_parsed"), F.col("_members")
+    text, parsed = F.col("payload").cast("string"), F.col("_parsed")
     is_accepted = parsed.isNotNull() & parsed["_rejected"].isNull()
-    is_plain = is_accepted & payloads.ends_at_first_brace(text)
+    is_plain = is_accepted & payloads.ends_at_first_brace(text) & F.is_valid_utf8(text)
     plain_values = packed([f"_parsed.{name}" for name in DECLARED_FIELDS])
-    strict_values = F.transform(
-        name_array(DECLARED_FIELDS),
-        lambda name: payloads.number_of(payloads.member_value(members, name)),
-    )
-    staged = (
-        messages.withColumn("_text", payloads.payload_text())
-        .withColumn("_parsed", F.from_json(text, _PLAIN_SCHEMA, _PLAIN_OPTIONS))
-        .withColumn("_plain", F.when(is_plain, plain_values))
-        .withColumn("_strict", F.when(F.isnull("_plain"), payloads.parse_marked(text)))
-        .withColumn("_members", payloads.whole_object(F.col("_strict")))
-    )
-    values = F.coalesce("_plain", F.when(members.isNotNull(), strict_values))
+    strict_values = payloads.strict_fields(payloads.payload_text())
+    values = F.when(is_plain, plain_values).otherwise(strict_values)
+    staged = messages.withColumn("_parsed", F.from_json(text, _PLAIN_SCHEMA, _PLAIN_OPTIONS))
     return computed_once(staged, "_values", values).selectExpr(
         *messages.columns, *fields_from("_values"), "_values IS NULL AS malformed"
     )
@@ -74,8 +65,7 @@ def audit_keys(messages: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"))
     members, key = F.col("members"), F.col("json_key")
     uses = (
-        shapes.withColumn("parsed", payloads.parse_marked(F.col("shape")))
-        .withColumn("members", payloads.whole_object(F.col("parsed")))
+        shapes.withColumn("members", payloads.members_of(F.col("shape")))
         .withColumn("json_key", F.explode(F.array_distinct(members["key"])))
         .withColumn("json_key", payloads.unmarked(key))
         .withColumn("kind", payloads.kind_of(payloads.member_value(members, key)))
