@@ -12,7 +12,10 @@ QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCo
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("weirwatch-tests", "local[*]", **settings)
+    session = build_session("weirwatch-tests", "local[*, 2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -67,3 +70,15 @@ def settings(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of a result as text."""
+
+    def explained(result) -> str:
+        capsys.readouterr()
+        result.explain()
+        return capsys.readouterr().out
+
+    return explained

@@ -53,12 +53,12 @@ def test_blocks_are_even_despite_outliers(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
 def test_attaching_equals_a_plain_join_on_either_side_of_the_size_check(
-    spark, skewed, how, max_broadcast_rows
+    spark, skewed, how, max_broadcast_bytes
 ):
     lookup = spark.range(0, 120, 2).selectExpr("id AS key", "-id AS found")
-    joined = attach(skewed, lookup, ["key"], how, max_broadcast_rows, rows_per_salt=50)
+    joined = attach(skewed, lookup, ["key"], how, max_broadcast_bytes, rows_per_salt=50)
     assert_rows(joined, skewed.join(lookup, "key", how))
 
 
@@ -67,3 +67,13 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed, settings):
     joined = attach(skewed, spark.range(97).toDF("key"), ["key"], "inner", 0, rows_per_salt=20)
     tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
     assert sum(key == 0 for key, _ in tasks) == 8
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(5, True), (5_000, False)])
+def test_few_rows_are_not_broadcast_if_they_are_wide(
+    spark, skewed, settings, plan_of, name_length, is_broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lookup = spark.range(10).selectExpr("id AS key", f"repeat('x', {name_length}) AS name")
+    plan = plan_of(attach(skewed, lookup, ["key"], max_broadcast_bytes=10_000))
+    assert ("_salt" not in plan) == is_broadcast

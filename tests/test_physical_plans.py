@@ -11,16 +11,6 @@ from weirwatch.streaming import monitors, routing
 PYTHON_PASS, JSON_PARSE, SHUFFLE = "ArrowEvalPython", "from_json(StructField", "Exchange"
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(result) -> str:
-        capsys.readouterr()
-        result.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize("step", [routing.by_verdict, routing.with_quarantine])
 @pytest.mark.parametrize(("kind", "python_passes"), [("logistic", 0), ("forest", 1)])
 def test_a_detector_parses_and_scores_once_without_a_shuffle(

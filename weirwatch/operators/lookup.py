@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StructField
 
 from weirwatch.session import cut_lineage
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 10_000
 
@@ -17,17 +18,17 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner, left or semi join of rows with a lookup of narrow rows that is cheap to count.
+    """An inner, left or semi join of rows with a lookup that is cheap to read.
 
-    A lookup that is counted and found small is broadcast. A larger one is joined by shuffle, with
+    A lookup that is measured and found small is broadcast. A larger one is joined by shuffle, with
     each hot key split in proportion to its rows. Streams need no such split: their batch cap
     bounds every key.
     """
     keys = list(keys)
-    if lookup.count() <= max_broadcast_rows:
+    if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
@@ -44,3 +45,14 @@ def attach(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """About what rows take in memory: a word per row and value, plus the text of longer values."""
+
+    def width(field: StructField) -> Column:
+        if isinstance(field.dataType, NumericType | DatetimeType):
+            return F.lit(8)
+        return 8 + F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+
+    return rows.agg(F.zeroifnull(F.sum(sum(map(width, rows.schema), 8)))).first()[0]
