@@ -8,7 +8,10 @@ from tests.compare import assert_rows
 from weirwatch.cli import main
 from weirwatch.models.base import DamagedModelWarning
 from weirwatch.plans.readings import class_balance
-from weirwatch.sources.tables import TREE_NODES
+from weirwatch.sources.metric_log import MetricLog
+from weirwatch.sources.small import read_report
+from weirwatch.sources.tables import MESSAGES, READINGS, RUNS, TREE_NODES
+from weirwatch.streaming.routing import by_run_model
 from weirwatch.streaming.sinks import FolderSink
 
 
@@ -56,3 +59,26 @@ def test_a_damaged_model_is_not_put_into_service(spark, run, small_dir, tmp_path
 def test_a_query_writes_its_result(spark, run, small_dir, tmp_path):
     run(f"query class_balance --data-dir {small_dir} --output @result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), class_balance(spark, small_dir))
+
+
+def test_a_query_keeps_its_report_in_the_workspace_it_is_given(spark, run, small_dir, tmp_path):
+    run(f"query split_random --data-dir {small_dir} --workspace @split")
+    counts = read_report(spark, str(tmp_path / "split"), "rows").first()
+    assert counts.total_rows == READINGS.read(spark, small_dir).count()
+    with pytest.raises(SystemExit, match="keeps no files"):
+        run(f"query class_balance --data-dir {small_dir} --workspace @balance")
+
+
+def test_each_run_is_served_by_its_own_model_within_the_cap(
+    spark, run, models, awkward_dir, tmp_path
+):
+    messages = MESSAGES.read(spark, awkward_dir)
+    messages.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    run(
+        f"detect --routing model-per-run --model boosted {awkward_dir} --runs-dir {awkward_dir} "
+        "--source @topic --sink @out --log @log --checkpoint @progress --max-messages 200 --drain"
+    )
+    expected = by_run_model(RUNS.read(spark, awkward_dir), models, default="boosted")(messages)
+    assert_rows(FolderSink(str(tmp_path / "out")).read(spark).select(expected.columns), expected)
+    batches = MetricLog(str(tmp_path / "log")).read(spark)
+    assert_rows(batches.select("total_rows"), [(200,), (messages.count() - 200,)])

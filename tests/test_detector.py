@@ -128,12 +128,19 @@ def test_a_new_checkpoint_may_not_reuse_a_sink(spark, detector, tmp_path):
         replace(detector, checkpoint=str(tmp_path / "other")).run(spark, drain=True)
 
 
-def test_an_archive_is_cut_so_that_no_batch_exceeds_the_cap(spark, detector, tmp_path):
-    send(spark, detector, THREE * 4)
-    source = replace(detector.source, max_messages=5).fitted(spark, str(tmp_path / "spare"))
-    replace(detector, source=source).run(spark, drain=True)
+def test_an_archive_is_cut_so_that_no_batch_exceeds_the_cap(spark, detector):
+    capped = replace(detector.source, max_messages=5)
+
+    def batch_sizes_after(payloads, first_offset):
+        send(spark, detector, payloads, first_offset)
+        source = capped.for_draining(spark, detector.checkpoint)
+        replace(detector, source=source).run(spark, drain=True)
+        return sorted(batch[1] for batch in logged(spark, detector))
+
+    assert batch_sizes_after(THREE * 4, first_offset=0) == [2, 5, 5]
     assert offsets(spark, detector) == list(range(12))
-    assert sorted(batch[1] for batch in logged(spark, detector)) == [2, 5, 5]
+    assert batch_sizes_after(THREE * 2, first_offset=12) == [1, 2, 5, 5, 5]
+    assert offsets(spark, detector) == list(range(18))
 
 
 def test_latest_skips_the_backlog_of_the_first_start_only(spark, detector):
@@ -217,10 +224,11 @@ def test_models_per_run_give_the_same_in_a_restarted_stream_as_on_a_table(
     assert_rows(detector.sink.read(spark).select(expected.columns), expected)
 
 
-def test_the_metric_log_counts_the_whole_archive(spark, small_dir, models):
+def test_the_metric_log_counts_the_whole_archive(spark, small_dir, models, tmp_path):
     routes = routing.by_verdict(models["forest"])(MESSAGES.read(spark, small_dir))
     counts = dict(rows_of(routes.groupBy("route").count()))
-    log = streams.stream_batch_metric_log(spark, small_dir).groupBy()
+    streams.stream_detect_forest(spark, small_dir, str(tmp_path))
+    log = MetricLog(str(tmp_path / "metrics.csv")).read(spark).groupBy()
     expected = (sum(counts.values()), counts["normal"], counts["anomaly"])
     assert_rows(log.sum("total_rows", "normal_rows", "anomaly_rows"), [expected])
 

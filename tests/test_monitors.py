@@ -56,7 +56,8 @@ def test_three_shuffled_batches_and_a_retry_equal_one_table(
             assert_rows(monitor.read(spark), figures.present(figures.aggregate(so_far)))
         else:
             monitor.run(spark, drain=True)
-    assert monitor.table.batch_ids(spark) == [0, 1, 2]
+    stored = sorted(folder.name for folder in tmp_path.glob("table/*/batch=*"))
+    assert stored == ["batch=0", "batch=1", "batch=2"]
     assert_rows(monitor.read(spark), figures.present(figures.aggregate(messages)))
 
 
@@ -110,3 +111,7 @@ def test_a_live_table_is_read_from_its_last_snapshot_on(spark, tmp_path):
         assert_rows(table.read(spark, changed.schema), expected.items())
     folders = {file.split("/")[-2] for file in table.read(spark, changed.schema).inputFiles()}
     assert folders == {"batch=3", "batch=4"}
+
+    # As if the job had died just before renaming its next snapshot into place.
+    (tmp_path / "since=6").mkdir()
+    assert_rows(table.read(spark, changed.schema), expected.items())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.plant import at
+from weirwatch.functions.times import iso_text
 from weirwatch.operators import batches
 from weirwatch.sources import metric_log
 from weirwatch.sources.metric_log import BatchCounts, MetricLog
@@ -40,6 +41,12 @@ def test_live_and_exported_logs_state_the_same_rates(spark, tmp_path):
     assert "".join(file.read_text() for file in sorted(files)).splitlines() == lines
 
 
+def test_exported_times_always_have_six_decimals(spark):
+    times = [at(0), at(0.5), at(1.86522), at(59.000001)]
+    texts = small_table(spark, zip(times), "time timestamp_ntz").select(iso_text("time"))
+    assert_rows(texts, [(time.isoformat(timespec="microseconds"),) for time in times])
+
+
 def test_a_long_runs_log_is_written_in_ordered_parts_with_one_header(
     spark, awkward_dir, tmp_path, settings
 ):
@@ -54,6 +61,22 @@ def test_a_long_runs_log_is_written_in_ordered_parts_with_one_header(
         assert [int(line.split(",")[1]) for line in lines] == sorted(batch_ids)
 
 
+def test_the_logs_of_many_runs_are_packed_into_one_table_line_for_line(
+    spark, awkward_dir, tmp_path
+):
+    records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, awkward_dir)))
+    apart = Path(metric_log.export_logs(records, str(tmp_path)))
+    folder = metric_log.export_logs(records, str(tmp_path), max_folders=2)
+    assert not list(Path(folder).glob("run_id=*"))
+    packed = {}
+    for run_id, _, line in sorted(rows_of(BATCH_LOG_LINES.read(spark, folder))):
+        packed[f"run_id={run_id}"] = packed.get(f"run_id={run_id}", "") + f"{line}\n"
+    assert packed == {
+        run.name: "".join(file.read_text() for file in sorted(run.glob("part-*")))
+        for run in apart.glob("run_id=*")
+    }
+
+
 @pytest.mark.parametrize("lost_bytes", [1, 2, 30])
 def test_a_line_torn_by_a_crash_is_logged_again_and_counts_once(spark, tmp_path, lost_bytes):
     file = tmp_path / "metrics.csv"

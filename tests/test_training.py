@@ -18,8 +18,13 @@ from weirwatch.plans import streams, training
 from weirwatch.record import FEATURES, FIELDS, LINE_KEY, MESSAGE_KEY
 from weirwatch.sources.small import read_report
 from weirwatch.sources.tables import DATASET_LINES, MESSAGES, READINGS
-from weirwatch.training import insight, jobs, newton, selection
-from weirwatch.training.classifiers import CLASSIFIERS, fit_classifier, random_forest
+from weirwatch.training import insight, jobs, output_unit, selection
+from weirwatch.training.classifiers import (
+    CLASSIFIERS,
+    fit_classifier,
+    fit_logistic_weights,
+    random_forest,
+)
 from weirwatch.training.descent import Descent, NetworkRecipe
 from weirwatch.training.network import fit_network
 
@@ -193,8 +198,25 @@ def test_logistic_weights_are_as_good_as_spark_mls_at_convergence(spark, small_d
     )
 
 
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+def test_the_logistic_objective_is_that_of_plain_proximal_descent(spark, request, data):
+    readings = READINGS.read(spark, request.getfixturevalue(data))
+    values, labels = as_arrays(readings)
+    values = values[:, values.std(axis=0) > 0]
+    scaled = (values - values.mean(axis=0)) / values.std(axis=0, ddof=1)
+    intercept, b, rate = 0.0, np.zeros(scaled.shape[1]), 0.2
+    for _ in range(20_000):
+        errors = sigmoid(intercept + scaled @ b) - labels
+        intercept -= rate * errors.mean()
+        b -= rate * (errors @ scaled / len(labels) + 0.009 * b)
+        b = np.sign(b) * np.maximum(np.abs(b) - rate * 0.001, 0)
+    penalty = 0.01 * (0.1 * np.abs(b).sum() + 0.45 * (b**2).sum())
+    minimum = log_loss(intercept + scaled @ b, labels).mean() + penalty
+    assert fit_logistic_weights(readings.where(is_usable()))[1] == pytest.approx(minimum, rel=1e-6)
+
+
 def test_a_constant_feature_gets_no_weight_even_if_the_classes_separate(spark):
-    model, _ = newton.fit_logistic(plant.readings(spark, [plant.CALM] * 9 + [plant.ATTACK]))
+    model, _ = fit_logistic_weights(plant.readings(spark, [plant.CALM] * 9 + [plant.ATTACK]))
     assert model.weights[:-1] == (0.0,) * 15
     assert model.weights[-1] > 0
 
@@ -204,7 +226,7 @@ def test_the_refitted_output_unit_is_at_its_minimum(spark, models, request, data
     data_dir, network = request.getfixturevalue(data), models["network"]
     result = training.network_output_refit(spark, data_dir).orderBy("input_no").toArrow()
     saved, weights = result["saved_weight"].to_numpy(), result["weight"].to_numpy()
-    np.testing.assert_array_equal(saved, newton.output_weights(network))
+    np.testing.assert_array_equal(saved, output_unit.weights_of(network))
 
     values, labels = as_arrays(decode(MESSAGES.read(spark, data_dir)))
     inputs = np.column_stack(

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from weirwatch import defaults
 from weirwatch.functions.values import ANOMALY, NORMAL, QUARANTINE
-from weirwatch.models.base import DamagedModelWarning, Model
-from weirwatch.models.store import KINDS, MODEL_NAMES, load_model
+from weirwatch.models.base import DamagedModelWarning
+from weirwatch.models.store import KINDS, MODEL_NAMES, load_model, load_models
 from weirwatch.operators import batches, replay, resources
 from weirwatch.plans import catalog
 from weirwatch.session import build_session
 from weirwatch.sources.metric_log import MetricLog
 from weirwatch.sources.resource_log import read_samples
 from weirwatch.sources.small import small_table
+from weirwatch.sources.tables import RUNS
 from weirwatch.streaming import monitors, producer, routing
-from weirwatch.streaming.detector import Detector
+from weirwatch.streaming.detector import Detector, Routing
 from weirwatch.streaming.sinks import FolderSink, KafkaSink, Sink
 from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, KafkaSource, Source
 from weirwatch.training import jobs
@@ -35,6 +36,7 @@ ROUTINGS = {
     "quarantine": routing.with_quarantine,
     "first-copies": routing.first_copies,
 }
+PER_RUN = "model-per-run"
 # Each monitor, and how many models it takes.
 PLAIN_MONITORS = {
     "running-scaler": (monitors.running_scaler, 0),
@@ -55,7 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("weirwatch").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"weirwatch {options.command}")
-    options.run(spark, options)
+    # On a terminal or in a scheduler's log, a mere warning would go unnoticed.
+    with warnings.catch_warnings(action="error", category=DamagedModelWarning):
+        options.run(spark, options)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
@@ -72,8 +76,8 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def detect(spark: SparkSession, options: Namespace) -> None:
     """Score a message stream, route its records to sinks, and log each batch."""
     Detector(
-        source=_source(options),
-        routing=ROUTINGS[options.routing](_sound_model(spark, *options.model)),
+        routing=_routing(spark, options),
+        source=_source(spark, options),
         sink=_sink(options),
         metric_log=MetricLog(options.log),
         checkpoint=options.checkpoint,
@@ -91,8 +95,8 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
             raise SystemExit(f"{options.figures} has no windows that --max-lateness could close.")
         make_figures = partial(make_figures, max_lateness=options.max_lateness)
     job = monitors.Monitor(
-        source=_source(options),
-        figures=make_figures(*(_sound_model(spark, *model) for model in options.model)),
+        figures=make_figures(*(load_model(spark, folder, kind) for kind, folder in options.model)),
+        source=_source(spark, options),
         location=options.table,
         checkpoint=options.checkpoint,
         trigger_seconds=options.trigger_seconds,
@@ -123,7 +127,12 @@ def summarize(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a folder of the plant's tables."""
-    result = catalog.queries()[options.name](spark, options.data_dir)
+    run = catalog.queries()[options.name]
+    if options.workspace:
+        if not catalog.takes_workspace(run):
+            raise SystemExit(f"{options.name} keeps no files, so it takes no --workspace.")
+        run = partial(run, workspace=options.workspace)
+    result = run(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -166,7 +175,8 @@ def _detect_arguments(command: ArgumentParser) -> None:
     add("--sink", required=True, help="folder or topics for the routed records")
     add("--compression", default="none", help="codec of a folder sink's files")
     add("--log", required=True, help="CSV file that gets a line per batch")
-    add("--routing", choices=ROUTINGS, default="verdict", help="which records go where")
+    add("--routing", choices=[*ROUTINGS, PER_RUN], default="verdict", help="which records go where")
+    add("--runs-dir", help=f"for {PER_RUN}: folder of the run list; KIND is then the default model")
     _stream_arguments(command)
 
 
@@ -218,6 +228,7 @@ def _query_arguments(command: ArgumentParser) -> None:
     add = command.add_argument
     add("name", choices=sorted(catalog.queries()), metavar="NAME", help="one of %(choices)s")
     add("--data-dir", required=True, help="folder of the plant's Parquet tables")
+    add("--workspace", help="folder for the query's checkpoint, stored tables, models and reports")
     add("--output", help="new folder for the whole result; without it the first rows are shown")
 
 
@@ -229,12 +240,23 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def _source(options: Namespace) -> Source:
+def _routing(spark: SparkSession, options: Namespace) -> Routing:
+    kind, location = options.model
+    if options.routing != PER_RUN:
+        return ROUTINGS[options.routing](load_model(spark, location, kind))
+    if not options.runs_dir or kind not in MODEL_NAMES:
+        raise SystemExit(f"{PER_RUN} takes --runs-dir and one of {', '.join(MODEL_NAMES)}.")
+    runs = RUNS.read(spark, options.runs_dir)
+    return routing.by_run_model(runs, load_models(spark, location), default=kind)
+
+
+def _source(spark: SparkSession, options: Namespace) -> Source:
     names = ("max_messages", "start", "fail_on_data_loss", "min_partitions")
     settings = {name: value for name in names if (value := getattr(options, name)) is not None}
     if kafka := _kafka_address(options.source):
         return KafkaSource(*kafka, run_id=options.run_id, **settings)
-    return FolderSource(options.source, file_messages=options.file_messages, **settings)
+    folder = FolderSource(options.source, file_messages=options.file_messages, **settings)
+    return folder.for_draining(spark, options.checkpoint) if options.drain else folder
 
 
 def _sink(options: Namespace) -> Sink:
@@ -242,11 +264,3 @@ def _sink(options: Namespace) -> Sink:
         servers, topics = kafka
         return KafkaSink(servers, dict(zip((NORMAL, ANOMALY, QUARANTINE), topics.split(","))))
     return FolderSink(options.sink, options.compression)
-
-
-def _sound_model(spark: SparkSession, kind: str, location: str) -> Model:
-    """Load a model for live service, where a damaged one is an error rather than a warning."""
-    if kind not in KINDS:
-        raise SystemExit(f"The kind of model is one of {', '.join(KINDS)}, not {kind}.")
-    with warnings.catch_warnings(action="error", category=DamagedModelWarning):
-        return load_model(spark, location, kind)

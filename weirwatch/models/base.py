@@ -40,6 +40,10 @@ class Model(ABC):
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
 
+    @abstractmethod
+    def as_parameters(self, spark: SparkSession) -> "MatrixModel":
+        """The same model as plain weights or nodes, which tasks can score in bulk."""
+
 
 class Verdicts(NamedTuple):
     """Per record: the attack probability, NaN if the model gives none, and whether it alarms."""
@@ -57,6 +61,9 @@ class MatrixModel(Model):
     def judge(self, features: np.ndarray) -> Verdicts:
         """Verdicts for rows of 16 features, in which `null_value` stands for null."""
 
+    def as_parameters(self, spark: SparkSession) -> "MatrixModel":
+        return self
+
     def reads_as_null(self, values: np.ndarray, feature: int) -> np.ndarray:
         """Which values of the feature at a zero-based place the model can't tell from null."""
         return values == self.null_value

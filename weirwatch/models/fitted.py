@@ -3,13 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.values import decide
-from weirwatch.models.base import Model
+from weirwatch.models.base import MatrixModel, Model
+from weirwatch.models.logistic import LogisticModel
+from weirwatch.models.trees import BoostedTrees, Forest
 from weirwatch.record import FEATURES
 
 
@@ -51,6 +58,16 @@ class FittedClassifier(Model):
     def write(self, spark: SparkSession, folder: str) -> None:
         self.fitted.write().session(spark).save(folder)
 
+    def as_parameters(self, spark: SparkSession) -> MatrixModel:
+        match self.classifier:
+            case LogisticRegressionModel():
+                return LogisticModel.from_classifier(self.classifier)
+            case RandomForestClassificationModel():
+                return Forest.from_classifier(spark, self.classifier)
+            case GBTClassificationModel():
+                return BoostedTrees.from_classifier(spark, self.classifier)
+        raise TypeError(f"A {type(self.classifier).__name__} has no plain form.")
+
     def score(self, records: DataFrame) -> DataFrame:
         spelling = dict(zip(FEATURES, self.feature_names))
         scored = self.fitted.transform(records.withColumnsRenamed(spelling))

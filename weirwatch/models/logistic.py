@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ class LogisticModel(MatrixModel):
             raise ValueError(f"The logistic model in {folder} has no weight for {missing}.")
         return cls(weights["intercept"], tuple(weights[name] for name in DECLARED_FEATURES))
 
+    @classmethod
+    def from_classifier(cls, fitted: LogisticRegressionModel) -> "LogisticModel":
+        """The weights of a regression that Spark ML has fitted."""
+        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
     def write(self, spark: SparkSession, folder: str) -> None:
         rows = zip(_TERMS, (self.intercept, *self.weights))
         table = small_table(spark, rows, LINEAR_WEIGHTS.schema)

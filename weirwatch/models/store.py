@@ -35,6 +35,8 @@ def save_and_reload(spark: SparkSession, model: Model, location: str) -> Model:
 
 def load_model(spark: SparkSession, location: str, kind: str) -> Model:
     """The current model at a location: a saved Spark ML model, or else parameters of that kind."""
+    if kind not in KINDS:
+        raise ValueError(f"The kind of model is one of {', '.join(KINDS)}, not {kind!r}.")
     folder = current(spark, location)
     is_fitted = Files(spark).exists(f"{folder}/stages")
     return (FittedClassifier if is_fitted else KINDS[kind]).read(spark, folder)
@@ -43,7 +45,10 @@ def load_model(spark: SparkSession, location: str, kind: str) -> Model:
 def load_models(
     spark: SparkSession, folder: str, kinds: Sequence[str] = MODEL_NAMES
 ) -> dict[str, Model]:
-    """Several kinds of model from a folder that holds the parameters of all of them."""
-    return dict(
-        zip(kinds, side_by_side(spark, lambda kind: load_model(spark, folder, kind), kinds))
-    )
+    """Several kinds of model from a folder, which may hold each in a subfolder of its name."""
+
+    def load(kind: str) -> Model:
+        own = f"{folder}/{kind.removesuffix('_graph')}"
+        return load_model(spark, own if Files(spark).exists(own) else folder, kind)
+
+    return dict(zip(kinds, side_by_side(spark, load, kinds)))

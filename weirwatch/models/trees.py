@@ -11,6 +11,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from weirwatch.defaults import DECISION_THRESHOLD
 from weirwatch.models.base import MatrixModel, Verdicts, warn_of_damage
 from weirwatch.models.numerics import sigmoid, slices
 from weirwatch.record import FEATURES
+from weirwatch.session import scratch_folder
 from weirwatch.sources.small import fetch
 from weirwatch.sources.tables import TREE_NODES
 
@@ -34,6 +36,8 @@ class TreeEnsemble(MatrixModel):
     """
 
     name: str
+    # SQL for a node's value in the table in which Spark ML saves this kind of ensemble.
+    _saved_value: str
 
     def __init__(self, nodes: pa.Table):
         """A leaf becomes its own right child, with a NaN threshold, so that records stay in it."""
@@ -64,6 +68,31 @@ class TreeEnsemble(MatrixModel):
         nodes = TREE_NODES.read(spark, folder).where(F.col("model_name") == cls.name)
         return cls(fetch(nodes, MAX_NODES))
 
+    @classmethod
+    def from_classifier(
+        cls, spark: SparkSession, fitted: RandomForestClassificationModel | GBTClassificationModel
+    ) -> Self:
+        """The trees that Spark ML has fitted, with a value in inner nodes too.
+
+        Python has no access to the nodes of a fitted model, but a saved one lists them in a table.
+        """
+        weights = ", ".join(f"{weight}D" for weight in fitted.treeWeights)
+        with scratch_folder(spark) as folder:
+            fitted.write().session(spark).save(folder)
+            saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+            nodes = saved.selectExpr(
+                f"'{cls.name}' AS model_name",
+                "bigint(treeID) AS tree_no",
+                "bigint(id) AS node_no",
+                f"array({weights})[treeID] AS tree_weight",
+                "nullif(split.featureIndex + 1, 0) AS feature_pos",
+                "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+                "bigint(nullif(leftChild, -1)) AS left_no",
+                "bigint(nullif(rightChild, -1)) AS right_no",
+                f"{cls._saved_value} AS leaf_value",
+            )
+            return cls(fetch(nodes, MAX_NODES))
+
     def write(self, spark: SparkSession, folder: str) -> None:
         table = spark.createDataFrame(self.nodes, TREE_NODES.schema)
         table.coalesce(1).write.parquet(TREE_NODES.path(folder))
@@ -107,24 +136,8 @@ class Forest(TreeEnsemble):
     """The probability is the mean leaf value; above one half is an alarm."""
 
     name = "forest"
-
-    @classmethod
-    def from_saved_classifier(cls, spark: SparkSession, folder: str) -> Self:
-        """The forest that Spark ML has saved in a folder, with the attack share in every node."""
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.selectExpr(
-            f"'{cls.name}' AS model_name",
-            "bigint(treeID) AS tree_no",
-            "bigint(id) AS node_no",
-            "1D AS tree_weight",
-            "nullif(split.featureIndex + 1, 0) AS feature_pos",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "bigint(nullif(leftChild, -1)) AS left_no",
-            "bigint(nullif(rightChild, -1)) AS right_no",
-            "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) "
-            "AS leaf_value",
-        )
-        return cls(fetch(nodes, MAX_NODES))
+    # The share of attacks among the node's training records.
+    _saved_value = "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]))"
 
     def pruned(self, trees: int, depth: int) -> Self:
         """The first `trees` trees, ending at `depth`. The nodes there need a `leaf_value`."""
@@ -144,6 +157,7 @@ class BoostedTrees(TreeEnsemble):
     """The margin is the weighted sum of leaf values; a positive one is an alarm."""
 
     name = "boosted"
+    _saved_value = "prediction"
 
     def _votes(self, features: np.ndarray) -> np.ndarray:
         return super()._votes(features) * self.tree_weight[:, None]

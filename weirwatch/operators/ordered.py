@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirwatch.session import shuffle_partitions
+
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
 # Orders are whole numbers, so a block this narrow holds few rows of any one key. Narrower ones
@@ -51,8 +53,7 @@ def min_before(value: Column) -> Running:
 
 def block_cuts(rows: DataFrame, order: Column | str) -> list[float]:
     """Values that cut a numeric order into about equally filled blocks, a few for each task."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
+    blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
     shares = [k / blocks for k in range(1, blocks)]
     values = rows.select(order).toDF("value")
     first, *others = values.approxQuantile("value", shares, 0.25 / blocks) or [0.0]

@@ -11,16 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weirwatch.functions.values import is_labelled
-from weirwatch.models.base import MatrixModel
+from weirwatch.models.base import MatrixModel, Model
 from weirwatch.models.numerics import matrix
-from weirwatch.models.trees import TreeEnsemble
+from weirwatch.operators.scoring import as_parameters
 from weirwatch.operators.tallies import Sums, tally
 from weirwatch.record import FEATURES, FIELDS
 from weirwatch.sources.small import small_table
 
 
-def size_curve(records: DataFrame, ensembles: Mapping[str, TreeEnsemble]) -> DataFrame:
+def size_curve(records: DataFrame, ensembles: Mapping[str, Model]) -> DataFrame:
     """Per ensemble and number of its first trees: errors and accuracy on the labelled records."""
+    ensembles = as_parameters(records.sparkSession, ensembles)
     sizes = [(name, k + 1) for name, model in ensembles.items() for k in range(model.size)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
@@ -39,8 +40,9 @@ def size_curve(records: DataFrame, ensembles: Mapping[str, TreeEnsemble]) -> Dat
     return small_table(records.sparkSession, rows, schema)
 
 
-def outage_impact(records: DataFrame, models: Mapping[str, MatrixModel]) -> DataFrame:
+def outage_impact(records: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Per model and feature: how verdicts on the labelled records change if it reads null."""
+    models = as_parameters(records.sparkSession, models)
     outages = [(name, feature) for name in models for feature in FEATURES]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:

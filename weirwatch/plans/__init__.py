@@ -1,5 +1,7 @@
 """Ready-made queries over a folder of the plant's tables.
 
 Each is a function of (spark, data_dir) that returns a DataFrame. Those that also write models,
-reports, sinks or stored tables put them into a new workspace in the cluster's shared folder.
+reports, sinks or stored tables take a `workspace` folder for them. Run again on the same one, a
+stream resumes from its checkpoint, a merge goes into the stored table, and a model or report
+replaces the old one. Without a workspace, each run gets a new one in the cluster's shared folder.
 """

@@ -16,3 +16,8 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def takes_workspace(query: Callable[..., DataFrame]) -> bool:
+    """Whether a query keeps files from one run to the next."""
+    return "workspace" in inspect.signature(query).parameters

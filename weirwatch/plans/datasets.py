@@ -15,11 +15,12 @@ def csv_read_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read_by_position(DATASET_LINES.read_spread(spark, data_dir))
 
 
-def csv_read_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_read_by_name(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The records with cells bound by each file's own header. Reports files that lack a field."""
     lines = DATASET_LINES.read_spread(spark, data_dir)
     headers = datasets.read_headers(lines)
-    publish_table(datasets.incomplete_headers(headers), new_workspace(spark, "incomplete-headers"))
+    workspace = workspace or new_workspace(spark, "incomplete-headers")
+    publish_table(datasets.incomplete_headers(headers), workspace)
     return datasets.read_by_name(lines, headers)
 
 
@@ -35,9 +36,11 @@ def csv_infer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.infer_columns(lines, datasets.read_headers(lines))
 
 
-def csv_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_validated(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Load a clean training table, quarantine what a fit would reject, and list every verdict."""
-    store = TrainingStore(spark, new_workspace(spark, "training-table"))
+    store = TrainingStore(spark, workspace or new_workspace(spark, "training-table"))
     store.load(DATASET_LINES.read_spread(spark, data_dir))
     return store.verdicts()
 

@@ -18,17 +18,18 @@ def batch_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_log.parse_lines(BATCH_LOG_LINES.read(spark, data_dir)).drop("line")
 
 
-def batch_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_log_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge new metric-log lines into the stored batch table, so that a retry is held once."""
-    store = BatchStore(spark, new_workspace(spark, "batch-table"))
-    store.start_with(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
+    store = BatchStore(spark, workspace or new_workspace(spark, "batch-table"))
+    if not store.exists():
+        store.start_with(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
     return store.merge(BATCH_LOG_LINES.read(spark, data_dir))
 
 
-def batch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_rates(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Every batch with its input and processing rate. Also writes each run's CSV log."""
     records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
-    metric_log.export_logs(records, new_workspace(spark, "metric-logs"))
+    metric_log.export_logs(records, workspace or new_workspace(spark, "metric-logs"))
     return records.withColumns(
         {name: F.col(name).cast(kind) for name, kind in metric_log.COLUMNS.items()}
     )
@@ -96,7 +97,9 @@ def memory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.memory_growth(RESOURCE_SAMPLES.read(spark, data_dir))
 
 
-def model_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_results_table(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The four models by accuracy, throughput, latency, CPU and memory, also as a report."""
     scores = quality.classification_report(confusion_matrix(spark, data_dir), "model_name")
     costs = load_tests.serving_costs(
@@ -110,7 +113,7 @@ def model_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(costs, "model_name", "left")
         .fillna(0, ["runs"])
     )
-    write_report(spark, new_workspace(spark, "model-results"), results=results)
+    write_report(spark, workspace or new_workspace(spark, "model-results"), results=results)
     return results
 
 

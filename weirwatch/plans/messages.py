@@ -71,10 +71,10 @@ def distinct_payloads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.distinct_payloads_daily(MESSAGES.read(spark, data_dir))
 
 
-def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """After a change of model, re-score the last two weeks and merge them into the verdict table.
 
-    The table starts with the forest's verdicts up to a week before the last message. The new
+    A new table starts with the forest's verdicts up to a week before the last message. The new
     verdicts are those of the boosted trees.
     """
     models = load_models(spark, data_dir, ["forest", "boosted"])
@@ -84,6 +84,7 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def verdicts(name: str, chosen: DataFrame) -> DataFrame:
         return models[name].score(decode(chosen)).withColumn("model_name", F.lit(name))
 
-    store = VerdictStore(spark, new_workspace(spark, "verdicts"))
-    store.merge(verdicts("forest", messages.where(sent_at <= last - WEEK)))
+    store = VerdictStore(spark, workspace or new_workspace(spark, "verdicts"))
+    if not store.exists():
+        store.merge(verdicts("forest", messages.where(sent_at <= last - WEEK)))
     return store.merge(verdicts("boosted", messages.where(sent_at > last - 2 * WEEK)))

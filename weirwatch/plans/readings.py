@@ -1,5 +1,7 @@
 """Queries that describe and prepare the typed training table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.models.scaler import Scaler
@@ -8,6 +10,7 @@ from weirwatch.operators.replay import number_rows, replay
 from weirwatch.session import new_workspace
 from weirwatch.sources.small import settled, write_report
 from weirwatch.sources.tables import READINGS
+from weirwatch.sources.versions import publish
 
 REPLAY_CYCLES = 2.5
 
@@ -23,17 +26,21 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.select("reading_id", "features", "nan_count", "label")
 
 
-def encode_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_readings_json(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Each reading as the JSON value that a topic carries. Also writes them out, one per line."""
     encoded = messages.encode(READINGS.read_spread(spark, data_dir))
-    encoded.select("payload").write.text(new_workspace(spark, "payloads"))
+    workspace = workspace or new_workspace(spark, "payloads")
+    publish(spark, workspace, encoded.select("payload").write.text)
     return encoded.select("reading_id", "payload", "key_count")
 
 
-def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_scaler(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Each feature's mean and deviation. Also exports them as the network's two scaler files."""
     statistics = settled(features.scaler_statistics(READINGS.read(spark, data_dir)))
-    Scaler.from_statistics(statistics).write(spark, new_workspace(spark, "scaler"))
+    scaler = Scaler.from_statistics(statistics)
+    publish(spark, workspace or new_workspace(spark, "scaler"), partial(scaler.write, spark))
     return statistics
 
 
@@ -47,19 +54,20 @@ def saved_scaler_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.check_scaler(READINGS.read(spark, data_dir), Scaler.read(spark, data_dir))
 
 
-def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_random(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """An 80/20 split that is the same on any cluster. Reports the size of both sides."""
     readings = READINGS.read(spark, data_dir).select("reading_id", "label")
     split = splits.random_split(readings, READINGS.key)
-    write_report(spark, new_workspace(spark, "split"), rows=splits.split_counts(split))
+    write_report(spark, workspace or new_workspace(spark, "split"), rows=splits.split_counts(split))
     return split
 
 
-def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_stratified(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """An 80/20 split of each label's readings. Reports the size of both sides per label."""
     readings = READINGS.read(spark, data_dir).select("reading_id", "label")
     split = splits.stratified_split(readings, READINGS.key)
-    write_report(spark, new_workspace(spark, "split"), rows=splits.split_counts(split, "label"))
+    counts = splits.split_counts(split, "label")
+    write_report(spark, workspace or new_workspace(spark, "split"), rows=counts)
     return split
 
 

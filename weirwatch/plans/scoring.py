@@ -44,10 +44,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.confusion_matrix(_scored_by_all(spark, data_dir), "model_name")
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of each saved model, also as a report."""
     report = settled(quality.classification_report(confusion_matrix(spark, data_dir), "model_name"))
-    write_report(spark, new_workspace(spark, "classification"), metrics=report)
+    write_report(spark, workspace or new_workspace(spark, "classification"), metrics=report)
     return report
 
 

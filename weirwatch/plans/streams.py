@@ -1,4 +1,7 @@
-"""Queries that stream the message archive through a detector or a monitor until it is drained."""
+"""Queries that stream the message archive through a detector or a monitor until it is drained.
+
+On a workspace that an earlier run has used, only the files that have arrived since are read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,159 +14,194 @@ from weirwatch.sources.small import write_report
 from weirwatch.sources.tables import MESSAGES, READINGS, RUNS
 from weirwatch.streaming import delivery, monitors, routing, saturation
 from weirwatch.streaming.detector import Detector, Routing
-from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource
+from weirwatch.streaming.job import checkpoint_in
+from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, is_first_start
 from weirwatch.training.classifiers import fit_classifier, random_forest
 
 
-def stream_detect_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_logistic(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved logistic model."""
-    return _detect(spark, data_dir, "logistic")
+    return _detect(spark, data_dir, workspace, "logistic")
 
 
-def stream_detect_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_forest(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved forest."""
-    return _detect(spark, data_dir, "forest")
+    return _detect(spark, data_dir, workspace, "forest")
 
 
-def stream_detect_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_boosted(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved boosted trees."""
-    return _detect(spark, data_dir, "boosted")
+    return _detect(spark, data_dir, workspace, "boosted")
 
 
-def stream_detect_network_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_network_graph(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The records in the two sinks of a detector that scores with the network's exported graph."""
-    return _detect(spark, data_dir, "network_graph").drop("probability")
+    return _detect(spark, data_dir, workspace, "network_graph").drop("probability")
 
 
-def stream_detect_network_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_network_weights(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The records in the two sinks of a detector that scores with the network's layer weights."""
-    return _detect(spark, data_dir, "network").drop("probability")
+    return _detect(spark, data_dir, workspace, "network").drop("probability")
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Every message's route under a detector with a third sink, for messages in need of repair."""
     step = routing.with_quarantine(load_model(spark, data_dir, "forest"))
-    records = _drain(spark, data_dir, "quarantine", step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select(*MESSAGE_KEY, "route", "reason", "prediction")
 
 
-def stream_model_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_per_run(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Every message's verdict from one detector that serves each run with the model set for it."""
     step = routing.by_run_model(RUNS.read(spark, data_dir), load_models(spark, data_dir))
-    records = _drain(spark, data_dir, "model-per-run", step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select(*MESSAGE_KEY, "model_name", "defaulted", "prediction", "route")
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """One verdict per run and distinct payload, although all producers send the same records."""
     step = routing.first_copies(load_model(spark, data_dir, "forest"))
-    records = _drain(spark, data_dir, "first-copies", step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select("run_id", "payload_sha256", "prediction", "partition_no", "msg_offset")
 
 
-def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_start_at_latest(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Per partition, the backlog that each run's detector skips by starting at its topic's end."""
     step = routing.by_verdict(load_model(spark, data_dir, "forest"))
-    detector = _drain(
-        spark, data_dir, "latest", step, start="latest", runs=RUNS.read(spark, data_dir)
-    )
+    runs = RUNS.read(spark, data_dir)
+    detector = _drain(spark, data_dir, workspace, step, start="latest", runs=runs)
     starts = detector.source.start_offsets(spark, detector.checkpoint)
     return delivery.backlog_report(starts, detector.sink.read(spark))
 
 
-def stream_batch_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest detector's own metric log: counts, latency and rates of each micro-batch."""
-    step = routing.by_verdict(load_model(spark, data_dir, "forest"))
-    return _drain(spark, data_dir, "metric-log", step).metric_log.read(spark)
-
+def train_then_serve(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Fit a forest on the readings, save it where the detector loads it, and score the stream.
 
-def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a forest on the readings, save it where the detector loads it, and score the stream."""
-    location = new_workspace(spark, "served-forest")
-    with cached(READINGS.read_spread(spark, data_dir).where(is_usable())) as usable:
-        if not usable.count():
-            raise ValueError("There are no usable readings, so there is no forest to serve.")
-        save_model(spark, fit_classifier(usable, random_forest()), location)
+    A detector that resumes from its checkpoint goes on with the forest that it began with.
+    """
+    workspace = workspace or new_workspace(spark, "serve")
+    location = f"{workspace}/model"
+    if is_first_start(spark, checkpoint_in(workspace)):
+        with cached(READINGS.read_spread(spark, data_dir).where(is_usable())) as usable:
+            if not usable.count():
+                raise ValueError("There are no usable readings, so there is no forest to serve.")
+            save_model(spark, fit_classifier(usable, random_forest()), location)
     step = routing.by_verdict(load_model(spark, location, "forest"))
-    records = _drain(spark, data_dir, "serve", step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select(*MESSAGE_KEY, "label", "probability", "prediction", "route")
 
 
-def saturation_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturation_throughput(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The highest feed rate that each detector sustains on this cluster. Reports every step."""
-    folder = new_workspace(spark, "saturation")
+    workspace = workspace or new_workspace(spark, "saturation")
     models = load_models(spark, data_dir, list(KINDS))
-    steps = saturation.ramp_up(spark, MESSAGES.path(data_dir), models, folder)
-    write_report(spark, f"{folder}/report", steps=steps)
+    steps = saturation.ramp_up(spark, MESSAGES.path(data_dir), models, workspace)
+    write_report(spark, f"{workspace}/report", steps=steps)
     return saturation.highest_sustained(steps)
 
 
-def stream_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_series(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Message rate and the forest's anomaly share per run and five seconds of sending time."""
     figures = monitors.rate_series(load_model(spark, data_dir, "forest"))
-    return _monitor(spark, data_dir, "rate-series", figures)
+    return _monitor(spark, data_dir, workspace, figures)
 
 
-def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_confusion(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The forest's running confusion matrix per run, by the labels in the messages."""
     figures = monitors.live_confusion(load_model(spark, data_dir, "forest"))
-    return _monitor(spark, data_dir, "live-confusion", figures)
+    return _monitor(spark, data_dir, workspace, figures)
 
 
-def stream_shadow_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shadow_quality(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The network in the shadow of the deployed forest, compared over sliding hours."""
     models = load_models(spark, data_dir, ["forest", "network"])
     figures = monitors.shadow_quality(*models.values(), names=tuple(models))
-    return _monitor(spark, data_dir, "shadow", figures)
+    return _monitor(spark, data_dir, workspace, figures)
 
 
-def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_episodes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The forest's flood of alerts, folded into incidents that an operator can act on."""
     figures = monitors.alert_episodes(load_model(spark, data_dir, "forest"))
-    return _monitor(spark, data_dir, "episodes", figures)
+    return _monitor(spark, data_dir, workspace, figures)
 
 
-def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_scaler(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Each sensor's mean and deviation in the live feed, ready to replace the saved scaler."""
-    return _monitor(spark, data_dir, "running-scaler", monitors.running_scaler())
+    return _monitor(spark, data_dir, workspace, monitors.running_scaler())
 
 
-def stream_scenario_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scenario_status_upsert(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The status table: the forest's latest verdict and alarm count for each operating scenario."""
     figures = monitors.scenario_status(load_model(spark, data_dir, "forest"))
-    return _monitor(spark, data_dir, "scenario-status", figures)
+    return _monitor(spark, data_dir, workspace, figures)
 
 
-def _detect(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _detect(spark: SparkSession, data_dir: str, workspace: str | None, kind: str) -> DataFrame:
     step = routing.by_verdict(load_model(spark, data_dir, kind))
-    records = _drain(spark, data_dir, f"detect-{kind}", step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select(*MESSAGE_KEY, *FIELDS, "probability", "prediction", "route")
 
 
-def _drain(spark: SparkSession, data_dir: str, name: str, step: Routing, **settings) -> Detector:
-    folder = new_workspace(spark, name)
-    source = _archive(spark, data_dir, folder, SEGMENT_MESSAGES, **settings)
-    detector = Detector.in_folder(folder, source, step)
+def _drain(
+    spark: SparkSession, data_dir: str, workspace: str | None, step: Routing, **settings
+) -> Detector:
+    workspace = workspace or new_workspace(spark, "detector")
+    source = _archive(spark, data_dir, workspace, SEGMENT_MESSAGES, **settings)
+    detector = Detector.in_folder(workspace, source, step)
     detector.run(spark, drain=True)
     return detector
 
 
-def _monitor(spark: SparkSession, data_dir: str, name: str, figures: monitors.Figures) -> DataFrame:
-    folder = new_workspace(spark, name)
+def _monitor(
+    spark: SparkSession, data_dir: str, workspace: str | None, figures: monitors.Figures
+) -> DataFrame:
+    workspace = workspace or new_workspace(spark, "monitor")
     monitor = monitors.Monitor(
-        source=_archive(spark, data_dir, folder, MAX_BATCH_MESSAGES),
+        source=_archive(spark, data_dir, workspace, MAX_BATCH_MESSAGES),
         figures=figures,
-        location=f"{folder}/table",
-        checkpoint=f"{folder}/checkpoint",
+        location=f"{workspace}/table",
+        checkpoint=checkpoint_in(workspace),
     )
     monitor.run(spark, drain=True)
     return monitor.read(spark)
 
 
 def _archive(
-    spark: SparkSession, data_dir: str, folder: str, messages_per_core: int, **settings
+    spark: SparkSession, data_dir: str, workspace: str, messages_per_core: int, **settings
 ) -> FolderSource:
     """The archive as a source. The default cap suits one machine, so it grows with the cluster."""
     cap = max(MAX_BATCH_MESSAGES, messages_per_core * spark.sparkContext.defaultParallelism)
     source = FolderSource(MESSAGES.path(data_dir), cap, **settings)
-    return source.fitted(spark, f"{folder}/segments")
+    return source.for_draining(spark, checkpoint_in(workspace))

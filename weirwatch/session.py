@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep what must outlive an executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,13 +10,21 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from weirwatch.sources.files import Files
+
+log = logging.getLogger(__name__)
+
 
 def build_session(name: str, master: str | None = None, **settings: str) -> SparkSession:
     """A session for the jobs of this library. Sizing is left to `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+    }
     return builder.config(map=defaults | settings).getOrCreate()
 
 
@@ -32,6 +41,11 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -50,7 +64,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, job: str) -> str:
     """An unused location in the shared folder, for the outputs of one run of a job."""
-    return f"{shared_folder(spark)}/weirwatch/{job}-{uuid.uuid4().hex[:12]}"
+    folder = _unused_folder(spark, job)
+    log.info("The workspace of this run is %s", folder)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused location in the shared folder, whose files are discarded after the block."""
+    with Files(spark).staging(f"{shared_folder(spark)}/weirwatch") as folder:
+        yield f"{folder}/files"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -59,6 +82,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet, so that later passes read only what they need."""
+    spark = rows.sparkSession
+    folder = _unused_folder(spark, name)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the passes of a fit. Lineage is kept, so lost blocks are computed again."""
@@ -76,3 +107,7 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
+
+
+def _unused_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/weirwatch/{name}-{uuid.uuid4().hex[:12]}"

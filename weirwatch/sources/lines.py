@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirwatch.record import LINE_KEY
-from weirwatch.session import new_workspace
+from weirwatch.session import stored
 from weirwatch.sources.tables import DATASET_LINES, spread
-from weirwatch.sources.versions import publish_table
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -32,7 +31,7 @@ def number_lines(spark: SparkSession, location: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     # Stored, because the places must be the same in both passes below.
-    lines = publish_table(scanned, new_workspace(spark, "lines"))
+    lines = stored(scanned, "lines")
 
     split = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")

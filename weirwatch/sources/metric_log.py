@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.cells import is_blank
+from weirwatch.functions.times import iso_text
+from weirwatch.session import cut_lineage, shuffle_partitions
 from weirwatch.sources.files import Files
+from weirwatch.sources.tables import BATCH_LOG_LINES
 from weirwatch.sources.versions import publish
 
 HEADER = (
@@ -26,6 +29,7 @@ COLUMNS = {
     "input_rows_per_s": "double",
     "processed_rows_per_s": "double",
 }
+MAX_LOG_FOLDERS = 5_000
 
 # A time to the minute, second or nanosecond, five whole numbers and two decimals.
 _LINE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(,\d{1,18}){5}(,\d++\.\d++){2}\z"
@@ -96,27 +100,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_logs(batches: DataFrame, location: str) -> str:
+def export_logs(batches: DataFrame, location: str, max_folders: int = MAX_LOG_FOLDERS) -> str:
     """Replace the logs at a location with one `run_id=…` folder per run, and return their folder.
 
     A long run is written by several tasks. Its files, in order of name, make up one log: the
     batches are in order, and only the first file has the header.
+
+    A folder each for more than `max_folders` runs would flood the file system with tiny files. The
+    same logs are then packed into one table of (run_id, line_no, line), `batch_log_lines.parquet`.
     """
     spark = batches.sparkSession
-    time = F.replace(F.col("logged_at").cast("string"), F.lit(" "), F.lit("T"))
-    line = F.concat_ws(",", time, *list(COLUMNS)[1:])
+    line = F.concat_ws(",", iso_text("logged_at"), *list(COLUMNS)[1:])
     entries = batches.select("run_id", "batch_id", line.alias("line"))
-    headers = batches.select("run_id").distinct().withColumn("line", F.lit(HEADER))
+    runs = cut_lineage(batches.select("run_id").distinct())
     order = ["run_id", F.col("batch_id").asc_nulls_first()]
     # The cost lies in the number of files, so Spark must not merge tasks for having few bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = (
-        entries.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(tasks, *order)
+        entries.unionByName(runs.withColumn("line", F.lit(HEADER)), allowMissingColumns=True)
+        .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(order)
         .drop("batch_id")
     )
-    return publish(spark, location, lines.write.partitionBy("run_id").text)
+    if runs.count() <= max_folders:
+        return publish(spark, location, lines.write.partitionBy("run_id").text)
+    packed = lines.select("run_id", F.monotonically_increasing_id().alias("line_no"), "line")
+    return publish(spark, location, lambda path: packed.write.parquet(BATCH_LOG_LINES.path(path)))
 
 
 def _rate_text(rows: int, milliseconds: int) -> str:

@@ -15,6 +15,11 @@ from weirwatch.sources.files import Files
 _VERSION = re.compile(r"v(\d{6,})")
 
 
+def is_published(spark: SparkSession, location: str) -> bool:
+    """Whether a location has any version."""
+    return bool(_numbers(Files(spark), location))
+
+
 def current(spark: SparkSession, location: str) -> str:
     """The folder of the current version; the location itself if it has no versions."""
     numbers = _numbers(Files(spark), location)

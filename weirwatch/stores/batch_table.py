@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirwatch.operators.batches import BATCH_COLUMNS, PRECEDENCE
 from weirwatch.record import BATCH_KEY
 from weirwatch.sources.metric_log import parse_lines
-from weirwatch.sources.versions import current_table, publish_table
+from weirwatch.sources.versions import current_table, is_published, publish_table
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,10 @@ class BatchStore:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether the table has been started."""
+        return is_published(self.spark, f"{self.location}/batches")
+
     def start_with(self, batches: DataFrame) -> None:
         """Replace the table by the given standing rows."""
         publish_table(batches.select(*BATCH_COLUMNS), f"{self.location}/batches")

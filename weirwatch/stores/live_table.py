@@ -14,7 +14,8 @@ class LiveTable:
     """Rows by key, in one `batch=<id>` folder per upsert; the newest row of a key counts.
 
     An upsert writes only the rows that changed, so its cost doesn't grow with the table. Every
-    `snapshot_every`-th one writes all rows, and readers need no folder before the last of these.
+    `snapshot_every`-th one writes all rows and begins a new `since=<id>` folder. Readers need only
+    the last of these, and whoever owns the table can remove the others.
     """
 
     location: str
@@ -23,32 +24,35 @@ class LiveTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new rows of some keys. A batch that is stored already changes nothing."""
-        spark = changed.sparkSession
-        if batch_id and batch_id % self.snapshot_every == 0:
+        spark, snapshot_id = changed.sparkSession, batch_id - batch_id % self.snapshot_every
+        if 0 < batch_id == snapshot_id:
             stored = self.read(spark, changed.schema).withColumn("batch", F.lit(-1))
             changed = self._newest(stored.unionByName(changed.withColumn("batch", F.lit(batch_id))))
-        files = Files(spark)
+        files, target = Files(spark), f"{self.location}/since={snapshot_id}/batch={batch_id}"
         # A retried batch is computed all the same: Spark commits its state only as it is read.
         with files.staging(self.location) as staged:
             changed.write.parquet(staged)
-            files.move_unless_present(staged, f"{self.location}/batch={batch_id}")
+            files.move_unless_present(staged, target)
 
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """The batches that are stored."""
-        names = Files(spark).names(self.location)
-        return sorted(
-            int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")
-        )
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any batch is stored."""
+        return self._current_folder(spark) is not None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current row of every key."""
-        stored = self.batch_ids(spark)
-        if not stored:
+        folder = self._current_folder(spark)
+        if folder is None:
             return spark.createDataFrame([], schema)
-        snapshot = stored[-1] - stored[-1] % self.snapshot_every
-        folders = [f"{self.location}/batch={number}" for number in stored if number >= snapshot]
-        rows = spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).select(schema.names)
+        rows = spark.read.schema(schema).parquet(folder)
+        has_changes = len(Files(spark).names(folder)) > 1
+        return (self._newest(rows) if has_changes else rows).select(schema.names)
+
+    def _current_folder(self, spark: SparkSession) -> str | None:
+        """The last snapshot's folder. One that is still empty is about to get its snapshot."""
+        files = Files(spark)
+        names = [name for name in files.names(self.location) if name.startswith("since=")]
+        names.sort(key=lambda name: int(name.removeprefix("since=")), reverse=True)
+        return next(filter(files.names, (f"{self.location}/{name}" for name in names)), None)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         figures = [name for name in rows.columns if name not in (*self.keys, "batch")]

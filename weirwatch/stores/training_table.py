@@ -17,7 +17,10 @@ class TrainingStore:
     location: str
 
     def load(self, lines: DataFrame) -> None:
-        """Validate the records of CSV files, and add each that isn't there yet to one table."""
+        """Validate the records of CSV files, and add each that isn't there yet to one table.
+
+        A record is known by file_id and line_no, so a file must have the same id in every load.
+        """
         judged = validate(lines, read_headers(lines))
         files = Files(self.spark)
         loads = [name for name in files.names(self.location) if name.startswith("load=")]

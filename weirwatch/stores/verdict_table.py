@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirwatch.record import MESSAGE_KEY
 from weirwatch.session import cut_lineage
 from weirwatch.sources.small import fetch, small_table
-from weirwatch.sources.versions import current, current_partitions, publish
+from weirwatch.sources.versions import current, current_partitions, is_published, publish
 
 # As many days as lie between the years 1 and 9999.
 MAX_DAYS = 3_652_059
@@ -31,6 +31,10 @@ class VerdictStore:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether anything has been merged in yet."""
+        return is_published(self.spark, self.location)
+
     def merge(self, verdicts: DataFrame) -> DataFrame:
         """Merge in verdicts that carry their message's `sent_at`.
 

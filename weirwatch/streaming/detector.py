@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.values import ANOMALY, NORMAL
 from weirwatch.sources.metric_log import BatchCounts, MetricLog
-from weirwatch.streaming.job import StreamJob
+from weirwatch.streaming.job import StreamJob, checkpoint_in
 from weirwatch.streaming.sinks import FolderSink, Sink
 from weirwatch.streaming.sources import Source
 
@@ -38,7 +38,7 @@ class Detector(StreamJob):
             routing=routing,
             sink=FolderSink(f"{folder}/records", compression="lz4"),
             metric_log=MetricLog(f"{folder}/metrics.csv"),
-            checkpoint=f"{folder}/checkpoint",
+            checkpoint=checkpoint_in(folder),
         )
 
     def _transform(self, messages: DataFrame) -> DataFrame:

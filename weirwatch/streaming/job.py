@@ -22,6 +22,11 @@ STREAM_SETTINGS = {
 }
 
 
+def checkpoint_in(folder: str) -> str:
+    """The checkpoint of a job that keeps all its files under one folder."""
+    return f"{folder}/checkpoint"
+
+
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
     """A stream whose batches are stored by id, so that storing one twice does no harm.

@@ -66,7 +66,7 @@ class Monitor(StreamJob):
         self.table.upsert(batch, batch_id)
 
     def _has_output(self, spark: SparkSession) -> bool:
-        return bool(self.table.batch_ids(spark))
+        return self.table.exists(spark)
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,9 @@ from weirwatch.operators import datasets
 from weirwatch.operators.messages import encode_portable
 from weirwatch.operators.replay import MESSAGES_PER_SECOND, PRODUCERS, first_lines, replay
 from weirwatch.record import FIELDS, LINE_KEY
-from weirwatch.session import cut_lineage, new_workspace
+from weirwatch.session import cut_lineage, stored
 from weirwatch.sources.lines import read_lines
 from weirwatch.sources.small import fetch
-from weirwatch.sources.versions import publish_table
 from weirwatch.streaming.sources import append_messages
 
 MESSAGES_PER_PRODUCER = 100_000
@@ -99,7 +98,7 @@ def run_load_test(
 
     if wait:
         # Sorted, so that each second's read skips the files and row groups of all others.
-        feed = publish_table(feed.orderBy("seq"), new_workspace(spark, "feed"))
+        feed = stored(feed.orderBy("seq"), "feed")
         _send_by_the_second(feed, target, math.ceil(total / rate), rate)
     else:
         target.send(_starting_now(feed))

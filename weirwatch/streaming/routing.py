@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.values import has_finite_features, route
-from weirwatch.models.base import MatrixModel, Model
+from weirwatch.models.base import Model
 from weirwatch.operators.load_tests import run_model
 from weirwatch.operators.lookup import attach
 from weirwatch.operators.messages import decode
@@ -53,7 +53,7 @@ def with_quarantine(model: Model) -> Routing:
 
 
 def by_run_model(
-    runs: DataFrame, models: Mapping[str, MatrixModel], default: str = DEFAULT_MODEL
+    runs: DataFrame, models: Mapping[str, Model], default: str = DEFAULT_MODEL
 ) -> Routing:
     """Score each message with the model that `runs` names for its run, or else with the default."""
 

@@ -48,7 +48,7 @@ def ramp_up(
     The first step is the whole archive once. Models take turns, so that they don't compete for
     cores. What they write under `folder` is discarded step by step.
     """
-    source = FolderSource(archive, NO_CAP).fitted(spark, f"{folder}/segments")
+    source = FolderSource(archive, NO_CAP).for_draining(spark, folder)
     trigger_ms = trigger_seconds * 1000
     rows = [
         (name, number, *step, step.messages / trigger_seconds, step.latency_ms <= trigger_ms)
@@ -122,7 +122,7 @@ def _run_batch(
         if copies < 1:
             # Set apart beforehand, or the batch would be timed on reading the whole archive.
             append_messages(source.held(spark).where(turns > 0), f"{scratch}/feed")
-            source = FolderSource(f"{scratch}/feed", NO_CAP).fitted(spark, f"{scratch}/segments")
+            source = FolderSource(f"{scratch}/feed", NO_CAP).for_draining(spark, scratch)
         detector = Detector.in_folder(scratch, source, replayed)
         detector.run(spark, drain=True)
         logged = detector.metric_log.read(spark).select("total_rows", "latency_ms").first()

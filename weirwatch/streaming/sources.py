@@ -95,29 +95,26 @@ class FolderSource:
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"The start position is 'earliest' or 'latest', not {self.start!r}.")
 
-    def fitted(self, spark: SparkSession, spare_folder: str) -> "FolderSource":
-        """This source for a finished archive, set up to keep the cap and to use all cores.
+    def for_draining(self, spark: SparkSession, checkpoint: str) -> "FolderSource":
+        """This source, set up to work off the files it holds now within the cap and on all cores.
 
-        The archive is streamed in place, unless one of its files alone exceeds the cap. Then it is
-        first cut into smaller files in `spare_folder`.
+        Files are streamed in place, unless one of them alone exceeds the cap at the first start.
+        Then this and every later start first cuts new files into smaller ones in the checkpoint.
         """
-        held = self.held(spark)
+        held, segments = self.held(spark), f"{checkpoint}/segments"
         sizes = held.groupBy("_metadata.file_path").count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         if not total:
             return self
-        if largest > self.max_messages:
-            size = min(self.file_messages, self.max_messages)
-            Files(spark).write_once(
-                spare_folder, lambda staged: append_messages(held, staged, size)
-            )
-            return replace(self, path=spare_folder, file_messages=size)
+        is_oversized = largest > self.max_messages and is_first_start(spark, checkpoint)
+        if is_oversized or Files(spark).exists(segments):
+            return self._cut_into_segments(spark, segments)
         cores = spark.sparkContext.defaultParallelism
         if total > self.max_messages:
             size, leaves_cores_idle = largest, 2 * (self.max_messages // largest) <= cores
         else:
             size, leaves_cores_idle = 1, has_few_splits(held)
-        tasks = cores if leaves_cores_idle else self.min_partitions
+        tasks = self.min_partitions or (cores if leaves_cores_idle else None)
         return replace(self, file_messages=size, min_partitions=tasks)
 
     def held(self, spark: SparkSession) -> DataFrame:
@@ -127,17 +124,9 @@ class FolderSource:
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         if self.fail_on_data_loss:
             self._check_offsets(spark, checkpoint)
-        reader = spark.readStream.schema(MESSAGES.schema).options(
-            maxFilesPerTrigger=min(max(1, self.max_messages // self.file_messages), 2**31 - 1),
-            ignoreMissingFiles=not self.fail_on_data_loss,
-        )
-        # Spark streams a single file only if it is named by a pattern.
-        folder, _, name = self.path.rstrip("/").rpartition("/")
-        is_file = Files(spark).is_file(self.path)
-        stream = self._wanted(
-            reader.parquet(f"{folder}/{{{name}}}" if is_file else self.path), checkpoint
-        )
-        stream = stream.drop("next_offset")
+        files_per_batch = min(max(1, self.max_messages // self.file_messages), 2**31 - 1)
+        arriving = self._new_files(spark, maxFilesPerTrigger=files_per_batch)
+        stream = self._wanted(arriving, checkpoint).drop("next_offset")
         if self.min_partitions:
             return stream.repartition(self.min_partitions, *MESSAGE_KEY)
         return stream
@@ -153,6 +142,22 @@ class FolderSource:
         Files(spark).write_once(folder, lambda staged: self._backlog(spark).write.parquet(staged))
         return spark.read.parquet(folder)
 
+    def _new_files(self, spark: SparkSession, **options: int) -> DataFrame:
+        reader = spark.readStream.schema(MESSAGES.schema)
+        reader.options(ignoreMissingFiles=not self.fail_on_data_loss, **options)
+        # Spark streams a single file only if it is named by a pattern.
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        is_file = Files(spark).is_file(self.path)
+        return reader.parquet(f"{folder}/{{{name}}}" if is_file else self.path)
+
+    def _cut_into_segments(self, spark: SparkSession, folder: str) -> "FolderSource":
+        """The copy is a stream with a checkpoint of its own, so every file is cut exactly once."""
+        size, files = min(self.file_messages, self.max_messages), f"{folder}/files"
+        writer = self._new_files(spark).writeStream.format("parquet").trigger(availableNow=True)
+        copy = writer.start(files, checkpointLocation=f"{folder}/progress", maxRecordsPerFile=size)
+        copy.awaitTermination()
+        return replace(self, path=files, file_messages=size)
+
     def _backlog(self, spark: SparkSession) -> DataFrame:
         held, offset, is_fresh = self.held(spark), F.col("msg_offset"), F.lit(False)
         if self.runs is not None:
