@@ -2,10 +2,11 @@
 
 import hashlib
 import json
+import os
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import SparkRuntimeException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from tests import plant
 from tests.compare import assert_rows, rows_of
@@ -17,8 +18,8 @@ from weirwatch.sources.metric_log import HEADER, MetricLog
 from weirwatch.sources.tables import MESSAGES, RUNS
 from weirwatch.streaming import delivery, routing, saturation
 from weirwatch.streaming.detector import Detector
-from weirwatch.streaming.sinks import FolderSink, KafkaSink
-from weirwatch.streaming.sources import DataLossError, FolderSource, KafkaSource, append_messages
+from weirwatch.streaming.sinks import FolderSink
+from weirwatch.streaming.sources import DataLossError, FolderSource, append_messages
 
 THREE = [payload(CALM), payload(ATTACK), payload(CALM)]
 
@@ -121,6 +122,17 @@ def test_a_live_detector_runs_until_stopped_and_logs_empty_batches(spark, detect
     assert full.processed_rows_per_s == pytest.approx(3000 / full.latency_ms, abs=0.0051)
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_still_read(spark, detector, tmp_path):
+    send(spark, detector, THREE)
+    detector.run(spark, drain=True)
+    earlier = set(tmp_path.glob("topic/part-*"))
+    send(spark, detector, THREE, first_offset=3)
+    (backfilled,) = set(tmp_path.glob("topic/part-*")) - earlier
+    os.utime(backfilled, (10**9, 10**9))
+    detector.run(spark, drain=True)
+    assert offsets(spark, detector) == list(range(6))
+
+
 def test_a_new_checkpoint_may_not_reuse_a_sink(spark, detector, tmp_path):
     send(spark, detector, THREE)
     detector.run(spark, drain=True)
@@ -247,29 +259,3 @@ def test_the_ramp_starts_with_the_whole_archive_and_nears_the_trigger(
     assert best.sustained_rows_per_s == max(
         step.messages / 2 for step in tried if step.latency_ms <= 2000
     )
-
-
-def test_kafka_records_become_messages(spark):
-    source = KafkaSource("broker.example:9092", "sensors", run_id=7)
-    assert source.options() == {
-        "kafka.bootstrap.servers": "broker.example:9092",
-        "subscribe": "sensors",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": "500000",
-    }
-    records = spark.sql(
-        "SELECT 2 AS partition, 5L AS offset, timestamp'2025-03-09 02:30:00Z' AS timestamp, "
-        "X'7B7D' AS value"
-    )
-    assert source.as_messages(records).dtypes == plant.messages(spark, []).dtypes
-    assert_rows(source.as_messages(records), [(7, 2, 5, plant.START, b"{}")])
-
-
-def test_records_get_the_topic_of_their_route(spark, models):
-    records = routing.by_verdict(models["forest"])(plant.messages(spark, THREE))
-    sink = KafkaSink("broker.example:9092", {"normal": "calm", "anomaly": "alarms"})
-    expected = [("calm", "1:0:0"), ("alarms", "1:0:1"), ("calm", "1:0:2")]
-    assert_rows(sink.as_records(records).drop("value"), expected)
-    with pytest.raises(SparkRuntimeException, match="No topic is set for the route anomaly"):
-        replace(sink, topics={"normal": "calm"}).as_records(records).collect()

@@ -16,6 +16,7 @@ from weirwatch.sources.small import fetch, read_report, small_table, write_repor
 from weirwatch.sources.tables import BATCH_LOG_LINES, BATCH_LOGS
 from weirwatch.sources.versions import current_table, publish_table
 from weirwatch.stores.batch_table import BatchStore
+from weirwatch.stores.partitioned import PartitionedTable
 from weirwatch.stores.verdict_table import VerdictStore
 
 # Rows and latency of a batch, and the two rates that its log line must show.
@@ -98,7 +99,7 @@ def test_a_resource_log_is_read_into_the_sample_table(spark, tmp_path):
 
 def test_merging_the_same_log_lines_again_changes_nothing(spark, awkward_dir, tmp_path):
     store, lines = BatchStore(spark, str(tmp_path)), BATCH_LOG_LINES.read(spark, awkward_dir)
-    store.start_with(batches.standing_rows(BATCH_LOGS.read(spark, awkward_dir)))
+    store.merge_rows(BATCH_LOGS.read(spark, awkward_dir))
     first = store.merge(lines)
     assert_rows(first.select("action").distinct(), [("kept",), ("updated",), ("inserted",)])
     assert_rows(store.merge(lines), first.withColumn("action", F.lit("kept")))
@@ -106,6 +107,28 @@ def test_merging_the_same_log_lines_again_changes_nothing(spark, awkward_dir, tm
     assert "disk full" in {row.line for row in store.invalid_lines().collect()}
 
 
+def test_merging_one_runs_log_rewrites_only_its_bucket(spark, awkward_dir, tmp_path):
+    store, logs = BatchStore(spark, str(tmp_path)), BATCH_LOGS.read(spark, awkward_dir)
+    standing = batches.standing_rows(logs)
+    assert_rows(store.merge_rows(logs), standing.withColumn("action", F.lit("inserted")))
+    line = (17, 1, "2025-03-09T02:30:01,500,3,2,1,40,0.60,75.00")
+    merged = store.merge(small_table(spark, [line], BATCH_LOG_LINES.schema))
+    kept = [(*row, "kept") for row in rows_of(standing)]
+    assert_rows(merged, [*kept, (17, 500, at(1), 3, 2, 1, 40, "inserted")])
+    buckets = [len(list(tmp_path.glob(f"batches/v00000{n}/bucket=*"))) for n in (1, 2)]
+    assert buckets[0] > buckets[1] == 1
+
+
+def test_a_merge_that_stops_halfway_leaves_every_partition_as_it_was(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, part bigint", "part")
+    rows = spark.range(100).selectExpr("id", "id % 4 AS part")
+    table.merge(rows, lambda stored, arrived: arrived)
+    failing = "if(id = 99, raise_error('made-up'), -id) AS id"
+    with pytest.raises(Exception, match="made-up"):
+        table.merge(rows, lambda stored, arrived: arrived.selectExpr(failing, "part"))
+    assert_rows(table.read(), rows)
+
+
 def verdicts_sent(spark, *rows_per_day):
     """Verdicts on messages of consecutive days."""
     schema = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, run_sql
 from weirwatch.models.scaler import Scaler
+from weirwatch.models.store import load_scaler
 from weirwatch.plans import catalog, datasets, logs, messages, readings, scoring, sql, streams
 from weirwatch.record import MESSAGE_KEY
 from weirwatch.sources.metric_log import MetricLog
@@ -79,7 +80,7 @@ def test_a_report_on_other_data_replaces_the_old_one(spark, awkward_dir, small_d
 def test_new_scaler_files_replace_the_old_ones(spark, awkward_dir, small_dir, workspace):
     for data_dir in (awkward_dir, small_dir):
         fitted = Scaler.from_statistics(readings.fit_scaler(spark, data_dir, workspace))
-        assert Scaler.read(spark, current(spark, workspace)) == fitted
+        assert load_scaler(spark, workspace) == fitted
 
 
 def test_the_written_payloads_are_those_returned(spark, awkward_dir, workspace):

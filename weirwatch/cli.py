@@ -26,8 +26,9 @@ from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import RUNS
 from weirwatch.streaming import monitors, producer, routing
 from weirwatch.streaming.detector import Detector, Routing
-from weirwatch.streaming.sinks import FolderSink, KafkaSink, Sink
-from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, KafkaSource, Source
+from weirwatch.streaming.kafka import KafkaSink, KafkaSource, KafkaTarget
+from weirwatch.streaming.sinks import FolderSink, Sink
+from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, Source
 from weirwatch.training import jobs
 from weirwatch.training.classifiers import CLASSIFIERS
 
@@ -108,7 +109,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
 def load_test(spark: SparkSession, options: Namespace) -> None:
     """Replay CSV files as paced JSON messages from parallel producers."""
     if kafka := _kafka_address(options.target):
-        target = producer.KafkaTarget(*kafka, options.linger_ms, options.batch_kb, options.acks)
+        target = KafkaTarget(*kafka, options.linger_ms, options.batch_kb, options.acks)
     else:
         target = producer.FolderTarget(options.target, options.run_id)
     load = (options.producers, options.total, options.rate)

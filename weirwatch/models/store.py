@@ -8,6 +8,7 @@ from weirwatch.models.base import Model
 from weirwatch.models.fitted import FittedClassifier
 from weirwatch.models.logistic import LogisticModel
 from weirwatch.models.network import Network, NetworkGraph
+from weirwatch.models.scaler import Scaler
 from weirwatch.models.trees import BoostedTrees, Forest
 from weirwatch.session import side_by_side
 from weirwatch.sources.files import Files
@@ -34,21 +35,30 @@ def save_and_reload(spark: SparkSession, model: Model, location: str) -> Model:
 
 
 def load_model(spark: SparkSession, location: str, kind: str) -> Model:
-    """The current model at a location: a saved Spark ML model, or else parameters of that kind."""
-    if kind not in KINDS:
-        raise ValueError(f"The kind of model is one of {', '.join(KINDS)}, not {kind!r}.")
-    folder = current(spark, location)
+    """The current model at a location: a saved Spark ML model, or else parameters of that kind.
+
+    A subfolder that is named for the kind, such as `forest`, comes before the location itself.
+    """
+    folder = _folder_of(spark, location, kind)
     is_fitted = Files(spark).exists(f"{folder}/stages")
     return (FittedClassifier if is_fitted else KINDS[kind]).read(spark, folder)
 
 
 def load_models(
-    spark: SparkSession, folder: str, kinds: Sequence[str] = MODEL_NAMES
+    spark: SparkSession, location: str, kinds: Sequence[str] = MODEL_NAMES
 ) -> dict[str, Model]:
-    """Several kinds of model from a folder, which may hold each in a subfolder of its name."""
+    """Several kinds of model from a location that holds all of them."""
+    loaded = side_by_side(spark, lambda kind: load_model(spark, location, kind), kinds)
+    return dict(zip(kinds, loaded))
+
 
-    def load(kind: str) -> Model:
-        own = f"{folder}/{kind.removesuffix('_graph')}"
-        return load_model(spark, own if Files(spark).exists(own) else folder, kind)
+def load_scaler(spark: SparkSession, location: str) -> Scaler:
+    """The scaler of the current network at a location, without the network."""
+    return Scaler.read(spark, _folder_of(spark, location, "network"))
 
-    return dict(zip(kinds, side_by_side(spark, load, kinds)))
+
+def _folder_of(spark: SparkSession, location: str, kind: str) -> str:
+    if kind not in KINDS:
+        raise ValueError(f"The kind of model is one of {', '.join(KINDS)}, not {kind!r}.")
+    named = f"{location}/{kind.removesuffix('_graph')}"
+    return current(spark, named if Files(spark).exists(named) else location)

@@ -21,14 +21,15 @@ def number_rows(rows: DataFrame, order: str) -> DataFrame:
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
     """The first `count` lines by file_id and line_no, each with its `position` from 0.
 
-    Files that begin beyond that are only counted, so their text is never shuffled.
+    Files that begin beyond that are only counted, and the next scan skips them.
     """
     sizes = cut_lineage(lines.groupBy("file_id").count())
     starts = scan(
         sizes, [], "file_id", block_cuts(sizes, "file_id"), start=sum_before(F.col("count"))
     )
     needed = cut_lineage(starts.where(F.col("start") < count).drop("count"))
-    inside = attach(lines, needed, ["file_id"])
+    last_file = F.lit(needed.agg(F.max("file_id")).first()[0])
+    inside = cut_lineage(attach(lines.where(F.col("file_id") <= last_file), needed, ["file_id"]))
     numbered = scan(
         inside, ["file_id"], "line_no", block_cuts(inside, "line_no"), before=count_before()
     )

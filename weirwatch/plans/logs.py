@@ -21,8 +21,8 @@ def batch_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_log_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge new metric-log lines into the stored batch table, so that a retry is held once."""
     store = BatchStore(spark, workspace or new_workspace(spark, "batch-table"))
-    if not store.exists():
-        store.start_with(batches.standing_rows(BATCH_LOGS.read(spark, data_dir)))
+    if not store.table.exists():
+        store.merge_rows(BATCH_LOGS.read(spark, data_dir))
     return store.merge(BATCH_LOG_LINES.read(spark, data_dir))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import time_literal
-from weirwatch.models.scaler import Scaler
-from weirwatch.models.store import load_models
+from weirwatch.models.store import load_models, load_scaler
 from weirwatch.operators import features, topics
 from weirwatch.operators.batches import busy_batches, standing_rows
 from weirwatch.operators.messages import audit_keys, decode
@@ -31,7 +30,7 @@ def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far each sensor in the live feed has drifted from the training table."""
     live = decode(MESSAGES.read_spread(spark, data_dir)).where(~F.col("malformed"))
-    return features.daily_drift(live, READINGS.read(spark, data_dir), Scaler.read(spark, data_dir))
+    return features.daily_drift(live, READINGS.read(spark, data_dir), load_scaler(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +84,6 @@ def rescore_upsert(spark: SparkSession, data_dir: str, workspace: str | None = N
         return models[name].score(decode(chosen)).withColumn("model_name", F.lit(name))
 
     store = VerdictStore(spark, workspace or new_workspace(spark, "verdicts"))
-    if not store.exists():
+    if not store.table.exists():
         store.merge(verdicts("forest", messages.where(sent_at <= last - WEEK)))
     return store.merge(verdicts("boosted", messages.where(sent_at > last - 2 * WEEK)))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.models.scaler import Scaler
+from weirwatch.models.store import load_scaler
 from weirwatch.operators import features, messages, splits
 from weirwatch.operators.replay import number_rows, replay
 from weirwatch.session import new_workspace
@@ -46,12 +47,12 @@ def fit_scaler(spark: SparkSession, data_dir: str, workspace: str | None = None)
 
 def standardize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as the network sees them: nulls filled, then z-scored by the saved scaler."""
-    return Scaler.read(spark, data_dir).standardize(READINGS.read(spark, data_dir))
+    return load_scaler(spark, data_dir).standardize(READINGS.read(spark, data_dir))
 
 
 def saved_scaler_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rows of the saved scaler still fit the features that they are applied to."""
-    return features.check_scaler(READINGS.read(spark, data_dir), Scaler.read(spark, data_dir))
+    return features.check_scaler(READINGS.read(spark, data_dir), load_scaler(spark, data_dir))
 
 
 def split_random(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.functions.values import is_labelled
-from weirwatch.models.logistic import LogisticModel
 from weirwatch.models.store import MODEL_NAMES, load_model, load_models
 from weirwatch.operators import quality, what_if
 from weirwatch.operators.scoring import score_side_by_side, score_with_each
@@ -16,7 +15,8 @@ ENSEMBLES = ("forest", "boosted")
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's margin, probability and prediction by the saved logistic model."""
-    scored = LogisticModel.read(spark, data_dir).score_with_margin(READINGS.read(spark, data_dir))
+    logistic = load_model(spark, data_dir, "logistic").as_parameters(spark)
+    scored = logistic.score_with_margin(READINGS.read(spark, data_dir))
     return scored.select("reading_id", "label", "margin", "probability", "prediction")
 
 

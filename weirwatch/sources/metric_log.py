@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.cells import is_blank
 from weirwatch.functions.times import iso_text
+from weirwatch.operators.columns import computed_once
 from weirwatch.session import cut_lineage, shuffle_partitions
 from weirwatch.sources.files import Files
 from weirwatch.sources.tables import BATCH_LOG_LINES
@@ -94,7 +95,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ]
     entries = lines.where(~is_blank(line) & ~line.startswith("timestamp,"))
     return (
-        entries.withColumn("_cells", cells)
+        computed_once(entries, "_cells", cells)
         .withColumn("valid", F.expr("try_cast(_cells[0] AS timestamp_ntz) IS NOT NULL"))
         .selectExpr(*lines.columns, "valid", *typed)
     )

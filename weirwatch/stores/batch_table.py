@@ -1,54 +1,64 @@
 """The table of micro-batches that metric-log lines are merged into."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.operators.batches import BATCH_COLUMNS, PRECEDENCE
+from weirwatch.operators.batches import BATCH_COLUMNS, PRECEDENCE, is_complete
 from weirwatch.record import BATCH_KEY
 from weirwatch.sources.metric_log import parse_lines
-from weirwatch.sources.versions import current_table, is_published, publish_table
+from weirwatch.sources.tables import BATCH_LOGS
+from weirwatch.sources.versions import current_table, publish_table
+from weirwatch.stores.partitioned import PartitionedTable
 
+# Stored rows are found by their run's bucket, so this number must never change.
+RUN_BUCKETS = 32
 
-@dataclass(frozen=True)
-class BatchStore:
-    """One row for each micro-batch, however often it was tried."""
+_SCHEMA = f"{BATCH_LOGS.schema}, action string, bucket int"
 
-    spark: SparkSession
-    location: str
 
-    def exists(self) -> bool:
-        """Whether the table has been started."""
-        return is_published(self.spark, f"{self.location}/batches")
+class BatchStore:
+    """One row for each micro-batch, however often it was tried.
 
-    def start_with(self, batches: DataFrame) -> None:
-        """Replace the table by the given standing rows."""
-        publish_table(batches.select(*BATCH_COLUMNS), f"{self.location}/batches")
+    The table is partitioned by a hash of the run, so merging one run's log rewrites one bucket.
+    """
 
-    def merge(self, lines: DataFrame) -> DataFrame:
-        """Merge metric-log lines in, and return the table with the `action` taken on each batch.
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = PartitionedTable(spark, f"{location}/batches", _SCHEMA, "bucket")
+        self._invalid = f"{location}/invalid"
+
+    def merge_rows(self, logs: DataFrame) -> DataFrame:
+        """Merge complete log rows in, and return the table with the `action` taken on each batch.
 
-        The latest attempt at a batch wins; a line that only equals the stored row changes nothing.
+        The latest attempt at a batch wins; one that only equals the stored row changes nothing.
         """
+        bucket = F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS)).alias("bucket")
+        arrived = logs.where(is_complete()).select(*BATCH_COLUMNS, bucket)
+        rewritten, untouched = self.table.merge(arrived, _latest_attempts)
+        return rewritten.unionByName(untouched.withColumn("action", F.lit("kept"))).drop("bucket")
+
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Like `merge_rows`, for the lines of CSV metric logs. Invalid ones are set aside."""
         parsed = parse_lines(lines)
-        publish_table(parsed.where("NOT valid").select(lines.columns), f"{self.location}/invalid")
-        stored = self.read().withColumn("stored", F.lit(True))
-        arrived = parsed.where("valid").select(*BATCH_COLUMNS, F.lit(False).alias("stored"))
-        winner = F.max(F.struct(*PRECEDENCE, "stored"))
-        action = F.when(winner["stored"], "kept").when(F.max("stored"), "updated")
-        merged = (
-            stored.unionByName(arrived)
-            .groupBy(*BATCH_KEY)
-            .agg(winner.alias("winner"), action.otherwise("inserted").alias("action"))
-            .select(*BATCH_KEY, "winner.*", "action")
-        )
-        return publish_table(merged.select(*BATCH_COLUMNS, "action"), f"{self.location}/batches")
+        publish_table(parsed.where("NOT valid").select(lines.columns), self._invalid)
+        return self.merge_rows(parsed.where("valid"))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return current_table(self.spark, f"{self.location}/batches").select(*BATCH_COLUMNS)
+        return self.table.read().select(*BATCH_COLUMNS)
 
     def invalid_lines(self) -> DataFrame:
         """The lines that the last merge set aside."""
-        return current_table(self.spark, f"{self.location}/invalid")
+        return current_table(self.table.spark, self._invalid)
+
+
+def _latest_attempts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    attempts = stored.withColumn("stored", F.lit(True)).drop("action")
+    winner = F.max(F.struct(*PRECEDENCE, "stored"))
+    action = F.when(winner["stored"], "kept").when(F.max("stored"), "updated").otherwise("inserted")
+    return (
+        attempts.unionByName(arrived.withColumn("stored", F.lit(False)))
+        .groupBy(*BATCH_KEY, "bucket")
+        .agg(winner.alias("winner"), action.alias("action"))
+        .select(*BATCH_KEY, "winner.*", "action", "bucket")
+        .drop("stored")
+    )

@@ -1,26 +1,18 @@
 """The table of verdicts on archived messages, which a change of model re-scores in part."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.record import MESSAGE_KEY
-from weirwatch.session import cut_lineage
-from weirwatch.sources.small import fetch, small_table
-from weirwatch.sources.versions import current, current_partitions, is_published, publish
-
-# As many days as lie between the years 1 and 9999.
-MAX_DAYS = 3_652_059
+from weirwatch.stores.partitioned import PartitionedTable
 
 _VERDICT = (*MESSAGE_KEY, "model_name", "prediction")
 _SCHEMA = (
     "run_id bigint, partition_no bigint, msg_offset bigint, model_name string, prediction double, "
-    "old_prediction double, action string"
+    "old_prediction double, action string, day date"
 )
 
 
-@dataclass(frozen=True)
 class VerdictStore:
     """One `model_name` and `prediction` per message, partitioned by the day on which it was sent.
 
@@ -28,12 +20,8 @@ class VerdictStore:
     with the age of the archive.
     """
 
-    spark: SparkSession
-    location: str
-
-    def exists(self) -> bool:
-        """Whether anything has been merged in yet."""
-        return is_published(self.spark, self.location)
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = PartitionedTable(spark, location, _SCHEMA, "day")
 
     def merge(self, verdicts: DataFrame) -> DataFrame:
         """Merge in verdicts that carry their message's `sent_at`.
@@ -42,31 +30,13 @@ class VerdictStore:
         `old_prediction` that it replaced.
         """
         arrived = verdicts.select(*_VERDICT, F.to_date("sent_at").alias("day"))
-        stored_days, touched = current_partitions(self.spark, self.location), []
-        if stored_days:
-            arrived = cut_lineage(arrived)
-            days = fetch(arrived.select("day").distinct(), MAX_DAYS)["day"].to_pylist()
-            touched = [folder for day in days if (folder := stored_days.pop(f"day={day}", None))]
-        merged = _replace(self._read(touched), arrived).hint("rebalance", "day")
-        publish(self.spark, self.location, merged.write.partitionBy("day").parquet)
-
-        untouched = self._read(list(stored_days.values())).withColumns(
-            {"old_prediction": F.lit(None), "action": F.lit("kept")}
-        )
-        return self._read([current(self.spark, self.location)]).unionByName(untouched).drop("day")
+        rewritten, untouched = self.table.merge(arrived, _replace)
+        kept = untouched.withColumns({"old_prediction": F.lit(None), "action": F.lit("kept")})
+        return rewritten.unionByName(kept).drop("day")
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        days = current_partitions(self.spark, self.location)
-        return self._read(list(days.values())).select(*_VERDICT)
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        """The rows of folders from any versions, each with the `day` that its path names."""
-        if not folders:
-            return small_table(self.spark, [], f"{_SCHEMA}, day date")
-        rows = self.spark.read.schema(_SCHEMA).parquet(*folders, recursiveFileLookup=True)
-        day = F.substring_index(F.substring_index("_metadata.file_path", "/day=", -1), "/", 1)
-        return rows.withColumn("day", day.cast("date"))
+        return self.table.read().select(*_VERDICT)
 
 
 def _replace(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.defaults import ACKS, BATCH_KB, LINGER_MS
 from weirwatch.functions.times import from_epoch_micros
 from weirwatch.operators import datasets
 from weirwatch.operators.messages import encode_portable
@@ -50,31 +49,6 @@ class FolderTarget:
         )
 
 
-@dataclass(frozen=True)
-class KafkaTarget:
-    """A topic, and how producers batch and confirm what they send. An `acks` of -1 means all."""
-
-    servers: str
-    topic: str
-    linger_ms: int = LINGER_MS
-    batch_kb: int = BATCH_KB
-    acks: str = ACKS
-
-    def options(self) -> dict[str, str]:
-        """The connector's options."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.topic,
-            "kafka.linger.ms": str(self.linger_ms),
-            "kafka.batch.size": str(self.batch_kb * 1024),
-            "kafka.acks": "all" if str(self.acks) == "-1" else str(self.acks),
-        }
-
-    def send(self, messages: DataFrame) -> None:
-        values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self.options()).save()
-
-
 def run_load_test(
     spark: SparkSession,
     dataset: str,

@@ -1,11 +1,9 @@
-"""Where routed records go: a topic or a folder for each route, with one JSON value per record."""
+"""Where routed records go, as one JSON value each: a folder per route or, in `kafka`, a topic."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirwatch.functions.payloads import json_value
 from weirwatch.record import DECLARED_FIELDS, MESSAGE_KEY
@@ -67,35 +65,3 @@ class FolderSink:
         else:
             records = small_table(spark, [], RECORD_SCHEMA)
         return records.toDF(*(name.lower() for name in records.columns))
-
-
-@dataclass(frozen=True)
-class KafkaSink:
-    """A topic per route. Needs Spark's Kafka connector on the class path.
-
-    Spark writes to Kafka at least once, so a retried batch can repeat records. Each is keyed by
-    run, partition and offset, by which consumers or a compacted topic drop such repeats.
-    """
-
-    servers: str
-    topics: Mapping[str, str]
-
-    def as_records(self, batch: DataFrame) -> DataFrame:
-        """The topic, key and value of each record. A route without a topic fails the batch."""
-        route = F.col("route")
-        topic = F.coalesce(
-            *(F.when(route == name, topic) for name, topic in self.topics.items()),
-            F.raise_error(F.concat(F.lit("No topic is set for the route "), route)),
-        )
-        return batch.select(
-            topic.alias("topic"),
-            F.concat_ws(":", *MESSAGE_KEY).alias("key"),
-            json_value(batch.drop("route").columns).alias("value"),
-        )
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        writer = self.as_records(batch).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
-
-    def is_used(self, spark: SparkSession) -> bool:
-        return False

@@ -1,7 +1,7 @@
-"""Where messages stream from: a Kafka topic, or a folder of Parquet files that stands for one.
+"""Where messages stream from: a folder of Parquet files or, in `kafka`, a topic.
 
-Both give (run_id, partition_no, msg_offset, sent_at, payload). The start position counts on a first
-start only; after that the checkpoint decides.
+A source gives (run_id, partition_no, msg_offset, sent_at, payload). Its start position counts on a
+first start only; after that the checkpoint decides.
 """
 
 from dataclasses import dataclass, replace
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import MAX_BATCH_MESSAGES
-from weirwatch.functions.times import on_utc_clock
 from weirwatch.operators.lookup import attach
 from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
 from weirwatch.session import cut_lineage
@@ -35,45 +34,6 @@ class Source(Protocol):
         """The messages for the job that keeps its progress in `checkpoint`."""
 
 
-@dataclass(frozen=True)
-class KafkaSource:
-    """One run's topic. Needs Spark's Kafka connector on the class path."""
-
-    servers: str
-    topic: str
-    run_id: int = 0
-    max_messages: int = MAX_BATCH_MESSAGES
-    start: StartPosition = "latest"
-    fail_on_data_loss: bool = False
-    min_partitions: int | None = None
-
-    def options(self) -> dict[str, str]:
-        """The connector's options."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.topic,
-            "startingOffsets": self.start,
-            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
-            "maxOffsetsPerTrigger": str(self.max_messages),
-        }
-        return options | (
-            {"minPartitions": str(self.min_partitions)} if self.min_partitions else {}
-        )
-
-    def as_messages(self, records: DataFrame) -> DataFrame:
-        """Kafka's records under this library's column names."""
-        return records.select(
-            F.lit(self.run_id).cast("bigint").alias("run_id"),
-            F.col("partition").cast("bigint").alias("partition_no"),
-            F.col("offset").alias("msg_offset"),
-            on_utc_clock("timestamp").alias("sent_at"),
-            F.col("value").alias("payload"),
-        )
-
-    def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.options()).load())
-
-
 @dataclass(frozen=True)
 class FolderSource:
     """A Parquet file or a folder to which files of messages are added.
@@ -145,6 +105,8 @@ class FolderSource:
     def _new_files(self, spark: SparkSession, **options: int) -> DataFrame:
         reader = spark.readStream.schema(MESSAGES.schema)
         reader.options(ignoreMissingFiles=not self.fail_on_data_loss, **options)
+        # By default, a file that is moved in with a time stamp over a week old would be skipped.
+        reader.option("maxFileAge", "36500d")
         # Spark streams a single file only if it is named by a pattern.
         folder, _, name = self.path.rstrip("/").rpartition("/")
         is_file = Files(spark).is_file(self.path)
