@@ -24,14 +24,8 @@ def dataset(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("size", "total", "producers"), [
-        (4, 10, 1),
-        (4, 4, 2),
-        (4, 3, 1),
-        (4, 0, 1),
-        (0, 5, 1),
-        (3, 7001, 2),
-    ]
+    ("size", "total", "producers"),
+    [(4, 10, 1), (4, 4, 2), (4, 3, 1), (4, 0, 1), (0, 5, 1), (3, 7001, 2)],
 )
 def test_message_k_carries_row_k_modulo_the_size(spark, size, total, producers):
     ids = [-7, 0, 5, 2**62][:size]
@@ -77,6 +71,15 @@ def test_a_folder_target_holds_messages_that_a_detector_can_read(spark, dataset,
     assert caplog.messages == ["Producer 1 has sent 5 messages.", "Producer 2 has sent 5 messages."]
 
 
+def test_a_second_load_test_continues_the_offsets_of_its_run(spark, dataset, tmp_path):
+    topic = str(tmp_path / "topic")
+    for run_id in (9, 4, 9):
+        target = FolderTarget.continuing(spark, topic, run_id)
+        run_load_test(spark, dataset, target, producers=1, total=2, wait=False)
+    held = FolderSource(topic).held(spark).select("run_id", "msg_offset")
+    assert_rows(held, [(4, 0), (4, 1), (9, 0), (9, 1), (9, 2), (9, 3)])
+
+
 def test_a_paced_load_test_sends_each_second_when_it_is_due(spark, dataset):
     sendings = []
 

@@ -111,7 +111,7 @@ def load_test(spark: SparkSession, options: Namespace) -> None:
     if kafka := _kafka_address(options.target):
         target = KafkaTarget(*kafka, options.linger_ms, options.batch_kb, options.acks)
     else:
-        target = producer.FolderTarget(options.target, options.run_id)
+        target = producer.FolderTarget.continuing(spark, options.target, options.run_id)
     load = (options.producers, options.total, options.rate)
     producer.run_load_test(spark, options.dataset, target, *load, wait=not options.no_wait)
 

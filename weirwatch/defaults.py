@@ -1,7 +1,10 @@
 """Default settings that more than one job uses."""
 
+# Training: the seed of all splits and fits, and the share of records that is held out.
 SEED = 42
 TEST_SHARE = 0.2
+
+# Detection: the probability at which alarms begin, the time between batches, and a batch's cap.
 DECISION_THRESHOLD = 0.5
 TRIGGER_SECONDS = 5
 MAX_BATCH_MESSAGES = 500_000

@@ -8,8 +8,10 @@ from weirwatch.operators.lookup import attach
 from weirwatch.operators.ordered import block_cuts, count_before, scan, sum_before
 from weirwatch.session import cut_lineage
 
+# The usual load: parallel producers, and the pace of each.
 PRODUCERS = 2
 MESSAGES_PER_SECOND = 5_000
+# A row makes its messages in arrays of at most this many.
 CYCLES_PER_STRETCH = 1_000
 
 

@@ -15,9 +15,10 @@ from weirwatch.operators.messages import encode_portable
 from weirwatch.operators.replay import MESSAGES_PER_SECOND, PRODUCERS, first_lines, replay
 from weirwatch.record import FIELDS, LINE_KEY
 from weirwatch.session import cut_lineage, stored
+from weirwatch.sources.files import Files
 from weirwatch.sources.lines import read_lines
 from weirwatch.sources.small import fetch
-from weirwatch.streaming.sources import append_messages
+from weirwatch.streaming.sources import FolderSource, append_messages
 
 MESSAGES_PER_PRODUCER = 100_000
 
@@ -37,16 +38,23 @@ class FolderTarget:
 
     path: str
     run_id: int = 0
+    first_offset: int = 0
+
+    @classmethod
+    def continuing(cls, spark: SparkSession, path: str, run_id: int = 0) -> "FolderTarget":
+        """A target whose offsets follow those that the folder holds for the run, as in a topic."""
+        if not Files(spark).exists(path):
+            return cls(path, run_id)
+        held = FolderSource(path).held(spark).where(F.col("run_id") == run_id)
+        return cls(path, run_id, held.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0])
 
     def send(self, messages: DataFrame) -> None:
         places = {
-            "run_id": F.lit(self.run_id),
-            "partition_no": F.col("producer_no") - 1,
-            "msg_offset": F.col("seq"),
+            "run_id": F.lit(self.run_id).cast("bigint"),
+            "partition_no": F.col("producer_no").cast("bigint") - 1,
+            "msg_offset": F.col("seq") + self.first_offset,
         }
-        append_messages(
-            messages.withColumns({k: v.cast("bigint") for k, v in places.items()}), self.path
-        )
+        append_messages(messages.withColumns(places), self.path)
 
 
 def run_load_test(
