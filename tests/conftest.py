@@ -6,9 +6,6 @@ from tests import plant
 from weirwatch.models.store import KINDS, load_models
 from weirwatch.session import build_session
 
-# Thousands of tiny jobs end sooner than the optimising compiler would pay off.
-QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,10 +15,13 @@ def spark(tmp_path_factory):
     """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,11 +1,12 @@
 """Costly steps happen once per row, and only the columns that a query needs are read."""
 
-import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from weirwatch.plans import catalog
-from weirwatch.sources.tables import MESSAGES
+from weirwatch.sources.tables import BATCH_LOGS, MESSAGES, RUNS
 from weirwatch.streaming import monitors, routing
 
 PYTHON_PASS, JSON_PARSE, SHUFFLE = "ArrowEvalPython", "from_json(StructField", "Exchange"
@@ -35,12 +36,21 @@ def test_all_models_of_a_query_share_one_python_pass(spark, small_dir, plan_of,
     assert plan_of(catalog.queries()[name](spark, small_dir)).count(PYTHON_PASS) == 1
 
 
+@pytest.fixture(scope="module")
+def unreadable_payloads_dir(spark, small_dir, tmp_path_factory):
+    """Tables in which `payload` has the wrong type, so that any scan of it fails."""
+    folder = tmp_path_factory.mktemp("unreadable")
+    for table in (BATCH_LOGS, RUNS):
+        Path(table.path(folder)).symlink_to(table.path(small_dir))
+    messages = MESSAGES.read(spark, small_dir).withColumn("payload", F.lit(1.5))
+    messages.write.parquet(MESSAGES.path(folder))
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        MESSAGES.read(spark, folder).collect()
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     "name", ["offset_gaps", "late_messages", "message_delay_estimate", "run_reconciliation"]
 )
-def test_checks_of_the_topics_never_read_a_payload(spark, small_dir, plan_of, name):
-    scans = re.findall(
-        r"FileScan parquet \[(.*?)]", plan_of(catalog.queries()[name](spark, small_dir))
-    )
-    assert scans
-    assert not any("payload" in columns for columns in scans)
+def test_checks_of_the_topics_never_read_a_payload(spark, unreadable_payloads_dir, name):
+    assert catalog.queries()[name](spark, unreadable_payloads_dir).collect()

@@ -43,6 +43,16 @@ def test_the_first_lines_may_end_inside_a_file(spark):
     assert_rows(first.select("position", "line"), enumerate("abcd"))
 
 
+@pytest.mark.parametrize("count", [0, 700, 9_000, 29_990])
+def test_the_first_lines_of_a_hot_file_are_numbered_across_tasks(spark, settings, count):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 5, id % 100) AS file_id", "xxhash64(id) AS line_no"
+    )
+    expected = [(*line, position) for position, line in enumerate(sorted(rows_of(lines))[:count])]
+    assert_rows(replay.first_lines(lines, count), expected)
+
+
 def test_the_load_test_sends_every_record_in_file_order(spark, awkward_dir):
     records = sorted(datasets.csv_read_by_name(spark, awkward_dir).collect())
     feed = datasets.replay_load_test(spark, awkward_dir).toArrow().to_pylist()

@@ -1,42 +1,53 @@
 """Stretching a table into a longer, paced feed by sending its rows over and over."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.statistics import QUANTILE_ACCURACY, quantiles
 from weirwatch.functions.times import MICROS_PER_SECOND
-from weirwatch.operators.lookup import attach
-from weirwatch.operators.ordered import block_cuts, count_before, scan, sum_before
+from weirwatch.record import LINE_KEY
 from weirwatch.session import cut_lineage
+from weirwatch.sources.small import small_table
 
 # The usual load: parallel producers, and the pace of each.
 PRODUCERS = 2
 MESSAGES_PER_SECOND = 5_000
 # A row makes its messages in arrays of at most this many.
 CYCLES_PER_STRETCH = 1_000
+# The low bits of `monotonically_increasing_id` count a partition's rows; the others name it.
+_ROW_BITS = 33
+
 
+def number_rows(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `position`, which counts from 0 along columns that identify a row and may have gaps.
 
-def number_rows(rows: DataFrame, order: str) -> DataFrame:
-    """Add `position`, which counts from 0 along a unique column that may have gaps."""
-    return scan(rows, [], order, block_cuts(rows, order), position=count_before())
+    The rows are sorted across all tasks. A row's position is its place in its task's part plus the
+    sizes of the parts before, so only one count per part is collected and broadcast.
+    """
+    placed = cut_lineage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_id", _ROW_BITS))
+    sizes = dict(sorted(placed.groupBy("_part").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    parts = small_table(rows.sparkSession, starts, "_part bigint, _start bigint")
+    position = F.col("_start") + F.col("_id") % 2**_ROW_BITS
+    numbered = placed.join(F.broadcast(parts), "_part")
+    return numbered.select(*rows.columns, position.alias("position"))
 
 
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
     """The first `count` lines by file_id and line_no, each with its `position` from 0.
 
-    Files that begin beyond that are only counted, and the next scan skips them.
+    Sketches tell in which file and about where in it they end, so little else is sorted.
     """
-    sizes = cut_lineage(lines.groupBy("file_id").count())
-    starts = scan(
-        sizes, [], "file_id", block_cuts(sizes, "file_id"), start=sum_before(F.col("count"))
-    )
-    needed = cut_lineage(starts.where(F.col("start") < count).drop("count"))
-    last_file = F.lit(needed.agg(F.max("file_id")).first()[0])
-    inside = cut_lineage(attach(lines.where(F.col("file_id") <= last_file), needed, ["file_id"]))
-    numbered = scan(
-        inside, ["file_id"], "line_no", block_cuts(inside, "line_no"), before=count_before()
-    )
-    position = F.col("start") + F.col("before")
-    return numbered.where(position < count).select(*lines.columns, position.alias("position"))
+    file_id, line_no = map(F.col, LINE_KEY)
+    if (last_file := _end_of_first(lines, "file_id", count)) is not None:
+        lines = lines.where(file_id <= last_file)
+        last_line = _end_of_first(lines.where(file_id == last_file), "line_no", count)
+        if last_line is not None:
+            lines = lines.where((file_id < last_file) | (line_no <= last_line))
+    return number_rows(lines, *LINE_KEY).where(F.col("position") < count)
 
 
 def replay(
@@ -72,3 +83,10 @@ def replay(
         .withColumn("due_us", F.expr(f"seq * {MICROS_PER_SECOND} div {rate}"))
         .drop("position", "_start")
     )
+
+
+def _end_of_first(rows: DataFrame, column: str, count: int) -> int | None:
+    """A value with at least `count` rows at or below it; None if that takes nearly all rows."""
+    # The margin is ten times the sketch's greatest error.
+    share = (count + 1) / max(rows.count(), 1) + 10 / QUANTILE_ACCURACY
+    return rows.agg(quantiles(column, [share])[0]).first()[0] if share < 1 else None
