@@ -198,6 +198,20 @@ def test_quarantined_messages_keep_their_bytes(spark, detector, models):
     assert_rows(found, [*expected, ("anomaly", None, None, 1.0)])
 
 
+@pytest.mark.parametrize("make_step", [routing.by_verdict, routing.with_quarantine])
+def test_another_threshold_moves_only_records_that_have_a_probability(
+    spark, awkward_dir, models, make_step
+):
+    step, messages = make_step(models["network"]), MESSAGES.read(spark, awkward_dir)
+    usual = rows_of(step(messages).select(*MESSAGE_KEY, "probability", "route"))
+    expected = [
+        (*key, route if probability is None else "anomaly" if probability >= 0.999 else "normal")
+        for *key, probability, route in usual
+    ]
+    assert [row[-1] for row in expected] != [row[-1] for row in usual]
+    assert_rows(routing.at_threshold(step, 0.999)(messages).select(*MESSAGE_KEY, "route"), expected)
+
+
 def test_copies_are_dropped_across_a_restart(spark, detector, models):
     detector = replace(detector, routing=routing.first_copies(models["forest"]))
     for first_offset, payloads in ((0, THREE), (3, [*THREE, b"junk", payload(CALM) + b" "])):

@@ -177,6 +177,7 @@ def _detect_arguments(command: ArgumentParser) -> None:
     add("--compression", default="none", help="codec of a folder sink's files")
     add("--log", required=True, help="CSV file that gets a line per batch")
     add("--routing", choices=[*ROUTINGS, PER_RUN], default="verdict", help="which records go where")
+    add("--threshold", type=float, help="probability from which on to alarm, if not one half")
     add("--runs-dir", help=f"for {PER_RUN}: folder of the run list; KIND is then the default model")
     _stream_arguments(command)
 
@@ -244,7 +245,10 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
 def _routing(spark: SparkSession, options: Namespace) -> Routing:
     kind, location = options.model
     if options.routing != PER_RUN:
-        return ROUTINGS[options.routing](load_model(spark, location, kind))
+        step = ROUTINGS[options.routing](load_model(spark, location, kind))
+        return step if options.threshold is None else routing.at_threshold(step, options.threshold)
+    if options.threshold is not None:
+        raise SystemExit(f"With {PER_RUN}, each model keeps its own threshold.")
     if not options.runs_dir or kind not in MODEL_NAMES:
         raise SystemExit(f"{PER_RUN} takes --runs-dir and one of {', '.join(MODEL_NAMES)}.")
     runs = RUNS.read(spark, options.runs_dir)

@@ -96,5 +96,19 @@ def first_copies(model: Model) -> Routing:
     return step
 
 
+def at_threshold(routing: Routing, threshold: float) -> Routing:
+    """Have a routing whose records carry `probability` raise alarms from another threshold on.
+
+    A record without a probability raises no alarm, and one in quarantine stays there.
+    """
+
+    def step(messages: DataFrame) -> DataFrame:
+        alarm = F.when(F.col("probability") >= threshold, 1.0).otherwise(0.0)
+        prediction = F.when(F.isnotnull("prediction"), alarm)
+        return routing(messages).withColumn("prediction", prediction).withColumn("route", route())
+
+    return step
+
+
 def _routed(scored: DataFrame, *details: str) -> DataFrame:
     return scored.select(*MESSAGE_KEY, *FIELDS, *details, "prediction", route().alias("route"))
