@@ -1,5 +1,9 @@
 """From CSV files to verdicts and a run summary, through the command line alone."""
 
+import signal
+import time
+from threading import Thread
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +86,21 @@ def test_each_run_is_served_by_its_own_model_within_the_cap(
     assert_rows(FolderSink(str(tmp_path / "out")).read(spark).select(expected.columns), expected)
     batches = MetricLog(str(tmp_path / "log")).read(spark)
     assert_rows(batches.select("total_rows"), [(200,), (messages.count() - 200,)])
+
+
+def test_a_live_detector_stops_in_order_on_a_signal(spark, run, awkward_dir, tmp_path):
+    def interrupt_after_first_batch():
+        while not (tmp_path / "progress/commits/0").exists():
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGINT)
+
+    handler = signal.getsignal(signal.SIGINT)
+    Thread(target=interrupt_after_first_batch, daemon=True).start()
+    run(
+        f"detect --model logistic {awkward_dir} --source {MESSAGES.path(awkward_dir)} "
+        "--sink @out --log @log --checkpoint @progress --file-messages 100"
+    )
+    assert not spark.streams.active
+    assert signal.getsignal(signal.SIGINT) is handler
+    delivered = FolderSink(str(tmp_path / "out")).read(spark)
+    assert delivered.count() == MESSAGES.read(spark, awkward_dir).count()

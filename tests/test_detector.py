@@ -152,6 +152,8 @@ def test_an_archive_is_cut_so_that_no_batch_exceeds_the_cap(spark, detector):
     assert batch_sizes_after(THREE * 4, first_offset=0) == [2, 5, 5]
     assert offsets(spark, detector) == list(range(12))
     assert batch_sizes_after(THREE * 2, first_offset=12) == [1, 2, 5, 5, 5]
+    with pytest.raises(ValueError, match="Go on draining"):
+        detector.start(spark)
     assert offsets(spark, detector) == list(range(18))
 
 

@@ -5,10 +5,12 @@ kafka://HOST:PORT/NORMAL_TOPIC,ANOMALY_TOPIC[,QUARANTINE_TOPIC].
 """
 
 import logging
+import signal
 import warnings
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
 from functools import partial
+from threading import Event
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import RUNS
 from weirwatch.streaming import monitors, producer, routing
 from weirwatch.streaming.detector import Detector, Routing
+from weirwatch.streaming.job import StreamJob
 from weirwatch.streaming.kafka import KafkaSink, KafkaSource, KafkaTarget
 from weirwatch.streaming.sinks import FolderSink, Sink
 from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, Source
@@ -76,14 +79,15 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def detect(spark: SparkSession, options: Namespace) -> None:
     """Score a message stream, route its records to sinks, and log each batch."""
-    Detector(
+    job = Detector(
         routing=_routing(spark, options),
         source=_source(spark, options),
         sink=_sink(options),
         metric_log=MetricLog(options.log),
         checkpoint=options.checkpoint,
         trigger_seconds=options.trigger_seconds,
-    ).run(spark, options.drain)
+    )
+    _run_until_signalled(spark, job, options.drain)
 
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
@@ -102,7 +106,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         checkpoint=options.checkpoint,
         trigger_seconds=options.trigger_seconds,
     )
-    job.run(spark, options.drain)
+    _run_until_signalled(spark, job, options.drain)
     job.read(spark).show(truncate=False)
 
 
@@ -269,3 +273,17 @@ def _sink(options: Namespace) -> Sink:
         servers, topics = kafka
         return KafkaSink(servers, dict(zip((NORMAL, ANOMALY, QUARANTINE), topics.split(","))))
     return FolderSink(options.sink, options.compression)
+
+
+def _run_until_signalled(spark: SparkSession, job: StreamJob, drain: bool) -> None:
+    """Run a stream so that Ctrl-C or a scheduler's SIGTERM stops it in order."""
+    stop = Event()
+    earlier = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        job.run(spark, drain, stop)
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

@@ -4,7 +4,7 @@ A file's header is its line of lowest number; every other line that isn't blank
 the headers are gathered per file. Records are parsed where they lie, however large their file is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.functions.cells import NUMBER, WHOLE_NUMBER, cells, is_blank, numbers
@@ -107,31 +107,37 @@ def validate(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def infer_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file and header cell: the narrowest type of the column, and if it is a feature."""
-    width, cell = F.col("width"), F.col("cell")
-    padded = F.slice(F.concat(cells(F.col("line")), F.array_repeat(F.lit(""), width)), 1, width)
+    """Per file and header cell: the narrowest type of the column, and if it is a feature.
+
+    Only the cells that a record has are looked at, so a junk header of any width costs nothing.
+    """
+    cell, widest_first = F.col("cell"), ("string", "double", "bigint")
     cell_type = (
         F.when(F.trim(cell).isin("", "NaN"), "empty")
         .when(cell.rlike(WHOLE_NUMBER), "bigint")
         .when(cell.rlike(NUMBER), "double")
         .otherwise("string")
     )
-    widest_first = ("string", "double", "bigint", "empty")
+    under_header = F.slice(cells(F.col("line")), 1, F.col("width"))
+    per_type = [F.count_if(F.col("type") == name).alias(name) for name in widest_first]
     counts = (
         record_lines(lines, headers)
-        .select("file_id", F.posexplode(padded).alias("index", "cell"))
+        .select("file_id", F.posexplode(under_header).alias("index", "cell"))
         .withColumn("type", cell_type)
         .groupBy("file_id", "index")
-        .agg(*(F.count_if(F.col("type") == name).alias(name) for name in widest_first))
+        .agg(F.count("*").alias("cells"), *per_type)
     )
-    widest = F.coalesce(*(F.when(F.col(name) > 0, name) for name in widest_first), F.lit("empty"))
     columns = headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
-    return columns.join(counts, ["file_id", "index"], "left").select(
+    counted = columns.join(counts, ["file_id", "index"], "left").fillna(0)
+    widest = F.coalesce(*(F.when(F.col(name) > 0, name) for name in widest_first), F.lit("empty"))
+    # Every record has a first cell.
+    records = F.max("cells").over(Window.partitionBy("file_id"))
+    return counted.select(
         "file_id",
         (F.col("index") + 1).alias("position"),
         "column_name",
         (F.col("column_name") != "label").alias("is_feature"),
         widest.alias("inferred_type"),
-        F.zeroifnull("empty").alias("missing_cells"),
-        F.zeroifnull("string").alias("text_cells"),
+        (records - sum(map(F.col, widest_first))).alias("missing_cells"),
+        F.col("string").alias("text_cells"),
     )

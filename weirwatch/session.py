@@ -62,9 +62,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused_folder(spark: SparkSession, name: str) -> str:
+    """A location in the shared folder that nothing has been written to."""
+    return f"{shared_folder(spark)}/weirwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
-    """An unused location in the shared folder, for the outputs of one run of a job."""
-    folder = _unused_folder(spark, job)
+    """A folder for the outputs of one run of a job. Its path is logged, so they can be found."""
+    folder = unused_folder(spark, job)
     log.info("The workspace of this run is %s", folder)
     return folder
 
@@ -85,7 +90,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Like `cut_lineage`, but as Parquet, so that later passes read only what they need."""
     spark = rows.sparkSession
-    folder = _unused_folder(spark, name)
+    folder = unused_folder(spark, name)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -107,7 +112,3 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
-
-
-def _unused_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_folder(spark)}/weirwatch/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from weirwatch.defaults import TRIGGER_SECONDS
 from weirwatch.session import fallback_settings
 from weirwatch.streaming.sources import Source, is_first_start
 
+STOP_POLL_SECONDS = 0.5
 # What a stream runs with unless the session says otherwise.
 STREAM_SETTINGS = {
     # State may never expire, so it is kept on disk and not on the heap.
@@ -64,11 +66,16 @@ class StreamJob(ABC):
         with fallback_settings(spark, STREAM_SETTINGS | partitions):
             return writer.start(checkpointLocation=self.checkpoint)
 
-    def run(self, spark: SparkSession, drain: bool = False) -> None:
-        """Run until stopped or drained. The failure of a batch is raised here."""
+    def run(self, spark: SparkSession, drain: bool = False, stop: Event | None = None) -> None:
+        """Run until drained, or until `stop` is set. The failure of a batch is raised here.
+
+        A batch that a stop cuts short is done again at the next start.
+        """
         query = self.start(spark, drain)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(STOP_POLL_SECONDS):
+                if stop and stop.is_set():
+                    break
         finally:
             query.stop()
 

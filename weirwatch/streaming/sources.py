@@ -61,14 +61,14 @@ class FolderSource:
         Files are streamed in place, unless one of them alone exceeds the cap at the first start.
         Then this and every later start first cuts new files into smaller ones in the checkpoint.
         """
-        held, segments = self.held(spark), f"{checkpoint}/segments"
+        held = self.held(spark)
         sizes = held.groupBy("_metadata.file_path").count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         if not total:
             return self
         is_oversized = largest > self.max_messages and is_first_start(spark, checkpoint)
-        if is_oversized or Files(spark).exists(segments):
-            return self._cut_into_segments(spark, segments)
+        if is_oversized or Files(spark).exists(_segments_in(checkpoint)):
+            return self._cut_into_segments(spark, checkpoint)
         cores = spark.sparkContext.defaultParallelism
         if total > self.max_messages:
             size, leaves_cores_idle = largest, 2 * (self.max_messages // largest) <= cores
@@ -82,6 +82,11 @@ class FolderSource:
         return spark.read.schema(MESSAGES.schema).parquet(self.path)
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        if self.path != _segments_in(checkpoint) and Files(spark).exists(_segments_in(checkpoint)):
+            raise ValueError(
+                f"The checkpoint {checkpoint} knows {self.path} only as the segments it was cut "
+                "into, and would take its files for new ones. Go on draining it."
+            )
         if self.fail_on_data_loss:
             self._check_offsets(spark, checkpoint)
         files_per_batch = min(max(1, self.max_messages // self.file_messages), 2**31 - 1)
@@ -108,15 +113,15 @@ class FolderSource:
         # By default, a file that is moved in with a time stamp over a week old would be skipped.
         reader.option("maxFileAge", "36500d")
         # Spark streams a single file only if it is named by a pattern.
-        folder, _, name = self.path.rstrip("/").rpartition("/")
+        folder, slash, name = self.path.rstrip("/").rpartition("/")
         is_file = Files(spark).is_file(self.path)
-        return reader.parquet(f"{folder}/{{{name}}}" if is_file else self.path)
+        return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else self.path)
 
-    def _cut_into_segments(self, spark: SparkSession, folder: str) -> "FolderSource":
+    def _cut_into_segments(self, spark: SparkSession, checkpoint: str) -> "FolderSource":
         """The copy is a stream with a checkpoint of its own, so every file is cut exactly once."""
-        size, files = min(self.file_messages, self.max_messages), f"{folder}/files"
+        size, files = min(self.file_messages, self.max_messages), _segments_in(checkpoint)
         writer = self._new_files(spark).writeStream.format("parquet").trigger(availableNow=True)
-        copy = writer.start(files, checkpointLocation=f"{folder}/progress", maxRecordsPerFile=size)
+        copy = writer.start(files, checkpointLocation=f"{files}_progress", maxRecordsPerFile=size)
         copy.awaitTermination()
         return replace(self, path=files, file_messages=size)
 
@@ -173,3 +178,7 @@ def append_messages(
     """Add messages to a folder that detectors stream from."""
     rows = messages.select(*MESSAGE_KEY, "sent_at", "payload")
     rows.write.option("maxRecordsPerFile", file_messages).parquet(folder, mode="append")
+
+
+def _segments_in(checkpoint: str) -> str:
+    return f"{checkpoint}/segments"
