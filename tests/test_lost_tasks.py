@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from tests.compare import assert_rows, rows_of
 from weirwatch.functions.values import is_usable
 from weirwatch.operators import splits, what_if
+from weirwatch.plans import catalog
 from weirwatch.session import cut_lineage, scratch_folder, shared_folder
 from weirwatch.sources.tables import MESSAGES, READINGS
 from weirwatch.sources.versions import publish_table
@@ -79,6 +80,17 @@ def test_the_network_learns_the_same_weights(spark, models, awkward_dir):
     np.testing.assert_allclose(disturbed.layers[0].weights, calm.layers[0].weights, atol=1e-6)
 
 
+@pytest.mark.parametrize("name", ["replay_cyclic", "offset_gaps", "csv_infer_columns"])
+def test_a_result_is_the_same_after_all_shuffle_files_and_caches_are_lost(spark, awkward_dir, name):
+    result = catalog.queries()[name](spark, awkward_dir)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_rows(result, before)
+
+
 def test_a_stored_table_holds_each_row_once(spark, tmp_path):
     assert_rows(publish_table(dying_once(spark.range(50)), str(tmp_path)), spark.range(50))
 
