@@ -20,6 +20,15 @@ def where_once(rows: DataFrame, condition: Column) -> DataFrame:
     return computed_once(rows, "_kept", condition).where("_kept").drop("_kept")
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The columns that Spark can hash, which are all but those with maps or variants inside."""
+    return [
+        F.col("`" + name.replace("`", "``") + "`")
+        for name, kind in rows.dtypes
+        if "map<" not in kind and "variant" not in kind
+    ]
+
+
 def fields_from(values: str, places: str | None = None) -> list[str]:
     """SQL for the 17 fields of an array: in declared order, or at the places of a second array."""
     return [

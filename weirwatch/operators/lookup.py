@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StructField
 
-from weirwatch.session import cut_lineage
+from weirwatch.operators.columns import hashable_columns
+from weirwatch.session import cut_lineage, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 1_000_000
+# A lookup row is copied once per salt, so copies add at most a hundredth to the shuffled rows.
+ROWS_PER_SALT = 100
+SALTS_PER_TASK = 8
 MAX_HOT_KEYS = 10_000
 
 
@@ -32,19 +35,41 @@ def attach(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, rows_per_salt=rows_per_salt)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    count: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle that splits each hot key by its number of rows.
+
+    `count` names a column of the lookup that already tells how many rows have each key, which
+    saves a pass over the rows. Equal rows are spread too, by the partition that they come from.
+    """
+    keys = list(keys)
+    sizes = lookup.select(*keys, count) if count else rows.groupBy(keys).count()
+    most = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     # A key outside the largest MAX_HOT_KEYS holds too small a share to matter, and joins unsplit.
-    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    hot = sizes.toDF(*keys, "_rows").where(F.col("_rows") > rows_per_salt)
+    hot = hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    hot = hot.select(
+        *(F.col(key).alias(f"_hot_{key}") for key in keys),
+        F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(most)).alias("_salts"),
+    )
     hot = F.broadcast(cut_lineage(hot))
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
-    copies = lookup.join(hot, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    spread = F.xxhash64(F.spark_partition_id(), *hashable_columns(rows))
+    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(spread, salts))
+    copies = lookup.join(hot, is_hot, "left")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.drop(*hot.columns).join(copies.drop(*hot.columns), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def size_in_bytes(rows: DataFrame) -> int:

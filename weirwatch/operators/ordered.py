@@ -75,21 +75,28 @@ def scan(
     splits = [-math.inf, *cuts, math.inf]
     blocked = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
     blocked = blocked.withColumn("_block", F.coalesce(F.col("_block").cast("int"), F.lit(0)))
-    block = [*keys, "_block"]
+    return scan_blocks(blocked, keys, "_block", order, **totals).drop("_block")
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block")
+
+def scan_blocks(
+    rows: DataFrame, keys: Sequence[str], block: str, order: str, /, **totals: Running
+) -> DataFrame:
+    """Like `scan`, for rows that carry their block: they run by `block`, then by `order`."""
+    place = [*keys, block]
+
+    earlier_blocks = Window.partitionBy(*keys).orderBy(block)
     earlier_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    per_block = blocked.groupBy(block).agg(
+    per_block = rows.groupBy(place).agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
     carried = per_block.withColumns(
         {name: total.aggregate(F.col(name)).over(earlier_blocks) for name, total in totals.items()}
     )
 
-    earlier_rows = Window.partitionBy(block).orderBy(order)
+    earlier_rows = Window.partitionBy(place).orderBy(order)
     earlier_rows = earlier_rows.rowsBetween(Window.unboundedPreceding, -1)
     merged = {
         name: total.merge(F.col(name), total.aggregate(total.value).over(earlier_rows))
         for name, total in totals.items()
     }
-    return blocked.join(carried, block).withColumns(merged).select(*rows.columns, *totals)
+    return rows.join(carried, place).withColumns(merged).select(*rows.columns, *totals)

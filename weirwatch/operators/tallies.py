@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NUMBERS_PER_ROW = 32
+
 Sums = Mapping[str, np.ndarray | float]
 
 
@@ -22,17 +24,26 @@ def tally(
     given shape comes back, however many tasks there are.
     """
     layout = np.dtype([(name, float, shape) for name, shape in shapes.items()])
+    numbers = layout.itemsize // 8
+    grid_shape = (-(-numbers // NUMBERS_PER_ROW), NUMBERS_PER_ROW)
+
+    def by_name(grid: np.ndarray) -> np.ndarray:
+        return grid.ravel()[:numbers].view(layout)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(1, layout)
+        grid = np.zeros(grid_shape)
         for partial in partials(batches):
             for name, value in partial.items():
-                own[name] += value
-        values = own.view(float)
-        yield pa.record_batch({"element": np.arange(len(values)), "value": values})
-
-    parts = rows.mapInArrow(per_task, "element bigint, value double")
-    summed = parts.groupBy("element").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(1, layout)
-    total.view(float)[summed["element"].to_numpy()] = summed["value"].to_numpy()
-    return {name: total[name][0] for name in shapes}
+                by_name(grid)[name] += value
+        lines = np.flatnonzero(grid.any(axis=1))
+        offsets = np.arange(len(lines) + 1) * NUMBERS_PER_ROW
+        values = pa.ListArray.from_arrays(offsets, grid[lines].ravel())
+        yield pa.record_batch({"line": lines, "numbers": values})
+
+    sums = ", ".join(f"sum(numbers[{place}])" for place in range(NUMBERS_PER_ROW))
+    parts = rows.mapInArrow(per_task, "line bigint, numbers array<double>")
+    summed = parts.groupBy("line").agg(F.expr(f"array({sums}) AS numbers")).toArrow()
+    total = np.zeros(grid_shape)
+    found = summed["numbers"].combine_chunks().flatten().to_numpy()
+    total[summed["line"].to_numpy()] = found.reshape(-1, NUMBERS_PER_ROW)
+    return {name: by_name(total)[name][0] for name in shapes}

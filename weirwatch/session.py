@@ -6,12 +6,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.sources.files import Files
 
+# Spark otherwise keeps the shuffle files of a finished write until their owner is garbage.
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -95,6 +101,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    """Write rows as a new Parquet table in a folder, so that later passes read what they need."""
+    spark = rows.sparkSession
+    table = f"{folder}/table-{uuid.uuid4().hex[:12]}"
+    with fallback_settings(spark, RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(table, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function that stores intermediate tables in the shared folder until the block ends."""
+    with scratch_folder(spark) as folder:
+        yield partial(stored_in, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the passes of a fit. Lineage is kept, so lost blocks are computed again."""

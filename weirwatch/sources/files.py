@@ -24,6 +24,11 @@ class Files:
             system = system.getRawFileSystem()
         return system, path
 
+    def uri(self, location: str) -> str:
+        """The location with its scheme, so that it means the same to libraries other than Spark."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at the location."""
         system, path = self._locate(location)
