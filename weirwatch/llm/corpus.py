@@ -27,8 +27,8 @@ def row_key(id_column: str = "doc_id", content_column: str = "text") -> Column:
     Ids may be null or repeated. This key is never null, and only rows that are equal in both
     share it, so a verdict on one text is never applied to another.
     """
-    content = F.xxhash64(content_column).alias("content")
-    return F.struct(F.col(id_column).cast("bigint").alias("id"), content)
+    # With the type that it has when stored, a join needs no cast and so can reuse a shuffle.
+    return F.struct(id_column, F.xxhash64(content_column)).cast(KEY)
 
 
 def text_bytes(column: str = "text") -> Column:
