@@ -20,6 +20,10 @@ from weirwatch.operators.lookup import salted_join
 from weirwatch.session import Keep
 
 SHINGLES_PER_BUCKET = 1 << 21
+BUCKET_ROW = (
+    "bucket bigint, single array<int>, single_ids array<bigint>, "
+    "repeated array<int>, repeated_ids array<bigint>"
+)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -63,8 +67,8 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataF
     """Per `id`, no less than the number of its shingles that are `shared` with any other row.
 
     All shingles of all texts are counted. They travel as arrays of 32-bit fingerprints, one row
-    per batch and bucket, and one that repeats within its batch travels once and without an owner.
-    A collision of fingerprints can only make a shingle look shared.
+    per batch and bucket. One that repeats within its batch travels once, and its owners are dealt
+    out evenly, so no bucket is hot. A collision can only make a shingle look shared.
     """
     total = described.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     buckets = max(1, math.ceil(total / SHINGLES_PER_BUCKET))
@@ -76,11 +80,9 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataF
             yield _bucket_rows(sets.flatten().to_numpy(), ids, buckets)
 
     with_ids = texts.select("key.id", "text").where(F.col("id").isNotNull())
-    schema = "bucket bigint, single array<int>, ids array<bigint>, repeated array<int>"
-    scattered = with_ids.mapInArrow(scatter, schema).groupBy("bucket")
-    private = scattered.applyInArrow(_private_counts, "id bigint, private bigint")
-    changes = described.select("key.id", "n_shingles").union(private.selectExpr("id", "-private"))
-    return changes.groupBy("id").agg(F.sum("n_shingles").alias("shared"))
+    scattered = with_ids.mapInArrow(scatter, BUCKET_ROW).groupBy("bucket")
+    sharing = scattered.applyInArrow(_owners_of_shared, "ids array<bigint>")
+    return sharing.select(F.explode("ids").alias("id")).groupBy("id").count().toDF("id", "shared")
 
 
 def neighbourhoods(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
@@ -113,6 +115,7 @@ def _bucket_rows(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Record
     # Keeping the order of the texts leaves runs of equal ids, which compress well.
     copies = np.zeros(len(hashes), np.int64)
     copies[order[bounds[:-1]]] = np.diff(bounds)
+    repeated_ids = ids[copies != 1]
     bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
     by_bucket = np.argsort(bucket, kind="stable")
     bucket, copies = bucket[by_bucket], copies[by_bucket]
@@ -122,23 +125,27 @@ def _bucket_rows(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Record
         return pa.ListArray.from_arrays(offsets_of(chosen)[bounds], values[by_bucket[chosen]])
 
     prints = hashes.astype(np.int32)
+    even_shares = bounds * len(repeated_ids) // max(1, len(hashes))
     return pa.record_batch(
         {
             "bucket": bucket[bounds[:-1]].astype(np.int64),
             "single": lists(prints, copies == 1),
-            "ids": lists(ids, copies == 1),
+            "single_ids": lists(ids, copies == 1),
             "repeated": lists(prints, copies > 1),
+            "repeated_ids": pa.ListArray.from_arrays(even_shares, repeated_ids),
         }
     )
 
 
-def _private_counts(bucket: pa.Table) -> pa.Table:
-    single, ids, repeated = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("single", "ids", "repeated")
-    )
-    prints = np.concatenate([single, repeated]).astype(np.int64)
+def _owners_of_shared(bucket: pa.Table) -> pa.Table:
+    """One row with an id for each shared shingle of its text."""
+
+    def all_of(column: str) -> np.ndarray:
+        return bucket[column].combine_chunks().flatten().to_numpy()
+
+    prints = np.concatenate([all_of("single"), all_of("repeated")]).astype(np.int64)
     entries = np.sort(prints << 32 | np.arange(len(prints)))
-    bounds = run_bounds(entries >> 32)
-    alone = entries[bounds[:-1][np.diff(bounds) == 1]] & 0xFFFFFFFF
-    counts = pa.array(ids[alone[alone < len(ids)]]).value_counts()
-    return pa.table({"id": counts.field("values"), "private": counts.field("counts")})
+    holders, ids = np.diff(run_bounds(entries >> 32)), all_of("single_ids")
+    shared = np.sort(entries[np.repeat(holders > 1, holders)] & 0xFFFFFFFF)
+    found = np.concatenate([ids[shared[shared < len(ids)]], all_of("repeated_ids")])
+    return pa.table({"ids": pa.ListArray.from_arrays([0, len(found)], found)})
