@@ -48,11 +48,11 @@ def members_of(text: Column) -> Column:
     return F.when(~is_foreign, _using(parsed, of_whole_object))
 
 
-def strict_fields(text: Column) -> Column:
-    """The 17 fields as an array of doubles; null unless the text is one object."""
+def strict_fields(text: Column, keys: Sequence[str] = DECLARED_FIELDS) -> Column:
+    """The values of some keys as an array of doubles; null unless the text is one object."""
 
     def fields(members: Column) -> Column:
-        names = name_array(DECLARED_FIELDS)
+        names = name_array(keys)
         values = F.transform(names, lambda name: number_of(member_value(members, name)))
         return F.when(members.isNotNull(), values)
 

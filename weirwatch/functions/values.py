@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weirwatch.defaults import DECISION_THRESHOLD
-from weirwatch.record import FEATURES, FIELDS
+from weirwatch.record import FEATURES, FIELDS, PLANT, Sensors
 
 NORMAL, ANOMALY, QUARANTINE = "normal", "anomaly", "quarantine"
 
@@ -27,15 +27,15 @@ def is_labelled() -> Column:
     return F.expr("(label IN (0, 1)) IS TRUE")
 
 
-def has_finite_features() -> Column:
-    """Whether all 16 features are finite. Never null."""
-    each = " AND ".join(f"abs({name}) < double('inf')" for name in FEATURES)
+def has_finite_features(sensors: Sensors = PLANT) -> Column:
+    """Whether all features are finite. Never null."""
+    each = " AND ".join(f"abs({name}) < double('inf')" for name in sensors.features)
     return F.expr(f"({each}) IS TRUE")
 
 
-def is_usable() -> Column:
+def is_usable(sensors: Sensors = PLANT) -> Column:
     """Whether a model can be fitted on the record. Never null."""
-    return is_labelled() & has_finite_features()
+    return is_labelled() & has_finite_features(sensors)
 
 
 def class_name() -> Column:

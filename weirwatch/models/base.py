@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.models.numerics import matrix
-from weirwatch.record import FEATURES
+from weirwatch.record import PLANT, Sensors
 
 
 class DamagedModelWarning(UserWarning):
@@ -27,6 +27,11 @@ def warn_of_damage(model: str, missing: int) -> None:
 class Model(ABC):
     """A classifier of sensor records."""
 
+    @property
+    def sensors(self) -> Sensors:
+        """The features that the model takes."""
+        return PLANT
+
     @classmethod
     @abstractmethod
     def read(cls, spark: SparkSession, folder: str) -> "Model":
@@ -59,7 +64,7 @@ class MatrixModel(Model):
 
     @abstractmethod
     def judge(self, features: np.ndarray) -> Verdicts:
-        """Verdicts for rows of 16 features, in which `null_value` stands for null."""
+        """Verdicts for rows of features, in which `null_value` stands for null."""
 
     def as_parameters(self, spark: SparkSession) -> "MatrixModel":
         return self
@@ -77,5 +82,5 @@ class MatrixModel(Model):
                 names=["probability", "prediction"],
             )
 
-        judged = records.withColumn("_verdict", verdict(*FEATURES))
+        judged = records.withColumn("_verdict", verdict(*self.sensors.features))
         return judged.select("*", "_verdict.*").drop("_verdict")

@@ -1,6 +1,7 @@
 """Classifiers fitted by Spark ML, saved together with the order of their features."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -17,12 +18,13 @@ from weirwatch.functions.values import decide
 from weirwatch.models.base import MatrixModel, Model
 from weirwatch.models.logistic import LogisticModel
 from weirwatch.models.trees import BoostedTrees, Forest
-from weirwatch.record import FEATURES
+from weirwatch.record import FEATURES, PLANT, Sensors
 
 
-def feature_assembler() -> VectorAssembler:
+def feature_assembler(sensors: Sensors = PLANT) -> VectorAssembler:
     """Packs the features into a vector in declared order, with NaN for null."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    columns = list(sensors.features)
+    return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,17 @@ class FittedClassifier(Model):
     fitted: PipelineModel
 
     def __post_init__(self):
-        if tuple(name.lower() for name in self.feature_names) != FEATURES:
+        names = tuple(name.lower() for name in self.feature_names)
+        if names != FEATURES and set(names) == set(FEATURES):
             raise ValueError(
                 f"The model takes {self.feature_names}, not the declared features in their order."
             )
 
+    @cached_property
+    def sensors(self) -> Sensors:
+        names = tuple(self.feature_names)
+        return PLANT if tuple(map(str.lower, names)) == FEATURES else Sensors(names)
+
     @property
     def feature_names(self) -> list[str]:
         """The features in the order and spelling in which the model was fitted on them."""
@@ -49,7 +57,7 @@ class FittedClassifier(Model):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FittedClassifier":
-        """Load a saved model; fail unless its features are the declared ones, in order."""
+        """Load a saved model; fail if it has the plant's features in another order."""
         fitted = PipelineModel.read().session(spark).load(folder)
         # However the model was saved, a null must neither fail a stream nor drop its record.
         fitted.stages[0].setHandleInvalid("keep")
@@ -59,6 +67,8 @@ class FittedClassifier(Model):
         self.fitted.write().session(spark).save(folder)
 
     def as_parameters(self, spark: SparkSession) -> MatrixModel:
+        if self.sensors != PLANT:
+            raise ValueError("Tables of weights and nodes are for the plant's sensors only.")
         match self.classifier:
             case LogisticRegressionModel():
                 return LogisticModel.from_classifier(self.classifier)
@@ -69,7 +79,7 @@ class FittedClassifier(Model):
         raise TypeError(f"A {type(self.classifier).__name__} has no plain form.")
 
     def score(self, records: DataFrame) -> DataFrame:
-        spelling = dict(zip(FEATURES, self.feature_names))
+        spelling = dict(zip(self.sensors.features, self.feature_names))
         scored = self.fitted.transform(records.withColumnsRenamed(spelling))
         attack = vector_to_array(F.col(self.classifier.getProbabilityCol()))[1]
         kept = [f"`{spelling.get(name, name)}` AS `{name}`" for name in records.columns]

@@ -2,9 +2,9 @@
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -13,13 +13,14 @@ from weirwatch.defaults import DECISION_THRESHOLD
 from weirwatch.models.base import MatrixModel, Verdicts, warn_of_damage
 from weirwatch.models.graph_export import dense_graph
 from weirwatch.models.numerics import sigmoid, slices
-from weirwatch.models.scaler import MEAN_FILE, STD_FILE, Scaler, read_exported
-from weirwatch.record import FEATURES
+from weirwatch.models.scaler import Scaler, read_exported
+from weirwatch.record import Sensors
 from weirwatch.sources.files import Files
 from weirwatch.sources.small import fetch, small_table
 from weirwatch.sources.tables import NETWORK_UNITS
 
 GRAPH_FILE = "network.onnx"
+NULL_FILL = 0.0
 NORM_EPSILON = 0.001
 MAX_UNITS = 8_192
 
@@ -44,11 +45,18 @@ class Layer(NamedTuple):
 
 
 class ScaledNetwork(MatrixModel):
-    """Nulls count as 0 before scaling. A NaN or infinite input gives no probability, no alarm."""
+    """Nulls are filled before scaling. A NaN or infinite input gives no probability, no alarm."""
 
-    null_value = 0.0
     scaler: Scaler
 
+    @property
+    def sensors(self) -> Sensors:
+        return self.scaler.sensors
+
+    def with_inputs(self, null_value: float, epsilon: float) -> Self:
+        """The same network with another fill for nulls, and another addition to each deviation."""
+        return replace(self, scaler=replace(self.scaler, epsilon=epsilon), null_value=null_value)
+
     def judge(self, features: np.ndarray) -> Verdicts:
         inputs = self.scaler.inputs(features)
         scorable = np.isfinite(inputs).all(axis=1)
@@ -68,14 +76,16 @@ class Network(ScaledNetwork):
 
     layers: Sequence[Layer]
     scaler: Scaler
+    null_value: float = NULL_FILL
 
     def __post_init__(self):
         inputs = [layer.weights.shape[0] for layer in self.layers]
         units = [layer.weights.shape[1] for layer in self.layers]
-        if [*inputs, 1] != [len(FEATURES), *units]:
+        features = len(self.sensors.declared)
+        if [*inputs, 1] != [features, *units]:
             raise ValueError(
                 f"Layers of {inputs} inputs and {units} units don't lead from "
-                f"{len(FEATURES)} features to one output."
+                f"{features} features to one output."
             )
 
     @classmethod
@@ -139,18 +149,19 @@ class Network(ScaledNetwork):
 
 @dataclass(eq=False)
 class NetworkGraph(ScaledNetwork):
-    """Any ONNX graph from 16 scaled floats to a probability. Executors need `onnxruntime`."""
+    """Any ONNX graph from scaled floats to a probability. Executors need `onnxruntime`."""
 
     graph: bytes
     scaler: Scaler
+    null_value: float = NULL_FILL
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "NetworkGraph":
         """Load the graph and the scaler; fail unless their sizes fit the features."""
-        graph, means, stds = read_exported(spark, folder, GRAPH_FILE, MEAN_FILE, STD_FILE)
-        if _open_graph(graph).get_inputs()[0].shape[1:] != [len(FEATURES)]:
-            raise ValueError(f"The graph in {folder} doesn't take {len(FEATURES)} features.")
-        return cls(graph, Scaler.parse(means, stds))
+        [graph], scaler = read_exported(spark, folder, GRAPH_FILE), Scaler.read(spark, folder)
+        if _open_graph(graph).get_inputs()[0].shape[1:] != [len(scaler.means)]:
+            raise ValueError(f"The graph in {folder} doesn't take {len(scaler.means)} features.")
+        return cls(graph, scaler)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         Files(spark).create(f"{folder}/{GRAPH_FILE}", self.graph)
@@ -165,7 +176,7 @@ class NetworkGraph(ScaledNetwork):
 
     def __getstate__(self) -> dict:
         """Leave the native session behind; each task opens its own."""
-        return {"graph": self.graph, "scaler": self.scaler}
+        return {"graph": self.graph, "scaler": self.scaler, "null_value": self.null_value}
 
 
 def _open_graph(graph: bytes):

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from weirwatch.record import FEATURES
+from weirwatch.record import PLANT, Sensors
 from weirwatch.sources.files import Files
 from weirwatch.sources.small import fetch
 from weirwatch.sources.tables import NETWORK_FILES
 
 MEAN_FILE, STD_FILE = "scaler_mean.txt", "scaler_std.txt"
+# Names the features, a line each, of a network that doesn't take the plant's.
+SENSORS_FILE = "sensors.txt"
 # Added to every deviation, so that a constant sensor doesn't divide by zero.
 EPSILON = 1e-7
 
@@ -36,40 +38,49 @@ class Scaler:
 
     means: tuple[float, ...]
     stds: tuple[float, ...]
+    sensors: Sensors = PLANT
+    epsilon: float = EPSILON
 
     def __post_init__(self):
+        wanted = len(self.sensors.declared)
         for name, numbers in ((MEAN_FILE, self.means), (STD_FILE, self.stds)):
-            if len(numbers) != len(FEATURES):
-                raise ValueError(f"{name} has {len(numbers)} numbers, not {len(FEATURES)}.")
+            if len(numbers) != wanted:
+                raise ValueError(f"{name} has {len(numbers)} numbers, not {wanted}.")
 
     @classmethod
-    def parse(cls, means: bytes, stds: bytes) -> "Scaler":
+    def parse(cls, means: bytes, stds: bytes, sensors: Sensors = PLANT) -> "Scaler":
         """A scaler from the text of its two files: numbers without names, between white space."""
-        return cls(tuple(map(float, means.split())), tuple(map(float, stds.split())))
+        return cls(tuple(map(float, means.split())), tuple(map(float, stds.split())), sensors)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Scaler":
         """Load both files; fail unless each has one number per feature."""
-        return cls.parse(*read_exported(spark, folder, MEAN_FILE, STD_FILE))
+        files, names, sensors = Files(spark), f"{folder}/{SENSORS_FILE}", PLANT
+        if files.exists(names):
+            sensors = Sensors(tuple(files.read(names).decode().split()))
+        return cls.parse(*read_exported(spark, folder, MEAN_FILE, STD_FILE), sensors)
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame) -> "Scaler":
+    def from_statistics(cls, statistics: DataFrame, sensors: Sensors = PLANT) -> "Scaler":
         """A scaler from rows of position, mean and scale. A feature without values gets NaN."""
-        rows = fetch(statistics, len(FEATURES)).sort_by("position")
-        return cls(*(tuple(rows[name].to_numpy().tolist()) for name in ("mean", "scale")))
+        rows = fetch(statistics, len(sensors.declared)).sort_by("position")
+        return cls(*(tuple(rows[name].to_numpy().tolist()) for name in ("mean", "scale")), sensors)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the two files, a number per line, with enough digits to read back exactly."""
         for name, numbers in ((MEAN_FILE, self.means), (STD_FILE, self.stds)):
             text = "".join(f"{number:.18e}\n" for number in numbers)
             Files(spark).create(f"{folder}/{name}", text.encode())
+        if self.sensors != PLANT:
+            names = "".join(f"{name}\n" for name in self.sensors.declared)
+            Files(spark).create(f"{folder}/{SENSORS_FILE}", names.encode())
 
     def z_scores(self, null_value: float | None = None) -> dict[str, str]:
         """SQL for each feature's z-score in double precision, after filling nulls if asked to."""
         filled = "{}" if null_value is None else f"coalesce({{}}, double('{null_value}'))"
         return {
-            name: f"({filled.format(name)} - double('{mean}')) / double('{std + EPSILON}')"
-            for name, mean, std in zip(FEATURES, self.means, self.stds)
+            name: f"({filled.format(name)} - double('{mean}')) / double('{std + self.epsilon}')"
+            for name, mean, std in zip(self.sensors.features, self.means, self.stds)
         }
 
     def standardize(self, records: DataFrame, null_value: float = 0.0) -> DataFrame:
@@ -83,4 +94,4 @@ class Scaler:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """What `standardize` gives, for a matrix whose nulls are filled."""
         with np.errstate(all="ignore"):
-            return ((features - self.means) / np.add(self.stds, EPSILON)).astype(np.float32)
+            return ((features - self.means) / np.add(self.stds, self.epsilon)).astype(np.float32)

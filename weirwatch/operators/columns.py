@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.record import FIELDS
+from weirwatch.record import PLANT, Sensors
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,9 +29,9 @@ def hashable_columns(rows: DataFrame) -> list[Column]:
     ]
 
 
-def fields_from(values: str, places: str | None = None) -> list[str]:
-    """SQL for the 17 fields of an array: in declared order, or at the places of a second array."""
+def fields_from(values: str, places: str | None = None, sensors: Sensors = PLANT) -> list[str]:
+    """SQL for the fields of an array: in declared order, or at the places of a second array."""
     return [
         f"get({values}, {f'{places}[{index}]' if places else index}) AS {name}"
-        for index, name in enumerate(FIELDS)
+        for index, name in enumerate(sensors.fields)
     ]

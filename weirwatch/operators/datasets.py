@@ -11,14 +11,21 @@ from weirwatch.functions.cells import NUMBER, WHOLE_NUMBER, cells, is_blank, num
 from weirwatch.functions.values import is_labelled, is_usable, name_array, packed
 from weirwatch.operators.columns import computed_once, fields_from
 from weirwatch.operators.lookup import attach
-from weirwatch.record import DECLARED_FIELDS, FEATURES, FIELDS, LINE_KEY
+from weirwatch.record import DECLARED_FIELDS, FEATURES, FIELDS, LINE_KEY, PLANT, Sensors
 from weirwatch.session import cut_lineage
 
 ACCEPTED = "accepted"
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file: `header_no`, the header's `names`, its `width`, and the 17 fields' `places` in it.
+def own_sensors(lines: DataFrame) -> Sensors:
+    """The features that a dataset names itself: all but `label` in the header of its first file."""
+    first = F.min(F.struct(*LINE_KEY, "line"))["line"].alias("header")
+    names = lines.agg(first).select(cells(F.col("header"))).first()[0] or []
+    return Sensors(tuple(name for name in names if name != "label"))
+
+
+def read_headers(lines: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
+    """Per file: `header_no`, the header's `names`, its `width`, and the fields' `places` in it.
 
     A place counts from 0, and is -1 for a field that the header lacks.
     """
@@ -28,9 +35,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
         F.col("first.line_no").alias("header_no"),
         cells(F.col("first.line")).alias("names"),
     )
-    places = F.transform(
-        name_array(DECLARED_FIELDS), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
+    wanted = name_array(sensors.declared_fields)
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     return cut_lineage(headers.withColumns({"width": F.size("names"), "places": places}))
 
 
@@ -46,16 +52,16 @@ def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.where(F.col("line_no") != F.col("header_no")).drop("header_no")
 
 
-def bind_by_name(records: DataFrame) -> DataFrame:
-    """Add the 17 fields and the number of `cells` to `record_lines`."""
+def bind_by_name(records: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
+    """Add the fields and the number of `cells` to `record_lines`."""
     return computed_once(records, "_numbers", numbers(F.col("line"))).selectExpr(
-        *records.columns, *fields_from("_numbers", "places"), "size(_numbers) AS cells"
+        *records.columns, *fields_from("_numbers", "places", sensors), "size(_numbers) AS cells"
     )
 
 
-def read_by_name(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def read_by_name(lines: DataFrame, headers: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
     """Records whose fields take the cell under the first header cell of exactly their name."""
-    return bind_by_name(record_lines(lines, headers)).select(*LINE_KEY, *FIELDS)
+    return bind_by_name(record_lines(lines, headers), sensors).select(*LINE_KEY, *sensors.fields)
 
 
 def read_by_position(lines: DataFrame) -> DataFrame:

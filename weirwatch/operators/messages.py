@@ -1,14 +1,15 @@
 """From JSON payloads to sensor records and back."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions import payloads
 from weirwatch.functions.values import packed
 from weirwatch.operators.columns import computed_once, fields_from
-from weirwatch.record import DECLARED_FIELDS, FIELDS
+from weirwatch.record import DECLARED_FIELDS, FIELDS, PLANT, Sensors
 
-_PLAIN_SCHEMA = ", ".join(f"{name} double" for name in DECLARED_FIELDS) + ", _rejected string"
 _PLAIN_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,26 +17,33 @@ _PLAIN_OPTIONS = {
 }
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the 17 fields of each `payload`, and `malformed`. No payload fails the job.
+def decode(messages: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
+    """Add the fields of each `payload`, and `malformed`. No payload fails the job.
 
     A field takes the last top-level key of exactly its declared name. Numbers give their value, as
     do NaN, Infinity and -Infinity, bare or quoted; anything else makes that field null. A payload
-    that is not one whole JSON object in UTF-8 is malformed and gives 17 nulls.
+    that is not one whole JSON object in UTF-8 is malformed and gives only nulls.
 
     A flat object of plain numbers is parsed once, by schema. Only the few other payloads go
     through the slower, strict reading.
     """
+    parsed, values = _decoding(sensors.declared_fields)
+    return computed_once(messages.withColumn("_parsed", parsed), "_values", values).selectExpr(
+        *messages.columns, *fields_from("_values", sensors=sensors), "_values IS NULL AS malformed"
+    )
+
+
+@cache
+def _decoding(keys: tuple[str, ...]) -> tuple[Column, Column]:
+    """A payload parsed by schema, and its values given that. Built once, not for every batch."""
     text, parsed = F.col("payload").cast("string"), F.col("_parsed")
     is_accepted = parsed.isNotNull() & parsed["_rejected"].isNull()
     is_plain = is_accepted & payloads.ends_at_first_brace(text) & F.is_valid_utf8(text)
-    plain_values = packed([f"_parsed.{name}" for name in DECLARED_FIELDS])
-    strict_values = payloads.strict_fields(payloads.payload_text())
+    plain_values = packed([f"_parsed.{name}" for name in keys])
+    strict_values = payloads.strict_fields(payloads.payload_text(), keys)
     values = F.when(is_plain, plain_values).otherwise(strict_values)
-    staged = messages.withColumn("_parsed", F.from_json(text, _PLAIN_SCHEMA, _PLAIN_OPTIONS))
-    return computed_once(staged, "_values", values).selectExpr(
-        *messages.columns, *fields_from("_values"), "_values IS NULL AS malformed"
-    )
+    schema = "".join(f"{name} double, " for name in keys) + "_rejected string"
+    return F.from_json(text, schema, _PLAIN_OPTIONS), values
 
 
 def encode(records: DataFrame) -> DataFrame:
@@ -46,11 +54,12 @@ def encode(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_portable(records: DataFrame) -> DataFrame:
-    """Replace the fields by a `payload` that any JSON parser reads: 17 keys, null unless finite."""
-    others = [name for name in records.columns if name not in FIELDS]
-    finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in FIELDS]
-    payload = payloads.json_value(FIELDS, keep_nulls=True)
+def encode_portable(records: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
+    """Replace the fields by a `payload` for any JSON parser: all keys, null unless finite."""
+    fields = sensors.fields
+    others = [name for name in records.columns if name not in fields]
+    finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in fields]
+    payload = payloads.json_value(fields, keep_nulls=True)
     return records.selectExpr(*others, *finite).select(*others, payload.alias("payload"))
 
 

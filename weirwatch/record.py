@@ -1,5 +1,8 @@
 """The sensor record and the names that every job shares."""
 
+import re
+from dataclasses import dataclass
+
 # The plant's sensors in declared order, spelled as in CSV headers and JSON keys.
 DECLARED_FEATURES = (
     "Treat_ScenarioID",
@@ -29,3 +32,42 @@ MESSAGE_KEY = ("run_id", "partition_no", "msg_offset")
 PARTITION_KEY = ("run_id", "partition_no")
 LINE_KEY = ("file_id", "line_no")
 BATCH_KEY = ("run_id", "batch_id")
+
+# The columns that jobs put beside a record's features.
+_RESERVED = {
+    *(*MESSAGE_KEY, *LINE_KEY, "sent_at", "payload", "malformed", "digest", "payload_sha256"),
+    *("line", "width", "places", "cells", "position", "label", "split", "class_rows"),
+    *("features", "rawprediction", "probability", "prediction", "reason", "route"),
+}
+
+
+@dataclass(frozen=True)
+class Sensors:
+    """The features of a record, in order and spelled as in CSV headers and JSON keys."""
+
+    declared: tuple[str, ...]
+
+    def __post_init__(self):
+        taken = set(_RESERVED)
+        for name in self.declared or ("",):
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) or name.lower() in taken:
+                raise ValueError(f"A sensor needs a plain name of its own, which {name!r} is not.")
+            taken.add(name.lower())
+
+    @property
+    def declared_fields(self) -> tuple[str, ...]:
+        """The declared names and the label."""
+        return (*self.declared, "label")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The names as columns. Those of the plant's own sensors are in lower case."""
+        return tuple(name.lower() if name in DECLARED_FEATURES else name for name in self.declared)
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The feature columns and the label."""
+        return (*self.features, "label")
+
+
+PLANT = Sensors(DECLARED_FEATURES)
