@@ -1,5 +1,8 @@
 """Training jobs reach their accuracy on held-out records and save what they report."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -16,9 +19,11 @@ from weirwatch.operators import datasets, features, quality, splits
 from weirwatch.operators.messages import decode
 from weirwatch.plans import streams, training
 from weirwatch.record import FEATURES, FIELDS, LINE_KEY, MESSAGE_KEY
+from weirwatch.session import fallback_settings
 from weirwatch.sources.small import read_report
 from weirwatch.sources.tables import DATASET_LINES, MESSAGES, READINGS
 from weirwatch.training import insight, jobs, output_unit, selection
+from weirwatch.training import network as averaging
 from weirwatch.training.classifiers import (
     CLASSIFIERS,
     fit_classifier,
@@ -87,7 +92,7 @@ def test_network_job(spark, medium_dir, tmp_path):
 def test_a_dataset_taken_in_portions_is_learnt_and_measured_whole(spark, medium_dir):
     records = splits.random_split(READINGS.read(spark, medium_dir).where(is_usable()), READINGS.key)
     scaler = Scaler.from_statistics(features.scaler_statistics(records))
-    recipe = NetworkRecipe(epochs=3, batch_rows=16, shard_batches=(16, 24))
+    recipe = NetworkRecipe(epochs=3, batch_rows=16, shards=2, batches_per_average=150)
     network, epochs = fit_network(records, READINGS.key, scaler, recipe)
     accuracy, last = accuracies(network.score(records), "split"), epochs.collect()[-1]
     assert accuracy["test",] >= 0.90
@@ -95,6 +100,32 @@ def test_a_dataset_taken_in_portions_is_learnt_and_measured_whole(spark, medium_
     assert last.test_accuracy == pytest.approx(accuracy["test",])
 
 
+def test_the_network_takes_a_step_per_batch_and_is_the_same_at_any_parallelism(
+    spark, small_dir, models, settings, monkeypatch
+):
+    records = splits.random_split(READINGS.read(spark, small_dir).where(is_usable()), READINGS.key)
+    recipe, verdicts = NetworkRecipe(epochs=2, batch_rows=64, shards=4), []
+    passes = Mock(wraps=averaging._run_shards)
+    monkeypatch.setattr(averaging, "_run_shards", passes)
+    for tasks in ("1", "7"):
+        settings({"spark.sql.shuffle.partitions": tasks})
+        with fallback_settings(spark, {"spark.sql.files.minPartitionNum": tasks}):
+            rows = records.repartition(int(tasks))
+            network, _ = fit_network(rows, READINGS.key, models["network"].scaler, recipe)
+        verdicts.append(rows_of(network.score(records).select("reading_id", "probability")))
+    assert verdicts[0] == verdicts[1]
+    steps, batches = passes.call_args.args[4], records.where("split = 'train'").count() / 64
+    assert 2 * batches - 1 <= steps <= 2 * batches + 3
+
+
+def test_a_job_leaves_no_copy_of_its_records_behind(spark, small_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("**/*.parquet"))
+    locations = DATASET_LINES.path(small_dir), str(tmp_path / "model"), str(tmp_path / "report")
+    assert jobs.train_classifier(spark, random_forest(2, 2), *locations).count()
+    assert set(shared.glob("**/*.parquet")) == before
+
+
 def test_backpropagation_equals_numerical_differentiation():
     recipe = NetworkRecipe(hidden=(6, 5, 4), batch_rows=32)
     rng = np.random.default_rng(3)
@@ -157,6 +188,18 @@ def test_cross_validation_saves_its_best_setting(spark, medium_dir, tmp_path):
     assert read_report(spark, report, "folds").count() == 12
 
 
+def test_a_setting_is_validated_with_a_forest_fitted_at_that_setting(spark, small_dir, tmp_path):
+    readings = READINGS.read(spark, small_dir)
+    locations = str(tmp_path / "model"), str(tmp_path / "report")
+    scored = selection.tune_forest(readings, *locations, tree_counts=(2, 5), depths=(2, 6), folds=2)
+    records = splits.deal_folds(readings.where(is_usable()), READINGS.key, 2)
+    forest = fit_classifier(records.where("fold = 2"), random_forest(2, 2))
+    assert_rows(
+        scored.where("trees = 2 AND max_depth = 2 AND fold = 1").select("reading_id", "prediction"),
+        forest.score(records.where("fold = 1")).select("reading_id", "prediction"),
+    )
+
+
 def test_retraining_is_tested_on_the_latest_week_only(spark, medium_dir, models):
     scored = training.retrain_from_messages(spark, medium_dir)
     decoded = decode(MESSAGES.read(spark, medium_dir))

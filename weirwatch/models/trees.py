@@ -139,14 +139,6 @@ class Forest(TreeEnsemble):
     # The share of attacks among the node's training records.
     _saved_value = "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]))"
 
-    def pruned(self, trees: int, depth: int) -> Self:
-        """The first `trees` trees, ending at `depth`. The nodes there need a `leaf_value`."""
-        nodes = self.nodes.to_pandas()
-        *upper, lowest = _levels(nodes[nodes["tree_no"] < trees])[: depth + 1]
-        kept = pd.concat([*upper, lowest.drop(columns=_SPLIT_COLUMNS)])
-        kept = kept.assign(model_name=self.name).reindex(columns=nodes.columns)
-        return type(self)(pa.Table.from_pandas(kept, self.nodes.schema, preserve_index=False))
-
     def _verdicts(self, total: np.ndarray, voters: np.ndarray) -> Verdicts:
         with np.errstate(invalid="ignore"):
             probability = total / voters
