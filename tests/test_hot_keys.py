@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import plant
 from tests.compare import assert_rows
-from weirwatch.operators import ordered
+from weirwatch.operators import ordered, resources, topics
 from weirwatch.operators.lookup import attach
+from weirwatch.sources.small import small_table
+from weirwatch.sources.tables import BATCH_LOGS, RESOURCE_SAMPLES
 
 
 @pytest.fixture
@@ -77,3 +80,27 @@ def test_few_rows_are_not_broadcast_if_they_are_wide(
     lookup = spark.range(10).selectExpr("id AS key", f"repeat('x', {name_length}) AS name")
     plan = plan_of(attach(skewed, lookup, ["key"], max_broadcast_bytes=10_000))
     assert ("_salt" not in plan) == is_broadcast
+
+
+def test_a_large_lookup_is_cut_down_to_a_few_keys_and_then_broadcast(spark, skewed, plan_of):
+    lookup = spark.range(100_000).selectExpr("id AS key", "-id AS found")
+    joined = attach(skewed, lookup, ["key"], max_broadcast_bytes=10_000, few_keys=True)
+    assert "_salt" not in plan_of(joined)
+    assert_rows(joined, skewed.join(lookup, "key"))
+
+
+def test_a_burst_with_one_sending_time_is_matched_in_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    burst = plant.messages(spark, [b""] * 3000, times=[1] * 3000)
+    batches = small_table(spark, [(1, 5, plant.at(3), 1, 1, 0, 500)], BATCH_LOGS.schema)
+    matched = topics.delay_estimate(burst, batches)
+    tasks = matched.groupBy("batch_id", "delay_us", F.spark_partition_id()).count().collect()
+    assert {task[:2] for task in tasks} == {(5, 2_000_000)}
+    assert max(task["count"] for task in tasks) < 1000
+
+
+def test_a_sample_is_sent_on_once_unless_its_own_run_has_an_odd_batch(spark):
+    samples = small_table(spark, [(1, plant.START), (2, plant.START)], RESOURCE_SAMPLES.schema)
+    spans = small_table(spark, [(1, 20), (1, 20), (2, 20), (2, 56)], "run_id bigint, bits int")
+    sent = resources.samples_by_cell_size(samples, spans).select("run_id", "sample_bits")
+    assert_rows(sent, [(1, 20), (2, 20), (2, 56)])

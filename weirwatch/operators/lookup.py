@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A lookup row is copied once per salt, so copies add at most a hundredth to the shuffled rows.
 ROWS_PER_SALT = 100
 SALTS_PER_TASK = 8
+STREAM_SALTS = 32
 MAX_HOT_KEYS = 10_000
 
 
@@ -23,18 +24,24 @@ def attach(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
+    few_keys: bool = False,
 ) -> DataFrame:
-    """An inner, left or semi join of rows with a lookup that is cheap to read.
+    """An inner, left, semi or anti join of rows with a lookup that is cheap to read.
 
-    A lookup that is measured and found small is broadcast. A larger one is joined by shuffle, with
-    each hot key split in proportion to its rows. Streams need no such split: their batch cap
-    bounds every key.
+    A lookup that is measured and found small is broadcast. If the rows have `few_keys`, as a
+    micro-batch has, a larger one is first cut down to those. What is still too large is joined by
+    shuffle, with hot keys split.
     """
     keys = list(keys)
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return rows.join(lookup, keys, how)
+        # A stream can't be asked for its hot keys, so all are split alike.
+        salts = F.lit(min(STREAM_SALTS, shuffle_partitions(rows.sparkSession)))
+        return _join_on_salt(rows, lookup, keys, how, salts, F.xxhash64(*hashable_columns(rows)))
+    if few_keys:
+        needed = cut_lineage(lookup.join(rows.select(keys).distinct(), keys, "left_semi"))
+        return attach(rows, needed, keys, how, max_broadcast_bytes, rows_per_salt)
     return salted_join(rows, lookup, keys, how, rows_per_salt=rows_per_salt)
 
 
@@ -63,13 +70,18 @@ def salted_join(
     )
     hot = F.broadcast(cut_lineage(hot))
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    salts = F.coalesce("_salts", F.lit(1))
     spread = F.xxhash64(F.spark_partition_id(), *hashable_columns(rows))
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(spread, salts))
-    copies = lookup.join(hot, is_hot, "left")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.drop(*hot.columns).join(copies.drop(*hot.columns), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    sides = (side.join(hot, is_hot, "left").drop(*hot.columns[:-1]) for side in (rows, lookup))
+    return _join_on_salt(*sides, keys, how, F.coalesce("_salts", F.lit(1)), spread)
+
+
+def _join_on_salt(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salts: Column, spread: Column
+) -> DataFrame:
+    """Join each row, under one of its key's `salts`, with the lookup's copy for that salt."""
+    salted = rows.withColumn("_salt", F.pmod(spread, salts)).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def size_in_bytes(rows: DataFrame) -> int:

@@ -94,14 +94,7 @@ def usage_per_batch(logs: DataFrame, samples: DataFrame) -> DataFrame:
     )
     covered = F.expr("sequence(least(after, before) >> bits, before >> bits)")
     cells = spans.withColumn("cell", F.explode(covered))
-
-    sizes = [row[0] for row in logs.select(_cell_bits()).distinct().collect()]
-    points = (
-        samples.distinct()
-        .withColumn("at", epoch_micros("sampled_at"))
-        .withColumn("sample_bits", F.explode(F.lit(sizes).cast("array<int>")))
-        .withColumnRenamed("run_id", "sample_run_id")
-    )
+    points = samples_by_cell_size(samples, spans).withColumnRenamed("run_id", "sample_run_id")
     overlaps = F.expr(
         "run_id = sample_run_id AND bits = sample_bits AND cell = at >> sample_bits "
         "AND at > after AND at < before"
@@ -113,6 +106,13 @@ def usage_per_batch(logs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def samples_by_cell_size(samples: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each distinct sample once for every cell size that a batch of its own run uses."""
+    sizes = spans.groupBy("run_id").agg(F.collect_set("bits").alias("sample_bits"))
+    timed = samples.distinct().withColumn("at", epoch_micros("sampled_at"))
+    return attach(timed, sizes, ["run_id"]).withColumn("sample_bits", F.explode("sample_bits"))
+
+
 def _cell_bits() -> Column:
     """The cell size for a batch, so that even an absurd latency gives only a few cells."""
     fits = (
