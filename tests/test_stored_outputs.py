@@ -38,7 +38,8 @@ def test_live_and_exported_logs_state_the_same_rates(spark, tmp_path):
     assert [tuple(line.split(",")[-2:]) for line in lines[1:]] == [case[2:] for case in RATES]
 
     records = batches.with_logged_rates(live.read(spark).withColumn("run_id", F.lit(3)))
-    files = Path(metric_log.export_logs(records, str(tmp_path / "export"))).glob("run_id=3/part-*")
+    folder = Path(metric_log.export_logs(records, str(tmp_path / "export")))
+    files = folder.glob("*/run_id=3/part-*")
     assert "".join(file.read_text() for file in sorted(files)).splitlines() == lines
 
 
@@ -54,28 +55,29 @@ def test_a_long_runs_log_is_written_in_ordered_parts_with_one_header(
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, awkward_dir)))
     folder = Path(metric_log.export_logs(records, str(tmp_path)))
-    assert len(list(folder.glob(f"run_id={2**62}/part-*"))) > 1
+    assert len(list(folder.glob(f"*/run_id={2**62}/part-*"))) > 1
     for run_id, batch_ids in rows_of(records.groupBy("run_id").agg(F.collect_list("batch_id"))):
-        files = sorted(folder.glob(f"run_id={run_id}/part-*"))
+        files = sorted(folder.glob(f"*/run_id={run_id}/part-*"))
         header, *lines = "".join(file.read_text() for file in files).splitlines()
         assert header == metric_log.HEADER
         assert [int(line.split(",")[1]) for line in lines] == sorted(batch_ids)
 
 
-def test_the_logs_of_many_runs_are_packed_into_one_table_line_for_line(
-    spark, awkward_dir, tmp_path
-):
-    records = batches.with_logged_rates(batches.standing_rows(BATCH_LOGS.read(spark, awkward_dir)))
-    apart = Path(metric_log.export_logs(records, str(tmp_path)))
-    folder = metric_log.export_logs(records, str(tmp_path), max_folders=2)
-    assert not list(Path(folder).glob("run_id=*"))
-    packed = {}
-    for run_id, _, line in sorted(rows_of(BATCH_LOG_LINES.read(spark, folder))):
-        packed[f"run_id={run_id}"] = packed.get(f"run_id={run_id}", "") + f"{line}\n"
-    assert packed == {
-        run.name: "".join(file.read_text() for file in sorted(run.glob("part-*")))
-        for run in apart.glob("run_id=*")
-    }
+def test_each_of_thousands_of_runs_gets_its_own_csv_log(spark, tmp_path):
+    runs = 5_050
+    logged = spark.range(2 * runs).selectExpr(
+        "id DIV 2 AS run_id",
+        "id % 2 AS batch_id",
+        "timestamp_ntz'2025-03-09 02:30' AS logged_at",
+        *(f"id AS {name}" for name in batches.NUMBERS),
+    )
+    folder = Path(metric_log.export_logs(batches.with_logged_rates(logged), str(tmp_path)))
+    logs = list(folder.glob("bucket=*/run_id=*"))
+    assert len(logs) == runs
+    for log in logs:
+        header, *lines = "".join(file.read_text() for file in sorted(log.glob("part-*"))).split()
+        assert header == metric_log.HEADER
+        assert [(line.count(","), line.split(",")[1]) for line in lines] == [(7, "0"), (7, "1")]
 
 
 @pytest.mark.parametrize("lost_bytes", [1, 2, 30])

@@ -1,5 +1,6 @@
 """The CSV metric log: a header, then one line per micro-batch."""
 
+import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from weirwatch.functions.cells import is_blank
 from weirwatch.functions.times import iso_text
 from weirwatch.operators.columns import computed_once
-from weirwatch.session import cut_lineage, shuffle_partitions
+from weirwatch.session import shuffle_partitions
 from weirwatch.sources.files import Files
-from weirwatch.sources.tables import BATCH_LOG_LINES
 from weirwatch.sources.versions import publish
 
 HEADER = (
@@ -30,7 +30,7 @@ COLUMNS = {
     "input_rows_per_s": "double",
     "processed_rows_per_s": "double",
 }
-MAX_LOG_FOLDERS = 5_000
+LOG_BUCKETS = 256
 
 # A time to the minute, second or nanosecond, five whole numbers and two decimals.
 _LINE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(,\d{1,18}){5}(,\d++\.\d++){2}\z"
@@ -64,15 +64,17 @@ class MetricLog:
         rates = [_rate_text(counts.total_rows, span) for span in (trigger_ms, latency_ms)]
         line = ",".join(map(str, [now, batch_id, *counts, latency_ms, *rates]))
 
-        files = Files(spark)
-        tail = files.tail(self.file, _TAIL_BYTES) if files.exists(self.file) else b""
-        *whole, torn = tail.decode(errors="replace").split("\n")
-        if not whole or whole[-1].split(",")[1:2] != [str(batch_id)]:
+        tail = self._tail(spark)
+        if _last_batch_id(tail) != batch_id:
             # A line that a crash cut short gets a surplus comma, so that it can't pass as valid.
-            lead = f"{HEADER}\n" if not tail else ",\n" if torn else ""
-            files.append(self.file, f"{lead}{line}\n".encode())
+            lead = f"{HEADER}\n" if not tail else "" if tail.endswith("\n") else ",\n"
+            Files(spark).append(self.file, f"{lead}{line}\n".encode())
         return line
 
+    def last_batch_id(self, spark: SparkSession) -> int:
+        """The batch of the last whole line; -1 if there is none."""
+        return _last_batch_id(self._tail(spark))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The batches logged so far."""
         if Files(spark).exists(self.file):
@@ -81,6 +83,11 @@ class MetricLog:
             lines = spark.createDataFrame([], "line string")
         return parse_lines(lines).where("valid").select(*COLUMNS)
 
+    def _tail(self, spark: SparkSession) -> str:
+        files = Files(spark)
+        tail = files.tail(self.file, _TAIL_BYTES) if files.exists(self.file) else b""
+        return tail.decode(errors="replace")
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `valid` and the eight columns to every `line` that is neither blank nor a header.
@@ -101,31 +108,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_logs(batches: DataFrame, location: str, max_folders: int = MAX_LOG_FOLDERS) -> str:
-    """Replace the logs at a location with one `run_id=…` folder per run, and return their folder.
-
-    A long run is written by several tasks. Its files, in order of name, make up one log: the
-    batches are in order, and only the first file has the header.
+def export_logs(batches: DataFrame, location: str) -> str:
+    """Replace the logs at a location with a `bucket=…/run_id=…` folder per run; return their root.
 
-    A folder each for more than `max_folders` runs would flood the file system with tiny files. The
-    same logs are then packed into one table of (run_id, line_no, line), `batch_log_lines.parquet`.
+    Buckets come from a hash of the run, and keep any one folder from growing too wide. A long run
+    is written by several tasks. Its files, in order of name, make up one log: the batches are in
+    order, and only the first file has the header.
     """
     spark = batches.sparkSession
     line = F.concat_ws(",", iso_text("logged_at"), *list(COLUMNS)[1:])
     entries = batches.select("run_id", "batch_id", line.alias("line"))
-    runs = cut_lineage(batches.select("run_id").distinct())
-    order = ["run_id", F.col("batch_id").asc_nulls_first()]
+    headers = batches.select("run_id").distinct().withColumn("line", F.lit(HEADER))
+    order = ["bucket", "run_id", F.col("batch_id").asc_nulls_first()]
     # The cost lies in the number of files, so Spark must not merge tasks for having few bytes.
     lines = (
-        entries.unionByName(runs.withColumn("line", F.lit(HEADER)), allowMissingColumns=True)
+        entries.unionByName(headers, allowMissingColumns=True)
+        .withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(LOG_BUCKETS)))
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(order)
         .drop("batch_id")
     )
-    if runs.count() <= max_folders:
-        return publish(spark, location, lines.write.partitionBy("run_id").text)
-    packed = lines.select("run_id", F.monotonically_increasing_id().alias("line_no"), "line")
-    return publish(spark, location, lambda path: packed.write.parquet(BATCH_LOG_LINES.path(path)))
+    return publish(spark, location, lines.write.partitionBy("bucket", "run_id").text)
+
+
+def _last_batch_id(tail: str) -> int:
+    found = re.search(r"\n[^,\n]*,(\d+),.*\n.*\Z", tail)
+    return int(found[1]) if found else -1
 
 
 def _rate_text(rows: int, milliseconds: int) -> str:
