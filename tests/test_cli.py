@@ -2,6 +2,7 @@
 
 import signal
 import time
+from dataclasses import replace
 from threading import Thread
 
 import pytest
@@ -11,10 +12,11 @@ from tests import plant
 from tests.compare import assert_rows
 from weirwatch.cli import main
 from weirwatch.models.base import DamagedModelWarning
+from weirwatch.models.store import load_model
 from weirwatch.plans.readings import class_balance
 from weirwatch.sources.metric_log import MetricLog
 from weirwatch.sources.small import read_report
-from weirwatch.sources.tables import MESSAGES, READINGS, RUNS, TREE_NODES
+from weirwatch.sources.tables import DATASET_LINES, MESSAGES, READINGS, RUNS, TREE_NODES
 from weirwatch.streaming.routing import by_run_model
 from weirwatch.streaming.sinks import FolderSink
 
@@ -45,6 +47,53 @@ def test_train_feed_detect_and_summarize(spark, run, tmp_path, capsys):
     assert "mean_system_cpu|37.5" in shown
 
 
+@pytest.mark.parametrize(
+    ("training", "kinds"),
+    [
+        ("boosted --trees 2 --max-depth 2", ["boosted"]),
+        ("network --epochs 3 --batch-rows 16 --shards 2", ["network", "network_graph"]),
+    ],
+)
+def test_a_dataset_with_its_own_columns_trains_and_serves(spark, run, tmp_path, training, kinds):
+    # Made-up readings of another plant.
+    lines = [f"{n % 7},{n % 2},{10 * (n % 2) + n % 3}" for n in range(300)]
+    (tmp_path / "data.csv").write_text("\n".join(["Inlet_Flow,label,pH", *lines]))
+    run(f"train {training} --own-columns --dataset @data.csv --model @model --report @report")
+    run("load-test --own-columns --dataset @data.csv --target @topic --total 50 --no-wait")
+    for kind in kinds:
+        outputs = f"--sink @{kind}/out --log @{kind}/log --checkpoint @{kind}/progress"
+        run(f"detect --model {kind} @model --source @topic {outputs} --drain")
+        records = spark.read.json(str(tmp_path / kind / "out"))
+        assert {"Inlet_Flow", "pH"} < set(records.columns)
+        assert_rows(records.groupBy("route", "label").count(), [("normal", 0, 50), ("anomaly", 1, 50)])
+
+
+def test_settings_reach_the_fit_and_the_split(spark, run, small_dir, tmp_path):
+    where = f"--dataset {DATASET_LINES.path(small_dir)} --model @model --report @report"
+    run(f"train forest --trees 3 --max-depth 2 --bins 8 --seed 7 --test-share 0.5 {where}")
+    fitted = load_model(spark, str(tmp_path / "model"), "forest").classifier
+    found = fitted.getNumTrees, fitted.getMaxDepth(), fitted.getMaxBins(), fitted.getSeed()
+    assert found == (3, 2, 8, 7)
+    counts = read_report(spark, str(tmp_path / "report"), "rows").first()
+    assert counts.test_rows == pytest.approx(counts.total_rows / 2, rel=0.2)
+    with pytest.raises(SystemExit, match="forest takes no --l1-share"):
+        run(f"train forest --l1-share 0.5 {where}")
+
+
+def test_a_network_detector_takes_its_null_fill_and_epsilon(spark, run, models, small_dir, tmp_path):
+    sent = plant.messages(spark, [plant.payload(plant.CALM, dam_level=None)])
+    sent.write.parquet(str(tmp_path / "topic"))
+    run(
+        f"detect --model network {small_dir} --null-fill 30 --epsilon 0.5 "
+        "--source @topic --sink @out --log @log --checkpoint @progress --drain"
+    )
+    usual = models["network"]
+    wider = replace(usual, scaler=replace(usual.scaler, stds=[s + 0.5 for s in usual.scaler.stds]))
+    expected = wider.score(plant.readings(spark, [plant.CALM | {"dam_level": 30}])).first()
+    found = FolderSink(str(tmp_path / "out")).read(spark).first()
+    assert found.probability == pytest.approx(expected.probability, rel=1e-4)
+
+
 def test_training_without_usable_records_fails_and_saves_nothing(run, tmp_path):
     (tmp_path / "data.csv").write_text(f"{plant.HEADER}\n1,2,3\n")
     with pytest.raises(SystemExit, match="no usable records"):
@@ -98,7 +147,7 @@ def test_a_live_detector_stops_in_order_on_a_signal(spark, run, awkward_dir, tmp
     Thread(target=interrupt_after_first_batch, daemon=True).start()
     run(
         f"detect --model logistic {awkward_dir} --source {MESSAGES.path(awkward_dir)} "
-        "--sink @out --log @log --checkpoint @progress --file-messages 100"
+        "--sink @out --log @log --checkpoint @progress"
     )
     assert not spark.streams.active
     assert signal.getsignal(signal.SIGINT) is handler

@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 from tests import plant
 from tests.compare import assert_rows, rows_of
 from tests.plant import ATTACK, CALM, payload
+from weirwatch.operators import lookup
 from weirwatch.operators.messages import decode
 from weirwatch.plans import streams
 from weirwatch.record import DECLARED_FIELDS, MESSAGE_KEY
 from weirwatch.sources.metric_log import HEADER, MetricLog
 from weirwatch.sources.tables import MESSAGES, RUNS
 from weirwatch.streaming import delivery, routing, saturation
+from weirwatch.streaming.backlog import Backlog, count_files, file_of_each_row
 from weirwatch.streaming.detector import Detector
 from weirwatch.streaming.sinks import FolderSink
-from weirwatch.streaming.sources import DataLossError, FolderSource, append_messages
+from weirwatch.streaming.sources import FolderSource, append_messages
 
 THREE = [payload(CALM), payload(ATTACK), payload(CALM)]
 
@@ -140,21 +143,60 @@ def test_a_new_checkpoint_may_not_reuse_a_sink(spark, detector, tmp_path):
         replace(detector, checkpoint=str(tmp_path / "other")).run(spark, drain=True)
 
 
-def test_an_archive_is_cut_so_that_no_batch_exceeds_the_cap(spark, detector):
-    capped = replace(detector.source, max_messages=5)
+def test_no_batch_exceeds_the_cap_at_a_first_start_on_resuming_or_live(spark, detector, tmp_path):
+    capped = replace(detector, source=replace(detector.source, max_messages=5), trigger_seconds=0.2)
+    for payloads, first_offset in ((THREE * 4, 0), (THREE * 2, 12)):
+        send(spark, capped, payloads, first_offset)
+        capped.run(spark, drain=True)
+    query = capped.start(spark)
+    try:
+        send(spark, capped, THREE * 3, first_offset=18)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [batch[:2] for batch in logged(spark, capped)] == [*enumerate([5, 5, 2, 5, 1, 5, 4])]
+    assert offsets(spark, capped) == list(range(27))
+    assert not list(tmp_path.glob("checkpoint/**/*.parquet"))
 
-    def batch_sizes_after(payloads, first_offset):
-        send(spark, detector, payloads, first_offset)
-        source = capped.for_draining(spark, detector.checkpoint)
-        replace(detector, source=source).run(spark, drain=True)
-        return sorted(batch[1] for batch in logged(spark, detector))
 
-    assert batch_sizes_after(THREE * 4, first_offset=0) == [2, 5, 5]
-    assert offsets(spark, detector) == list(range(12))
-    assert batch_sizes_after(THREE * 2, first_offset=12) == [1, 2, 5, 5, 5]
-    with pytest.raises(ValueError, match="Go on draining"):
-        detector.start(spark)
-    assert offsets(spark, detector) == list(range(18))
+def test_small_files_fill_a_batch_up_to_the_cap(spark, detector, tmp_path):
+    source = FolderSource(str(tmp_path / "a topic 100%"), max_messages=25)
+    capped = replace(detector, source=source)
+    append_messages(plant.messages(spark, THREE * 20).coalesce(1), source.path, file_messages=2)
+    capped.run(spark, drain=True)
+    assert [batch[1] for batch in logged(spark, capped)] == [25, 25, 10]
+    assert offsets(spark, capped) == list(range(60))
+
+
+def test_only_files_beyond_the_cap_are_copied(spark, detector, tmp_path):
+    send(spark, detector, THREE)
+    send(spark, detector, THREE * 3, first_offset=3)
+    files = count_files(file_of_each_row(detector.source.held(spark)))
+    cut = Backlog(spark, MESSAGES.schema, files).in_files_of(4, str(tmp_path / "cut"))
+    assert cut.files[0] == files[0]
+    assert spark.read.parquet(str(tmp_path / "cut")).count() == 9
+    assert_rows(cut.read(10, 38).select("msg_offset"), [(n % 12,) for n in range(10, 38)])
+
+
+@pytest.mark.parametrize("make_step", [routing.by_verdict, routing.first_copies])
+def test_a_backlog_that_fails_midway_resumes_with_the_same_batches(
+    spark, detector, models, make_step
+):
+    class SinkThatFailsLater(FolderSink):
+        def deliver(self, files, staged, target):
+            super().deliver(files, staged, target)
+            if target.endswith("batch=2"):
+                raise OSError("made-up outage")
+
+    capped = replace(detector, source=replace(detector.source, max_messages=4))
+    capped = replace(capped, routing=make_step(models["forest"]))
+    send(spark, capped, [body + b" " * spaces for spaces in range(5) for body in THREE[:2]] * 2)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        replace(capped, sink=SinkThatFailsLater(capped.sink.path)).run(spark, drain=True)
+    replace(capped, source=detector.source).run(spark, drain=True)
+    sizes = [4] * 5 if make_step is routing.by_verdict else [4, 4, 2]
+    assert [batch[:2] for batch in logged(spark, capped)] == [*enumerate(sizes)]
+    assert offsets(spark, capped) == list(range(sum(sizes)))
 
 
 def test_latest_skips_the_backlog_of_the_first_start_only(spark, detector):
@@ -181,12 +223,69 @@ def test_missing_offsets_fail_the_job_only_if_asked_to(spark, detector):
     send(spark, detector, THREE)
     send(spark, detector, THREE, first_offset=5)
     strict = replace(detector, source=replace(detector.source, fail_on_data_loss=True))
-    with pytest.raises(DataLossError, match="lacks 2 offsets"):
+    with pytest.raises(StreamingQueryException, match="DataLossError: .* lacks 2 offsets"):
         strict.run(spark, drain=True)
     detector.run(spark, drain=True)
     assert offsets(spark, detector) == [0, 1, 2, 5, 6, 7]
 
 
+def test_a_gap_that_arrives_live_fails_a_strict_job_but_retention_does_not(
+    spark, detector, tmp_path
+):
+    source = replace(detector.source, fail_on_data_loss=True)
+    strict = replace(detector, source=source, trigger_seconds=0.2)
+    send(spark, strict, THREE)
+    strict.run(spark, drain=True)
+    for consumed in tmp_path.glob("topic/part-*"):
+        consumed.unlink()
+    query = strict.start(spark)
+    try:
+        send(spark, strict, THREE, first_offset=3)
+        query.processAllAvailable()
+        send(spark, strict, THREE, first_offset=10)
+        with pytest.raises(StreamingQueryException, match="lacks 4 offsets"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert offsets(spark, strict) == list(range(6))
+    assert not (tmp_path / "checkpoint/commits/2").exists()
+
+
+def test_an_unread_file_that_vanishes_fails_the_job_unless_that_is_allowed(
+    spark, detector, tmp_path
+):
+    def fail(messages):
+        raise OSError("made-up outage")
+
+    send(spark, detector, THREE)
+    (doomed,) = tmp_path.glob("topic/part-*")
+    send(spark, detector, THREE, first_offset=3)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        replace(detector, routing=fail).run(spark, drain=True)
+    doomed.unlink()
+    with pytest.raises(StreamingQueryException, match=doomed.name):
+        detector.run(spark, drain=True)
+    tolerant = replace(detector, source=replace(detector.source, skip_missing_files=True))
+    tolerant.run(spark, drain=True)
+    assert offsets(spark, detector) == [3, 4, 5]
+
+
+@pytest.mark.parametrize("query", [streams.stream_model_per_run, streams.stream_start_at_latest])
+def test_a_hot_run_is_scored_in_many_tasks_even_if_no_lookup_can_be_broadcast(
+    spark, small_dir, tmp_path, monkeypatch, settings, query
+):
+    monkeypatch.setattr(lookup, "size_in_bytes", lambda rows: 2**40)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sent = [(1, 0, offset, plant.at(1), payload(CALM)) for offset in range(3_000)]
+    rows = {MESSAGES: sent, RUNS: [(1, plant.START, "forest")]}
+    data_dir = plant.write_tables(spark, tmp_path, small_dir, rows)
+    query(spark, data_dir, str(tmp_path / "job"))
+    records = spark.read.text(str(tmp_path / "job/records"))
+    per_task = [row["count"] for row in records.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == len(sent)
+    assert max(per_task) < len(sent) / 3
+
+
 def test_quarantined_messages_keep_their_bytes(spark, detector, models):
     # Broken on purpose: not UTF-8, cut short, and with a dead sensor.
     broken = [None, b"", b"\x8f\xc0\xff", payload(CALM)[:30], payload(ATTACK, dam_level=None)]
@@ -261,7 +360,23 @@ def test_the_metric_log_counts_the_whole_archive(spark, small_dir, models, tmp_p
     assert_rows(log.sum("total_rows", "normal_rows", "anomaly_rows"), [expected])
 
 
-def test_the_ramp_starts_with_the_whole_archive_and_nears_the_trigger(
+def test_a_large_archive_is_ramped_up_and_then_drained_at_the_best_rate():
+    ranges = []
+
+    def run(start, end):
+        ranges.append((start, end))
+        return end - start, 300 + (end - start) // 100
+
+    steps = saturation.replay_steps(run, archived=5_000_000, trigger_seconds=5)
+    ramp = [step for step in steps if step.phase == saturation.RAMP]
+    assert len(ramp) > 2
+    assert all(earlier.messages < later.messages for earlier, later in pairwise(ramp))
+    assert 4_000 <= ramp[-1].latency_ms <= 5_000
+    assert {step.messages for step in steps[len(ramp) : -1]} == {ramp[-1].messages}
+    assert [0, *(end for _, end in ranges)] == [*(start for start, _ in ranges), 5_000_000]
+
+
+def test_a_small_archive_wraps_around_until_the_ramp_nears_the_trigger(
     spark, small_dir, models, tmp_path
 ):
     chosen = {"logistic": models["logistic"]}
@@ -269,7 +384,9 @@ def test_the_ramp_starts_with_the_whole_archive_and_nears_the_trigger(
         spark, MESSAGES.path(small_dir), chosen, str(tmp_path), trigger_seconds=2
     )
     tried = steps.collect()
-    assert tried[0].messages == MESSAGES.read(spark, small_dir).count()
+    sizes = [step.messages for step in tried]
+    assert sizes == sorted(sizes)
+    assert sizes[0] == 2 * saturation.FIRST_ROWS_PER_SECOND > MESSAGES.read(spark, small_dir).count()
     (best,) = saturation.highest_sustained(steps, trigger_seconds=2).collect()
     assert best.saturated
     assert best.sustained_rows_per_s == max(

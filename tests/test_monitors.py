@@ -1,5 +1,7 @@
 """Running figures don't depend on batch boundaries, order of arrival, restarts or retries."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -115,3 +117,20 @@ def test_a_live_table_is_read_from_its_last_snapshot_on(spark, tmp_path):
     # As if the job had died just before renaming its next snapshot into place.
     (tmp_path / "since=6").mkdir()
     assert_rows(table.read(spark, changed.schema), expected.items())
+
+
+def test_a_live_table_discards_only_its_own_replaced_snapshots(spark, tmp_path):
+    earlier, own = (LiveTable(str(tmp_path), ("key",), snapshot_every=1) for _ in range(2))
+    for batch_id, table in enumerate([earlier, own, own, own, own]):
+        table.upsert(small_table(spark, [(batch_id, 1)], "key int, value int"), batch_id)
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["since=0", "since=3", "since=4"]
+    assert own.read(spark, "key int, value int").count() == 5
+
+
+def test_a_strict_monitor_fails_on_a_gap_before_it_stores_the_batch(spark, tmp_path):
+    monitor = monitor_in(tmp_path, monitors.running_scaler())
+    strict = replace(monitor, source=replace(monitor.source, fail_on_data_loss=True))
+    append_messages(plant.messages(spark, [payload(CALM)], first_offset=2), strict.source.path)
+    with pytest.raises(StreamingQueryException, match="lacks 2 offsets"):
+        strict.run(spark, drain=True)
+    assert not strict.table.exists(spark)

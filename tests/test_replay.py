@@ -2,7 +2,9 @@
 
 import json
 import time
+from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import plant
@@ -102,3 +104,26 @@ def test_a_paced_load_test_sends_each_second_when_it_is_due(spark, dataset):
 
     run_load_test(spark, dataset, Recorder(), producers=1, total=5, rate=2)
     assert sendings == [([0, 1], True), ([2, 3], True), ([4], True)]
+
+
+def test_a_stopped_load_test_reports_what_it_has_sent_and_leaves_no_empty_file(
+    spark, dataset, tmp_path, caplog
+):
+    stop, topic = Event(), tmp_path / "topic"
+
+    class StoppedAfterTwoSeconds(FolderTarget):
+        def send(self, messages):
+            if topic.exists():
+                stop.set()
+            super().send(messages)
+
+    with caplog.at_level("INFO", "weirwatch"):
+        target = StoppedAfterTwoSeconds(str(topic))
+        sent = run_load_test(spark, dataset, target, producers=1, total=90, rate=3, stop=stop)
+    assert sent.count() == 6
+    assert [pq.read_metadata(file).num_rows for file in topic.glob("part-*")] == [3, 3]
+    assert caplog.messages == [
+        "Each producer has sent 3 of 90 messages.",
+        "Each producer has sent 6 of 90 messages.",
+        "Producer 1 has sent 6 messages.",
+    ]

@@ -4,11 +4,13 @@ A source or target is a folder or kafka://HOST:PORT/TOPIC. A sink is a folder or
 kafka://HOST:PORT/NORMAL_TOPIC,ANOMALY_TOPIC[,QUARANTINE_TOPIC].
 """
 
+import inspect
 import logging
 import signal
 import warnings
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from threading import Event
 
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 
 from weirwatch import defaults
 from weirwatch.functions.values import ANOMALY, NORMAL, QUARANTINE
-from weirwatch.models.base import DamagedModelWarning
+from weirwatch.models.base import DamagedModelWarning, Model
+from weirwatch.models.network import NULL_FILL, ScaledNetwork
+from weirwatch.models.scaler import EPSILON
 from weirwatch.models.store import KINDS, MODEL_NAMES, load_model, load_models
 from weirwatch.operators import batches, replay, resources
 from weirwatch.plans import catalog
@@ -28,13 +32,28 @@ from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import RUNS
 from weirwatch.streaming import monitors, producer, routing
 from weirwatch.streaming.detector import Detector, Routing
-from weirwatch.streaming.job import StreamJob
 from weirwatch.streaming.kafka import KafkaSink, KafkaSource, KafkaTarget
 from weirwatch.streaming.sinks import FolderSink, Sink
-from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, Source
+from weirwatch.streaming.sources import FolderSource, Source
 from weirwatch.training import jobs
 from weirwatch.training.classifiers import CLASSIFIERS
-
+from weirwatch.training.descent import NetworkRecipe
+
+RECIPES = CLASSIFIERS | {"network": NetworkRecipe}
+# The settings of a fit. Each kind of model takes those that its recipe has a parameter for.
+MODEL_SETTINGS = {
+    "max_iterations": (int, "most iterations of the solver"),
+    "penalty": (float, "strength of the elastic net"),
+    "l1_share": (float, "share of the penalty that is L1"),
+    "trees": (int, "number of trees"),
+    "max_depth": (int, "depth of a tree"),
+    "bins": (int, "bins per feature among which trees split"),
+    "learning_rate": (float, "size of a step"),
+    "epochs": (int, "passes over the records"),
+    "batch_rows": (int, "records per step"),
+    "shards": (int, "tasks that share each batch"),
+    "batches_per_average": (int, "most steps between two averagings of the shards"),
+}
 ROUTINGS = {
     "verdict": routing.by_verdict,
     "quarantine": routing.with_quarantine,
@@ -69,10 +88,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit a model on CSV files, evaluate it, and save model and report."""
     locations = (options.dataset, options.model, options.report)
+    data = jobs.DataSettings(options.test_share, options.seed, options.own_columns)
     if options.kind in CLASSIFIERS:
-        scored = jobs.train_classifier(spark, CLASSIFIERS[options.kind](), *locations)
+        scored = jobs.train_classifier(spark, _recipe(options), *locations, data)
     else:
-        scored = jobs.train_network(spark, *locations)
+        scored = jobs.train_network(spark, *locations, _recipe(options), data)
     if scored.isEmpty():
         raise SystemExit(f"{options.dataset} has no usable records.")
 
@@ -81,13 +101,14 @@ def detect(spark: SparkSession, options: Namespace) -> None:
     """Score a message stream, route its records to sinks, and log each batch."""
     job = Detector(
         routing=_routing(spark, options),
-        source=_source(spark, options),
+        source=_source(options),
         sink=_sink(options),
         metric_log=MetricLog(options.log),
         checkpoint=options.checkpoint,
         trigger_seconds=options.trigger_seconds,
     )
-    _run_until_signalled(spark, job, options.drain)
+    with _stop_on_signal() as stop:
+        job.run(spark, options.drain, stop)
 
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
@@ -101,12 +122,13 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         make_figures = partial(make_figures, max_lateness=options.max_lateness)
     job = monitors.Monitor(
         figures=make_figures(*(load_model(spark, folder, kind) for kind, folder in options.model)),
-        source=_source(spark, options),
+        source=_source(options),
         location=options.table,
         checkpoint=options.checkpoint,
         trigger_seconds=options.trigger_seconds,
     )
-    _run_until_signalled(spark, job, options.drain)
+    with _stop_on_signal() as stop:
+        job.run(spark, options.drain, stop)
     job.read(spark).show(truncate=False)
 
 
@@ -116,8 +138,10 @@ def load_test(spark: SparkSession, options: Namespace) -> None:
         target = KafkaTarget(*kafka, options.linger_ms, options.batch_kb, options.acks)
     else:
         target = producer.FolderTarget.continuing(spark, options.target, options.run_id)
-    load = (options.producers, options.total, options.rate)
-    producer.run_load_test(spark, options.dataset, target, *load, wait=not options.no_wait)
+    load = _given(options, "producers", "total", "rate", "own_columns")
+    with _stop_on_signal() as stop:
+        pace = {"wait": not options.no_wait, "stop": stop}
+        producer.run_load_test(spark, options.dataset, target, **load, **pace)
 
 
 def summarize(spark: SparkSession, options: Namespace) -> None:
@@ -172,6 +196,16 @@ def _train_arguments(command: ArgumentParser) -> None:
     add("--dataset", required=True, help="CSV file, folder or glob, or a .parquet table of lines")
     add("--model", required=True, help="location whose model is replaced")
     add("--report", required=True, help="location whose report is replaced")
+    add("--own-columns", action="store_true", help="take the features from the dataset's header")
+    add("--test-share", type=float, default=defaults.TEST_SHARE, help="share that is held out")
+    add("--seed", type=int, default=defaults.SEED, help="seed of the split and the fit")
+    for name, (kind, purpose) in MODEL_SETTINGS.items():
+        usual = (
+            f"{parameters[name].default} for {model}"
+            for model, recipe in RECIPES.items()
+            if name in (parameters := inspect.signature(recipe).parameters)
+        )
+        add(_flag(name), type=kind, help=f"{purpose}; if unset, {', '.join(usual)}")
 
 
 def _detect_arguments(command: ArgumentParser) -> None:
@@ -182,6 +216,8 @@ def _detect_arguments(command: ArgumentParser) -> None:
     add("--log", required=True, help="CSV file that gets a line per batch")
     add("--routing", choices=[*ROUTINGS, PER_RUN], default="verdict", help="which records go where")
     add("--threshold", type=float, help="probability from which on to alarm, if not one half")
+    add("--null-fill", type=float, default=NULL_FILL, help="what a network takes for a null")
+    add("--epsilon", type=float, default=EPSILON, help="what a network adds to each deviation")
     add("--runs-dir", help=f"for {PER_RUN}: folder of the run list; KIND is then the default model")
     _stream_arguments(command)
 
@@ -201,10 +237,10 @@ def _stream_arguments(command: ArgumentParser) -> None:
     add("--checkpoint", required=True, help="folder in which this job alone keeps its progress")
     add("--trigger-seconds", type=float, default=defaults.TRIGGER_SECONDS, help="batch interval")
     add("--max-messages", type=int, default=defaults.MAX_BATCH_MESSAGES, help="cap per batch")
-    add("--file-messages", type=int, default=SEGMENT_MESSAGES, help="size of a folder's files")
     add("--min-partitions", type=int, help="tasks to deal each batch out to")
     add("--start", choices=["earliest", "latest"], help="if unset, latest for topics only")
     add("--fail-on-data-loss", action="store_true", help="fail if offsets are missing")
+    add("--skip-missing-files", action="store_true", help="go on if an unread file vanishes")
     add("--run-id", type=int, default=0, help="the run that a topic belongs to")
     add("--drain", action="store_true", help="stop once the source is worked off")
 
@@ -220,6 +256,7 @@ def _load_test_arguments(command: ArgumentParser) -> None:
     add("--linger-ms", type=int, default=defaults.LINGER_MS, help="Kafka's linger.ms")
     add("--batch-kb", type=int, default=defaults.BATCH_KB, help="Kafka's batch.size")
     add("--acks", choices=["0", "1", "all", "-1"], default=defaults.ACKS, help="Kafka's acks")
+    add("--own-columns", action="store_true", help="take the keys from the dataset's header")
     add("--no-wait", action="store_true", help="send everything at once")
 
 
@@ -238,6 +275,24 @@ def _query_arguments(command: ArgumentParser) -> None:
     add("--output", help="new folder for the whole result; without it the first rows are shown")
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _given(options: Namespace, *names: str) -> dict:
+    """Those of the named options that have a value."""
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
+def _recipe(options: Namespace):
+    """The classifier or network recipe of the chosen kind, with the settings that were given."""
+    make, settings = RECIPES[options.kind], _given(options, *MODEL_SETTINGS)
+    parameters = inspect.signature(make).parameters
+    if foreign := [_flag(name) for name in settings if name not in parameters]:
+        raise SystemExit(f"{options.kind} takes no {', '.join(foreign)}.")
+    return make(**settings, seed=options.seed) if "seed" in parameters else make(**settings)
+
+
 def _kafka_address(location: str) -> tuple[str, str] | None:
     """The servers and the topic part of a kafka:// location; None for any other."""
     if not location.startswith("kafka://"):
@@ -247,25 +302,27 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
 
 
 def _routing(spark: SparkSession, options: Namespace) -> Routing:
+    def adjusted(model: Model) -> Model:
+        is_network = isinstance(model, ScaledNetwork)
+        return model.with_inputs(options.null_fill, options.epsilon) if is_network else model
+
     kind, location = options.model
     if options.routing != PER_RUN:
-        step = ROUTINGS[options.routing](load_model(spark, location, kind))
+        step = ROUTINGS[options.routing](adjusted(load_model(spark, location, kind)))
         return step if options.threshold is None else routing.at_threshold(step, options.threshold)
     if options.threshold is not None:
         raise SystemExit(f"With {PER_RUN}, each model keeps its own threshold.")
     if not options.runs_dir or kind not in MODEL_NAMES:
         raise SystemExit(f"{PER_RUN} takes --runs-dir and one of {', '.join(MODEL_NAMES)}.")
-    runs = RUNS.read(spark, options.runs_dir)
-    return routing.by_run_model(runs, load_models(spark, location), default=kind)
+    models = {name: adjusted(model) for name, model in load_models(spark, location).items()}
+    return routing.by_run_model(RUNS.read(spark, options.runs_dir), models, default=kind)
 
 
-def _source(spark: SparkSession, options: Namespace) -> Source:
-    names = ("max_messages", "start", "fail_on_data_loss", "min_partitions")
-    settings = {name: value for name in names if (value := getattr(options, name)) is not None}
+def _source(options: Namespace) -> Source:
+    settings = _given(options, "max_messages", "start", "fail_on_data_loss", "min_partitions")
     if kafka := _kafka_address(options.source):
         return KafkaSource(*kafka, run_id=options.run_id, **settings)
-    folder = FolderSource(options.source, file_messages=options.file_messages, **settings)
-    return folder.for_draining(spark, options.checkpoint) if options.drain else folder
+    return FolderSource(options.source, skip_missing_files=options.skip_missing_files, **settings)
 
 
 def _sink(options: Namespace) -> Sink:
@@ -275,15 +332,16 @@ def _sink(options: Namespace) -> Sink:
     return FolderSink(options.sink, options.compression)
 
 
-def _run_until_signalled(spark: SparkSession, job: StreamJob, drain: bool) -> None:
-    """Run a stream so that Ctrl-C or a scheduler's SIGTERM stops it in order."""
+@contextmanager
+def _stop_on_signal() -> Iterator[Event]:
+    """An event that Ctrl-C or a scheduler's SIGTERM sets, so that a job can stop in order."""
     stop = Event()
     earlier = {
         number: signal.signal(number, lambda *_: stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        job.run(spark, drain, stop)
+        yield stop
     finally:
         for number, handler in earlier.items():
             signal.signal(number, handler)

@@ -1,6 +1,7 @@
 """Queries that stream the message archive through a detector or a monitor until it is drained.
 
-On a workspace that an earlier run has used, only the files that have arrived since are read.
+On a workspace that an earlier run has used, only the files that have arrived since are read. A
+detector's `cap` is the most messages in one batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,43 +16,43 @@ from weirwatch.sources.tables import MESSAGES, READINGS, RUNS
 from weirwatch.streaming import delivery, monitors, routing, saturation
 from weirwatch.streaming.detector import Detector, Routing
 from weirwatch.streaming.job import checkpoint_in
-from weirwatch.streaming.sources import SEGMENT_MESSAGES, FolderSource, is_first_start
+from weirwatch.streaming.sources import FolderSource, is_first_start
 from weirwatch.training.classifiers import fit_classifier, random_forest
 
 
 def stream_detect_logistic(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, cap: int = MAX_BATCH_MESSAGES
 ) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved logistic model."""
-    return _detect(spark, data_dir, workspace, "logistic")
+    return _detect(spark, data_dir, workspace, cap, "logistic")
 
 
 def stream_detect_forest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, cap: int = MAX_BATCH_MESSAGES
 ) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved forest."""
-    return _detect(spark, data_dir, workspace, "forest")
+    return _detect(spark, data_dir, workspace, cap, "forest")
 
 
 def stream_detect_boosted(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, cap: int = MAX_BATCH_MESSAGES
 ) -> DataFrame:
     """The records in the two sinks of a detector that scores with the saved boosted trees."""
-    return _detect(spark, data_dir, workspace, "boosted")
+    return _detect(spark, data_dir, workspace, cap, "boosted")
 
 
 def stream_detect_network_graph(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, cap: int = MAX_BATCH_MESSAGES
 ) -> DataFrame:
     """The records in the two sinks of a detector that scores with the network's exported graph."""
-    return _detect(spark, data_dir, workspace, "network_graph").drop("probability")
+    return _detect(spark, data_dir, workspace, cap, "network_graph").drop("probability")
 
 
 def stream_detect_network_weights(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, cap: int = MAX_BATCH_MESSAGES
 ) -> DataFrame:
     """The records in the two sinks of a detector that scores with the network's layer weights."""
-    return _detect(spark, data_dir, workspace, "network").drop("probability")
+    return _detect(spark, data_dir, workspace, cap, "network").drop("probability")
 
 
 def stream_quarantine(
@@ -86,8 +87,8 @@ def stream_start_at_latest(
 ) -> DataFrame:
     """Per partition, the backlog that each run's detector skips by starting at its topic's end."""
     step = routing.by_verdict(load_model(spark, data_dir, "forest"))
-    runs = RUNS.read(spark, data_dir)
-    detector = _drain(spark, data_dir, workspace, step, start="latest", runs=runs)
+    settings = {"start": "latest", "runs": RUNS.read(spark, data_dir), "skip_missing_files": True}
+    detector = _drain(spark, data_dir, workspace, step, **settings)
     starts = detector.source.start_offsets(spark, detector.checkpoint)
     return delivery.backlog_report(starts, detector.sink.read(spark))
 
@@ -168,9 +169,11 @@ def stream_scenario_status_upsert(
     return _monitor(spark, data_dir, workspace, figures)
 
 
-def _detect(spark: SparkSession, data_dir: str, workspace: str | None, kind: str) -> DataFrame:
+def _detect(
+    spark: SparkSession, data_dir: str, workspace: str | None, cap: int, kind: str
+) -> DataFrame:
     step = routing.by_verdict(load_model(spark, data_dir, kind))
-    records = _drain(spark, data_dir, workspace, step).sink.read(spark)
+    records = _drain(spark, data_dir, workspace, step, max_messages=cap).sink.read(spark)
     return records.select(*MESSAGE_KEY, *FIELDS, "probability", "prediction", "route")
 
 
@@ -178,7 +181,7 @@ def _drain(
     spark: SparkSession, data_dir: str, workspace: str | None, step: Routing, **settings
 ) -> Detector:
     workspace = workspace or new_workspace(spark, "detector")
-    source = _archive(spark, data_dir, workspace, SEGMENT_MESSAGES, **settings)
+    source = FolderSource(MESSAGES.path(data_dir), **settings)
     detector = Detector.in_folder(workspace, source, step)
     detector.run(spark, drain=True)
     return detector
@@ -189,19 +192,10 @@ def _monitor(
 ) -> DataFrame:
     workspace = workspace or new_workspace(spark, "monitor")
     monitor = monitors.Monitor(
-        source=_archive(spark, data_dir, workspace, MAX_BATCH_MESSAGES),
+        source=FolderSource(MESSAGES.path(data_dir)),
         figures=figures,
         location=f"{workspace}/table",
         checkpoint=checkpoint_in(workspace),
     )
     monitor.run(spark, drain=True)
     return monitor.read(spark)
-
-
-def _archive(
-    spark: SparkSession, data_dir: str, workspace: str, messages_per_core: int, **settings
-) -> FolderSource:
-    """The archive as a source. The default cap suits one machine, so it grows with the cluster."""
-    cap = max(MAX_BATCH_MESSAGES, messages_per_core * spark.sparkContext.defaultParallelism)
-    source = FolderSource(MESSAGES.path(data_dir), cap, **settings)
-    return source.for_draining(spark, checkpoint_in(workspace))

@@ -68,14 +68,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def unused_folder(spark: SparkSession, name: str) -> str:
-    """A location in the shared folder that nothing has been written to."""
-    return f"{shared_folder(spark)}/weirwatch/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A folder for the outputs of one run of a job. Its path is logged, so they can be found."""
-    folder = unused_folder(spark, job)
+    folder = f"{shared_folder(spark)}/weirwatch/{job}-{uuid.uuid4().hex[:12]}"
     log.info("The workspace of this run is %s", folder)
     return folder
 
@@ -88,19 +83,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder."""
+    """Compute rows once and keep them in the shared folder, until Spark finds them unused."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Like `cut_lineage`, but as Parquet, so that later passes read only what they need."""
-    spark = rows.sparkSession
-    folder = unused_folder(spark, name)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def stored_in(folder: str, rows: DataFrame) -> DataFrame:
     """Write rows as a new Parquet table in a folder, so that later passes read what they need."""
     spark = rows.sparkSession

@@ -83,6 +83,14 @@ class Files:
             raise OSError(f"Could not move {source} to {target}.")
         return True
 
+    def claim(self, folder: str) -> Callable[[], object] | None:
+        """Make a folder, and return a function that discards it again; None if it exists."""
+        system, path = self._locate(folder)
+        if system.exists(path):
+            return None
+        system.mkdirs(path)
+        return lambda: system.delete(path, True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new folder that Spark's readers ignore. What isn't moved out of it is discarded."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirwatch.record import LINE_KEY
-from weirwatch.session import stored
+from weirwatch.session import cut_lineage
 from weirwatch.sources.tables import DATASET_LINES, spread
 
 
@@ -31,7 +31,7 @@ def number_lines(spark: SparkSession, location: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     # Stored, because the places must be the same in both passes below.
-    lines = stored(scanned, "lines")
+    lines = cut_lineage(scanned)
 
     split = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")

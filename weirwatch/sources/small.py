@@ -26,9 +26,11 @@ def fetch(rows: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of the given rows. Going through Arrow spares it a Python task on every use."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 

@@ -28,15 +28,14 @@ class Table:
         return spread(self.read(spark, folder), *self.key)
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Whether a scan would leave half of the cores or more without a task."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+def spread(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if its splits would leave half of them idle.
 
-
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits. A large table is never shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if has_few_splits(scan) else scan
+    A large table is never shuffled. A stream is judged by the scan that it is `like`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores, *key) if 0 < 2 * splits <= cores else rows
 
 
 MESSAGES = Table(

@@ -1,12 +1,16 @@
 """A stored table that a stream keeps current, one upsert per micro-batch."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirwatch.sources.files import Files
+from weirwatch.sources.small import small_table
+
+KEPT_SNAPSHOTS = 2
 
 
 @dataclass(frozen=True)
@@ -15,12 +19,14 @@ class LiveTable:
 
     An upsert writes only the rows that changed, so its cost doesn't grow with the table. Every
     `snapshot_every`-th one writes all rows and begins a new `since=<id>` folder. Readers need only
-    the last of these, and whoever owns the table can remove the others.
+    the last of these. A job discards those that it has made itself once two newer ones exist, which
+    leaves a reader in flight its files. Those of earlier runs are left to the table's owner.
     """
 
     location: str
     keys: tuple[str, ...]
     snapshot_every: int = 100
+    _discarders: list[Callable] = field(default_factory=list, init=False, compare=False)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new rows of some keys. A batch that is stored already changes nothing."""
@@ -28,24 +34,28 @@ class LiveTable:
         if 0 < batch_id == snapshot_id:
             stored = self.read(spark, changed.schema).withColumn("batch", F.lit(-1))
             changed = self._newest(stored.unionByName(changed.withColumn("batch", F.lit(batch_id))))
-        files, target = Files(spark), f"{self.location}/since={snapshot_id}/batch={batch_id}"
+        files, snapshot = Files(spark), f"{self.location}/since={snapshot_id}"
         # A retried batch is computed all the same: Spark commits its state only as it is read.
         with files.staging(self.location) as staged:
             changed.write.parquet(staged)
-            files.move_unless_present(staged, target)
+            if discard := files.claim(snapshot):
+                self._discarders.append(discard)
+            files.move_unless_present(staged, f"{snapshot}/batch={batch_id}")
+        while len(self._discarders) > KEPT_SNAPSHOTS:
+            self._discarders.pop(0)()
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch is stored."""
         return self._current_folder(spark) is not None
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The current row of every key."""
         folder = self._current_folder(spark)
         if folder is None:
-            return spark.createDataFrame([], schema)
+            return small_table(spark, [], schema)
         rows = spark.read.schema(schema).parquet(folder)
         has_changes = len(Files(spark).names(folder)) > 1
-        return (self._newest(rows) if has_changes else rows).select(schema.names)
+        return (self._newest(rows) if has_changes else rows).select(rows.drop("batch").columns)
 
     def _current_folder(self, spark: SparkSession) -> str | None:
         """The last snapshot's folder. One that is still empty is about to get its snapshot."""

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,22 @@ type Routing = Callable[[DataFrame], DataFrame]
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StatefulRouting:
+    """A routing that remembers across batches.
+
+    `sift` runs on the stream, where Spark keeps its state, and leaves one message for each `key`.
+    `route` then runs on each batch, as a plain routing does.
+    """
+
+    sift: Routing
+    key: tuple[str, ...]
+    route: Routing
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        return self.route(self.sift(messages))
+
+
 @dataclass(frozen=True, kw_only=True)
 class Detector(StreamJob):
     """`routing` turns messages into records with a `route`; see `weirwatch.streaming.routing`.
@@ -41,12 +58,10 @@ class Detector(StreamJob):
             checkpoint=checkpoint_in(folder),
         )
 
-    def _transform(self, messages: DataFrame) -> DataFrame:
-        return self.routing(messages)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def deliver(self, step: Routing, messages: DataFrame, batch_id: int) -> tuple[BatchCounts, int]:
+        """Route, write and log one batch. Returns its counts and its latency in milliseconds."""
         began, seen = time.monotonic(), Observation()
-        counted = batch.observe(
+        counted = step(messages).observe(
             seen,
             F.count("*").alias("total_rows"),
             F.count_if(F.col("route") == NORMAL).alias("normal_rows"),
@@ -55,8 +70,28 @@ class Detector(StreamJob):
         self.sink.write(counted, batch_id)
         counts = BatchCounts(**seen.get)
         latency_ms = int((time.monotonic() - began) * 1000)
-        spark = batch.sparkSession
+        spark = messages.sparkSession
         log.info(self.metric_log.append(spark, batch_id, counts, latency_ms, self.trigger_ms))
+        return counts, latency_ms
+
+    def _stream(self, spark: SparkSession) -> DataFrame:
+        if isinstance(self.routing, StatefulRouting):
+            return self.routing.sift(self.source.open(spark, self.checkpoint))
+        return self.source.arrivals(spark, self.checkpoint)
+
+    def _store(self, rows: DataFrame, trigger_id: int) -> None:
+        spark, step = rows.sparkSession, self.routing
+        if isinstance(step, StatefulRouting):
+            self.source.verify(spark, self.checkpoint, trigger_id)
+            batches = self.source.recut(rows, step.key, self.checkpoint, trigger_id)
+            step = step.route
+        else:
+            batches = self.source.batches(rows, self.checkpoint, trigger_id)
+        with closing(batches):
+            for batch_id, messages, is_retry in batches:
+                # The log is written last, so a batch before its last one is wholly delivered.
+                if not (is_retry and batch_id < self.metric_log.last_batch_id(spark)):
+                    self.deliver(step, messages, batch_id)
 
     def _has_output(self, spark: SparkSession) -> bool:
         return self.sink.is_used(spark)

@@ -21,6 +21,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A task keeps a file open for each route instead of sorting its records by route.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A batch names its files one by one, which is no reason to start a job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
@@ -55,7 +57,7 @@ class StreamJob(ABC):
                 f"The output holds batches that the checkpoint {self.checkpoint} doesn't know. "
                 "New batches would be taken for their retries, so choose a new output."
             )
-        stream = self._transform(self.source.open(spark, self.checkpoint))
+        stream = self._stream(spark)
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
         if drain:
             writer.trigger(availableNow=True)
@@ -80,12 +82,12 @@ class StreamJob(ABC):
             query.stop()
 
     @abstractmethod
-    def _transform(self, messages: DataFrame) -> DataFrame:
-        """The stream to store, from the stream of messages."""
+    def _stream(self, spark: SparkSession) -> DataFrame:
+        """The stream whose triggers are stored."""
 
     @abstractmethod
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
+    def _store(self, rows: DataFrame, trigger_id: int) -> None:
+        """Store what one trigger has brought."""
 
     @abstractmethod
     def _has_output(self, spark: SparkSession) -> bool:

@@ -3,7 +3,7 @@
 All three need Spark's Kafka connector on the class path.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,14 @@ from weirwatch.defaults import ACKS, BATCH_KB, LINGER_MS, MAX_BATCH_MESSAGES
 from weirwatch.functions.payloads import json_value
 from weirwatch.functions.times import on_utc_clock
 from weirwatch.record import MESSAGE_KEY
-from weirwatch.streaming.sources import StartPosition
+from weirwatch.streaming.sources import Batch, StartPosition
 
 CONNECTOR = "kafka"
 
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """One run's topic."""
+    """One run's topic. The connector keeps the cap, so every trigger is one batch."""
 
     servers: str
     topic: str
@@ -53,9 +53,23 @@ class KafkaSource:
             F.col("value").alias("payload"),
         )
 
-    def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def open(self, spark: SparkSession, checkpoint: str, on_all_cores: bool = False) -> DataFrame:
         return self.as_messages(spark.readStream.format(CONNECTOR).options(**self.options()).load())
 
+    def verify(self, spark: SparkSession, checkpoint: str, trigger_id: int) -> None:
+        """The connector notices lost offsets as it reads."""
+
+    def recut(
+        self, rows: DataFrame, key: Sequence[str], checkpoint: str, trigger_id: int
+    ) -> Iterator[Batch]:
+        yield Batch(trigger_id, rows)
+
+    def arrivals(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        return self.open(spark, checkpoint)
+
+    def batches(self, arrived: DataFrame, checkpoint: str, trigger_id: int) -> Iterator[Batch]:
+        yield Batch(trigger_id, arrived)
+
 
 @dataclass(frozen=True)
 class KafkaSink:

@@ -10,6 +10,7 @@ Given a `max_lateness` such as "6 hours", older windows leave the state and stay
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Monitor(StreamJob):
 
     output_mode = "update"
 
-    @property
+    @cached_property
     def table(self) -> LiveTable:
         """The stored table."""
         return LiveTable(self.location, self.figures.keys)
@@ -59,11 +60,12 @@ class Monitor(StreamJob):
         schema = self.figures.aggregate(small_table(spark, [], MESSAGES.schema)).schema
         return self.figures.present(self.table.read(spark, schema))
 
-    def _transform(self, messages: DataFrame) -> DataFrame:
-        return self.figures.aggregate(messages)
+    def _stream(self, spark: SparkSession) -> DataFrame:
+        return self.figures.aggregate(self.source.open(spark, self.checkpoint, on_all_cores=True))
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+    def _store(self, rows: DataFrame, trigger_id: int) -> None:
+        self.source.verify(rows.sparkSession, self.checkpoint, trigger_id)
+        self.table.upsert(rows, trigger_id)
 
     def _has_output(self, spark: SparkSession) -> bool:
         return self.table.exists(spark)
@@ -98,7 +100,7 @@ def rate_series(
     def aggregate(messages: DataFrame) -> DataFrame:
         total, anomalies = F.count("*"), F.count_if(F.col("prediction") == 1)
         return windows.aggregate(
-            model.score(decode(messages)),
+            model.score(decode(messages, model.sensors)),
             ["run_id"],
             total_rows=total,
             normal_rows=total - anomalies,
@@ -115,7 +117,7 @@ def live_confusion(model: Model) -> Figures:
 
     def aggregate(messages: DataFrame) -> DataFrame:
         return (
-            model.score(decode(messages))
+            model.score(decode(messages, model.sensors))
             .groupBy("run_id")
             .agg(*quality.outcome_counts(), F.count_if(~is_labelled()).alias("unlabelled"))
             .withColumn("accuracy", quality.accuracy())
@@ -196,8 +198,9 @@ def alert_episodes(
     slots = Windows(f"{gap_seconds} seconds", max_lateness=max_lateness)
 
     def aggregate(messages: DataFrame) -> DataFrame:
+        scored = model.score(decode(messages, model.sensors))
         return slots.aggregate(
-            where_once(model.score(decode(messages)), F.col("prediction") == 1),
+            where_once(scored, F.col("prediction") == 1),
             ["run_id"],
             first_alert_at=F.min("sent_at"),
             last_alert_at=F.max("sent_at"),

@@ -1,9 +1,10 @@
 """The load test: replay CSV files as paced JSON messages from parallel producers."""
 
 import logging
-import math
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Event
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,10 @@ from weirwatch.functions.times import from_epoch_micros
 from weirwatch.operators import datasets
 from weirwatch.operators.messages import encode_portable
 from weirwatch.operators.replay import MESSAGES_PER_SECOND, PRODUCERS, first_lines, replay
-from weirwatch.record import FIELDS, LINE_KEY
-from weirwatch.session import cut_lineage, stored
+from weirwatch.record import LINE_KEY, PLANT
+from weirwatch.session import cut_lineage, scratch_tables
 from weirwatch.sources.files import Files
 from weirwatch.sources.lines import read_lines
-from weirwatch.sources.small import fetch
 from weirwatch.streaming.sources import FolderSource, append_messages
 
 MESSAGES_PER_PRODUCER = 100_000
@@ -54,7 +54,8 @@ class FolderTarget:
             "partition_no": F.col("producer_no").cast("bigint") - 1,
             "msg_offset": F.col("seq") + self.first_offset,
         }
-        append_messages(messages.withColumns(places), self.path)
+        # Spark writes a file for its first task even if that has no rows, so tasks are evened out.
+        append_messages(messages.withColumns(places).hint("rebalance"), self.path)
 
 
 def run_load_test(
@@ -65,36 +66,50 @@ def run_load_test(
     total: int = MESSAGES_PER_PRODUCER,
     rate: int = MESSAGES_PER_SECOND,
     wait: bool = True,
+    own_columns: bool = False,
+    stop: Event | None = None,
 ) -> DataFrame:
     """Have each producer send `total` of the dataset's records in file order, wrapping at the end.
 
-    With `wait`, each second's messages go out when that second is due. Without it they all go out
-    at once, stamped with their due times. Returns the messages with the line that each carries.
+    With `wait`, each second's messages go out when that second is due, until `stop` is set. Without
+    it they all go out at once, stamped with their due times. With `own_columns`, payloads have the
+    keys of the dataset's first header. Returns the messages sent, with the line that each carries.
     """
     lines = read_lines(spark, dataset)
-    needed = first_lines(datasets.record_lines(lines, datasets.read_headers(lines)), total)
-    records = datasets.bind_by_name(needed).select(*LINE_KEY, "position", *FIELDS)
-    payloads = cut_lineage(encode_portable(records))
-    feed = replay(payloads, payloads.count(), total, producers, rate)
+    sensors = datasets.own_sensors(lines) if own_columns else PLANT
+    needed = first_lines(datasets.record_lines(lines, datasets.read_headers(lines, sensors)), total)
+    records = datasets.bind_by_name(needed, sensors).select(*LINE_KEY, "position", *sensors.fields)
+    payloads = cut_lineage(encode_portable(records, sensors))
+    size = payloads.count()
+    feed = replay(payloads, size, total, producers, rate)
     feed = feed.select("producer_no", "seq", *LINE_KEY, "due_us", "payload")
 
-    if wait:
+    sent = 0
+    try:
+        if size and wait:
+            for sent in _send_by_the_second(feed, target, total, rate, stop or Event()):
+                log.info("Each producer has sent %d of %d messages.", sent, total)
+        elif size:
+            target.send(_starting_now(feed))
+            sent = total
+    finally:
+        for number in range(1, producers + 1):
+            log.info("Producer %d has sent %d messages.", number, sent)
+    return feed.where(F.col("seq") < sent)
+
+
+def _send_by_the_second(
+    feed: DataFrame, target: Target, total: int, rate: int, stop: Event
+) -> Iterator[int]:
+    """Yields, after each second's sending, how many messages each producer has sent."""
+    with scratch_tables(feed.sparkSession) as keep:
         # Sorted, so that each second's read skips the files and row groups of all others.
-        feed = stored(feed.orderBy("seq"), "feed")
-        _send_by_the_second(feed, target, math.ceil(total / rate), rate)
-    else:
-        target.send(_starting_now(feed))
-    counts = fetch(feed.groupBy("producer_no").count(), producers)
-    for sent in counts.sort_by("producer_no").to_pylist():
-        log.info("Producer %(producer_no)d has sent %(count)d messages.", sent)
-    return feed
-
-
-def _send_by_the_second(feed: DataFrame, target: Target, seconds: int, rate: int) -> None:
-    messages, began = _starting_now(feed), time.monotonic()
-    for second in range(seconds):
-        time.sleep(max(0.0, began + second - time.monotonic()))
-        target.send(messages.where(F.col("seq").between(second * rate, (second + 1) * rate - 1)))
+        messages, began = _starting_now(keep(feed.orderBy("seq"))), time.monotonic()
+        for second, first in enumerate(range(0, total, rate)):
+            if stop.wait(max(0.0, began + second - time.monotonic())):
+                return
+            target.send(messages.where(F.col("seq").between(first, first + rate - 1)))
+            yield min(first + rate, total)
 
 
 def _starting_now(feed: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The ways in which a detector turns messages into routed records.
 
-Each function returns a step from messages to records that works alike on a table and on a stream.
+Each function returns a step from messages to records that works alike on a table and on a batch.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,9 +15,9 @@ from weirwatch.models.base import Model
 from weirwatch.operators.load_tests import run_model
 from weirwatch.operators.lookup import attach
 from weirwatch.operators.messages import decode
-from weirwatch.operators.scoring import predict_with_named
-from weirwatch.record import FIELDS, MESSAGE_KEY
-from weirwatch.streaming.detector import Routing
+from weirwatch.operators.scoring import as_parameters, predict_with_named
+from weirwatch.record import MESSAGE_KEY, PLANT, Sensors
+from weirwatch.streaming.detector import Routing, StatefulRouting
 
 DEFAULT_MODEL = "forest"
 
@@ -25,7 +26,7 @@ def by_verdict(model: Model) -> Routing:
     """Score every message, a malformed one as 17 nulls, and route it by its prediction."""
 
     def step(messages: DataFrame) -> DataFrame:
-        return _routed(model.score(decode(messages)), "probability")
+        return _routed(model.score(decode(messages, model.sensors)), model.sensors, "probability")
 
     return step
 
@@ -37,17 +38,18 @@ def with_quarantine(model: Model) -> Routing:
         reason = (
             F.when(F.zeroifnull(F.length("payload")) == 0, "no_payload")
             .when(F.col("malformed"), "malformed")
-            .when(~has_finite_features(), "bad_feature")
+            .when(~has_finite_features(model.sensors), "bad_feature")
         )
         is_sound = F.isnull("reason")
-        judged = model.score(decode(messages).withColumn("reason", reason)).withColumns(
+        records = decode(messages, model.sensors).withColumn("reason", reason)
+        judged = model.score(records).withColumns(
             {
                 "payload": F.when(~is_sound, F.col("payload")),
                 "probability": F.when(is_sound, F.col("probability")),
                 "prediction": F.when(is_sound, F.col("prediction")),
             }
         )
-        return _routed(judged, "reason", "payload", "probability")
+        return _routed(judged, model.sensors, "reason", "payload", "probability")
 
     return step
 
@@ -56,17 +58,21 @@ def by_run_model(
     runs: DataFrame, models: Mapping[str, Model], default: str = DEFAULT_MODEL
 ) -> Routing:
     """Score each message with the model that `runs` names for its run, or else with the default."""
+    plain = {}
 
     def step(messages: DataFrame) -> DataFrame:
         named = runs.select("run_id", run_model().alias("model_name"))
         known = named.where(F.col("model_name").isin(*models))
-        assigned = attach(decode(messages), known, ["run_id"], "left").withColumns(
+        assigned = attach(messages, known, ["run_id"], "left", few_keys=True).withColumns(
             {
                 "defaulted": F.isnull("model_name"),
                 "model_name": F.coalesce("model_name", F.lit(default)),
             }
         )
-        return _routed(predict_with_named(assigned, models), "model_name", "defaulted")
+        if not plain:
+            plain.update(as_parameters(messages.sparkSession, models))
+        predicted = predict_with_named(decode(assigned), plain)
+        return _routed(predicted, PLANT, "model_name", "defaulted")
 
     return step
 
@@ -79,21 +85,23 @@ def first_copies(model: Model) -> Routing:
     payload doesn't flood the task that owns its digest.
     """
 
-    def step(messages: DataFrame) -> DataFrame:
+    def sift(messages: DataFrame) -> DataFrame:
         @F.pandas_udf("boolean")
         def is_first_nearby(run_id: pd.Series, digest: pd.Series) -> pd.Series:
             return ~pd.DataFrame({"run_id": run_id, "digest": digest}).duplicated()
 
-        firsts = (
+        return (
             messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
             .where(is_first_nearby.asNondeterministic()("run_id", "digest"))
             .dropDuplicates(["run_id", "digest"])
-            .withColumn("payload_sha256", F.lower(F.hex("digest")))
         )
-        scored = model.score(decode(firsts).where(~F.col("malformed")))
-        return _routed(scored, "payload_sha256", "probability")
 
-    return step
+    def step(firsts: DataFrame) -> DataFrame:
+        records = decode(firsts, model.sensors).where(~F.col("malformed"))
+        scored = model.score(records).withColumn("payload_sha256", F.lower(F.hex("digest")))
+        return _routed(scored, model.sensors, "payload_sha256", "probability")
+
+    return StatefulRouting(sift, ("run_id", "digest"), step)
 
 
 def at_threshold(routing: Routing, threshold: float) -> Routing:
@@ -101,6 +109,8 @@ def at_threshold(routing: Routing, threshold: float) -> Routing:
 
     A record without a probability raises no alarm, and one in quarantine stays there.
     """
+    if isinstance(routing, StatefulRouting):
+        return replace(routing, route=at_threshold(routing.route, threshold))
 
     def step(messages: DataFrame) -> DataFrame:
         alarm = F.when(F.col("probability") >= threshold, 1.0).otherwise(0.0)
@@ -110,5 +120,6 @@ def at_threshold(routing: Routing, threshold: float) -> Routing:
     return step
 
 
-def _routed(scored: DataFrame, *details: str) -> DataFrame:
-    return scored.select(*MESSAGE_KEY, *FIELDS, *details, "prediction", route().alias("route"))
+def _routed(scored: DataFrame, sensors: Sensors, *details: str) -> DataFrame:
+    columns = (*MESSAGE_KEY, *sensors.fields, *details, "prediction")
+    return scored.select(*columns, route().alias("route"))

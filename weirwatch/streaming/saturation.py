@@ -1,37 +1,40 @@
 """Finding the highest feed rate that a detector keeps up with.
 
 Logged throughput is the speed while busy, on whatever the producers happened to send. To find the
-limit, the real detector is given one trigger's worth of an ever faster replay at a time, until a
-batch takes about as long as the trigger interval.
+limit, the real detector reads the archive in consecutive batches, each a trigger's worth of an ever
+faster replay, until one takes about as long as the trigger interval. The replay wraps around if the
+archive runs out first. If it doesn't, the rest is scored at the best rate found.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.defaults import TRIGGER_SECONDS
+from weirwatch.defaults import MAX_BATCH_MESSAGES, TRIGGER_SECONDS
 from weirwatch.models.base import Model
-from weirwatch.operators.splits import uniform
-from weirwatch.record import MESSAGE_KEY
+from weirwatch.session import fallback_settings
 from weirwatch.sources.files import Files
 from weirwatch.sources.small import small_table
+from weirwatch.sources.tables import MESSAGES
+from weirwatch.streaming.backlog import Backlog, count_files, file_of_each_row
 from weirwatch.streaming.detector import Detector
+from weirwatch.streaming.job import STREAM_SETTINGS
 from weirwatch.streaming.routing import by_verdict
-from weirwatch.streaming.sources import FolderSource, append_messages
+from weirwatch.streaming.sources import FolderSource
 
-MAX_STEPS = 8
-MAX_GROWTH = 16
-# Steps aim at this share of the trigger interval, and the search ends at CLOSE_ENOUGH or above.
-AIM, CLOSE_ENOUGH = 0.9, 0.8
-NO_CAP = 2**62
+WARM_UP, RAMP, DRAIN = "warm-up", "ramp", "drain"
+FIRST_ROWS_PER_SECOND = 2_000
+MAX_GROWTH = 10
+# Steps aim at this share of the trigger interval, and the ramp ends at CLOSE_ENOUGH or above.
+AIM, CLOSE_ENOUGH = 0.95, 0.8
 
 
 class Step(NamedTuple):
-    """One batch of a ramp."""
+    """One batch of a replay."""
 
+    phase: str
     messages: int
     latency_ms: int
 
@@ -45,21 +48,23 @@ def ramp_up(
 ) -> DataFrame:
     """Per model and step: the feed rate tried, the batch's latency, and if it was `sustained`.
 
-    The first step is the whole archive once. Models take turns, so that they don't compete for
-    cores. What they write under `folder` is discarded step by step.
+    Models take turns, so that they don't compete for cores, and each scores every message. What
+    they write under `folder` is discarded step by step.
     """
-    source = FolderSource(archive, NO_CAP).for_draining(spark, folder)
-    trigger_ms = trigger_seconds * 1000
-    rows = [
-        (name, number, *step, step.messages / trigger_seconds, step.latency_ms <= trigger_ms)
-        for name, model in models.items()
-        for number, step in enumerate(_ramp(spark, source, model, folder, trigger_ms), start=1)
-    ]
+    source, rows = FolderSource(archive), []
+    with fallback_settings(spark, STREAM_SETTINGS), Files(spark).staging(folder) as scratch:
+        backlog = Backlog(spark, MESSAGES.schema, count_files(file_of_each_row(source.held(spark))))
+        backlog = backlog.in_files_of(MAX_BATCH_MESSAGES, f"{scratch}/files")
+        for name, model in models.items():
+            run = _batch_runner(source, backlog, model, scratch)
+            for number, step in enumerate(replay_steps(run, backlog.rows, trigger_seconds), start=1):
+                is_timely = step.latency_ms <= trigger_seconds * 1000
+                rows.append((name, number, *step, step.messages / trigger_seconds, is_timely))
     return small_table(
         spark,
         rows,
-        "model_name string, step_no int, messages bigint, latency_ms bigint, rows_per_s double, "
-        "sustained boolean",
+        "model_name string, step_no int, phase string, messages bigint, latency_ms bigint, "
+        "rows_per_s double, sustained boolean",
     )
 
 
@@ -68,6 +73,7 @@ def highest_sustained(steps: DataFrame, trigger_seconds: float = TRIGGER_SECONDS
     best = F.max(F.when(F.col("sustained"), F.struct("rows_per_s", "messages", "latency_ms")))
     return steps.groupBy("model_name").agg(
         F.count("*").alias("steps"),
+        F.sum("messages").alias("scored_messages"),
         best["rows_per_s"].alias("sustained_rows_per_s"),
         best["messages"].alias("batch_messages"),
         best["latency_ms"].alias("latency_ms"),
@@ -76,54 +82,45 @@ def highest_sustained(steps: DataFrame, trigger_seconds: float = TRIGGER_SECONDS
     )
 
 
-def _ramp(
-    spark: SparkSession, source: FolderSource, model: Model, folder: str, trigger_ms: float
+def replay_steps(
+    run: Callable[[int, int], tuple[int, int]], archived: int, trigger_seconds: float
 ) -> list[Step]:
-    steps = [_run_batch(spark, source, model, folder, copies=1.0)]
-    archived = steps[0].messages
-    while archived and len(steps) < MAX_STEPS and not _is_at_limit(steps, trigger_ms):
-        copies = _next_size(steps, AIM * trigger_ms) / archived
-        steps.append(_run_batch(spark, source, model, folder, copies))
+    """The batches of a replay. `run` scores a range, and tells its messages and milliseconds."""
+    steps, place, trigger_ms = [], 0, trigger_seconds * 1000
+
+    def take(phase: str, messages: int) -> int:
+        nonlocal place
+        steps.append(Step(phase, *run(place, place + messages)))
+        place += messages
+        return steps[-1].latency_ms
+
+    size = best = max(1, round(FIRST_ROWS_PER_SECOND * trigger_seconds)) if archived else 0
+    take(WARM_UP, size)
+    was_late = False
+    while archived:
+        latency_ms = take(RAMP, size)
+        if latency_ms > trigger_ms:
+            # One late batch may be chance, so its size is tried once more.
+            if was_late:
+                break
+            was_late = True
+            continue
+        best, was_late = size, False
+        if latency_ms >= CLOSE_ENOUGH * trigger_ms:
+            break
+        size = 1 + int(size * min(MAX_GROWTH, AIM * trigger_ms / max(latency_ms, 1)))
+    while place < archived:
+        take(DRAIN, min(best, archived - place))
     return steps
 
 
-def _is_at_limit(steps: Sequence[Step], trigger_ms: float) -> bool:
-    """Whether a timely step came close to the trigger interval, or to the size of a late one."""
-    timely = [step for step in steps if step.latency_ms <= trigger_ms]
-    too_many = min((step.messages for step in steps if step not in timely), default=math.inf)
-    return any(
-        step.latency_ms >= CLOSE_ENOUGH * trigger_ms or step.messages >= CLOSE_ENOUGH * too_many
-        for step in timely
-    )
-
+def _batch_runner(
+    source: FolderSource, backlog: Backlog, model: Model, folder: str
+) -> Callable[[int, int], tuple[int, int]]:
+    def run(start: int, end: int) -> tuple[int, int]:
+        with Files(backlog.spark).staging(folder) as scratch:
+            detector = Detector.in_folder(scratch, source, by_verdict(model))
+            counts, latency_ms = detector.deliver(detector.routing, backlog.read(start, end), 0)
+        return counts.total_rows, latency_ms
 
-def _next_size(steps: Sequence[Step], aim_ms: float) -> float:
-    """Where the line through the last two steps reaches the aim, within bounds against noise."""
-    *_, before, last = [Step(0, 0), *steps]
-    in_proportion = last.messages * aim_ms / max(last.latency_ms, 1)
-    more_messages, more_ms = last.messages - before.messages, last.latency_ms - before.latency_ms
-    if more_messages * more_ms <= 0:
-        return in_proportion
-    on_line = last.messages + (aim_ms - last.latency_ms) * more_messages / more_ms
-    return min(max(on_line, in_proportion / 2), last.messages * MAX_GROWTH)
-
-
-def _run_batch(
-    spark: SparkSession, source: FolderSource, model: Model, folder: str, copies: float
-) -> Step:
-    """Have a fresh detector take each message `copies` times on average, and read its log."""
-    turns = F.floor(uniform(MESSAGE_KEY) + copies).cast("int")
-
-    def replayed(messages: DataFrame) -> DataFrame:
-        feed = messages.withColumn("turn", F.explode(F.array_repeat(F.lit(0), turns)))
-        return by_verdict(model)(feed)
-
-    with Files(spark).staging(folder) as scratch:
-        if copies < 1:
-            # Set apart beforehand, or the batch would be timed on reading the whole archive.
-            append_messages(source.held(spark).where(turns > 0), f"{scratch}/feed")
-            source = FolderSource(f"{scratch}/feed", NO_CAP).for_draining(spark, scratch)
-        detector = Detector.in_folder(scratch, source, replayed)
-        detector.run(spark, drain=True)
-        logged = detector.metric_log.read(spark).select("total_rows", "latency_ms").first()
-    return Step(*logged) if logged else Step(0, 0)
+    return run

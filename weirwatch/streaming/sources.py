@@ -4,8 +4,10 @@ A source gives (run_id, partition_no, msg_offset, sent_at, payload). Its start p
 first start only; after that the checkpoint decides.
 """
 
-from dataclasses import dataclass, replace
-from typing import Literal, Protocol
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,17 @@ from pyspark.sql import functions as F
 from weirwatch.defaults import MAX_BATCH_MESSAGES
 from weirwatch.operators.lookup import attach
 from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
-from weirwatch.session import cut_lineage
+from weirwatch.session import cut_lineage, scratch_folder, stored_in
 from weirwatch.sources.files import Files
-from weirwatch.sources.tables import MESSAGES, has_few_splits
+from weirwatch.sources.tables import MESSAGES, spread
+from weirwatch.stores.live_table import LiveTable
+from weirwatch.streaming.backlog import Backlog, CountedFile, count_files, file_of_each_row
 
 # The most messages that this library puts into one file of a folder.
 SEGMENT_MESSAGES = 62_500
+# Bounds the list of files that a trigger holds in memory; the others wait for the next one.
+FILES_PER_TRIGGER = 10_000
+MARKS = "run_id bigint, partition_no bigint, mark bigint"
 
 type StartPosition = Literal["earliest", "latest"]
 
@@ -27,106 +34,151 @@ class DataLossError(RuntimeError):
     """Offsets that a job should read are missing from its source."""
 
 
+class Batch(NamedTuple):
+    """Rows within a source's cap. A retried batch has the same id and the same messages."""
+
+    batch_id: int
+    rows: DataFrame
+    is_retry: bool = False
+
+
 class Source(Protocol):
-    """A stream of messages."""
+    """A stream of messages for the job that keeps its progress in `checkpoint`."""
+
+    def open(self, spark: SparkSession, checkpoint: str, on_all_cores: bool = False) -> DataFrame:
+        """The stream of messages, for jobs that keep state across triggers.
+
+        `on_all_cores` is worth a shuffle to a job that does its costly work ahead of its state.
+        """
+
+    def verify(self, spark: SparkSession, checkpoint: str, trigger_id: int) -> None:
+        """Fail a trigger of `open` if messages are lost and the source is set not to allow that."""
 
-    def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages for the job that keeps its progress in `checkpoint`."""
+    def recut(
+        self, rows: DataFrame, key: Sequence[str], checkpoint: str, trigger_id: int
+    ) -> Iterator[Batch]:
+        """In batches, what a trigger of `open` has made of its messages: one row for each key."""
+
+    def arrivals(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """A stream that tells `batches` what is new."""
+
+    def batches(self, arrived: DataFrame, checkpoint: str, trigger_id: int) -> Iterator[Batch]:
+        """The verified messages of one trigger of `arrivals`, in batches."""
 
 
 @dataclass(frozen=True)
 class FolderSource:
     """A Parquet file or a folder to which files of messages are added.
 
-    A batch takes whole files: as many of `file_messages` each as fit under `max_messages`, and at
-    least one. Starting at 'latest' skips what the folder holds at the first start. If `runs` lists
-    run_id and started_at, only those runs are read, and 'latest' is as of each one's start.
+    Each trigger counts the rows of its new files, and hands them on in batches of `max_messages`
+    and a last, shorter one, whatever the sizes of the files.
+
+    Starting at 'latest' skips what the folder holds at the first start. If `runs` lists run_id and
+    started_at, only those runs are read, and 'latest' is as of each one's start.
+
+    A file that vanishes between being listed and being read fails the job, unless it may
+    `skip_missing_files`. With `fail_on_data_loss`, which must be set from the first start on, so
+    does a gap in a partition's offsets. Files that have been read can always be removed.
     """
 
     path: str
     max_messages: int = MAX_BATCH_MESSAGES
-    file_messages: int = SEGMENT_MESSAGES
     start: StartPosition = "earliest"
     fail_on_data_loss: bool = False
+    skip_missing_files: bool = False
     min_partitions: int | None = None
     runs: DataFrame | None = None
+    _marks: dict[str, LiveTable] = field(default_factory=dict, init=False, compare=False)
 
     def __post_init__(self):
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"The start position is 'earliest' or 'latest', not {self.start!r}.")
-
-    def for_draining(self, spark: SparkSession, checkpoint: str) -> "FolderSource":
-        """This source, set up to work off the files it holds now within the cap and on all cores.
-
-        Files are streamed in place, unless one of them alone exceeds the cap at the first start.
-        Then this and every later start first cuts new files into smaller ones in the checkpoint.
-        """
-        held = self.held(spark)
-        sizes = held.groupBy("_metadata.file_path").count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        if not total:
-            return self
-        is_oversized = largest > self.max_messages and is_first_start(spark, checkpoint)
-        if is_oversized or Files(spark).exists(_segments_in(checkpoint)):
-            return self._cut_into_segments(spark, checkpoint)
-        cores = spark.sparkContext.defaultParallelism
-        if total > self.max_messages:
-            size, leaves_cores_idle = largest, 2 * (self.max_messages // largest) <= cores
-        else:
-            size, leaves_cores_idle = 1, has_few_splits(held)
-        tasks = self.min_partitions or (cores if leaves_cores_idle else None)
-        return replace(self, file_messages=size, min_partitions=tasks)
+        if self.max_messages < 1:
+            raise ValueError("A batch must be able to hold a message.")
 
     def held(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now."""
         return spark.read.schema(MESSAGES.schema).parquet(self.path)
 
-    def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        if self.path != _segments_in(checkpoint) and Files(spark).exists(_segments_in(checkpoint)):
-            raise ValueError(
-                f"The checkpoint {checkpoint} knows {self.path} only as the segments it was cut "
-                "into, and would take its files for new ones. Go on draining it."
-            )
+    def open(self, spark: SparkSession, checkpoint: str, on_all_cores: bool = False) -> DataFrame:
+        stream, tasks = self._new_files(spark, checkpoint), self.min_partitions
+        stream = self._wanted(stream, checkpoint).drop("next_offset")
+        if tasks:
+            return stream.repartition(tasks, *MESSAGE_KEY)
+        return spread(stream, *MESSAGE_KEY, like=self.held(spark)) if on_all_cores else stream
+
+    def verify(self, spark: SparkSession, checkpoint: str, trigger_id: int) -> None:
+        if self.fail_on_data_loss:
+            self._check_offsets(self.held(spark), checkpoint, trigger_id)
+
+    def recut(
+        self, rows: DataFrame, key: Sequence[str], checkpoint: str, trigger_id: int
+    ) -> Iterator[Batch]:
+        spark = rows.sparkSession
+        with scratch_folder(spark) as folder:
+            rows = stored_in(folder, rows)
+            backlog = Backlog(spark, rows.schema, count_files(file_of_each_row(rows)))
+            plan = self._plan(backlog.files, Files(spark), checkpoint, trigger_id)
+            if backlog.rows > plan.cap:
+                backlog = Backlog.written(rows, list(key), f"{folder}/in_order", plan.cap)
+            yield from self._cut(backlog, plan)
+
+    def arrivals(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        return file_of_each_row(self._new_files(spark, checkpoint))
+
+    def batches(self, arrived: DataFrame, checkpoint: str, trigger_id: int) -> Iterator[Batch]:
+        spark = arrived.sparkSession
+        plan = self._plan(count_files(arrived), Files(spark), checkpoint, trigger_id)
+        backlog = Backlog(spark, MESSAGES.schema, plan.files, self.skip_missing_files)
         if self.fail_on_data_loss:
-            self._check_offsets(spark, checkpoint)
-        files_per_batch = min(max(1, self.max_messages // self.file_messages), 2**31 - 1)
-        arriving = self._new_files(spark, maxFilesPerTrigger=files_per_batch)
-        stream = self._wanted(arriving, checkpoint).drop("next_offset")
-        if self.min_partitions:
-            return stream.repartition(self.min_partitions, *MESSAGE_KEY)
-        return stream
+            self._check_offsets(backlog.whole(), checkpoint, trigger_id)
+        with Files(spark).staging(checkpoint) as folder:
+            for batch in self._cut(backlog.in_files_of(plan.cap, f"{folder}/files"), plan):
+                yield batch._replace(rows=self._wanted(batch.rows, checkpoint).drop("next_offset"))
 
     def start_offsets(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Per partition held at the first start at 'latest': where it is read from.
 
         `start_offset` is the first message read then, if any; `next_offset` is the lowest offset
-        that is ever read; `skipped` counts the backlog below it. The first start decides, and
-        leaves this table in the checkpoint.
+        that is ever read; `skipped` counts the backlog below it.
         """
-        folder = f"{checkpoint}/start_offsets"
-        Files(spark).write_once(folder, lambda staged: self._backlog(spark).write.parquet(staged))
-        return spark.read.parquet(folder)
-
-    def _new_files(self, spark: SparkSession, **options: int) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGES.schema)
-        reader.options(ignoreMissingFiles=not self.fail_on_data_loss, **options)
-        # By default, a file that is moved in with a time stamp over a week old would be skipped.
-        reader.option("maxFileAge", "36500d")
+        return spark.read.parquet(_starts_in(checkpoint))
+
+    def _new_files(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The stream of files. A first start at 'latest' leaves its offsets in the checkpoint."""
+        if self.start == "latest" and is_first_start(spark, checkpoint):
+            Files(spark).write_once(_starts_in(checkpoint), self._starts(spark).write.parquet)
+        reader = spark.readStream.schema(MESSAGES.schema).options(
+            ignoreMissingFiles=self.skip_missing_files,
+            maxFilesPerTrigger=FILES_PER_TRIGGER,
+            # By default, a file that is moved in with a time stamp over a week old is skipped.
+            maxFileAge="36500d",
+        )
         # Spark streams a single file only if it is named by a pattern.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
         is_file = Files(spark).is_file(self.path)
         return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else self.path)
 
-    def _cut_into_segments(self, spark: SparkSession, checkpoint: str) -> "FolderSource":
-        """The copy is a stream with a checkpoint of its own, so every file is cut exactly once."""
-        size, files = min(self.file_messages, self.max_messages), _segments_in(checkpoint)
-        writer = self._new_files(spark).writeStream.format("parquet").trigger(availableNow=True)
-        copy = writer.start(files, checkpointLocation=f"{files}_progress", maxRecordsPerFile=size)
-        copy.awaitTermination()
-        return replace(self, path=files, file_messages=size)
-
-    def _backlog(self, spark: SparkSession) -> DataFrame:
-        held, offset, is_fresh = self.held(spark), F.col("msg_offset"), F.lit(False)
+    def _plan(
+        self, counted: list[CountedFile], files: Files, checkpoint: str, trigger_id: int
+    ) -> "_Plan":
+        """The first attempt at a trigger decides on its batches, whatever changes afterwards."""
+        own, earlier = (f"{checkpoint}/batches/{number}" for number in (trigger_id, trigger_id - 1))
+        if files.exists(own):
+            return _Plan.read(files, own)
+        first_id = _Plan.read(files, earlier).batch_ids.stop if files.exists(earlier) else trigger_id
+        plan = _Plan(first_id, self.max_messages, counted, is_retry=False)
+        files.write_once(own, lambda staged: files.create(staged, json.dumps(plan[:3]).encode()))
+        return plan
+
+    def _cut(self, backlog: Backlog, plan: "_Plan") -> Iterator[Batch]:
+        for number, batch_id in enumerate(plan.batch_ids):
+            start, end = number * plan.cap, min((number + 1) * plan.cap, backlog.rows)
+            yield Batch(batch_id, backlog.read(start, end, self.min_partitions), plan.is_retry)
+
+    def _starts(self, spark: SparkSession) -> DataFrame:
+        held = self.held(spark).select(*MESSAGE_KEY, "sent_at")
+        offset, is_fresh = F.col("msg_offset"), F.lit(False)
         if self.runs is not None:
             held = attach(held, self.runs.select("run_id", "started_at"), ["run_id"])
             is_fresh = F.col("sent_at") >= F.col("started_at")
@@ -142,29 +194,53 @@ class FolderSource:
 
     def _wanted(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         """The messages of listed runs from their partition's `next_offset` on."""
+        spark = messages.sparkSession
         if self.runs is not None:
-            messages = attach(messages, self.runs.select("run_id"), ["run_id"], "left_semi")
-        if not self._began_at_latest(messages.sparkSession, checkpoint):
+            listed = self.runs.select("run_id")
+            messages = attach(messages, listed, ["run_id"], "left_semi", few_keys=True)
+        if not Files(spark).exists(_starts_in(checkpoint)):
             return messages.withColumn("next_offset", F.lit(0))
-        starts = self.start_offsets(messages.sparkSession, checkpoint)
-        placed = attach(
-            messages, starts.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY, "left"
-        )
+        starts = self.start_offsets(spark, checkpoint).select(*PARTITION_KEY, "next_offset")
+        placed = attach(messages, starts, PARTITION_KEY, "left", few_keys=True)
         return placed.fillna(0, ["next_offset"]).where(F.col("msg_offset") >= F.col("next_offset"))
 
-    def _began_at_latest(self, spark: SparkSession, checkpoint: str) -> bool:
-        if Files(spark).exists(f"{checkpoint}/start_offsets"):
-            return True
-        return self.start == "latest" and is_first_start(spark, checkpoint)
-
-    def _check_offsets(self, spark: SparkSession, checkpoint: str) -> None:
-        wanted = self._wanted(self.held(spark).select(*MESSAGE_KEY), checkpoint)
-        missing = F.max("msg_offset") + 1 - F.min("next_offset") - F.count("*")
-        partitions = wanted.groupBy(*PARTITION_KEY).agg(missing.alias("missing"))
-        if lost := partitions.where("missing > 0").first():
+    def _check_offsets(self, messages: DataFrame, checkpoint: str, trigger_id: int) -> None:
+        """Hold messages against each partition's mark, the offset due next, and move it on."""
+        if checkpoint not in self._marks:
+            self._marks[checkpoint] = LiveTable(f"{checkpoint}/marks", PARTITION_KEY)
+        marks, offset = self._marks[checkpoint], F.col("msg_offset")
+        wanted = self._wanted(messages.select(*MESSAGE_KEY), checkpoint)
+        known = marks.read(messages.sparkSession, MARKS)
+        due = F.coalesce("mark", "next_offset")
+        fresh = attach(wanted, known, PARTITION_KEY, "left", few_keys=True).where(offset >= due)
+        end = F.max(offset) + 1
+        missing = end - F.min(due) - F.count_distinct(offset)
+        moved = fresh.groupBy(*PARTITION_KEY).agg(end.alias("mark"), missing.alias("missing"))
+        if lost := moved.where("missing > 0").first():
             raise DataLossError(
                 f"Partition {lost.partition_no} of run {lost.run_id} lacks {lost.missing} offsets."
             )
+        marks.upsert(moved.drop("missing"), trigger_id)
+
+
+class _Plan(NamedTuple):
+    """How the files of one trigger are cut into batches."""
+
+    first_id: int
+    cap: int
+    files: list[CountedFile]
+    is_retry: bool
+
+    @classmethod
+    def read(cls, files: Files, location: str) -> "_Plan":
+        first_id, cap, counted = json.loads(files.read(location))
+        return cls(first_id, cap, [CountedFile(*file) for file in counted], is_retry=True)
+
+    @property
+    def batch_ids(self) -> range:
+        """A trigger without messages still has a batch, so that it shows in the log."""
+        batches = -(-sum(file.rows for file in self.files) // self.cap)
+        return range(self.first_id, self.first_id + max(1, batches))
 
 
 def is_first_start(spark: SparkSession, checkpoint: str) -> bool:
@@ -180,5 +256,5 @@ def append_messages(
     rows.write.option("maxRecordsPerFile", file_messages).parquet(folder, mode="append")
 
 
-def _segments_in(checkpoint: str) -> str:
-    return f"{checkpoint}/segments"
+def _starts_in(checkpoint: str) -> str:
+    return f"{checkpoint}/start_offsets"
