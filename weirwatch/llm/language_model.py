@@ -8,7 +8,7 @@ Spark adds up the partitions' counts. The score of a text is its exact likelihoo
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from weirwatch.llm.arrays import flat, slices
 from weirwatch.llm.corpus import text_bytes
 from weirwatch.llm.hidden_markov import HiddenMarkov, segments
 from weirwatch.llm.vocabulary import ENCODED, SHAPES, SYMBOL_TYPE, Vocabulary, count_words
+from weirwatch.operators.lookup import salted_join
 from weirwatch.operators.tallies import Sums, tally
 from weirwatch.session import cut_lineage, scratch_tables
 
@@ -69,8 +70,8 @@ def score_documents(
         encoded = keep(_encoded(texts, vocabulary))
         model = fit_markov(encoded.where("NOT held_out"), vocabulary.masses, recipe)
 
-        rare = encoded.select("row_no", F.explode("rare_words").alias("word")).join(counts, "word")
-        rare = rare.groupBy("row_no").agg(
+        rare = encoded.select("row_no", F.explode("rare_words").alias("word"))
+        rare = salted_join(rare, counts, ["word"]).groupBy("row_no").agg(
             F.count("*").alias("rare_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("rare_weight"),
         )
@@ -128,7 +129,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _symbol_scores(encoded: DataFrame, model: HiddenMarkov, masses: np.ndarray) -> DataFrame:
     """Add `n_tokens`, and the `symbol_score`: a text's score but for its words' own counts."""
-    per_unit_of_mass = HiddenMarkov(model.initial, model.transition, model.emission / masses[:, None])
+    per_unit_of_mass = replace(model, emission=model.emission / masses[:, None])
 
     @F.arrow_udf("double")
     def likelihood(symbols: pa.Array) -> pa.Array:

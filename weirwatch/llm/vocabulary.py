@@ -1,7 +1,7 @@
 """The exact word counts of a corpus, and the symbols by which a sequence model sees its words.
 
 The counts are a table that grows with the corpus. Only its most frequent words travel with tasks;
-all others are looked up by a join, in which no word is frequent enough to be a hot key.
+all others are looked up by a join.
 
 Symbol 0 ends a text. The next `SHAPES` symbols each stand for all words with certain first and last
 bytes, and the most frequent words have symbols of their own.
