@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.sources.files import Files
 
-# Spark otherwise keeps the shuffle files of a finished write until their owner is garbage.
-RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What the write of an intermediate table runs with unless the session says otherwise.
+WRITE_SETTINGS = {
+    # Spark otherwise keeps the shuffle files of a finished write until their owner is garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task whose Python worker has stalled is tried again, where it would wait for ever.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -92,7 +98,7 @@ def stored_in(folder: str, rows: DataFrame) -> DataFrame:
     """Write rows as a new Parquet table in a folder, so that later passes read what they need."""
     spark = rows.sparkSession
     table = f"{folder}/table-{uuid.uuid4().hex[:12]}"
-    with fallback_settings(spark, RELEASE_SHUFFLE_FILES):
+    with fallback_settings(spark, WRITE_SETTINGS):
         rows.write.parquet(table, compression="zstd")
     return spark.read.schema(rows.schema).parquet(table)
 
