@@ -93,12 +93,11 @@ def shape_of(text: Column) -> Column:
     return F.regexp_replace(text, _NUMBER_AFTER_KEY, '":0')
 
 
-def json_value(columns: Sequence[str], keep_nulls: bool = False) -> Column:
+def json_value(columns: Sequence[str]) -> Column:
     """The columns as one JSON object, with sensor fields in their declared spelling."""
     spelling = dict(zip(FIELDS, DECLARED_FIELDS))
     members = ", ".join(f"'{spelling.get(name, name)}', `{name}`" for name in columns)
-    options = {"ignoreNullFields": str(not keep_nulls).lower()}
-    return F.to_json(F.expr(f"named_struct({members})"), options)
+    return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "true"})
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

@@ -54,8 +54,8 @@ def packed(columns: Sequence[str] = FEATURES) -> Column:
 
 
 def name_array(names: Sequence[str]) -> Column:
-    """Plain names as a constant array."""
-    return F.split(F.lit(",".join(names)), ",")
+    """Names as a constant array."""
+    return F.lit(list(names))
 
 
 def field_name(index: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.values import decide
 from weirwatch.models.base import MatrixModel, Model
 from weirwatch.models.logistic import LogisticModel
+from weirwatch.models.sensor_names import read_sensors, write_sensors
 from weirwatch.models.trees import BoostedTrees, Forest
 from weirwatch.record import FEATURES, PLANT, Sensors
 
@@ -29,13 +30,17 @@ def feature_assembler(sensors: Sensors = PLANT) -> VectorAssembler:
 
 @dataclass(frozen=True)
 class FittedClassifier(Model):
-    """A feature assembler and a classifier. Scoring stays in the JVM."""
+    """A feature assembler and a classifier. Scoring stays in the JVM.
+
+    Unless its sensors are `named`, they are taken from the assembler's columns.
+    """
 
     fitted: PipelineModel
+    named: Sensors | None = None
 
     def __post_init__(self):
         names = tuple(name.lower() for name in self.feature_names)
-        if names != FEATURES and set(names) == set(FEATURES):
+        if not self.named and names != FEATURES and set(names) == set(FEATURES):
             raise ValueError(
                 f"The model takes {self.feature_names}, not the declared features in their order."
             )
@@ -43,7 +48,7 @@ class FittedClassifier(Model):
     @cached_property
     def sensors(self) -> Sensors:
         names = tuple(self.feature_names)
-        return PLANT if tuple(map(str.lower, names)) == FEATURES else Sensors(names)
+        return self.named or (PLANT if tuple(map(str.lower, names)) == FEATURES else Sensors(names))
 
     @property
     def feature_names(self) -> list[str]:
@@ -57,14 +62,15 @@ class FittedClassifier(Model):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FittedClassifier":
-        """Load a saved model; fail if it has the plant's features in another order."""
+        """Load a saved model. One without names must not have the plant's in another order."""
         fitted = PipelineModel.read().session(spark).load(folder)
         # However the model was saved, a null must neither fail a stream nor drop its record.
         fitted.stages[0].setHandleInvalid("keep")
-        return cls(fitted)
+        return cls(fitted, read_sensors(spark, folder))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         self.fitted.write().session(spark).save(folder)
+        write_sensors(spark, folder, self.sensors)
 
     def as_parameters(self, spark: SparkSession) -> MatrixModel:
         if self.sensors != PLANT:

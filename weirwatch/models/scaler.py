@@ -5,14 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from weirwatch.models.sensor_names import read_sensors, write_sensors
 from weirwatch.record import PLANT, Sensors
 from weirwatch.sources.files import Files
 from weirwatch.sources.small import fetch
 from weirwatch.sources.tables import NETWORK_FILES
 
 MEAN_FILE, STD_FILE = "scaler_mean.txt", "scaler_std.txt"
-# Names the features, a line each, of a network that doesn't take the plant's.
-SENSORS_FILE = "sensors.txt"
 # Added to every deviation, so that a constant sensor doesn't divide by zero.
 EPSILON = 1e-7
 
@@ -55,9 +54,7 @@ class Scaler:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Scaler":
         """Load both files; fail unless each has one number per feature."""
-        files, names, sensors = Files(spark), f"{folder}/{SENSORS_FILE}", PLANT
-        if files.exists(names):
-            sensors = Sensors(tuple(files.read(names).decode().split()))
+        sensors = read_sensors(spark, folder) or PLANT
         return cls.parse(*read_exported(spark, folder, MEAN_FILE, STD_FILE), sensors)
 
     @classmethod
@@ -67,13 +64,11 @@ class Scaler:
         return cls(*(tuple(rows[name].to_numpy().tolist()) for name in ("mean", "scale")), sensors)
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        """Write the two files, a number per line, with enough digits to read back exactly."""
+        """Write the names, and the two files: a number per line, which reads back exactly."""
         for name, numbers in ((MEAN_FILE, self.means), (STD_FILE, self.stds)):
             text = "".join(f"{number:.18e}\n" for number in numbers)
             Files(spark).create(f"{folder}/{name}", text.encode())
-        if self.sensors != PLANT:
-            names = "".join(f"{name}\n" for name in self.sensors.declared)
-            Files(spark).create(f"{folder}/{SENSORS_FILE}", names.encode())
+        write_sensors(spark, folder, self.sensors)
 
     def z_scores(self, null_value: float | None = None) -> dict[str, str]:
         """SQL for each feature's z-score in double precision, after filling nulls if asked to."""

@@ -1,12 +1,13 @@
 """From JSON payloads to sensor records and back."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions import payloads
-from weirwatch.functions.values import packed
+from weirwatch.functions.values import finite, packed
 from weirwatch.operators.columns import computed_once, fields_from
 from weirwatch.record import DECLARED_FIELDS, FIELDS, PLANT, Sensors
 
@@ -25,22 +26,25 @@ def decode(messages: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
     that is not one whole JSON object in UTF-8 is malformed and gives only nulls.
 
     A flat object of plain numbers is parsed once, by schema. Only the few other payloads go
-    through the slower, strict reading.
+    through the slower, strict reading, as do all if the sensors' names don't fit into a schema.
     """
-    parsed, values = _decoding(sensors.declared_fields)
+    parsed, values = _decoding(sensors)
     return computed_once(messages.withColumn("_parsed", parsed), "_values", values).selectExpr(
         *messages.columns, *fields_from("_values", sensors=sensors), "_values IS NULL AS malformed"
     )
 
 
 @cache
-def _decoding(keys: tuple[str, ...]) -> tuple[Column, Column]:
+def _decoding(sensors: Sensors) -> tuple[Column, Column]:
     """A payload parsed by schema, and its values given that. Built once, not for every batch."""
+    keys = sensors.declared_fields
+    strict_values = payloads.strict_fields(payloads.payload_text(), keys)
+    if not sensors.has_plain_names:
+        return F.lit(None), strict_values
     text, parsed = F.col("payload").cast("string"), F.col("_parsed")
     is_accepted = parsed.isNotNull() & parsed["_rejected"].isNull()
     is_plain = is_accepted & payloads.ends_at_first_brace(text) & F.is_valid_utf8(text)
     plain_values = packed([f"_parsed.{name}" for name in keys])
-    strict_values = payloads.strict_fields(payloads.payload_text(), keys)
     values = F.when(is_plain, plain_values).otherwise(strict_values)
     schema = "".join(f"{name} double, " for name in keys) + "_rejected string"
     return F.from_json(text, schema, _PLAIN_OPTIONS), values
@@ -54,13 +58,17 @@ def encode(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_portable(records: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
-    """Replace the fields by a `payload` for any JSON parser: all keys, null unless finite."""
-    fields = sensors.fields
-    others = [name for name in records.columns if name not in fields]
-    finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in fields]
-    payload = payloads.json_value(fields, keep_nulls=True)
-    return records.selectExpr(*others, *finite).select(*others, payload.alias("payload"))
+def encode_portable(
+    records: DataFrame, sensors: Sensors = PLANT, also: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the fields by a `payload` for any JSON parser: all keys, null unless finite.
+
+    The columns named by `also` stay, and travel in the payload too.
+    """
+    keys = dict(zip(sensors.fields, sensors.declared_fields))
+    members = F.struct(*(finite(name).alias(key) for name, key in keys.items()), *also)
+    payload = F.to_json(members, {"ignoreNullFields": "false"}).alias("payload")
+    return records.select(*(name for name in records.columns if name not in keys), payload)
 
 
 def audit_keys(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 # The plant's sensors in declared order, spelled as in CSV headers and JSON keys.
 DECLARED_FEATURES = (
@@ -33,11 +34,12 @@ PARTITION_KEY = ("run_id", "partition_no")
 LINE_KEY = ("file_id", "line_no")
 BATCH_KEY = ("run_id", "batch_id")
 
-# The columns that jobs put beside a record's features.
+# The columns that jobs put beside a record's features, and words that mean something else in SQL.
 _RESERVED = {
     *(*MESSAGE_KEY, *LINE_KEY, "sent_at", "payload", "malformed", "digest", "payload_sha256"),
     *("line", "width", "places", "cells", "position", "label", "split", "class_rows"),
     *("features", "rawprediction", "probability", "prediction", "reason", "route"),
+    *("null", "true", "false", "all", "distinct"),
 }
 
 
@@ -48,21 +50,32 @@ class Sensors:
     declared: tuple[str, ...]
 
     def __post_init__(self):
-        taken = set(_RESERVED)
-        for name in self.declared or ("",):
-            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) or name.lower() in taken:
-                raise ValueError(f"A sensor needs a plain name of its own, which {name!r} is not.")
-            taken.add(name.lower())
+        if not self.declared or len(set(self.declared_fields)) <= len(self.declared):
+            raise ValueError(f"A record needs sensors with names of their own: {self.declared}.")
 
     @property
     def declared_fields(self) -> tuple[str, ...]:
         """The declared names and the label."""
         return (*self.declared, "label")
 
-    @property
+    @cached_property
     def features(self) -> tuple[str, ...]:
-        """The names as columns. Those of the plant's own sensors are in lower case."""
-        return tuple(name.lower() if name in DECLARED_FEATURES else name for name in self.declared)
+        """The names as columns. Those of the plant's own sensors are in lower case.
+
+        A name that is no plain word, or is taken in any case, gives way to `_sensor_<position>`.
+        """
+        columns, taken = [], set(_RESERVED)
+        for position, name in enumerate(self.declared, start=1):
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) or name.lower() in taken:
+                name = f"_sensor_{position}"
+            taken.add(name.lower())
+            columns.append(name.lower() if name in DECLARED_FEATURES else name)
+        return tuple(columns)
+
+    @property
+    def has_plain_names(self) -> bool:
+        """Whether every sensor's name serves as its column."""
+        return not any(name.startswith("_") for name in self.features)
 
     @property
     def fields(self) -> tuple[str, ...]:
