@@ -30,12 +30,13 @@ from weirwatch.sources.metric_log import MetricLog
 from weirwatch.sources.resource_log import read_samples
 from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import RUNS
+from weirwatch.sources.versions import current_table
 from weirwatch.streaming import monitors, producer, routing
 from weirwatch.streaming.detector import Detector, Routing
 from weirwatch.streaming.kafka import KafkaSink, KafkaSource, KafkaTarget
 from weirwatch.streaming.sinks import FolderSink, Sink
 from weirwatch.streaming.sources import FolderSource, Source
-from weirwatch.training import jobs
+from weirwatch.training import jobs, per_dataset
 from weirwatch.training.classifiers import CLASSIFIERS
 from weirwatch.training.descent import NetworkRecipe
 
@@ -97,6 +98,13 @@ def train(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"{options.dataset} has no usable records.")
 
 
+def train_each(spark: SparkSession, options: Namespace) -> None:
+    """Fit a model for each layout of CSV files, on the columns that it has."""
+    data = jobs.DataSettings(options.test_share, options.seed)
+    per_dataset.train_each_dataset(spark, options.dataset, options.output, _recipe(options), data)
+    current_table(spark, f"{options.output}/datasets").orderBy("dataset_id").show()
+
+
 def detect(spark: SparkSession, options: Namespace) -> None:
     """Score a message stream, route its records to sinks, and log each batch."""
     job = Detector(
@@ -173,6 +181,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for run, add_arguments in (
         (train, _train_arguments),
+        (train_each, _train_each_arguments),
         (detect, _detect_arguments),
         (monitor, _monitor_arguments),
         (load_test, _load_test_arguments),
@@ -197,6 +206,19 @@ def _train_arguments(command: ArgumentParser) -> None:
     add("--model", required=True, help="location whose model is replaced")
     add("--report", required=True, help="location whose report is replaced")
     add("--own-columns", action="store_true", help="take the features from the dataset's header")
+    _fit_arguments(command)
+
+
+def _train_each_arguments(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("kind", choices=MODEL_NAMES, nargs="?", default="network")
+    add("--dataset", required=True, help="CSV file, folder or glob, or a .parquet table of lines")
+    add("--output", required=True, help="folder for the models and their reports")
+    _fit_arguments(command)
+
+
+def _fit_arguments(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--test-share", type=float, default=defaults.TEST_SHARE, help="share that is held out")
     add("--seed", type=int, default=defaults.SEED, help="seed of the split and the fit")
     for name, (kind, purpose) in MODEL_SETTINGS.items():
