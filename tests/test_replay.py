@@ -14,6 +14,7 @@ from weirwatch.operators.messages import decode
 from weirwatch.plans import datasets
 from weirwatch.record import DECLARED_FIELDS
 from weirwatch.sources.small import small_table
+from weirwatch.streaming.orderly_stop import rehearse_stop
 from weirwatch.streaming.producer import FolderTarget, run_load_test
 from weirwatch.streaming.sources import FolderSource
 
@@ -80,7 +81,12 @@ def test_a_folder_target_holds_messages_that_a_detector_can_read(spark, dataset,
         (9, partition, offset, float(offset % 3)) for partition in (0, 1) for offset in range(5)
     ]
     assert_rows(held.select("run_id", "partition_no", "msg_offset", "dam_level"), expected)
-    assert caplog.messages == ["Producer 1 has sent 5 messages.", "Producer 2 has sent 5 messages."]
+    assert caplog.messages == [
+        "Producer 1 is back at the first record after 3 messages.",
+        "Producer 2 is back at the first record after 3 messages.",
+        "Producer 1 has sent 5 messages.",
+        "Producer 2 has sent 5 messages.",
+    ]
 
 
 def test_a_second_load_test_continues_the_offsets_of_its_run(spark, dataset, tmp_path):
@@ -123,7 +129,28 @@ def test_a_stopped_load_test_reports_what_it_has_sent_and_leaves_no_empty_file(
     assert sent.count() == 6
     assert [pq.read_metadata(file).num_rows for file in topic.glob("part-*")] == [3, 3]
     assert caplog.messages == [
-        "Each producer has sent 3 of 90 messages.",
-        "Each producer has sent 6 of 90 messages.",
-        "Producer 1 has sent 6 messages.",
+        "Producer 1 is back at the first record after 3 messages.",
+        "Producer 1 was interrupted after sending 6 messages.",
     ]
+
+
+def test_a_send_error_is_raised_after_the_producers_have_reported(spark, dataset, tmp_path):
+    topic, reports = tmp_path / "topic", []
+
+    class DownAfterOneSecond(FolderTarget):
+        def send(self, messages):
+            if topic.exists():
+                raise OSError("An outage, made up for the test.")
+            super().send(messages)
+
+    with pytest.raises(OSError, match="outage"):
+        target = DownAfterOneSecond(str(topic))
+        run_load_test(spark, dataset, target, total=9, rate=2, report=reports.append)
+    assert reports == [(1, "failed", 2), (2, "failed", 2)]
+    assert FolderSource(str(topic)).held(spark).count() == 4
+
+
+def test_an_interrupted_load_test_has_delivered_what_it_reports(spark, dataset, tmp_path):
+    # The stop comes with the first thousand. Message 1,399 carries the second record, on line 3.
+    ends = rehearse_stop(spark, dataset, str(tmp_path / "topic"), rate=700)
+    assert_rows(ends, [(number, "interrupted", 1400, 1, 1400, 3, 1, 3) for number in (1, 2)])

@@ -7,6 +7,7 @@ from weirwatch.session import new_workspace
 from weirwatch.sources.tables import DATASET_LINES
 from weirwatch.sources.versions import publish_table
 from weirwatch.stores.training_table import TrainingStore
+from weirwatch.streaming.orderly_stop import rehearse_stop
 from weirwatch.streaming.producer import FolderTarget, run_load_test
 
 
@@ -49,3 +50,8 @@ def replay_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the files as JSON messages from two producers into a folder for a detector."""
     target = FolderTarget(new_workspace(spark, "load-test"))
     return run_load_test(spark, DATASET_LINES.path(data_dir), target, wait=False)
+
+
+def replay_orderly_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interrupt a load test, and hold each producer's reports against what has arrived."""
+    return rehearse_stop(spark, DATASET_LINES.path(data_dir), new_workspace(spark, "orderly-stop"))

@@ -1,8 +1,7 @@
 """The load test: replay CSV files as paced JSON messages from parallel producers."""
 
-import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from threading import Event
 from typing import Protocol
@@ -18,12 +17,11 @@ from weirwatch.record import LINE_KEY, PLANT
 from weirwatch.session import cut_lineage, scratch_tables
 from weirwatch.sources.files import Files
 from weirwatch.sources.lines import read_lines
+from weirwatch.streaming import progress
 from weirwatch.streaming.sources import FolderSource, append_messages
 
 MESSAGES_PER_PRODUCER = 100_000
 
-log = logging.getLogger(__name__)
-
 
 class Target(Protocol):
     """A topic or folder that a detector can stream."""
@@ -68,36 +66,56 @@ def run_load_test(
     wait: bool = True,
     own_columns: bool = False,
     stop: Event | None = None,
+    report: Callable[[progress.Report], None] = progress.log_report,
+    with_origin: bool = False,
 ) -> DataFrame:
     """Have each producer send `total` of the dataset's records in file order, wrapping at the end.
 
     With `wait`, each second's messages go out when that second is due, until `stop` is set. Without
     it they all go out at once, stamped with their due times. With `own_columns`, payloads have the
-    keys of the dataset's first header. Returns the messages sent, with the line that each carries.
+    keys of the dataset's first header, and `with_origin` adds `file_id` and `line_no` to them.
+    Returns the messages sent, with the line that each carries.
+
+    Each producer gives a `report` for every thousand messages, for every return to the first
+    record, and on how it ended. A sending returns only when it is delivered and its writers are
+    closed, so neither a stop nor an error leaves messages pending. An error is raised after the
+    reports; a folder then holds nothing of the failed sending, while a topic may hold a part.
     """
     lines = read_lines(spark, dataset)
     sensors = datasets.own_sensors(lines) if own_columns else PLANT
     needed = first_lines(datasets.record_lines(lines, datasets.read_headers(lines, sensors)), total)
     records = datasets.bind_by_name(needed, sensors).select(*LINE_KEY, "position", *sensors.fields)
-    payloads = cut_lineage(encode_portable(records, sensors))
+    payloads = cut_lineage(encode_portable(records, sensors, LINE_KEY if with_origin else ()))
     size = payloads.count()
     feed = replay(payloads, size, total, producers, rate)
     feed = feed.select("producer_no", "seq", *LINE_KEY, "due_us", "payload")
 
-    sent = 0
+    def announce(count: int, event: str) -> None:
+        for number in range(1, producers + 1):
+            report(progress.Report(number, event, count))
+
+    if wait:
+        sendings = _send_by_the_second(feed, target, total, rate, stop or Event())
+    else:
+        sendings = _send_at_once(feed, target, total)
+    sent, outcome = 0, progress.FAILED
     try:
-        if size and wait:
-            for sent in _send_by_the_second(feed, target, total, rate, stop or Event()):
-                log.info("Each producer has sent %d of %d messages.", sent, total)
-        elif size:
-            target.send(_starting_now(feed))
-            sent = total
+        for confirmed in sendings if size else ():
+            before, sent = sent, confirmed
+            for milestone in progress.milestones(before, sent, size):
+                announce(*milestone)
+        outcome = progress.INTERRUPTED if size and sent < total else progress.COMPLETED
     finally:
-        for number in range(1, producers + 1):
-            log.info("Producer %d has sent %d messages.", number, sent)
+        sendings.close()
+        announce(sent, outcome)
     return feed.where(F.col("seq") < sent)
 
 
+def _send_at_once(feed: DataFrame, target: Target, total: int) -> Iterator[int]:
+    target.send(_starting_now(feed))
+    yield total
+
+
 def _send_by_the_second(
     feed: DataFrame, target: Target, total: int, rate: int, stop: Event
 ) -> Iterator[int]:
