@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import time_literal
-from weirwatch.models.store import load_models, load_scaler
-from weirwatch.operators import features, topics
+from weirwatch.models.network import NULL_FILL
+from weirwatch.models.scaler import EPSILON
+from weirwatch.models.store import load_model, load_models, load_scaler
+from weirwatch.operators import features, fills, topics
 from weirwatch.operators.batches import busy_batches, standing_rows
+from weirwatch.operators.explanations import explain_alarms
+from weirwatch.operators.medians import feature_medians
 from weirwatch.operators.messages import audit_keys, decode
-from weirwatch.session import new_workspace
+from weirwatch.record import FEATURES, FIELDS, MESSAGE_KEY
+from weirwatch.session import cut_lineage, new_workspace, scratch_tables
+from weirwatch.sources.small import write_report
 from weirwatch.sources.tables import BATCH_LOGS, MESSAGES, READINGS, RUNS
 from weirwatch.stores.verdict_table import VerdictStore
 
@@ -33,6 +39,32 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.daily_drift(live, READINGS.read(spark, data_dir), load_scaler(spark, data_dir))
 
 
+def fill_rule_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    null_fill: float = NULL_FILL,
+    epsilon: float = EPSILON,
+) -> DataFrame:
+    """The network's verdicts on incomplete messages under three fill rules. Reports on each."""
+    network = load_model(spark, data_dir, "network").with_inputs(null_fill, epsilon)
+    records = decode(MESSAGES.read_spread(spark, data_dir)).where(~F.col("malformed"))
+    with scratch_tables(spark) as keep:
+        records = keep(records.select(*MESSAGE_KEY, *FIELDS))
+        filled = fills.fill_each_way(records, network.scaler.means)
+        scored = cut_lineage(network.score(filled).drop(*FEATURES))
+    workspace = workspace or new_workspace(spark, "fill-rules")
+    write_report(spark, workspace, rules=fills.quality_by_rule(scored))
+    return scored
+
+
+def alarm_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alarm of the forest, the sensor that drove it most, and if that alone did."""
+    normal = feature_medians(READINGS.read(spark, data_dir).where(F.col("label") == 0))
+    records = decode(MESSAGES.read_spread(spark, data_dir)).select(*MESSAGE_KEY, *FEATURES)
+    return explain_alarms(records, load_model(spark, data_dir, "forest"), normal).drop(*FEATURES)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages lost from the topics, which a detector that ignores data loss would skip."""
     return topics.offset_gaps(MESSAGES.read(spark, data_dir))
