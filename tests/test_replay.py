@@ -154,3 +154,11 @@ def test_an_interrupted_load_test_has_delivered_what_it_reports(spark, dataset,
     # The stop comes with the first thousand. Message 1,399 carries the second record, on line 3.
     ends = rehearse_stop(spark, dataset, str(tmp_path / "topic"), rate=700)
     assert_rows(ends, [(number, "interrupted", 1400, 1, 1400, 3, 1, 3) for number in (1, 2)])
+
+
+def test_the_plants_files_are_sent_whole_before_the_stop(spark, medium_dir):
+    records = sorted(row[:2] for row in datasets.csv_read_by_name(spark, medium_dir).collect())
+    ends = sorted(datasets.replay_orderly_stop(spark, medium_dir).collect())
+    sent, size = ends[0].sent, len(records)
+    figures = "interrupted", sent, sent // 1_000, sent, size, *records[(sent - 1) % size]
+    assert ends == [(1, *figures), (2, *figures)]

@@ -1,4 +1,4 @@
-"""One model for each layout of CSV files. All files are made up for the test."""
+"""One model for each layout of CSV files. The small files are made up for the test."""
 
 import json
 
@@ -8,6 +8,7 @@ from tests import plant
 from tests.compare import assert_rows, rows_of
 from weirwatch.cli import main
 from weirwatch.models.store import load_model
+from weirwatch.plans import training
 from weirwatch.record import Sensors
 from weirwatch.sources.versions import current_table
 from weirwatch.streaming.routing import by_verdict
@@ -86,3 +87,13 @@ def test_a_classifier_keeps_the_spelling_of_its_header(spark, tmp_path):
     detector = by_verdict(load_model(spark, str(tmp_path / "output/models/1"), "boosted"))
     served = detector(plant.messages(spark, [json.dumps(record).encode() for record in records]))
     assert_rows(served.select("msg_offset", "route"), [(0, "normal"), (1, "anomaly")])
+
+
+def test_the_plants_main_dataset_is_learnt_beside_its_odd_ones(spark, medium_dir, tmp_path):
+    scored = training.train_on_own_columns(spark, medium_dir, str(tmp_path))
+    *others, largest = current_table(spark, f"{tmp_path}/datasets").orderBy("kept").collect()
+    assert largest.kept >= 4_000 and largest.test_accuracy >= 0.9
+    fitted = [dataset for dataset in (*others, largest) if not dataset.skip_reason]
+    assert len(fitted) > 1
+    expected = [(dataset.dataset_id, 16, dataset.kept) for dataset in fitted]
+    assert_rows(scored.groupBy("dataset_id", "feature_count").count(), expected)

@@ -21,7 +21,7 @@ def own_sensors(lines: DataFrame) -> Sensors:
     """The features that a dataset names itself: all but `label` in the header of its first file."""
     first = F.min(F.struct(*LINE_KEY, "line"))["line"].alias("header")
     names = lines.agg(first).select(cells(F.col("header"))).first()[0] or []
-    return Sensors(tuple(name for name in names if name != "label"))
+    return Sensors(tuple(name for name in dict.fromkeys(names) if name != "label"))
 
 
 def read_headers(lines: DataFrame, sensors: Sensors = PLANT) -> DataFrame:
