@@ -57,7 +57,8 @@ def ramp_up(
         backlog = backlog.in_files_of(MAX_BATCH_MESSAGES, f"{scratch}/files")
         for name, model in models.items():
             run = _batch_runner(source, backlog, model, scratch)
-            for number, step in enumerate(replay_steps(run, backlog.rows, trigger_seconds), start=1):
+            steps = replay_steps(run, backlog.rows, trigger_seconds)
+            for number, step in enumerate(steps, start=1):
                 is_timely = step.latency_ms <= trigger_seconds * 1000
                 rows.append((name, number, *step, step.messages / trigger_seconds, is_timely))
     return small_table(
