@@ -12,9 +12,10 @@ from tests.compare import assert_rows
 from tests.llm.brute_force import covered_bytes
 from tests.llm.samples import documents, edited, odd_rows, prose
 from weirwatch.llm import fragments
-from weirwatch.llm.repeats import RepeatRule
+from weirwatch.llm.repeats import RepeatRule, repeat_stretches
 from weirwatch.llm.substring_dedup import maximal_repeats, remove_repeats, repeated_spans
 from weirwatch.llm.suffix_array import STARTS_TEXT, Suffix, repeat_intervals
+from weirwatch.session import scratch_tables
 
 PASSAGE = prose(1, 60)
 TEXTS = [
@@ -102,6 +103,15 @@ def test_maximal_repeats_are_listed_at_their_full_length(spark):
     assert found == plain_maximal_repeats([text.encode() for text in texts], 14)
 
 
+def test_neither_a_crowd_of_near_copies_nor_a_repeated_phrase_multiplies_rows(spark):
+    rows = [*((n, edited(prose(2, 200), n)) for n in range(200)), (-1, "to and fro " * 1_000)]
+    with scratch_tables(spark) as keep:
+        found = repeat_stretches(documents(spark, rows), RepeatRule(), keep).collect()
+    near_copy, phrase = ([row for row in found if row.key.id == doc_id] for doc_id in (0, -1))
+    assert 4 * len(near_copy) < 150 < sum(len(row.openings) for row in near_copy)
+    assert 50 * len(phrase) < 900 < sum(len(row.stretches) for row in phrase)
+
+
 def test_cuts_split_no_character_and_leave_other_rows_alone(spark):
     # The bytes of é and ĩ end alike, and those of é and è start alike.
     cut = [(1, f"oneé{PASSAGE}étwo"), (2, f"sixĩ{PASSAGE}èten"), (3, f" {PASSAGE}\n")]

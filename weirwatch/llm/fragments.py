@@ -62,6 +62,23 @@ def cut_fragments(texts: pa.RecordBatch, window: int, anchor_length: int) -> pa.
     )
 
 
+def gather_equal(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the equal fragments of each text, with all their `copies` and `starts`.
+
+    A text that repeats a short phrase has a fragment for each repetition, but few different ones.
+    """
+    starts, anchors, digests = (fragments[name].to_numpy() for name in ("start", "anchor", "digest"))
+    identities = np.stack([digests, anchors, np.cumsum(starts == 0)])
+    order = np.lexsort(identities)
+    is_bound = np.ones(len(order) + 1, bool)
+    is_bound[1:-1] = np.diff(identities[:, order]).any(axis=0)
+    bounds = np.flatnonzero(is_bound)
+    gathered = fragments.take(order[bounds[:-1]])
+    copies = pa.array(gathered["copies"].to_numpy() * np.diff(bounds))
+    gathered = gathered.drop_columns(["copies", "start"]).append_column("copies", copies)
+    return gathered.append_column("starts", pa.ListArray.from_arrays(bounds, starts[order]))
+
+
 def _runs(
     data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
 ) -> Iterator[np.ndarray]:

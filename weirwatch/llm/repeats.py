@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import slices
 from weirwatch.llm.corpus import KEY, row_key, text_bytes
-from weirwatch.llm.fragments import TEXT_START, cut_fragments
+from weirwatch.llm.fragments import TEXT_START, cut_fragments, gather_equal
 from weirwatch.llm.suffix_array import repeats_in_fragments
 from weirwatch.operators.lookup import attach, salted_join
 from weirwatch.session import Keep, shuffle_partitions
@@ -43,10 +43,10 @@ class RepeatRule:
             raise ValueError("A repeat is at least one byte long.")
 
 
-def repeat_starts(docs: DataFrame, rule: RepeatRule, keep: Keep) -> DataFrame:
-    """Stretches of repeats that together cover all of them: `key`, `start` and `end`.
+def repeat_stretches(docs: DataFrame, rule: RepeatRule, keep: Keep) -> DataFrame:
+    """Per `key` and different fragment, `stretches` from `start` to `end` that cover its repeats.
 
-    Every place where a maximal repeat starts has a stretch whose `is_maximal` is true.
+    `openings` are the places within them where a maximal repeat starts.
     """
     texts = docs.select(
         row_key().alias("key"),
@@ -72,11 +72,32 @@ def _find(texts: DataFrame, anchor_length: int, rule: RepeatRule, keep: Keep) ->
         longer = rule.min_length - (rule.min_length - anchor_length) // 4
         inner = _find(inner, longer, rule, keep)
         found = _scan(attach(distinct, crowded, ["anchor"], "left_anti"), rule)
-        found = found.union(inner.selectExpr("key.*", "start", "end - start", "is_maximal"))
+        extent = F.array_min("stretches.start"), F.array_max("stretches.end")
+        found = found.union(inner.select("key.*", *extent, "openings"))
 
-    start = F.col("start") + F.col("shift")
-    return salted_join(fragments, keep(found), FRAGMENT).select(
-        "key", start.alias("start"), (start + F.col("length")).alias("end"), "is_maximal"
+    def stretch(at: Column) -> Column:
+        return F.struct((at + F.col("start")).alias("start"), (at + F.col("end")).alias("end"))
+
+    def openings(at: Column) -> Column:
+        return F.transform("openings", lambda opening: at + opening)
+
+    copies = fragments.select("key", *FRAGMENT, "starts")
+    return salted_join(copies, keep(_one_stretch_each(found)), FRAGMENT).select(
+        "key",
+        F.transform("starts", stretch).alias("stretches"),
+        F.flatten(F.transform("starts", openings)).alias("openings"),
+    )
+
+
+def _one_stretch_each(found: DataFrame) -> DataFrame:
+    """Merge the repeats of each fragment, so that they don't multiply with its copies.
+
+    All windows of a fragment hold its anchor, so its repeats overlap and leave no gap.
+    """
+    return found.groupBy(*FRAGMENT).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.flatten(F.collect_list("openings")).alias("openings"),
     )
 
 
@@ -85,10 +106,11 @@ def _shared_fragments(
 ) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield cut_fragments(batch, rule.min_length, anchor_length)
+            yield gather_equal(cut_fragments(batch, rule.min_length, anchor_length))
 
     schema = (
-        f"key {KEY}, copies bigint, before int, start int, size int, anchor bigint, digest bigint"
+        f"key {KEY}, before int, size int, anchor bigint, digest bigint, "
+        "copies bigint, starts array<int>"
     )
     fragments = keep(texts.mapInArrow(cut, schema))
     anchors = fragments.groupBy("anchor").agg(F.sum("copies").alias("places"))
@@ -99,7 +121,7 @@ def _shared_fragments(
 def _distinct_with_text(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different fragment once, with the bytes of one of its copies."""
     source = {name: F.first(name) for name in ("id", "content", "start", "size", "before")}
-    distinct = fragments.select("*", "key.*").groupBy(*FRAGMENT)
+    distinct = fragments.selectExpr("*", "key.*", "starts[0] AS start").groupBy(*FRAGMENT)
     distinct = distinct.agg(
         F.sum("copies").alias("copies"), *(value.alias(name) for name, value in source.items())
     )
@@ -121,7 +143,14 @@ def _scan(distinct: DataFrame, rule: RepeatRule) -> DataFrame:
 
     by_anchor = distinct.repartition(shuffle_partitions(distinct.sparkSession), "anchor")
     schema = "anchor bigint, digest bigint, shift bigint, length bigint, is_maximal boolean"
-    return by_anchor.sortWithinPartitions("anchor").mapInArrow(per_task, schema)
+    repeats = by_anchor.sortWithinPartitions("anchor").mapInArrow(per_task, schema)
+    start = F.col("shift")
+    return repeats.select(
+        *FRAGMENT,
+        start.alias("start"),
+        (start + F.col("length")).alias("end"),
+        F.when(F.col("is_maximal"), F.array(start)).alias("openings"),
+    )
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

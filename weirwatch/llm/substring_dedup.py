@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from weirwatch.llm.corpus import boxed, row_key, text_bytes
-from weirwatch.llm.repeats import RepeatRule, repeat_starts
+from weirwatch.llm.repeats import RepeatRule, repeat_stretches
 from weirwatch.llm.suffix_array import STARTS_TEXT, Suffix, repeat_intervals
 from weirwatch.operators.columns import computed_once
 from weirwatch.operators.lookup import salted_join
@@ -63,7 +63,7 @@ def maximal_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFra
     times holds about n maximal repeats with up to n occurrences, so filter such junk out first.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        places = keep(_opening_suffixes(docs, repeat_starts(docs, rule, keep)))
+        places = keep(_opening_suffixes(docs, repeat_stretches(docs, rule, keep)))
         distinct = places.groupBy("member", "suffix", "before").count()
         head = F.substring("suffix", 1, rule.min_length)
         in_order = distinct.repartition(head).sortWithinPartitions("suffix", "member")
@@ -85,7 +85,7 @@ def maximal_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFra
 def _with_spans(rows: DataFrame, docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Add the `spans` of each `key` to rows."""
     with scratch_tables(docs.sparkSession) as keep:
-        spans = cut_lineage(repeat_starts(docs, rule, keep).groupBy("key").agg(_merged_spans()))
+        spans = cut_lineage(repeat_stretches(docs, rule, keep).groupBy("key").agg(_merged_spans()))
     none = F.array().cast(SPANS)
     return salted_join(rows, spans, ["key"], "left").withColumn("spans", F.coalesce("spans", none))
 
@@ -100,7 +100,7 @@ def _merged_spans() -> Column:
         apart = F.array_append(spans, stretch)
         return F.when(stretch["start"] <= last["end"], joined).otherwise(apart)
 
-    stretches = F.sort_array(F.collect_set(F.struct("start", "end")))
+    stretches = F.sort_array(F.flatten(F.collect_set("stretches")))
     return F.aggregate(stretches, F.array().cast(SPANS), extend).alias("spans")
 
 
@@ -133,7 +133,7 @@ def _whole_characters(span: Column) -> Column:
 
 def _opening_suffixes(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     """Where maximal repeats start: the `suffix`, the byte `before` it, and a digest of the two."""
-    starts = F.collect_set(F.when(F.col("is_maximal"), F.col("start"))).alias("starts")
+    starts = F.array_distinct(F.flatten(F.collect_set("openings"))).alias("starts")
     found = stretches.groupBy("key").agg(starts, _merged_spans())
     texts = docs.select(row_key().alias("key"), text_bytes()).dropDuplicates(["key"])
     start = F.col("start")
