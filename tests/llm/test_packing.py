@@ -44,10 +44,24 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(
     assert [tuple(piece) for piece in last.boundaries] == [(0, 7, 8, words - 7)]
 
 
+def test_packing_by_id_does_not_depend_on_how_the_input_lies(spark, tmp_path, settings):
+    def packed(docs):
+        pieces = pack(docs, tokenizer_file(NAME), END, str(tmp_path), 64, by_id=True)
+        return pieces.orderBy("sequence_id", "offset").collect()
+
+    first = packed(documents(spark, ROWS))
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"})
+    assert packed(documents(spark, ROWS[::-1]).repartition(4, "text")) == first
+    doc_ids = [piece.doc_id for piece in first if piece.start == 0]
+    assert doc_ids == [None, None, *sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)]
+
+
 def test_no_id_is_shuffled(spark, tmp_path, plan_of):
     pieces = pack(documents(spark, ROWS[:3]), tokenizer_file(NAME), END, str(tmp_path))
     assert "partitioning" not in plan_of(pieces)
 
 
-def test_an_empty_table_gives_no_sequences(spark, tmp_path):
-    assert sequences(pack(documents(spark, []), tokenizer_file(NAME), END, str(tmp_path))).isEmpty()
+@pytest.mark.parametrize("by_id", [False, True])
+def test_an_empty_table_gives_no_sequences(spark, tmp_path, by_id):
+    pieces = pack(documents(spark, []), tokenizer_file(NAME), END, str(tmp_path), by_id=by_id)
+    assert sequences(pieces).isEmpty()

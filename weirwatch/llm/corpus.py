@@ -36,6 +36,17 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).cast("binary").alias("text")
 
 
+def texts_in_id_order(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text_bytes`, ascending by id within and across partitions.
+
+    Null ids come first, and rows with the same id are in the order of a hash of their text.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
+    texts = texts.withColumn("tie", F.xxhash64("text"))
+    in_order = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    return in_order.drop("tie")
+
+
 def boxed(docs: DataFrame, *more: Column) -> DataFrame:
     """Each document as one struct `row` beside its `key`, where no column name can clash."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"), *more)

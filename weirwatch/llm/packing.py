@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import binaries, flat, offsets_of, ranges, slices
-from weirwatch.llm.corpus import text_bytes
+from weirwatch.llm.corpus import text_bytes, texts_in_id_order
 from weirwatch.llm.tokens import ID_TYPE, shared_encoder, with_end_id
 from weirwatch.operators.lookup import attach
 from weirwatch.session import stored_in
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, end_id: int, workspace: str, sequence_length: int = 2048
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    workspace: str,
+    sequence_length: int = 2048,
+    by_id: bool = False,
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by `end_id`, into full sequences.
 
@@ -32,11 +37,14 @@ def pack(
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     id. A long text spans as many sequences as it needs. Other columns are ignored, and an empty
-    table gives no rows. Documents follow each other in the order of the input's partitions.
+    table gives no rows. Documents follow each other in the order of the input's partitions, which
+    can change from run to run. `by_id` sorts them first: that costs a shuffle of the texts, and
+    gives the same sequences in every run and on any cluster.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one id.")
-    tokenized = stored_in(workspace, _tokenized(docs, tokenizer, end_id))
+    texts = texts_in_id_order(docs) if by_id else docs
+    tokenized = stored_in(workspace, _tokenized(texts, tokenizer, end_id))
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     so_far = F.sum("tokens").over(Window.orderBy("part"))
     bases = stored_in(workspace, totals.select("part", (so_far - F.col("tokens")).alias("base")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import binaries, slices
-from weirwatch.llm.corpus import text_bytes
+from weirwatch.llm.corpus import texts_in_id_order
 from weirwatch.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from weirwatch.llm.tokens import shared_encoder, vocabulary_size, with_end_id
 from weirwatch.sources.files import Files
@@ -67,10 +67,7 @@ def write_token_files(
                 entry["bytes"] = stream.tell()
             yield pa.RecordBatch.from_pylist([entry])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    texts = texts.withColumn("tie", F.xxhash64("text"))
-    in_order = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    files = in_order.mapInArrow(write, MANIFEST.rpartition(",")[0])
+    files = texts_in_id_order(docs).mapInArrow(write, MANIFEST.rpartition(",")[0])
     so_far = F.sum("tokens").over(Window.orderBy("file"))
     files.withColumn("start", so_far - F.col("tokens")).write.parquet(f"{folder}/manifest")
 
