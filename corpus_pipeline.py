@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py [--by-id] TABLES OUTPUT
 
 TABLES is a folder with `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Each stage
 takes all that the one before has kept. All but the last return the columns of the documents,
@@ -8,6 +8,7 @@ whatever else these hold, and an empty table passes through as an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +60,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, by_id: bool = False
+) -> DataFrame:
     """Tokenize every row and cut the stream into sequences; one row per piece of a document.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone. `by_id` sorts the documents first.
     """
     tokenizer, workspace = tokenizer_file(queries.PACKING_TOKENIZER), new_workspace(spark, "packing")
-    pieces = pack(docs, tokenizer, queries.PACKING_END_ID, workspace, queries.SEQUENCE_LENGTH)
+    end_id, length = queries.PACKING_END_ID, queries.SEQUENCE_LENGTH
+    pieces = pack(docs, tokenizer, end_id, workspace, length, by_id)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -78,10 +82,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, writing each result as Parquet and reading it again."""
+def run(spark: SparkSession, sf_dir: str, by_id: bool = False) -> DataFrame:
+    """Apply all stages to the documents, writing each result as Parquet and reading it again.
+
+    `by_id` packs them in the same order in every run, for one more shuffle of the texts.
+    """
     docs = spark.read.parquet(DOCUMENTS.path(sf_dir))
     *filters, (_, last) = STAGES
+    if by_id:
+        last = partial(last, by_id=True)
     with scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, spread(docs, "doc_id"), sf_dir))
@@ -94,8 +103,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of the corpus tables")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--by-id", action="store_true", help="pack in the same order in every run")
     arguments = parser.parse_args()
-    pieces = run(build_session("corpus-pipeline"), arguments.tables)
+    pieces = run(build_session("corpus-pipeline"), arguments.tables, arguments.by_id)
     sequences(pieces, queries.SEQUENCE_LENGTH).write.parquet(arguments.output)
 
 
