@@ -14,7 +14,7 @@ from tests.llm.samples import documents, edited, odd_rows, prose
 from weirwatch.llm import voronoi
 from weirwatch.llm.corpus import KEY
 from weirwatch.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_documents
-from weirwatch.llm.regions import join_regions
+from weirwatch.llm.regions import FIRST_GUESTS, join_regions
 from weirwatch.session import scratch_tables
 from weirwatch.sources.small import small_table
 
@@ -84,6 +84,36 @@ def test_cells_across_tasks_count_each_link_once(spark):
     assert levels[1] > levels[0] == len(sets)
 
 
+def test_a_crowd_leaves_out_the_pairs_with_a_common_mark(spark):
+    sets = [{*range(100), *range(-20 * n - (1 if n % 7 else 14), -20 * n)} for n in range(42)]
+    marks = [[[], [1], [2], [1, 2], [FIRST_GUESTS], [2, FIRST_GUESTS]][n % 6] for n in range(42)]
+    copies, threshold = [1 + n % 5 for n in range(42)], Fraction(4, 5)
+    members = small_table(
+        spark,
+        [("all", (n, 0), copies[n], list(sets[n]), marks[n]) for n in range(42)],
+        f"region string, node {KEY}, copies bigint, shingles array<bigint>, marks array<bigint>",
+    )
+    ours = linked(sets, threshold) & [[set(a).isdisjoint(b) for b in marks] for a in marks]
+    np.fill_diagonal(ours, False)
+    with scratch_tables(spark) as keep:
+        counts = join_regions(members, threshold, 4_000, keep).groupBy("node.id").sum("n_links")
+        assert_rows(counts, list(enumerate((ours @ copies).tolist())))
+
+
+def test_a_crowd_in_two_neighbourhoods_counts_each_link_once(spark):
+    sets, threshold = [{*range(100), 100 + n} for n in range(60)], Fraction(4, 5)
+    first = [("1", (n, 0), 1, list(sets[n]), []) for n in range(40)]
+    second = [("2", (n, 0), 1, list(sets[n]), [1] if n < 40 else []) for n in range(60)]
+    members = small_table(
+        spark,
+        first + second,
+        f"region string, node {KEY}, copies bigint, shingles array<bigint>, marks array<bigint>",
+    )
+    with scratch_tables(spark) as keep:
+        counts = join_regions(members, threshold, 4_000, keep).groupBy("node.id").sum("n_links")
+        assert_rows(counts, list(enumerate((linked(sets, threshold).sum(axis=1) - 1).tolist())))
+
+
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(5, 0.8, task_load=20_000)])
 def test_documents_get_the_links_and_components_of_all_pairs(spark, similarity):
     rows = corpus()

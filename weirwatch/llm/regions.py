@@ -7,7 +7,7 @@ set all link with each other by the triangle inequality, and are counted without
 The rest is dealt into blocks, and each pair of blocks is a region of its own.
 
 A member has a `region`, a `node`, its `copies`, its `shingles` and its `marks`. Two members with a
-mark in common meet in another region too, and are compared there.
+mark in common meet in another region too, and are compared or counted there.
 """
 
 from fractions import Fraction
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weirwatch.llm import voronoi
 from weirwatch.llm.arrays import offsets_of
 from weirwatch.llm.duplicates import FINDINGS, LinkTally
-from weirwatch.operators.lookup import attach
+from weirwatch.operators.lookup import attach, salted_join
 from weirwatch.session import Keep, shuffle_partitions
 
 # What a set costs a task beyond its shingles, so that very many small sets are too large as well.
@@ -48,7 +48,7 @@ def join_regions(members: DataFrame, threshold: Fraction, task_load: int, keep:
         divisible = keep(_divisible(measured))
         crowds = _crowds(attach(measured, divisible, ["region"], "left_anti"), task_load, keep)
         fitting.append(_block_pairs(crowds))
-        counted.append(crowds.where("in_core").selectExpr("node", "core_copies - copies", "root"))
+        counted.append(_core_findings(crowds.where("in_core"), keep))
         members = _cells(attach(measured, divisible, ["region"], "left_semi"), level)
 
     def join(region: pa.Table) -> pa.Table:
@@ -117,17 +117,32 @@ def _cells(measured: DataFrame, level: int) -> DataFrame:
 
 
 def _crowds(measured: DataFrame, task_load: int, keep: Keep) -> DataFrame:
-    """Add each region's numbers of `fringe` and `core` blocks, and its core's copies and root."""
+    """Add each region's numbers of `fringe` and `core` blocks, and its core's `root`."""
     in_core, half = F.col("in_core"), max(1, task_load // 2)
     shapes = measured.groupBy("region").agg(
         _blocks(half, ~in_core).alias("fringe"),
         _blocks(half, in_core).alias("core"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("root"),
     )
     return attach(measured, keep(shapes), ["region"])
 
 
+def _core_findings(core: DataFrame, keep: Keep) -> DataFrame:
+    """The `FINDINGS` within cores: a member counts all others with which it has no mark in common.
+
+    Members with the same marks have the same partners, so only the different lists are paired.
+    """
+    kinds = keep(core.groupBy("region", "marks").agg(F.sum("copies").alias("copies")))
+    others = kinds.withColumnRenamed("marks", "other_marks")
+    pairs = salted_join(kinds.drop("copies"), others, ["region"])
+    ours = pairs.where(~F.arrays_overlap("marks", "other_marks"))
+    partners = keep(ours.groupBy("region", "marks").agg(F.sum("copies").alias("partners")))
+    # Only a member without marks is among its own partners.
+    itself = F.when(F.array_size("marks") == 0, F.col("copies")).otherwise(0)
+    n_links = (F.col("partners") - itself).alias("n_links")
+    return attach(core, partners, ["region", "marks"]).select("node", n_links, "root")
+
+
 def _block_pairs(crowds: DataFrame) -> DataFrame:
     """Each fringe block with itself and every other block. Core blocks need not meet."""
     in_core, fringe, draw = F.col("in_core"), F.col("fringe"), F.xxhash64("node")
