@@ -36,18 +36,18 @@ def benchmark(spark, items):
     return with_clashing_columns(small_table(spark, items, "item_id bigint, text string"))
 
 
-def brute_force(doc_id, text):
+def brute_force(doc_id, text, items=ITEMS):
     def words(of):
         return np.array([hash(word) for word in regex.findall(r"[^\W_]+", (of or "").lower())])
 
     ours, overlaps = words(text), []
-    for item_id, item in ITEMS:
+    for item_id, item in items:
         theirs = words(item)
         width = min(13, len(theirs))
-        if 7 <= width <= len(ours):
+        if 1 <= width <= len(ours):
             a, b = sliding_window_view(ours, width), sliding_window_view(theirs, width)
             changed = (a[:, None] != b).sum(axis=2).min(axis=1)
-            starts = np.flatnonzero(changed <= (2 if width == 13 else 0)).tolist()
+            starts = np.flatnonzero(changed <= (2 if width == 13 else int(width >= 7))).tolist()
             covered = {start + k for start in starts for k in range(width)}
             overlaps += [(-len(covered), item_id, starts[0])] if starts else []
     unmatched, item_id, first_word = min(overlaps, default=(0, None, None))
@@ -56,7 +56,7 @@ def brute_force(doc_id, text):
 
 def test_verdicts_equal_those_of_comparing_all_windows(spark):
     expected = [brute_force(*row) for row in ROWS]
-    assert [found[1] for found in expected[:9]] == [1, 1, 1, 0, 0, 1, 1, 0, 0]
+    assert [found[1] for found in expected[:9]] == [1, 1, 1, 0, 0, 1, 1, 1, 1]
     assert_rows(contamination(documents(spark, ROWS), benchmark(spark, ITEMS + ITEMS)), expected)
 
 
@@ -66,6 +66,21 @@ def test_clean_rows_stay_as_they_are_even_if_they_share_an_id_with_a_contaminate
     assert_rows(kept, documents(spark, clean))
 
 
+def test_short_items_are_found_whole_with_their_share_of_substitutions(spark):
+    items = [(width, prose(200 + width, width)) for width in range(15)]
+    copies = [edited(text, place) for width, text in items for place in range(-1, width)]
+    misses = [miss for _, text in items for miss in (edited(text, 0, 2), text.rpartition(" ")[0])]
+    frames = ["{}", "before {}", "{} after", "before " * 9 + "{}" + " after" * 9]
+    rows = list(enumerate(frame.format(text) for text in copies + misses for frame in frames))
+    expected = [brute_force(*row, items) for row in rows]
+    docs, wanted = documents(spark, rows), benchmark(spark, items)
+    clean = [row for row, found in zip(rows, expected) if not found[1]]
+    verdicts = contamination(docs, wanted)
+    assert verdicts.where("contaminated").count() == len(rows) - len(clean)
+    assert_rows(verdicts, expected)
+    assert_rows(decontaminate(docs, wanted), documents(spark, clean))
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     untouched = contamination(documents(spark, [(1, LONG)]), benchmark(spark, []))

@@ -3,12 +3,14 @@
 A seed is the hash of the words under the ones of a mask such as 1110111. A changed word under a
 zero leaves the seed as it is, so seeds find copies that an n-gram of the same weight would miss.
 
-1. Every position of every text gives one seed per mask.
+1. Every position of every text gives one seed per mask. Items shorter than a window bring masks of
+   their own, which are laid on their first words only.
 2. A Bloom filter of fixed size discards nearly all training seeds without a shuffle.
 3. The others are joined with the benchmark's seeds, each with the words around it.
 4. Around each hit, the two texts are compared word by word.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -26,11 +28,17 @@ FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
+def _ones(mask: str) -> list[int]:
+    return [place for place, digit in enumerate(mask) if digit == "1"]
+
+
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a copy: `window` words in a row, of which `substitutions` may differ.
 
-    The masks must leave no such copy without a seed, which is verified here.
+    The masks must leave no such copy without a seed, which is verified here. A shorter item must
+    appear whole, with its share of the substitutions, rounded down: by default one in 7 to 12
+    words, and none in fewer.
     """
 
     window: int = 13
@@ -50,11 +58,11 @@ class Overlap:
     @property
     def ones(self) -> list[list[int]]:
         """For each mask, the places of the words that it reads."""
-        return [[place for place, digit in enumerate(mask) if digit == "1"] for mask in self.masks]
+        return [_ones(mask) for mask in self.masks]
 
     @property
     def shortest(self) -> int:
-        """The fewest words that give a seed."""
+        """The number of words that the shortest mask spans."""
         return min(map(len, self.masks))
 
     @property
@@ -62,6 +70,23 @@ class Overlap:
         """How many words before its seed a window can start."""
         return self.window - self.shortest
 
+    def allowed(self, width: int) -> int:
+        """How many of `width` words in a row may differ."""
+        return self.substitutions * width // self.window
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Masks that leave no copy of `width` words without a seed.
+
+        For less than a window, they leave out each choice of changed words among the first few.
+        """
+        if width == self.window:
+            return tuple(self.masks)
+        places = range(min(width, max(self.shortest, self.allowed(width) + 1)))
+        return tuple(
+            "".join("0" if place in changed else "1" for place in places)
+            for changed in combinations(places, self.allowed(width))
+        )
+
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
@@ -69,17 +94,20 @@ def benchmark_overlaps(
     """Per document `key` and `item_id` that overlap: the `first_word` and the `matched_words`.
 
     Words are runs of letters, marks and digits in lower case, so case, punctuation and spacing
-    hide no copy. An item shorter than the window must appear whole and unchanged. A text with
-    fewer words than the shortest mask, as a null or empty one, overlaps nothing. Items with the
-    same words around a hit count once, under their least id.
+    hide no copy. An item shorter than the window, even of one word, must appear whole, with the
+    substitutions that `Overlap` allows it. A text without words, as a null one, overlaps nothing.
+    Items with the same words around a hit count once, under their least id.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        seeds = _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), rule)
-        width = F.least("n_words", F.lit(rule.window)).alias("width")
-        seeds = seeds.groupBy("seed", _context(rule).alias("item_context"), width)
+        items = _hashed(benchmark.select(F.col("item_id").alias("key"), "text"), rule)
+        items = items.withColumn("width", F.least("n_words", F.lit(rule.window)))
+        widths = sorted({*items.agg(F.collect_set("width")).first()[0], rule.window} - {0})
+        masks = sorted({mask for width in widths for mask in rule.masks_for(width)})
+        seeds = _seeds(items, masks, rule).where(_serves_item(masks, widths, rule))
+        seeds = seeds.groupBy("seed", _context(rule).alias("item_context"), "width")
         wanted = keep(seeds.agg(F.min("key").alias("item_id")))
 
-        offered = _seeds(docs.select(row_key().alias("key"), "text"), rule)
+        offered = _seeds(_hashed(docs.select(row_key().alias("key"), "text"), rule), masks, rule)
         likely = _passing_filter(offered, wanted)
         likely = keep(likely.select("key", "position", "seed", _context(rule).alias("context")))
 
@@ -122,25 +150,38 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     return without(docs, benchmark_overlaps(docs, benchmark, rule))
 
 
-def _seeds(texts: DataFrame, rule: Overlap) -> DataFrame:
-    """A row per position and mask. `words` holds the text's word hashes between margins of null.
-
-    Rows are generated and filtered within one compiled stage, so `words` is never copied.
-    """
+def _hashed(texts: DataFrame, rule: Overlap) -> DataFrame:
+    """Per text its `key`, `n_words`, and as `words` their hashes between margins of null."""
     words = F.array_remove(F.split(F.lower("text"), NOT_IN_A_WORD), "")
     margin = F.array_repeat(F.lit(None).cast("bigint"), rule.reach)
     hashes = F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)), margin)
     hashed = texts.select("key", hashes.alias("words"))
-    hashed = hashed.withColumn("n_words", F.array_size("words") - 2 * rule.reach)
+    return hashed.withColumn("n_words", F.array_size("words") - 2 * rule.reach)
 
-    last = F.col("n_words") - rule.shortest
+
+def _seeds(hashed: DataFrame, masks: Sequence[str], rule: Overlap) -> DataFrame:
+    """A row per `position` and mask, with the `mask`'s number and the `seed`.
+
+    Rows are generated and filtered within one compiled stage, so `words` is never copied. The masks
+    are data, so that the stage's code does not grow with their number.
+    """
+    last = F.col("n_words") - min(map(len, masks))
     placed = hashed.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    ones = list(map(_ones, masks))
+    masked = placed.select("*", F.posexplode(F.lit(ones)).alias("mask", "ones"))
     here = F.col("position") + rule.reach
-    seeds = [
-        F.xxhash64(F.lit(number), *(F.get("words", here + place) for place in ones))
-        for number, ones in enumerate(rule.ones)
-    ]
-    return placed.withColumn("seed", F.explode(F.array(*seeds)))
+    words = (F.get("words", here + F.get("ones", nth)) for nth in range(max(map(len, ones))))
+    # As a generated column, the seed is hashed once, not again in each condition that reads it.
+    return masked.withColumn("seed", F.explode(F.array(F.xxhash64("mask", *words))))
+
+
+def _serves_item(masks: Sequence[str], widths: Sequence[int], rule: Overlap) -> Column:
+    """Whether a seed is under a mask for its item's width, and for a short item at its start."""
+    own = F.lit(False)
+    for width in widths:
+        numbers = [masks.index(mask) for mask in rule.masks_for(width)]
+        own |= (F.col("width") == width) & F.col("mask").isin(numbers)
+    return own & ((F.col("width") == rule.window) | (F.col("position") == 0))
 
 
 def _context(rule: Overlap) -> Column:
@@ -160,7 +201,7 @@ def _passing_filter(offered: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _matching_shifts(rule: Overlap) -> Column:
     """Where, within the context of a hit, the windows start that count as a copy."""
-    allowed = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+    allowed = F.get(F.lit([rule.allowed(width) for width in range(rule.window + 1)]), "width")
     # A word beyond either text's ends costs more than any window may.
     costs = F.zip_with(
         "context",
