@@ -81,6 +81,17 @@ def test_short_items_are_found_whole_with_their_share_of_substitutions(spark):
     assert_rows(decontaminate(docs, wanted), documents(spark, clean))
 
 
+def test_every_item_that_holds_a_shared_passage_is_credited_with_it(spark):
+    longer = f"{LONG} {prose(300, 8)}"
+    items = [(1, LONG), (2, longer), (3, LONG), (4, f"{prose(301, 20)} {LONG}"), (None, EXACT)]
+    items += [(5, SHORT), (6, SHORT), (7, prose(103, 3)), (8, prose(103, 3))]
+    texts = [LONG, longer, edited(longer, 20), " ".join(LONG.split()[10:30]), EXACT]
+    rows = list(enumerate([*texts, edited(SHORT, 3), prose(103, 3), prose(302, 30)]))
+    expected = [brute_force(*row, items) for row in rows]
+    assert expected[1] == (1, True, 4, 2, 0, 48)
+    assert_rows(contamination(documents(spark, rows), benchmark(spark, items + items)), expected)
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     untouched = contamination(documents(spark, [(1, LONG)]), benchmark(spark, []))

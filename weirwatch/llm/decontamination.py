@@ -8,6 +8,7 @@ zero leaves the seed as it is, so seeds find copies that an n-gram of the same w
 2. A Bloom filter of fixed size discards nearly all training seeds without a shuffle.
 3. The others are joined with the benchmark's seeds, each with the words around it.
 4. Around each hit, the two texts are compared word by word.
+5. Words that several items share are compared once, and a copy is then credited to each of them.
 """
 
 from collections.abc import Sequence
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.corpus import row_key, without
 from weirwatch.operators.lookup import salted_join
-from weirwatch.session import cut_lineage, scratch_tables
+from weirwatch.session import Keep, cut_lineage, scratch_tables
 
 # The filter has at most this many rows of two numbers, however large the benchmark is.
 FILTER_SLOTS = 1 << 22
 FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# All that a comparison reads of an item.
+PASSAGE = ("seed", "item_context", "width")
 
 
 def _ones(mask: str) -> list[int]:
@@ -96,27 +99,21 @@ def benchmark_overlaps(
     Words are runs of letters, marks and digits in lower case, so case, punctuation and spacing
     hide no copy. An item shorter than the window, even of one word, must appear whole, with the
     substitutions that `Overlap` allows it. A text without words, as a null one, overlaps nothing.
-    Items with the same words around a hit count once, under their least id.
+    Items are told apart by id, and a passage that several hold counts for each.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        items = _hashed(benchmark.select(F.col("item_id").alias("key"), "text"), rule)
-        items = items.withColumn("width", F.least("n_words", F.lit(rule.window)))
-        widths = sorted({*items.agg(F.collect_set("width")).first()[0], rule.window} - {0})
-        masks = sorted({mask for width in widths for mask in rule.masks_for(width)})
-        seeds = _seeds(items, masks, rule).where(_serves_item(masks, widths, rule))
-        seeds = seeds.groupBy("seed", _context(rule).alias("item_context"), "width")
-        wanted = keep(seeds.agg(F.min("key").alias("item_id")))
-
-        offered = _seeds(_hashed(docs.select(row_key().alias("key"), "text"), rule), masks, rule)
-        likely = _passing_filter(offered, wanted)
-        likely = keep(likely.select("key", "position", "seed", _context(rule).alias("context")))
-
-        hits = salted_join(likely, wanted, ["seed"])
-        windows = hits.select("*", F.explode(_matching_shifts(rule)).alias("shift"))
-        start = F.col("position") + F.col("shift") - rule.reach
-        span = F.struct(start.alias("start"), (start + F.col("width")).alias("end"))
-        spans = windows.groupBy("key", "item_id").agg(
-            F.sort_array(F.collect_set(span)).alias("spans")
+        masks, seeds = _item_seeds(benchmark, rule)
+        seeds = keep(seeds.distinct())
+        # A hash of the set of items, so that a text meets them once and not once per seed.
+        holders = F.bit_xor(F.xxhash64("item_id")).alias("holders")
+        wanted = keep(seeds.groupBy(*PASSAGE).agg(holders))
+        items = salted_join(seeds, keep(wanted.dropDuplicates(["holders"])), PASSAGE)
+
+        copied = _copied_spans(docs, wanted, masks, rule, keep).groupBy("key", "holders")
+        copied = keep(copied.agg(F.collect_set("span").alias("spans")))
+        credited = salted_join(copied, items.select("holders", "item_id"), ["holders"])
+        spans = credited.groupBy("key", "item_id").agg(
+            F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")
         )
         first_word = F.col("spans")[0]["start"].alias("first_word")
         return cut_lineage(
@@ -147,7 +144,36 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The rows of `docs`, with all their columns, that `contamination` finds clean."""
-    return without(docs, benchmark_overlaps(docs, benchmark, rule))
+    with scratch_tables(docs.sparkSession) as keep:
+        masks, seeds = _item_seeds(benchmark, rule)
+        copied = _copied_spans(docs, keep(seeds.select(*PASSAGE).distinct()), masks, rule, keep)
+        return without(docs, cut_lineage(copied.select("key").distinct()))
+
+
+def _item_seeds(benchmark: DataFrame, rule: Overlap) -> tuple[list[str], DataFrame]:
+    """The masks that a benchmark needs, and for each of its seeds the `item_id` and `PASSAGE`."""
+    items = _hashed(benchmark.select(F.col("item_id").alias("key"), "text"), rule)
+    items = items.withColumn("width", F.least("n_words", F.lit(rule.window)))
+    widths = sorted({*items.agg(F.collect_set("width")).first()[0], rule.window} - {0})
+    masks = sorted({mask for width in widths for mask in rule.masks_for(width)})
+    seeds = _seeds(items, masks, rule).where(_serves_item(masks, widths, rule))
+    seeds = seeds.withColumn("item_context", _context(rule))
+    return masks, seeds.select(F.col("key").alias("item_id"), *PASSAGE)
+
+
+def _copied_spans(
+    docs: DataFrame, wanted: DataFrame, masks: Sequence[str], rule: Overlap, keep: Keep
+) -> DataFrame:
+    """For each window that copies a `wanted` passage: that row, the text's `key` and the `span`."""
+    offered = _seeds(_hashed(docs.select(row_key().alias("key"), "text"), rule), masks, rule)
+    likely = _passing_filter(offered, wanted)
+    likely = keep(likely.select("key", "position", "seed", _context(rule).alias("context")))
+
+    hits = salted_join(likely, wanted, ["seed"])
+    windows = hits.select("*", F.explode(_matching_shifts(rule)).alias("shift"))
+    start = F.col("position") + F.col("shift") - rule.reach
+    span = F.struct(start.alias("start"), (start + F.col("width")).alias("end"))
+    return windows.select(*wanted.columns, "key", span.alias("span"))
 
 
 def _hashed(texts: DataFrame, rule: Overlap) -> DataFrame:
