@@ -30,6 +30,7 @@ TEXTS = [
     *(edited(EXACT, 0, 1, place) for place in range(2, 13)),
 ]
 ROWS = [*enumerate(TEXTS), *odd_rows(), (9_005, LONG), (None, LONG)]
+PLAIN_GRAMS = Overlap(window=4, substitutions=0, masks=("1111",))
 
 
 def benchmark(spark, items):
@@ -92,6 +93,12 @@ def test_every_item_that_holds_a_shared_passage_is_credited_with_it(spark):
     assert_rows(contamination(documents(spark, rows), benchmark(spark, items + items)), expected)
 
 
+def test_a_short_item_does_not_make_the_end_of_a_long_one_a_copy(spark):
+    docs = documents(spark, [(1, "e"), (2, "b c d e"), (3, "z")])
+    found = contamination(docs, benchmark(spark, [(1, "a b c d e"), (2, "z")]), PLAIN_GRAMS)
+    assert_rows(found.select("doc_id", "matched_words"), [(1, 0), (2, 4), (3, 1)])
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     untouched = contamination(documents(spark, [(1, LONG)]), benchmark(spark, []))

@@ -207,7 +207,8 @@ def _serves_item(masks: Sequence[str], widths: Sequence[int], rule: Overlap) ->
     for width in widths:
         numbers = [masks.index(mask) for mask in rule.masks_for(width)]
         own |= (F.col("width") == width) & F.col("mask").isin(numbers)
-    return own & ((F.col("width") == rule.window) | (F.col("position") == 0))
+    last = F.when(F.col("width") == rule.window, F.col("n_words") - rule.shortest).otherwise(0)
+    return own & (F.col("position") <= last)
 
 
 def _context(rule: Overlap) -> Column:
