@@ -10,6 +10,8 @@ from weirwatch.operators.columns import hashable_columns
 from weirwatch.session import cut_lineage, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
+# Every micro-batch sends its lookup through the driver anew, so only a tiny one goes there whole.
+MAX_UNCUT_BYTES = 1 << 20
 # A lookup row is copied once per salt, so copies add at most a hundredth to the shuffled rows.
 ROWS_PER_SALT = 100
 SALTS_PER_TASK = 8
@@ -29,19 +31,19 @@ def attach(
     """An inner, left, semi or anti join of rows with a lookup that is cheap to read.
 
     A lookup that is measured and found small is broadcast. If the rows have `few_keys`, as a
-    micro-batch has, a larger one is first cut down to those. What is still too large is joined by
-    shuffle, with hot keys split.
+    micro-batch has, all but a tiny one is first cut down to those. What is still too large is
+    joined by shuffle, with hot keys split.
     """
-    keys = list(keys)
-    if size_in_bytes(lookup) <= max_broadcast_bytes:
+    keys, size = list(keys), size_in_bytes(lookup)
+    if few_keys and not rows.isStreaming and size > min(max_broadcast_bytes, MAX_UNCUT_BYTES):
+        needed = cut_lineage(lookup.join(rows.select(keys).distinct(), keys, "left_semi"))
+        return attach(rows, needed, keys, how, max_broadcast_bytes, rows_per_salt)
+    if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         # A stream can't be asked for its hot keys, so all are split alike.
         salts = F.lit(min(STREAM_SALTS, shuffle_partitions(rows.sparkSession)))
         return _join_on_salt(rows, lookup, keys, how, salts, F.xxhash64(*hashable_columns(rows)))
-    if few_keys:
-        needed = cut_lineage(lookup.join(rows.select(keys).distinct(), keys, "left_semi"))
-        return attach(rows, needed, keys, how, max_broadcast_bytes, rows_per_salt)
     return salted_join(rows, lookup, keys, how, rows_per_salt=rows_per_salt)
 
 

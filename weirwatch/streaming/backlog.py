@@ -2,8 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import cycle
 from typing import NamedTuple
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirwatch.record import MESSAGE_KEY
+from weirwatch.session import stored_in
 from weirwatch.sources.files import Files
 from weirwatch.sources.small import small_table
 
 # A batch is not dealt out to more tasks than can get this many rows each.
 ROWS_PER_TASK = 5_000
 
+# A choice of rows is noted as one bit for each, in a word for every 64 rows of a file.
+_WORD = "_row DIV 64"
+_BIT = "shiftleft(1L, int(_row % 64))"
+
 
 class CountedFile(NamedTuple):
     """A file's URI and its number of rows."""
@@ -49,6 +54,7 @@ class Backlog:
     schema: StructType | str
     files: list[CountedFile]
     skip_missing: bool = False
+    chosen: DataFrame | None = None
 
     @classmethod
     def written(
@@ -79,6 +85,16 @@ class Backlog:
             files += Backlog.written(self._scan(large), order, folder, file_rows).files
         return Backlog(self.spark, self.schema, files, self.skip_missing)
 
+    def only(self, choose: Callable[[DataFrame], DataFrame], folder: str) -> "Backlog":
+        """A backlog whose `read` leaves out the rows that `choose` drops. All keep their places.
+
+        The choice is made once and noted in a folder, so no batch needs the tables behind it.
+        """
+        kept = choose(self._placed([file.uri for file in self.files]))
+        words = kept.groupBy("_file", F.expr(_WORD).alias("_word"))
+        bits = words.agg(F.bit_or(F.expr(_BIT)).alias("_bits"))
+        return replace(self, chosen=stored_in(folder, bits.orderBy("_file", "_word")))
+
     def whole(self) -> DataFrame:
         """All rows."""
         return self._scan([file.uri for file in self.files])
@@ -90,10 +106,9 @@ class Backlog:
             if stop - first == file.rows:
                 whole.append(file.uri)
             else:
-                place = F.col("_metadata.row_index")
-                parts.append(self._scan([file.uri]).where(place.between(first, stop - 1)))
-        scans = [self._scan(whole), *parts] if whole or not parts else parts
-        rows = reduce(DataFrame.union, scans)
+                parts.append(self._placed([file.uri]).where(F.col("_row").between(first, stop - 1)))
+        scans = [self._placed(whole), *parts] if whole or not parts else parts
+        rows = self._chosen_of(reduce(DataFrame.union, scans)).drop("_file", "_row")
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, math.ceil((end - start) / ROWS_PER_TASK))
         if min_tasks or 0 < 2 * (len(whole) + len(parts)) <= tasks:
@@ -110,6 +125,22 @@ class Backlog:
                 yield file, max(start - place, 0), min(end - place, file.rows)
             place += file.rows
 
+    def _chosen_of(self, placed: DataFrame) -> DataFrame:
+        if self.chosen is None:
+            return placed
+        files = [file for (file,) in placed.select("_file").distinct().collect()]
+        bits = F.broadcast(self.chosen.where(F.col("_file").isin(files)))
+        joined = placed.withColumn("_word", F.expr(_WORD)).join(bits, ["_file", "_word"])
+        return joined.where(f"(_bits & {_BIT}) != 0").select(placed.columns)
+
+    def _placed(self, uris: list[str]) -> DataFrame:
+        """The rows of some files, each with a number for its `_file` and its `_row` there."""
+        rows = self._scan(uris)
+        file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+        if not rows.inputFiles():
+            file = row = F.lit(None).cast("bigint")
+        return rows.withColumns({"_file": file, "_row": row})
+
     def _scan(self, uris: list[str]) -> DataFrame:
         paths = list(map(unquote, uris))
         if self.skip_missing:

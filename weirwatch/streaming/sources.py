@@ -7,6 +7,7 @@ first start only; after that the checkpoint decides.
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,9 +133,16 @@ class FolderSource:
         backlog = Backlog(spark, MESSAGES.schema, plan.files, self.skip_missing_files)
         if self.fail_on_data_loss:
             self._check_offsets(backlog.whole(), checkpoint, trigger_id)
+        wanted = partial(self._wanted, checkpoint=checkpoint)
+        leaves_out = self.runs is not None or Files(spark).exists(_starts_in(checkpoint))
         with Files(spark).staging(checkpoint) as folder:
-            for batch in self._cut(backlog.in_files_of(plan.cap, f"{folder}/files"), plan):
-                yield batch._replace(rows=self._wanted(batch.rows, checkpoint).drop("next_offset"))
+            backlog = backlog.in_files_of(plan.cap, f"{folder}/files")
+            if leaves_out and len(plan.batch_ids) > 1:
+                # Runs and start offsets grow with the backlog, so they are joined once per trigger.
+                yield from self._cut(backlog.only(wanted, folder), plan)
+            else:
+                for batch in self._cut(backlog, plan):
+                    yield batch._replace(rows=wanted(batch.rows).drop("next_offset"))
 
     def start_offsets(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Per partition held at the first start at 'latest': where it is read from.
