@@ -1,5 +1,7 @@
 """The building blocks that keep a hot key out of a single task give what the plain way gives."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from weirwatch.operators import ordered, resources, topics
 from weirwatch.operators.lookup import attach
 from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import BATCH_LOGS, RESOURCE_SAMPLES
+from weirwatch.training import classifiers
 
 
 @pytest.fixture
@@ -104,3 +107,16 @@ def test_a_sample_is_sent_on_once_unless_its_own_run_has_an_odd_batch(spark):
     spans = small_table(spark, [(1, 20), (1, 20), (2, 20), (2, 56)], "run_id bigint, bits int")
     sent = resources.samples_by_cell_size(samples, spans).select("run_id", "sample_bits")
     assert_rows(sent, [(1, 20), (2, 20), (2, 56)])
+
+
+def test_no_task_of_a_fit_holds_more_than_its_share_even_of_equal_records(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "FIT_ROWS_PER_TASK", 100, raising=False)
+    records = plant.readings(spark, [plant.CALM, plant.CALM, plant.ATTACK] * 400).coalesce(1)
+    boosting = classifiers.boosted_trees(trees=2, max_depth=2)
+    monkeypatch.setattr(boosting, "fit", Mock(wraps=boosting.fit))
+    model = classifiers.fit_classifier(records, boosting)
+    (examples,) = boosting.fit.call_args.args
+    assert_rows(examples.drop("features"), records.drop("reading_id"))
+    per_task = examples.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in per_task) <= 100
+    assert model.score(records).where("prediction = label").count() == 1200
