@@ -5,9 +5,11 @@ from statistics import median_low
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plant
 from tests.compare import assert_rows, rows_of
+from weirwatch.operators import ordered
 from weirwatch.operators.fills import fill_each_way
 from weirwatch.operators.medians import feature_medians
 from weirwatch.plans import messages
@@ -93,3 +95,20 @@ def test_the_last_value_is_carried_across_blocks_but_not_across_partitions(spark
     filled = fill_each_way(records, [-1.0] * len(FEATURES)).where("fill_rule = 'last'")
     found = filled.groupBy("partition_no", "dam_level").count()
     assert_rows(found, [(0, -1.0, 5), (0, 7.0, 9_994), (1, -1.0, 10_000)])
+
+
+def test_more_messages_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000, raising=False)
+    others = (f"{plant.CALM[name]}D AS {name}" for name in FIELDS if name != "dam_level")
+    records = spark.range(30_000).selectExpr(
+        "id DIV 10 AS run_id",
+        "0L AS partition_no",
+        "id % 10 AS msg_offset",
+        "if(id % 10 = 0, double(id DIV 10), NULL) AS dam_level",
+        *others,
+    )
+    filled = fill_each_way(records, [-1.0] * len(FEATURES)).where("fill_rule = 'last'")
+    right = filled.groupBy(F.spark_partition_id()).agg(F.expr("count_if(dam_level = run_id)"))
+    per_task = [count for _, count in right.collect()]
+    assert sum(per_task) == 27_000
+    assert max(per_task) < 1_500

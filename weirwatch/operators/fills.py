@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions.values import finite, has_finite_features, is_finite, is_labelled
+from weirwatch.functions.values import finite, has_finite_features, is_labelled
 from weirwatch.operators import ordered
 from weirwatch.record import FEATURES, MESSAGE_KEY, PARTITION_KEY
 
@@ -17,23 +17,17 @@ def fill_each_way(records: DataFrame, means: Sequence[float]) -> DataFrame:
     the nearest earlier value of the same run and partition, however far back, or else the mean.
     A long partition is searched in blocks, by many tasks.
     """
+    given = list(map(finite, FEATURES))
+    last = {f"last_{name}": value for name, value in zip(FEATURES, given)}
+    has_gaps = ~has_finite_features()
+    incomplete = ordered.last_known(records, PARTITION_KEY, "msg_offset", has_gaps, **last)
 
-    def last_seen(name: str) -> ordered.Running:
-        sighting = F.struct("msg_offset", F.col(name).alias("value"))
-        return ordered.max_before(F.when(is_finite(name), sighting))
-
-    earlier = {f"last_{name}": last_seen(name) for name in FEATURES}
-    cuts = ordered.block_cuts(records, "msg_offset")
-    scanned = ordered.scan(records, PARTITION_KEY, "msg_offset", cuts, **earlier)
-
-    given, last = list(map(finite, FEATURES)), [F.col(name)["value"] for name in earlier]
     rules = F.array(
         _filled("current", map(F.col, FEATURES)),
         _filled("mean", map(F.coalesce, given, map(F.lit, means))),
-        _filled("last", map(F.coalesce, given, last, map(F.lit, means))),
+        _filled("last", map(F.coalesce, last, map(F.lit, means))),
     )
     missing = sum(value.isNull().cast("int") for value in given).alias("missing_features")
-    incomplete = scanned.where(~has_finite_features())
     return incomplete.select(*MESSAGE_KEY, "label", missing, F.explode(rules).alias("way")).select(
         *MESSAGE_KEY, "way.*", "label", "missing_features"
     )

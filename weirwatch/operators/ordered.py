@@ -14,13 +14,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.session import shuffle_partitions
+from weirwatch.session import cut_lineage, shuffle_partitions
 
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
 # Orders are whole numbers, so a block this narrow holds few rows of any one key. Narrower ones
 # would cut every short run into pieces and make the table of blocks as long as the input.
 MIN_BLOCK_WIDTH = 1_024
+# Spark sizes tasks by compressed bytes, which say little about the memory that wide rows take.
+ROWS_PER_TASK = 250_000
 
 
 class Running(NamedTuple):
@@ -51,9 +53,10 @@ def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def block_cuts(rows: DataFrame, order: Column | str) -> list[float]:
+def block_cuts(rows: DataFrame, order: Column | str, tasks: int | None = None) -> list[float]:
     """Values that cut a numeric order into about equally filled blocks, a few for each task."""
-    blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
+    blocks = min(BLOCKS_PER_PARTITION * tasks, MAX_BLOCKS)
     shares = [k / blocks for k in range(1, blocks)]
     values = rows.select(order).toDF("value")
     first, *others = values.approxQuantile("value", shares, 0.25 / blocks) or [0.0]
@@ -72,9 +75,7 @@ def scan(
     `order` is a numeric column; neither it nor a key may be null. Any `cuts` give the same result,
     so they can be taken from a table that is cheaper to read than `rows`.
     """
-    splits = [-math.inf, *cuts, math.inf]
-    blocked = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
-    blocked = blocked.withColumn("_block", F.coalesce(F.col("_block").cast("int"), F.lit(0)))
+    blocked = _in_blocks(rows, order, cuts)
     return scan_blocks(blocked, keys, "_block", order, **totals).drop("_block")
 
 
@@ -100,3 +101,37 @@ def scan_blocks(
         for name, total in totals.items()
     }
     return rows.join(carried, place).withColumns(merged).select(*rows.columns, *totals)
+
+
+def last_known(
+    rows: DataFrame, keys: Sequence[str], order: str, wanted: Column, /, **values: Column
+) -> DataFrame:
+    """The `wanted` rows, with each value as it last was not null, in them or earlier in `order`.
+
+    All rows are shuffled once, to as many tasks as their number asks for. Only the wanted ones and
+    the last of each block go further. `rows` is read three times, so it should be stored.
+    """
+    place, cores = [*keys, "_block"], rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+    blocked = _in_blocks(rows, order, block_cuts(rows, order, tasks)).repartition(tasks, *place)
+
+    in_block = Window.partitionBy(place).orderBy(order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = {name: F.last(value, ignorenulls=True).over(so_far) for name, value in values.items()}
+    scanned = blocked.withColumns(seen | {"_is_end": F.lead("_block").over(in_block).isNull()})
+    kept = cut_lineage(scanned.where(wanted | F.col("_is_end")))
+
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.last(name, ignorenulls=True).over(earlier_blocks).alias(name) for name in values)
+    ends = kept.where("_is_end").repartition(tasks, *keys)
+    carried = ends.select(*place, F.struct(*before).alias("_before"))
+    merged = {name: F.coalesce(name, F.col("_before")[name]) for name in values}
+    joined = kept.where(wanted).repartition(tasks, *place).join(carried, place)
+    return joined.withColumns(merged).select(*rows.columns, *values)
+
+
+def _in_blocks(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
+    splits = [-math.inf, *cuts, math.inf]
+    blocked = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
+    return blocked.withColumn("_block", F.coalesce(F.col("_block").cast("int"), F.lit(0)))
