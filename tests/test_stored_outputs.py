@@ -80,6 +80,18 @@ def test_each_of_thousands_of_runs_gets_its_own_csv_log(spark, tmp_path):
         assert [(line.count(","), line.split(",")[1]) for line in lines] == [(7, "0"), (7, "1")]
 
 
+def test_a_log_on_a_mounted_disk_is_one_file_and_reads_as_on_other_file_systems(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.logs.link./mounted"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    rows = [(run_id, 0, at(0), 5, 4, 1, 10) for run_id in (-1, 7, None)]
+    records = batches.with_logged_rates(small_table(spark, rows, BATCH_LOGS.schema))
+    mounted = metric_log.export_logs(records, str(tmp_path / "logs 100%"))
+    remote = metric_log.export_logs(records, "viewfs://logs/mounted/remote")
+    assert spark.read.text(mounted).count() == 6
+    assert_rows(spark.read.text(mounted), spark.read.text(remote))
+    assert {file.name[:5] for file in Path(mounted).glob("*/run_id=*/*")} == {"part-"}
+
+
 @pytest.mark.parametrize("lost_bytes", [1, 2, 30])
 def test_a_line_torn_by_a_crash_is_logged_again_and_counts_once(spark, tmp_path, lost_bytes):
     file = tmp_path / "metrics.csv"

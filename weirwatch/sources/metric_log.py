@@ -1,10 +1,18 @@
 """The CSV metric log: a header, then one line per micro-batch."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +43,8 @@ LOG_BUCKETS = 256
 # A time to the minute, second or nanosecond, five whole numbers and two decimals.
 _LINE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(,\d{1,18}){5}(,\d++\.\d++){2}\z"
 _TAIL_BYTES = 1024
+# What Spark reads as null in the name of a folder.
+_NO_RUN = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchCounts(NamedTuple):
@@ -128,7 +138,37 @@ def export_logs(batches: DataFrame, location: str) -> str:
         .sortWithinPartitions(order)
         .drop("batch_id")
     )
-    return publish(spark, location, lines.write.partitionBy("bucket", "run_id").text)
+    return publish(spark, location, partial(_write_logs, lines))
+
+
+def _write_logs(lines: DataFrame, folder: str) -> None:
+    """Write sorted lines into a new folder, as a file for each run and task.
+
+    On a mounted file system the tasks do that themselves. Hadoop would add a checksum file to each
+    log and, without its native library, start a process for every file and folder.
+    """
+    target = urlsplit(Files(lines.sparkSession).uri(folder))
+    if target.scheme != "file":
+        lines.write.partitionBy("bucket", "run_id").text(folder)
+        return
+    root = Path(unquote(target.path))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (bucket, run_id), entries in groupby(rows, itemgetter(0, 1)):
+            run = root / f"bucket={bucket}" / f"run_id={_NO_RUN if run_id is None else run_id}"
+            run.mkdir(parents=True, exist_ok=True)
+            # Readers ignore a draft, and another attempt at the task replaces a part as a whole.
+            draft = run / f".attempt-{task.taskAttemptId()}"
+            with draft.open("wb") as file:
+                file.writelines(f"{line}\n".encode() for _, _, line in entries)
+            draft.replace(run / f"part-{task.partitionId():05d}.txt")
+        yield from ()
+
+    written = lines.select("bucket", "run_id", "line").mapInArrow(write, "nothing int")
+    written.write.format("noop").mode("append").save()
+    Files(lines.sparkSession).create(f"{folder}/_SUCCESS", b"")
 
 
 def _last_batch_id(tail: str) -> int:
