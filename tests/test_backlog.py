@@ -15,12 +15,13 @@ from weirwatch.streaming.sinks import FolderSink
 
 
 def test_start_offsets_are_joined_no_more_often_for_more_batches(
-    spark, small_dir, models, tmp_path, monkeypatch
+    spark, models, tmp_path, monkeypatch
 ):
     body = plant.payload(plant.CALM)
     sent = [(run, 0, n, plant.at(n), body) for run in (1, 2, 3) for n in range(150)]
-    rows = {MESSAGES: sent, RUNS: [(1, plant.at(63)), (3, plant.at(1))]}
-    data_dir = plant.write_tables(spark, tmp_path, small_dir, rows)
+    data_dir = str(tmp_path)
+    for table, rows in {MESSAGES: sent, RUNS: [(1, plant.at(63)), (3, plant.at(1))]}.items():
+        small_table(spark, rows, table.schema).coalesce(1).write.parquet(table.path(data_dir))
     step, joins = routing.by_verdict(models["logistic"]), {}
     for cap in (450, 75):
         attach = Mock(wraps=lookup.attach)
