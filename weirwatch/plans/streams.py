@@ -105,7 +105,7 @@ def train_then_serve(spark: SparkSession, data_dir: str, workspace: str | None =
             if not usable.count():
                 raise ValueError("There are no usable readings, so there is no forest to serve.")
             save_model(spark, fit_classifier(usable, random_forest()), location)
-    step = routing.by_verdict(load_model(spark, location, "forest"))
+    step = routing.by_verdict(load_model(spark, location, "forest").as_parameters(spark))
     records = _drain(spark, data_dir, workspace, step).sink.read(spark)
     return records.select(*MESSAGE_KEY, "label", "probability", "prediction", "route")
 
