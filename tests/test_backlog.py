@@ -1,7 +1,8 @@
 """A backlog of many batches costs each batch no more than its own share."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import plant
@@ -11,7 +12,7 @@ from weirwatch.plans import streams
 from weirwatch.sources.metric_log import MetricLog
 from weirwatch.sources.small import small_table
 from weirwatch.sources.tables import MESSAGES, RUNS
-from weirwatch.streaming import routing, sources
+from weirwatch.streaming import backlog, routing, sources
 from weirwatch.streaming.sinks import FolderSink
 
 
@@ -39,6 +40,25 @@ def test_start_offsets_are_joined_no_more_often_for_more_batches(
     assert joins[75] == joins[450]
 
 
+def test_sifted_rows_are_stored_once_and_reach_the_same_batches_without_a_shuffle(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    write = create_autospec(DataFrameWriter.parquet, side_effect=DataFrameWriter.parquet)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    monkeypatch.setattr(backlog, "ROWS_PER_TASK", 7)
+    source, attempts = sources.FolderSource(f"{tmp_path}/topic", max_messages=50), []
+    for arrival in (F.asc("id"), F.desc("id")):
+        sifted, batches = spark.range(0, 150, numPartitions=2).sortWithinPartitions(arrival), {}
+        for batch in source.recut(sifted, ["id"], f"{tmp_path}/checkpoint", 0):
+            assert "Exchange" not in plan_of(batch.rows)
+            batches[batch.batch_id] = sorted(row.id for row in batch.rows.collect())
+        attempts.append(batches)
+        assert write.call_count == len(attempts)
+    assert attempts[0] == attempts[1]
+    assert {number: len(ids) for number, ids in batches.items()} == {0: 50, 1: 50, 2: 50}
+    assert sorted(sum(batches.values(), [])) == list(range(150))
+
+
 def test_a_batch_broadcasts_only_its_own_part_of_a_lookup(spark, monkeypatch):
     broadcast = Mock(wraps=F.broadcast)
     monkeypatch.setattr(F, "broadcast", broadcast)

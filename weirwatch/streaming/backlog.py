@@ -9,7 +9,7 @@ from itertools import cycle
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ from weirwatch.sources.small import small_table
 
 # A batch is not dealt out to more tasks than can get this many rows each.
 ROWS_PER_TASK = 5_000
+# With several files each, the tasks of a batch get about equal shares wherever the batch begins.
+FILES_PER_TASK = 4
 
 # A choice of rows is noted as one bit for each, in a word for every 64 rows of a file.
 _WORD = "_row DIV 64"
@@ -46,6 +48,12 @@ def count_files(rows: DataFrame) -> list[CountedFile]:
     return [CountedFile(uri, count) for _, uri, count in sorted(counted)]
 
 
+def file_rows_for(spark: SparkSession, batch_rows: int) -> int:
+    """A size of files from which all cores can read one batch, so that it needs no shuffle."""
+    share = math.ceil(batch_rows / (FILES_PER_TASK * spark.sparkContext.defaultParallelism))
+    return min(batch_rows, max(share, ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Backlog:
     """Files in order. With `skip_missing`, one that has vanished since is read as empty."""
@@ -57,12 +65,10 @@ class Backlog:
     chosen: DataFrame | None = None
 
     @classmethod
-    def written(
-        cls, rows: DataFrame, order: list[Column | str], folder: str, file_rows: int
-    ) -> "Backlog":
-        """Rows in a unique order, as files of at most `file_rows` in a new folder."""
+    def written(cls, rows: DataFrame, folder: str, file_rows: int) -> "Backlog":
+        """Rows in their order, task after task, as files of at most `file_rows` in a new folder."""
         spark = rows.sparkSession
-        rows.orderBy(order).write.option("maxRecordsPerFile", file_rows).parquet(folder)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
         files = count_files(file_of_each_row(spark.read.schema(rows.schema).parquet(folder)))
         # Spark names a file by its task and by its number within that task.
         files.sort(key=lambda file: list(map(int, re.findall(r"\d+", file.uri))))
@@ -81,8 +87,8 @@ class Backlog:
         large = [file.uri for file in self.files if file.rows > file_rows]
         files = [file for file in self.files if file.rows <= file_rows]
         if large:
-            order = ["_metadata.file_path", "_metadata.row_index"]
-            files += Backlog.written(self._scan(large), order, folder, file_rows).files
+            in_order = self._scan(large).orderBy("_metadata.file_path", "_metadata.row_index")
+            files += Backlog.written(in_order, folder, file_rows).files
         return Backlog(self.spark, self.schema, files, self.skip_missing)
 
     def only(self, choose: Callable[[DataFrame], DataFrame], folder: str) -> "Backlog":

@@ -25,7 +25,7 @@ class StatefulRouting:
     """A routing that remembers across batches.
 
     `sift` runs on the stream, where Spark keeps its state, and leaves one message for each `key`.
-    `route` then runs on each batch, as a plain routing does.
+    It must not shuffle after its state. `route` then runs on each batch, as a plain routing does.
     """
 
     sift: Routing

@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from weirwatch.defaults import MAX_BATCH_MESSAGES
 from weirwatch.operators.lookup import attach
 from weirwatch.record import MESSAGE_KEY, PARTITION_KEY
-from weirwatch.session import cut_lineage, scratch_folder, stored_in
+from weirwatch.session import cut_lineage, scratch_folder
 from weirwatch.sources.files import Files
 from weirwatch.sources.tables import MESSAGES, spread
 from weirwatch.stores.live_table import LiveTable
-from weirwatch.streaming.backlog import Backlog, CountedFile, count_files, file_of_each_row
+from weirwatch.streaming.backlog import (
+    Backlog,
+    CountedFile,
+    count_files,
+    file_of_each_row,
+    file_rows_for,
+)
 
 # The most messages that this library puts into one file of a folder.
 SEGMENT_MESSAGES = 62_500
@@ -58,7 +64,10 @@ class Source(Protocol):
     def recut(
         self, rows: DataFrame, key: Sequence[str], checkpoint: str, trigger_id: int
     ) -> Iterator[Batch]:
-        """In batches, what a trigger of `open` has made of its messages: one row for each key."""
+        """In batches, what a trigger of `open` has made of its messages: one row for each key.
+
+        The rows must still lie in the tasks that keep their keys' state.
+        """
 
     def arrivals(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """A stream that tells `batches` what is new."""
@@ -116,13 +125,13 @@ class FolderSource:
         self, rows: DataFrame, key: Sequence[str], checkpoint: str, trigger_id: int
     ) -> Iterator[Batch]:
         spark = rows.sparkSession
+        # The checkpoint ties each key to a task of the state, so a retry finds this order again.
+        # The hash decides nearly all comparisons, even among keys that begin alike.
+        in_order = rows.sortWithinPartitions(F.xxhash64(*key), *key)
         with scratch_folder(spark) as folder:
-            rows = stored_in(folder, rows)
-            backlog = Backlog(spark, rows.schema, count_files(file_of_each_row(rows)))
-            plan = self._plan(backlog.files, Files(spark), checkpoint, trigger_id)
-            if backlog.rows > plan.cap:
-                backlog = Backlog.written(rows, list(key), f"{folder}/in_order", plan.cap)
-            yield from self._cut(backlog, plan)
+            backlog = Backlog.written(in_order, folder, file_rows_for(spark, self.max_messages))
+            whole = [CountedFile(folder, backlog.rows)]
+            yield from self._cut(backlog, self._plan(whole, Files(spark), checkpoint, trigger_id))
 
     def arrivals(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         return file_of_each_row(self._new_files(spark, checkpoint))
